@@ -1 +1,4 @@
-"""Column expressions. All run in the JVM and ignore the session's time zone and locale."""
+"""Column expressions. All run in the JVM and ignore the session's time zone and locale.
+
+An argument of type ``str`` is SQL: the name of a column, or an expression such as ``max(date)``.
+"""

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 # Spark's own formatters round the shortest decimal spelling of a double, or round halves to even.
 # The dashboard rounds the exact binary value, so the cents are found with integers: the fraction is
 # cut into two 30-bit halves, each of which can be multiplied by 100 without overflow.
-_CENTS = """
-    shiftright(
-        floor({size} % 1 * 1073741824) * 100
-            + shiftright(floor({size} * 1073741824 % 1 * 1073741824) * 100, 30)
-            + 536870912,
+_CENTS = """(
+    floor({size}) * 100 + shiftright(
+        floor(({size} - floor({size})) * pow(2, 30)) * 100
+            + shiftright(floor(({size} - floor({size})) * pow(2, 60)) % shiftleft(1, 30) * 100, 30)
+            + shiftleft(1, 29),
         30)
-"""
-_ORDINARY_TEXT = "string(CAST(floor({size}) * 100 + " + _CENTS + " AS decimal(18)) * 0.01)"
+)"""
+_ORDINARY_TEXT = f"concat({_CENTS} DIV 100, '.', lpad({_CENTS} % 100, 2, '0'))"
 
 # From 2^53 on, a double is a whole number m * 2^e with up to 309 digits. They are found by doubling
 # m e times in 18 limbs of 18 digits; a limb carries exactly when it is at least half the base.

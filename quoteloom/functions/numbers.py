@@ -1,38 +1,26 @@
 """Missing numbers, and the one number that stands for a quote."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import FAMILY_FIELDS
 
+# A quote's value where its family is not known, and where the row has a column ``family``.
+QUOTE_VALUE = "coalesce(close, rate)"
+FAMILY_VALUE = "if(family IN ('fx', 'rate'), rate, close)"
+
 
-def is_finite(number: Column | str) -> Column:
+def is_finite(number: str) -> Column:
     """True unless the number is null, NaN or infinite; Spark sorts NaN above infinity."""
-    return F.abs(number) < math.inf
+    return F.expr(f"abs({number}) < double('Infinity')")
 
 
-def finite_or_null(number: Column | str) -> Column:
+def finite_or_null(number: str) -> Column:
     """The number, with NaN and the infinities turned into null."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(is_finite(number), number)
-
-
-def quote_value() -> Column:
-    """A quote's value where its family is not known: ``close``, or ``rate`` if that is null."""
-    return F.coalesce("close", "rate")
-
-
-def family_value() -> Column:
-    """A quote's value by its ``family``: ``rate`` for families that have one, else ``close``."""
-    return F.when(_family_has("rate"), F.col("rate")).otherwise(F.col("close"))
+    return F.when(is_finite(number), F.expr(number))
 
 
 def family_field(field: str) -> Column:
     """A quote field, or null where the row's ``family`` does not show it."""
-    return F.when(_family_has(field), F.col(field))
-
-
-def _family_has(field: str) -> Column:
-    return F.col("family").isin([name for name, shown in FAMILY_FIELDS.items() if field in shown])
+    families = ", ".join(f"'{name}'" for name, shown in FAMILY_FIELDS.items() if field in shown)
+    return F.expr(f"if(family IN ({families}), {field}, NULL)")

@@ -10,37 +10,37 @@ DAY_SECONDS = 86_400
 EXACT_JSON_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def slot_number(instant: Column | str, seconds: int) -> Column:
+def slot_number(instant: str, seconds: int) -> Column:
     """The number of the slot that holds an instant, counting slots of ``seconds`` from 1970."""
-    return F.floor(F.unix_seconds(instant) / seconds)
+    return F.expr(f"floor(unix_seconds({instant}) / {seconds})")
 
 
-def utc_hour(instant: Column | str) -> Column:
+def utc_hour(instant: str) -> Column:
     """The instant at which the UTC hour begins."""
     return F.timestamp_seconds(slot_number(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def utc_day(instant: Column | str) -> Column:
+def utc_day(instant: str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(slot_number(instant, DAY_SECONDS))
 
 
-def utc_month(instant: Column | str) -> Column:
+def utc_month(instant: str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_day(instant), "month")
 
 
-def day_start(day: Column | str) -> Column:
+def day_start(day: str) -> Column:
     """Midnight UTC at the start of a calendar day."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
+    return F.expr(f"timestamp_seconds(unix_date({day}) * {DAY_SECONDS}L)")
 
 
-def hours_before(instant: Column | str, hours: int) -> Column:
+def hours_before(instant: str, hours: int) -> Column:
     """The instant so many elapsed hours earlier; intervals would follow daylight saving time."""
-    return F.timestamp_micros(F.unix_micros(instant) - hours * HOUR_SECONDS * 1_000_000)
+    return F.expr(f"timestamp_micros(unix_micros({instant}) - {hours * HOUR_SECONDS * 10**6}L)")
 
 
-def day_text(instant: Column | str) -> Column:
+def day_text(instant: str) -> Column:
     """The UTC day as ``yyyy-MM-dd``; empty text for a missing instant."""
     return F.coalesce(utc_day(instant).cast("string"), F.lit(""))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import PRICE_FIELDS
-from quoteloom.functions.numbers import family_value, finite_or_null, is_finite, quote_value
+from quoteloom.functions.numbers import FAMILY_VALUE, QUOTE_VALUE, finite_or_null, is_finite
 from quoteloom.functions.utc import day_start, hours_before, utc_day, utc_month
 from quoteloom.operators.chunks import CHUNK, Chunks
 from quoteloom.operators.daily import by_day, last_of_each_day
@@ -17,7 +17,7 @@ def trailing(table: DataFrame, days: int) -> DataFrame:
 
     The bound is looked up first. As a literal it prunes the scans on both sides of a later join.
     """
-    (start,) = table.select(F.unix_micros(hours_before(F.max("date"), 24 * days))).first()
+    (start,) = table.select(F.unix_micros(hours_before("max(date)", 24 * days))).first()
     return table.where(F.col("date") >= F.timestamp_micros(F.lit(start).cast("long")))
 
 
@@ -47,11 +47,11 @@ def snapshot_history(quotes: DataFrame, board: Board) -> DataFrame:
     """Each board instrument's latest quote at the end of every day that the board's quotes span."""
     dated = board.keep(quotes).where("date IS NOT NULL")
     closes = last_of_each_day(dated.select("instrument", "date", "id", "close", "rate"))
-    all_days = dated.select(F.sequence(utc_day(F.min("date")), utc_day(F.max("date")))).scalar()
+    all_days = dated.select(F.sequence(utc_day("min(date)"), utc_day("max(date)"))).scalar()
     calendar = board.frame.select("instrument", "family", all_days.alias("days")).select(
         "instrument", "family", F.explode("days").alias("day")
     )
-    quote = F.when(F.expr("id IS NOT NULL"), F.struct("id", "date", family_value().alias("value")))
+    quote = F.expr(f"nvl2(id, struct(id, date, {FAMILY_VALUE} AS value), NULL)")
     return (
         calendar.join(closes, ["instrument", "day"], "left")
         .withColumn("latest", F.last(quote, ignorenulls=True).over(by_day()))
@@ -67,12 +67,12 @@ def month_ends_as_known(quotes: DataFrame) -> DataFrame:
     stored later would have taken its place.
     """
     dated = quotes.where("date IS NOT NULL")
-    last_month = dated.select(utc_month(F.max("date"))).scalar()
+    last_month = dated.select(utc_month("max(date)")).scalar()
     candidates = dated.groupBy(
         "instrument",
         utc_month("date").alias("dated_in"),
-        utc_month(F.greatest("date", "created_at")).alias("known_in"),
-    ).agg(F.max(F.struct("date", "id", quote_value().alias("value"))).alias("quote"))
+        utc_month("greatest(date, created_at)").alias("known_in"),
+    ).agg(F.expr(f"max(struct(date, id, {QUOTE_VALUE} AS value)) AS quote"))
 
     # A quote counts in hindsight from the month of its date, but is known only once it is stored.
     news = (
@@ -97,7 +97,7 @@ def month_ends_as_known(quotes: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, int(months_between(until, month)))) AS step")
         .select(
             "instrument",
-            day_start(F.expr("add_months(month, step + 1)")).alias("cutoff"),
+            day_start("add_months(month, step + 1)").alias("cutoff"),
             "known.id",
             "known.date",
             "known.value",
@@ -118,7 +118,7 @@ def period_bars(quotes: DataFrame) -> DataFrame:
     priced = priced.select(
         "instrument", "date", "id", *PRICE_FIELDS, finite_or_null("volume").alias("volume")
     )
-    kept = newest(priced, ["instrument", "date"], ["id"])
+    kept = newest(priced, ["date", "instrument"], ["id"])
     days = _roll_up(kept.withColumns({"day": utc_day("date"), "n": F.lit(1)}), ["day"], "date")
     periods = days.selectExpr(
         "*",
@@ -147,7 +147,7 @@ def rate_periods(quotes: DataFrame) -> DataFrame:
     polls = quotes.select("instrument", "date", "id", "rate")
     polls = polls.where("date IS NOT NULL").where(is_finite("rate"))
     chunks = Chunks.of(polls, "instrument", ["date"])
-    runs = _runs_in_chunks(chunks.assign(newest(polls, ["instrument", "date"], ["id"])), chunks)
+    runs = _runs_in_chunks(chunks.assign(newest(polls, ["date", "instrument"], ["id"])), chunks)
     return _join_runs_across_chunks(runs)
 
 

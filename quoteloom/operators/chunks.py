@@ -23,6 +23,9 @@ from quoteloom.settings import MIN_CHUNK_ROWS, SHUFFLE_PARTITIONS
 
 CHUNK = "chunk"
 
+# Chunks are hashed to partitions, which come out even only if each gets several.
+CHUNKS_PER_PARTITION = 8
+
 # Together these bound the sample, the literals in the plan and the broadcast summaries.
 MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 16
@@ -47,7 +50,7 @@ class Chunks:
         keys = (key,) if key else ()
         places = frame.select(*keys, *order)
         total = places.count()
-        wanted = min(2 * SHUFFLE_PARTITIONS.get(frame.sparkSession), MAX_CHUNKS)
+        wanted = min(CHUNKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(frame.sparkSession), MAX_CHUNKS)
         # A lone series has no others to run beside, so it is cut however short it is.
         smallest = MIN_CHUNK_ROWS.get(frame.sparkSession) if key else 1
         chunk_rows = max(smallest, math.ceil(total / wanted))
@@ -78,14 +81,17 @@ class Chunks:
 
         It counts the cuts at or before the row, by a binary search with one step per projection.
         """
-        chunk, place = F.col(CHUNK), F.struct(*self.place.names)
-        frame = frame.withColumn(CHUNK, F.lit(0))
-        for depth in reversed(range(len(self.cuts).bit_length())):
-            pivots = ",".join(self.cuts[2**depth - 1 :: 2 ** (depth + 1)])
-            level = F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.place))
-            passed = F.when(F.get(level, chunk) <= place, 1).otherwise(0)
-            frame = frame.withColumn(CHUNK, chunk * 2 + passed)
-        return frame
+        schema = ArrayType(self.place)
+        levels = {
+            f"pivots_{height}": F.from_json(F.lit(f"[{','.join(self._pivots(height))}]"), schema)
+            for height in reversed(range(len(self.cuts).bit_length()))
+        }
+        place = ", ".join(f"`{name}`" for name in self.place.names)
+        frame = frame.withColumns({CHUNK: F.lit(0), **levels})
+        for level in levels:
+            passed = f"if(get({level}, {CHUNK}) <= struct({place}), 1, 0)"
+            frame = frame.withColumn(CHUNK, F.expr(f"2 * {CHUNK} + {passed}"))
+        return frame.drop(*levels)
 
     def window(self, *order: Column | str) -> WindowSpec:
         """A window over the rows of one chunk of one series."""
@@ -121,6 +127,10 @@ class Chunks:
             context = context.withColumns(columns)
         return rows.join(F.broadcast(context.drop(*summary)), [*self.keys, CHUNK], "left")
 
+    def _pivots(self, height: int) -> tuple[str, ...]:
+        """The cuts on one level of the search tree; the leaves have height 0."""
+        return self.cuts[2**height - 1 :: 2 ** (height + 1)]
+
     def _preceding(self, direction: Column, count: int | None) -> WindowSpec:
         start = Window.unboundedPreceding if count is None else -count
         return Window.partitionBy(*self.keys).orderBy(direction).rowsBetween(start, -1)

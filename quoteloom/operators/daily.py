@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import QUOTE_ORDER
-from quoteloom.functions.numbers import is_finite, quote_value
+from quoteloom.functions.numbers import QUOTE_VALUE, is_finite
 from quoteloom.functions.utc import utc_day
 from quoteloom.operators.latest import newest
 
 
 def valued_quotes(quotes: DataFrame, identifier: str = "id") -> DataFrame:
     """The dated quotes with a finite value, as ``instrument, date, <identifier>, value``."""
-    values = quotes.select("instrument", "date", identifier, quote_value().alias("value"))
+    values = quotes.selectExpr("instrument", "date", identifier, f"{QUOTE_VALUE} AS value")
     return values.where("date IS NOT NULL").where(is_finite("value"))
 
 
@@ -31,7 +31,7 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
 
 def last_of_each_day(quotes: DataFrame) -> DataFrame:
     """The last row, by date and id, of each instrument and UTC ``day``."""
-    return newest(quotes.withColumn("day", utc_day("date")), ["instrument", "day"], QUOTE_ORDER)
+    return newest(quotes.withColumn("day", utc_day("date")), ["day", "instrument"], QUOTE_ORDER)
 
 
 def by_day() -> WindowSpec:
@@ -41,7 +41,7 @@ def by_day() -> WindowSpec:
 
 def growth() -> Column:
     """A daily price divided by the one before it, across any gap; null on the first day."""
-    return F.col("value") / F.lag("value").over(by_day())
+    return F.try_divide("value", F.lag("value").over(by_day()))
 
 
 def daily_returns(quotes: DataFrame) -> DataFrame:
@@ -52,10 +52,9 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
 
 def histories(daily: DataFrame, column: str) -> DataFrame:
     """One row per instrument, with its ``days`` and their ``values`` as arrays in day order."""
-    point = F.struct("day", F.col(column).alias("value"))
     return (
         daily.groupBy("instrument")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(F.expr(f"sort_array(collect_list(struct(day, {column} AS value))) AS points"))
         .selectExpr("instrument", "points.day AS days", "points.value AS values")
     )
 

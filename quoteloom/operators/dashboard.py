@@ -55,7 +55,7 @@ def headings(records: DataFrame) -> DataFrame:
         ).alias("items"),
     )
     section = F.col("section")
-    first_date = F.get(F.array_compact("items.date"), 0)
+    first_date = "get(array_compact(items.date), 0)"
     units = F.array_distinct(F.array_remove("items.unit_name", ""))
     return sections.transform(_as_one_page, "items").select(
         "section",

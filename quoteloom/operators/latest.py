@@ -10,15 +10,21 @@ from quoteloom.functions.numbers import family_field
 
 
 def newest(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str] | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """For each key, the whole row that is greatest by ``order``, nulls being lowest.
+    """For each key, the row that is greatest by ``order``, nulls being lowest, or its ``fields``.
 
     This is an aggregate, not a window: every task reduces a key to one row before the shuffle, so
     a hot key costs no more than any other. ``aggregates`` over all of a key's rows come along.
+    Tasks sort by the keys, which is quickest with a time first, as files are written in time order.
     """
-    others = [name for name in frame.columns if name not in (*keys, *order)]
-    winner = F.max(F.struct(*order, *others)).alias("winner")
+    others = [name for name in fields or frame.columns if name not in (*keys, *order, *aggregates)]
+    row = ", ".join(f"`{name}`" for name in (*order, *others))
+    winner = F.expr(f"max(struct({row})) AS winner")
     return (
         frame.groupBy(*keys)
         .agg(winner, *(column.alias(name) for name, column in aggregates.items()))
@@ -30,8 +36,22 @@ def latest_quotes(
     quotes: DataFrame, fields: Sequence[str] = QUOTE_FIELDS, **aggregates: Column
 ) -> DataFrame:
     """Each instrument's latest quote: greatest date, null lowest, ties to the greatest id."""
-    records = quotes.select("instrument", *QUOTE_ORDER, *fields)
-    return newest(records, ["instrument"], QUOTE_ORDER, **aggregates)
+    return newest(quotes, ["instrument"], QUOTE_ORDER, fields, **aggregates)
+
+
+def on_latest_dates(quotes: DataFrame) -> DataFrame:
+    """Narrow the quotes of a bounded set of instruments down to those that can be the latest.
+
+    A first pass reads two columns to find each instrument's newest date. Filtering on those dates
+    lets the scan for the whole records skip nearly every row group.
+    """
+    newest_dates = quotes.groupBy("instrument").agg(F.unix_micros(F.max("date"))).collect()
+    dates = {micros for _, micros in newest_dates if micros is not None}
+    never_dated = [instrument for instrument, micros in newest_dates if micros is None]
+    return quotes.where(
+        F.col("date").isin([F.expr(f"timestamp_micros({micros})") for micros in sorted(dates)])
+        | F.col("instrument").isin(never_dated)
+    )
 
 
 def listed_records(listing: DataFrame, latest: DataFrame) -> DataFrame:

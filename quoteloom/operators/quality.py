@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_ORDER
-from quoteloom.functions.numbers import finite_or_null, is_finite, quote_value
+from quoteloom.functions.numbers import QUOTE_VALUE, finite_or_null, is_finite
 from quoteloom.functions.utc import hours_before, utc_day
-from quoteloom.operators.chunks import Chunks
+from quoteloom.operators.chunks import CHUNK, Chunks
 from quoteloom.operators.daily import by_day, valued_quotes
+from quoteloom.sources.scratch import materialize
 
 CLEAN = "clean"
 
@@ -57,7 +58,7 @@ def collection_health(
     """
     per_date = quotes.groupBy("instrument", "date").agg(
         F.count("*").alias("n"),
-        F.count_if(is_finite(quote_value())).alias("n_valued"),
+        F.count_if(is_finite(QUOTE_VALUE)).alias("n_valued"),
         F.count_if(F.col("date") < hours_before("created_at", late_hours)).alias("n_late"),
     )
     counts = {
@@ -71,7 +72,7 @@ def collection_health(
         *(F.expr(total).alias(name) for name, total in counts.items()),
         F.max("date").alias("last_date"),
     )
-    fresh_from = quotes.select(hours_before(F.max("date"), stale_hours)).scalar()
+    fresh_from = quotes.select(hours_before("max(date)", stale_hours)).scalar()
     status = F.when(F.expr("n = 0"), "empty").when(F.col("last_date") >= fresh_from, "fresh")
     return (
         instruments.selectExpr("instrument", "true AS listed")
@@ -121,29 +122,10 @@ def price_spikes(quotes: DataFrame, reach: int = 5, tolerance: float = 0.1) -> D
     """
     closes = quotes.select("id", "instrument", "date", "close")
     closes = closes.where("date IS NOT NULL").where(is_finite("close"))
-    median = F.expr("sort_array(around)[(size(around) - 1) DIV 2]")
-    return (
-        _with_neighbourhood(closes, reach)
-        .select(*closes.columns, median.alias("local_median"))
-        .where(F.expr("abs(close - local_median)") > tolerance * F.abs("local_median"))
-    )
-
-
-def _with_neighbourhood(closes: DataFrame, reach: int) -> DataFrame:
-    """Add ``around``: the closes within ``reach`` rows, also where they lie in other chunks."""
     chunks = Chunks.of(closes, "instrument", QUOTE_ORDER)
-    window = chunks.window(*QUOTE_ORDER)
-    steps = range(1, reach + 1)
-
-    # All of these arrays list the nearest close first.
-    rows = chunks.assign(closes).withColumns(
-        {
-            "before": F.array_compact(F.array(*(F.lag("close", n).over(window) for n in steps))),
-            "after": F.array_compact(F.array(*(F.lead("close", n).over(window) for n in steps))),
-        }
-    )
+    suspects = materialize(_spike_suspects(closes, chunks, reach, tolerance))
     rows = chunks.carry(
-        rows,
+        suspects,
         {
             "head": F.expr("max(array_prepend(after, close)) FILTER (WHERE size(before) = 0)"),
             "tail": F.expr("max(array_prepend(before, close)) FILTER (WHERE size(after) = 0)"),
@@ -157,4 +139,36 @@ def _with_neighbourhood(closes: DataFrame, reach: int) -> DataFrame:
         F.expr(f"slice({side} || coalesce(far_{side}, array()), 1, {reach})")
         for side in ("before", "after")
     )
-    return rows.withColumn("around", F.concat(F.array("close"), *sides))
+    return (
+        rows.withColumn("around", F.sort_array(F.concat(F.array("close"), *sides)))
+        .selectExpr(*closes.columns, "around[int((size(around) - 1) DIV 2)] AS local_median")
+        .where(_far_from("local_median", tolerance))
+    )
+
+
+def _spike_suspects(closes: DataFrame, chunks: Chunks, reach: int, tolerance: float) -> DataFrame:
+    """The few quotes that can be spikes, with the closes ``before`` and ``after``, nearest first.
+
+    The median is one of the neighbours, so a quote that is near all of them is no spike. Quotes at
+    the ends of a chunk are always kept, as they have not seen all of their neighbours yet.
+    """
+    window = chunks.window(*QUOTE_ORDER)
+    steps = range(1, reach + 1)
+    before = {f"before_{step}": F.lag("close", step).over(window) for step in steps}
+    after = {f"after_{step}": F.lead("close", step).over(window) for step in steps}
+    any_far = " OR ".join(_far_from(name, tolerance) for name in before | after)
+    return (
+        chunks.assign(closes)
+        .withColumns(before | after)
+        .where(f"({any_far}) IS NOT FALSE")
+        .select(
+            *closes.columns,
+            CHUNK,
+            F.array_compact(F.array(*before)).alias("before"),
+            F.array_compact(F.array(*after)).alias("after"),
+        )
+    )
+
+
+def _far_from(level: str, tolerance: float) -> str:
+    return f"abs(close - {level}) > {tolerance}D * abs({level})"

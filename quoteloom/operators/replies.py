@@ -1,6 +1,6 @@
 """Daily observations from the raw replies of data providers.
 
-The ``check_*`` functions give one row per observation, and one for each reply that yields none. A
+The ``check_*`` functions give one row per observation, and one for each rejected reply. A
 row that cannot be used has a ``reason`` and keeps its ``text``; in the others both are null.
 """
 
@@ -131,6 +131,7 @@ def _check_entries(replies: DataFrame, form: RateFormat) -> DataFrame:
     entry = F.col("entry")
     typed = (
         bodies.selectExpr("*", "posexplode_outer(if(reason IS NULL, lines, NULL)) AS (place, line)")
+        .where("reason IS NOT NULL OR place IS NOT NULL")
         .withColumn("entry", F.from_json("line", ", ".join(f"{key} string" for key in keys)))
         .withColumns(
             {

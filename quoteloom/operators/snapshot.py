@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteloom.functions.utc import day_text
-from quoteloom.operators.latest import latest_quotes, listed_records
+from quoteloom.operators.latest import latest_quotes, listed_records, on_latest_dates
 from quoteloom.sources.board import Board
 
 # The order in which the sections' lists stand in the document.
@@ -42,8 +42,8 @@ JSON_OPTIONS = {
 
 
 def headline_records(quotes: DataFrame, board: Board) -> DataFrame:
-    """The records of all board instruments, from a single read of the quotes."""
-    return listed_records(board.frame, latest_quotes(board.keep(quotes)))
+    """The records of all board instruments, all from the same state of the store."""
+    return listed_records(board.frame, latest_quotes(on_latest_dates(board.keep(quotes))))
 
 
 def snapshot(records: DataFrame, board: Board) -> DataFrame:

@@ -31,7 +31,7 @@ DESCRIBE_ROWS = {
 }
 
 
-def summarize(frame: DataFrame, key: str, value: Column | str) -> DataFrame:
+def summarize(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each key's finite values.
 
     ``n_missing`` counts the other rows. Quartiles are linear between neighbouring values.

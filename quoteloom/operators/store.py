@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS
-from quoteloom.functions.numbers import family_value, finite_or_null
+from quoteloom.functions.numbers import FAMILY_VALUE, finite_or_null
 from quoteloom.operators.joins import merge
 from quoteloom.operators.latest import newest
 from quoteloom.sources.board import Board
@@ -37,8 +37,9 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
     ``was_stored`` tells whether the store had that instrument and date before any load.
     """
-    winners = newest(writes, STORE_KEY, ["written_at", "load_id", "id"], known=F.max("was_stored"))
-    return winners.withColumn("was_stored", F.col("known")).select(*writes.columns)
+    precedence = ["written_at", "load_id", "id"]
+    winners = newest(writes, ["date", "instrument"], precedence, was_stored=F.max("was_stored"))
+    return winners.select(*writes.columns)
 
 
 def with_action(merged: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def section_cells(quotes: DataFrame, board: Board) -> DataFrame:
     with the same instrument and date the greatest id counts, even if it has no value.
     """
     dated = board.annotate(board.keep(quotes).where("date IS NOT NULL"), "section", "family")
-    quote = F.struct("id", finite_or_null(family_value()).alias("value"))
+    quote = F.struct("id", finite_or_null(FAMILY_VALUE).alias("value"))
 
     def cell(instruments: tuple[str | None, ...]) -> Column:
         in_this_place = F.col("instrument").isin([name for name in instruments if name is not None])

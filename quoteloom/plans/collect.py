@@ -111,7 +111,7 @@ WITH lists AS (
 texts AS (
     SELECT instrument, fetched_at, reply_id, place, kind = 'bank_json' AS is_bank,
            if(is_bank, entry ->> 'period', entry ->> 'date') AS day_text,
-           if(is_bank, '%Y%m%d', '%Y-%m-%d') AS day_form,
+           if(is_bank, '\d\d\d\d\d\d\d\d', '\d\d\d\d-\d\d-\d\d') AS day_form,
            trim(replace(if(is_bank, entry ->> 'amount', entry ->> 'value'), ',', '')) AS rate_text,
            if(is_bank, entry ->> 'unit', NULL) AS unit_name
     FROM (SELECT *, unnest(list) AS entry, generate_subscripts(list, 1) AS place FROM lists)
@@ -123,7 +123,7 @@ entries AS (
 )
 SELECT instrument, day, rate, unit_name, reply_id,
        count(*) OVER (PARTITION BY instrument, day) AS n_versions
-FROM entries WHERE strftime(day, day_form) = day_text AND year(day) > 0 AND rate IS NOT NULL
+FROM entries WHERE regexp_full_match(day_text, day_form) AND year(day) > 0 AND rate IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY instrument, day
                            ORDER BY fetched_at DESC, reply_id DESC, place DESC) = 1
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import QUOTE_ORDER
-from quoteloom.functions.numbers import finite_or_null, quote_value
+from quoteloom.functions.numbers import QUOTE_VALUE, finite_or_null
 from quoteloom.operators import calendar
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.daily import daily_values
@@ -63,7 +63,7 @@ def policy_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_quotes(spark, data_dir)
-    return quotes.select("id", "instrument", "date", quote_value().alias("value"))
+    return quotes.selectExpr("id", "instrument", "date", f"{QUOTE_VALUE} AS value")
 
 
 LAST30_PER_INSTRUMENT_SQL = """

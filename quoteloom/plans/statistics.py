@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.functions.numbers import quote_value
+from quoteloom.functions.numbers import QUOTE_VALUE
 from quoteloom.operators import statistics
 from quoteloom.operators.daily import valued_quotes
 from quoteloom.sources.tables import read_quotes, read_table
@@ -10,7 +10,7 @@ from quoteloom.sources.tables import read_quotes, read_table
 
 def instrument_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every instrument's history: count, mean, deviation, extremes, exact quartiles."""
-    return statistics.summarize(read_quotes(spark, data_dir), "instrument", quote_value())
+    return statistics.summarize(read_quotes(spark, data_dir), "instrument", QUOTE_VALUE)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
-from quoteloom.functions.numbers import family_value
+from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import store
 from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.plans.shared_sql import finite_columns
@@ -71,7 +71,6 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     _build_families(merged, board, output_dir)
     latest = latest_quotes(
         board.keep(merged),
-        (*QUOTE_FIELDS, "was_stored"),
         n_dates=F.expr("count(*)"),
         n_new=F.expr("count_if(NOT was_stored)"),
         previous_date=F.expr("max(date) FILTER (WHERE was_stored)"),
@@ -79,7 +78,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     records = materialize(listed_records(board.frame, latest))
     publish_snapshot(records, board, output_dir)
     return (
-        records.withColumn("value", family_value())
+        records.withColumn("value", F.expr(FAMILY_VALUE))
         .fillna(0, ["n_dates", "n_new"])
         .select("instrument", "section", "n_dates", "n_new", "date", "value", "previous_date")
     )

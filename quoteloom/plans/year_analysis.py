@@ -13,7 +13,6 @@ from quoteloom.operators.calendar import trailing
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.correlation import correlation_cells, correlation_matrix
 from quoteloom.operators.interpolation import interpolate, with_position
-from quoteloom.operators.joins import skew_join
 from quoteloom.operators.statistics import describe
 from quoteloom.plans import shared_sql
 from quoteloom.sources.families import read_family
@@ -58,8 +57,7 @@ def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_commodity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the last year's exchange rates beside the metal prices of the same dates, in order."""
-    rates = trailing_window(spark, data_dir)
-    return _with_metals(rates, read_family(spark, data_dir, "commodities")).orderBy(*ROW_ORDER)
+    return _joined_year(spark, data_dir).orderBy(*ROW_ORDER)
 
 
 def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +105,15 @@ def pair_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.histograms(materialize(interpolate_year(spark, data_dir)), SERIES)
 
 
-def _with_metals(rates: DataFrame, commodities: DataFrame) -> DataFrame:
-    joined = skew_join(rates, commodities.select("date", *METALS), ["date"])
-    return joined.withColumns({name: finite_or_null(name) for name in SERIES})
+def _joined_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    metals = read_family(spark, data_dir, "commodities")
+    joined = trailing_window(spark, data_dir).join(metals, "date")
+    return joined.select("date", *(finite_or_null(name).alias(name) for name in SERIES))
 
 
 def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks]:
-    """The cuts are taken from one side of the join, so that the join itself runs only once."""
-    rates = trailing_window(spark, data_dir)
-    joined = _with_metals(rates, read_family(spark, data_dir, "commodities"))
-    return joined, Chunks.of(rates, None, ["date"])
+    joined = materialize(_joined_year(spark, data_dir))
+    return joined, Chunks.of(joined, None, ROW_ORDER)
 
 
 TRAILING_WINDOW_SQL = """

@@ -17,6 +17,9 @@ class Location:
         # Local checksum files could not be renamed in the same step as the file they belong to.
         self._system = system.getRawFileSystem() if system.getScheme() == "file" else system
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
@@ -52,7 +55,7 @@ class Location:
     def create_until_exit(self) -> None:
         """Create a new folder, which is removed again when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 

@@ -46,8 +46,9 @@ def stream_hourly_bars(
     fullest = partial(newest, keys=["instrument", "hour_start"], order=["n"])
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            table.merge(changed, fullest, batch_id)
+        # The merge reads the batch twice. Spark can cache it only once it has lost its sort order.
+        with cached(changed.repartition("hour_start")) as corrected:
+            table.merge(corrected, fullest, batch_id)
 
     catch_up(bars, path, store_batch, "update")
     return table.read()

@@ -1,6 +1,7 @@
 """Sessions and data folders shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -63,3 +64,38 @@ def empty_dir(tmp_path_factory):
     tables = {name: [] for name in awkward.tables()}
     listed = {"board": awkward.board(), "instruments": awkward.instruments()}
     return write_folder(tmp_path_factory.mktemp("empty"), tables | listed)
+
+
+@pytest.fixture
+def data_dir(data, request):
+    """The data folder that the test's parameter ``data`` names."""
+    return request.getfixturevalue(f"{data}_dir")
+
+
+@pytest.fixture
+def result(plan, data, started_plans):
+    """What the test's ``plan`` returns for its ``data``, as an Arrow table."""
+    return started_plans[plan, data].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_plans(request):
+    """Start the plans of all selected tests early; on small tables each keeps only one core busy.
+
+    The awkward tables go through the cramped session.
+    """
+
+    def run(plan, session, folder):
+        return plan(session, folder).toArrow()
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if "result" not in item.fixturenames:
+            continue
+        plan, data = item.callspec.params["plan"], item.callspec.params["data"]
+        if (plan, data) not in started:
+            session = request.getfixturevalue("cramped" if data == "awkward" else "spark")
+            folder = request.getfixturevalue(f"{data}_dir")
+            started[plan, data] = pool.submit(run, plan, session, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)

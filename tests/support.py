@@ -2,16 +2,23 @@
 
 import math
 import uuid
+from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from importlib import import_module
+from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from quoteloom.plans.shared_sql import DAILY_RETURNS
+from quoteloom.sources.files import Location
 from quoteloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -23,6 +30,21 @@ ARROW_TYPES = {
 }
 
 
+def on_tables(tables: Sequence[str], *plans: Callable):
+    """Run a test for each plan and each named data folder; see the fixture ``result``."""
+    return pytest.mark.parametrize(("plan", "data"), list(product(plans, tables)))
+
+
+def on_all_tables(*plans: Callable):
+    """Run a test for each plan on the sample tables, the awkward ones and the empty ones."""
+    return on_tables(["sample", "awkward", "empty"], *plans)
+
+
+def sql_for(plan: Callable) -> str | None:
+    """The SQL that stands beside a plan, if it has any."""
+    return getattr(import_module(plan.__module__), f"{plan.__name__.upper()}_SQL", None)
+
+
 def utc(text: str) -> datetime:
     """An instant from ISO text without a zone."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -68,6 +90,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(*fragments: str):
+    """Fail the first attempt to publish a file whose path holds one of the fragments."""
+    pending, publish = set(fragments), Location.publish_text
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        for fragment in [fragment for fragment in pending.copy() if fragment in str(location)]:
+            pending.remove(fragment)
+            raise Stop(fragment)
+        publish(location, text)
+
+    with patch.object(Location, "publish_text", publish_or_stop):
+        yield
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, of the same types, and the same rows in any order."""
     assert {field.name: field.type for field in actual.schema} == {

@@ -1,45 +1,11 @@
 """Every plan that has SQL gives the same table as that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-
-import pytest
-
 from quoteloom.cli import COMMANDS
-from tests.support import assert_same_table, run_sql
-
-# The awkward tables are also the ones that are split, salted, tiled and streamed file by file.
-SESSION_FOR = {"sample_dir": "spark", "awkward_dir": "cramped", "empty_dir": "spark"}
-
-
-def sql_for(name: str) -> str | None:
-    return getattr(import_module(COMMANDS[name].__module__), f"{name.upper()}_SQL", None)
-
-
-@pytest.fixture(scope="module")
-def results(request):
-    """Start all selected cases at once: on small tables a plan keeps only one core busy."""
-
-    def run(name, session, data_dir):
-        return COMMANDS[name](session, data_dir).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run,
-            case["name"],
-            request.getfixturevalue(SESSION_FOR[case["data"]]),
-            request.getfixturevalue(case["data"]),
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+from tests.support import assert_same_table, on_all_tables, run_sql, sql_for
 
 
-@pytest.mark.parametrize("data", SESSION_FOR)
-@pytest.mark.parametrize("name", list(filter(sql_for, COMMANDS)))
-def test_plan_equals_its_sql(name, data, results, request):
-    expected = run_sql(sql_for(name), request.getfixturevalue(data))
-    assert expected.num_rows or data == "empty_dir"
-    assert_same_table(results[name, data].result(), expected)
+@on_all_tables(*filter(sql_for, COMMANDS.values()))
+def test_plan_equals_its_sql(plan, data, data_dir, result):
+    expected = run_sql(sql_for(plan), data_dir)
+    assert expected.num_rows or data == "empty"
+    assert_same_table(result, expected)
