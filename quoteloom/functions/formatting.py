@@ -24,7 +24,7 @@ _HUGE_TEXT = """
         array_append(array_repeat(0L, 17), bigint({size} / pow(2, greatest({exponent}, 0)))),
         (limbs, two) -> transform(limbs, (limb, i) ->
             limb * two % 1000000000000000000 + if(get(limbs, i + 1) >= 500000000000000000, 1, 0)),
-        limbs -> trim(LEADING '0' FROM array_join(transform(limbs, limb -> lpad(limb, 18, '0')), ''))
+        limbs -> trim(LEADING '0' FROM array_join(transform(limbs, n -> lpad(n, 18, '0')), ''))
     ) || '.00'
 """
 

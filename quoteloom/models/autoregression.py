@@ -8,7 +8,7 @@ from quoteloom.operators.daily import by_day
 
 
 def fit_lines(returns: DataFrame, min_pairs: int = 20) -> DataFrame:
-    """Fit by least squares, and forecast. Where the previous returns are constant, the line is flat."""
+    """Fit by least squares, and forecast. Constant previous returns give a flat line."""
     return (
         returns.withColumn("previous", F.lag("log_return").over(by_day()))
         .where("previous IS NOT NULL")

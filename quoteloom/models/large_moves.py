@@ -1,12 +1,11 @@
 """One logistic model, over all instruments, for the chance that a daily move is large."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.daily import by_day
-from quoteloom.sources.scratch import cached, materialize
+from quoteloom.sources.scratch import materialize
 
 LARGE_MOVE = 0.02
 WARM_UP_RETURNS = 5
@@ -18,7 +17,8 @@ _LARGEST_MOVE = 0.1
 _SMALLEST_AVERAGE = 0.001
 
 # For training, the features are rounded to this step. As their ranges are bounded, so is the grid.
-_GRID_STEP = 0.125
+_GRID_STEP = 0.25
+_MAX_NEWTON_STEPS = 200
 
 
 def predict_large_moves(returns: DataFrame, test_days: int = 90) -> DataFrame:
@@ -29,8 +29,8 @@ def predict_large_moves(returns: DataFrame, test_days: int = 90) -> DataFrame:
     rows = materialize(examples(returns))
     (last_day,) = rows.select(F.max("day")).first()
     is_test = F.datediff(F.lit(last_day).cast("date"), "day") < test_days
-    probability = fit(rows.where(~is_test))
-    return rows.where(is_test).select("instrument", "day", "large", probability.alias("probability"))
+    probability = fit(rows.where(~is_test)).alias("probability")
+    return rows.where(is_test).select("instrument", "day", "large", probability)
 
 
 def examples(returns: DataFrame) -> DataFrame:
@@ -65,21 +65,27 @@ def examples(returns: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> Column:
     """Fit the model, and return its probability as an expression over the ``FEATURES``.
 
-    The examples are read once, to count them on a grid; the optimiser iterates over those counts.
-    Where they hold only one outcome, the probability is a smoothed base rate.
+    An iterative fit would scan the examples dozens of times. They are scanned once instead, to
+    count the outcomes in each cell of the grid, and those counts are all that the likelihood needs.
     """
-    cell = F.array(*(F.expr(f"rint({name} / {_GRID_STEP}D) * {_GRID_STEP}D") for name in FEATURES))
-    counts = training.groupBy("large", cell.alias("cell")).count()
-    weighted = counts.select(
-        F.expr("double(large) AS label"), array_to_vector("cell").alias("features"), "count"
-    )
-    with cached(weighted):
-        totals = dict(weighted.groupBy("label").sum("count").collect())
-        if len(totals) < 2:
-            return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))
-        model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(weighted)
-
-    score = F.lit(model.intercept)
-    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True):
-        score += F.col(name) * weight
-    return 1 / (1 + F.exp(-score))
+    cell = (F.expr(f"rint({name} / {_GRID_STEP}D) * {_GRID_STEP}D") for name in FEATURES)
+    counts = training.groupBy(*cell).agg(F.count("*"), F.count_if("large")).collect()
+    *features, trials, hits = np.array(counts, float).reshape(-1, len(FEATURES) + 2).T
+    intercept, *weights = _logistic_fit(np.stack([np.ones_like(trials), *features]), trials, hits)
+    score = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
+    return 1 / (1 + F.exp(-intercept - score))
+
+
+def _logistic_fit(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> list[float]:
+    """Newton's method. A weak prior keeps the weights finite when outcomes are few or all alike."""
+    weights = np.zeros(len(design))
+    for _ in range(_MAX_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-weights @ design))
+        gradient = design @ (hits - trials * chance) - weights
+        curvature = (design * trials * chance * (1 - chance)) @ design.T + np.eye(len(design))
+        step = np.linalg.solve(curvature, gradient)
+        # Long steps are shortened, as they can overshoot.
+        weights += step / max(1, np.linalg.norm(step))
+        if np.linalg.norm(step) < 1e-12:
+            break
+    return weights.tolist()

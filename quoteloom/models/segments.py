@@ -78,7 +78,10 @@ def _seed(
     return cells[chosen]
 
 
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+def _settle(
+    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Lloyd's steps on the summary: the final centres and their total squared distance."""
     cost = np.inf
     for _ in range(_MAX_STEPS):
         distances = _squared_distances(cells, centres)
@@ -114,7 +117,8 @@ def _refine(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> n
 
 def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
     def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow(`{name}` - ({x!r}D), 2)" for name, x in zip(columns, centre, strict=True))
+        axes = zip(columns, centre, strict=True)
+        return " + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in axes)
 
     distances = f"array({', '.join(map(squared_distance, centres.tolist()))})"
     return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")

@@ -24,7 +24,9 @@ def column_pairs(
     return (
         table.select(*keep, F.array(*map(finite_or_null, columns)).alias("cells"))
         .selectExpr("*", f"inline(array({listed}))")
-        .selectExpr("*", "nvl2(cells[j], cells[i], NULL) AS x", "nvl2(cells[i], cells[j], NULL) AS y")
+        .selectExpr(
+            "*", "nvl2(cells[j], cells[i], NULL) AS x", "nvl2(cells[i], cells[j], NULL) AS y"
+        )
         .drop("cells")
     )
 
@@ -53,7 +55,7 @@ def column_correlations(
 
 
 def correlation_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every cell of the correlation matrix as a row, with the two-decimal ``label`` of a heat map."""
+    """Every cell of the correlation matrix as a row, with a two-decimal heat map ``label``."""
     both_ways = "array(struct(var_x, var_y), struct(var_y AS var_x, var_x AS var_y))"
     return column_correlations(table, columns, diagonal=True).selectExpr(
         f"inline(array_distinct({both_ways}))", "n", "r", "format_number(r, 2) AS label"

@@ -29,7 +29,11 @@ def active_spans(quotes: DataFrame) -> DataFrame:
     return (
         quotes.where("date IS NOT NULL")
         .groupBy("instrument", slot_number("date", SESSION_GAP_SECONDS).alias("slot"))
-        .agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), F.count("*").alias("n"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n"),
+        )
         .drop("slot")
     )
 

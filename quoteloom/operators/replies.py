@@ -67,28 +67,25 @@ def check_price_replies(replies: DataFrame) -> DataFrame:
 
     A line is a bar if it has as many cells as the first, a real day and a finite close.
     """
-    bodies = _with_verdict(
-        replies.where("kind = 'price_csv'").withColumn("lines", F.split("body", "\n")),
-        unusable="coalesce(body, '') = ''",
+    places = (
+        f"int(array_position(header, '{name}')) - 1 AS {field}_at"
+        for field, name in BAR_COLUMNS.items()
+    )
+    tables = (
+        replies.where("kind = 'price_csv'")
+        .withColumn("lines", F.split("body", "\n"))
+        .withColumn("header", F.transform(F.split(F.get("lines", 0), ","), strip))
+        .selectExpr("*", "size(header) AS width", *places)
     )
-    header = F.transform(F.split(F.get("lines", 0), ","), strip)
     lines = (
-        bodies.withColumn("header", header)
-        .selectExpr(
-            "*",
-            "size(header) AS width",
-            *(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in BAR_COLUMNS.values()),
-        )
-        .selectExpr("*", "posexplode_outer(if(reason IS NULL, lines, NULL)) AS (place, line)")
+        _lines_or_verdict(tables, unusable="body IS NULL OR least(day_at, close_at) < 0")
         .withColumn("line", strip(F.col("line")))
         .where("reason IS NOT NULL OR (place > 0 AND line <> '')")
         .withColumn("cells", F.split("line", ","))
     )
-    fields = [
-        (parse_day if field == "day" else parse_decimal)(strip(F.get("cells", name))).alias(field)
-        for field, name in BAR_COLUMNS.items()
-    ]
-    typed = lines.select(*_ORIGIN, "reason", "text", "line", "cells", "width", *fields)
+    texts = lines.withColumns({name: strip(F.get("cells", f"{name}_at")) for name in BAR_COLUMNS})
+    parsers = dict.fromkeys(BAR_COLUMNS, parse_decimal) | {"day": parse_day}
+    typed = texts.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
     fault = """
         CASE WHEN size(cells) <> width THEN 'wrong_cell_count'
              WHEN day IS NULL THEN 'bad_date'
@@ -104,7 +101,7 @@ def check_rate_replies(replies: DataFrame) -> DataFrame:
         _check_entries(replies.where(F.col("kind") == kind), form)
         for kind, form in RATE_FORMATS.items()
     )
-    return reduce(DataFrame.union, kinds)
+    return reduce(lambda upper, lower: upper.union(lower), kinds)
 
 
 def winning_observations(checked: DataFrame) -> DataFrame:
@@ -124,14 +121,11 @@ def rejected_observations(checked: DataFrame) -> DataFrame:
 
 def _check_entries(replies: DataFrame, form: RateFormat) -> DataFrame:
     parsed = with_json_object(replies, "body", form.body_schema, "document")
-    bodies = _with_verdict(
-        parsed.withColumn("lines", F.col(f"document.{form.list_path}")), unusable="lines IS NULL"
-    )
+    lists = parsed.withColumn("lines", F.col(f"document.{form.list_path}"))
     keys = [key for key in (form.day_key, form.rate_key, form.unit_key) if key]
     entry = F.col("entry")
     typed = (
-        bodies.selectExpr("*", "posexplode_outer(if(reason IS NULL, lines, NULL)) AS (place, line)")
-        .where("reason IS NOT NULL OR place IS NOT NULL")
+        _lines_or_verdict(lists, unusable="lines IS NULL")
         .withColumn("entry", F.from_json("line", ", ".join(f"{key} string" for key in keys)))
         .withColumns(
             {
@@ -145,16 +139,22 @@ def _check_entries(replies: DataFrame, form: RateFormat) -> DataFrame:
     return _with_fault(typed, fault).select(*_ORIGIN, "reason", "text", "day", "rate", "unit_name")
 
 
-def _with_verdict(replies: DataFrame, unusable: str) -> DataFrame:
-    """Judge whole replies. Only a rejected one keeps its body, so lines never carry a copy."""
+def _lines_or_verdict(replies: DataFrame, unusable: str) -> DataFrame:
+    """A row for each of a reply's ``lines``, or else one row with the ``reason`` to reject it.
+
+    Only a rejected reply keeps its body, so lines never carry a copy of it.
+    """
     reason = f"CASE WHEN {_FAILED} THEN 'failed_request' WHEN {unusable} THEN 'unreadable_body' END"
-    return replies.withColumn("reason", F.expr(reason)).withColumn(
-        "text", F.expr("nvl2(reason, body, NULL)")
+    return (
+        replies.withColumn("reason", F.expr(reason))
+        .withColumn("text", F.expr("nvl2(reason, body, NULL)"))
+        .selectExpr("*", "posexplode_outer(if(reason IS NULL, lines, NULL)) AS (place, line)")
+        .where("reason IS NOT NULL OR place IS NOT NULL")
     )
 
 
 def _with_fault(lines: DataFrame, fault: str) -> DataFrame:
-    """Judge the single lines or entries of the replies that were not rejected whole."""
+    """Check the single lines or entries of the replies that were not rejected whole."""
     return lines.withColumn("reason", F.expr(f"coalesce(reason, {fault})")).withColumn(
         "text", F.expr("nvl2(reason, coalesce(line, text), NULL)")
     )

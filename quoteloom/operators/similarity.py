@@ -53,8 +53,11 @@ def similar_pairs(
 
 
 def banding(buckets: float, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """How many bands, of how many bits, give at least so many buckets and miss no more than asked."""
-    bits = math.ceil(math.log2(max(buckets, 2)))
+    """The numbers of bands and of bits per band that give so many buckets and so few misses.
+
+    Instruments that all fit into one tile need no bits, and then nothing is missed.
+    """
+    bits = math.ceil(math.log2(max(buckets, 1)))
     agreement = (1 - math.acos(min_similarity) / math.pi) ** bits
     if agreement >= 1 - miss_rate:
         return 1, bits
@@ -68,7 +71,7 @@ def _signatures(vectors: DataFrame, bands: int, bits: int) -> DataFrame:
             # Seeding by day gives all tasks the same planes, whichever days they see.
             seeds = days.astype(np.int64).astype(np.uint32)
             planes = [np.random.default_rng(seed).standard_normal(bands * bits) for seed in seeds]
-            sides = (matrix @ np.array(planes) > 0).reshape(-1, bits)
+            sides = (matrix @ np.array(planes) > 0).reshape(batch.num_rows * bands, bits)
             buckets = Ragged(sides @ (1 << np.arange(bits)), np.full(batch.num_rows, bands))
             signature = buckets.as_lists(pa.array(buckets.values))
             yield pa.record_batch({"instrument": batch["instrument"], "signature": signature})

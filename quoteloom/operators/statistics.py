@@ -12,8 +12,8 @@ from quoteloom.operators.chunks import Chunks
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 ESTIMATED_QUANTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
-# An estimated quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 1_000
+# KLL sketches of this size misplace a quantile by less than 0.1% of the ranks, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4_096
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -66,7 +66,10 @@ def exact_quantiles(values: DataFrame, key: str, quantiles: dict[str, float]) ->
     ranked = chunks.carry(
         counts,
         {"size": F.sum("count")},
-        {"below": F.sum("size").over(chunks.earlier()), "above": F.sum("size").over(chunks.later())},
+        {
+            "below": F.sum("size").over(chunks.earlier()),
+            "above": F.sum("size").over(chunks.later()),
+        },
     ).selectExpr(
         f"`{key}`",
         "value",
@@ -101,22 +104,27 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_quantiles(values: DataFrame) -> DataFrame:
     """Quartiles and tails of each instrument's ``value``, per UTC year and for ``all`` years.
 
-    The sketches are merged from the tasks, so no history is ever sorted.
+    Each value goes into one yearly sketch. Sketches are merged, between tasks and then between
+    years, so no history is ever sorted.
     """
-    yearly = values.select("instrument", F.year(utc_day("date")).alias("year"), "value")
-    sketch = F.percentile_approx("value", list(ESTIMATED_QUANTILES.values()), QUANTILE_ACCURACY)
+    yearly = values.groupBy("instrument", F.year(utc_day("date")).alias("year")).agg(
+        F.expr("min(value) AS least"),
+        F.expr("max(value) AS greatest"),
+        F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+    )
+    shares = F.lit(list(ESTIMATED_QUANTILES.values()))
     return (
         yearly.groupingSets([("instrument", "year"), ("instrument",)], "instrument", "year")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            sketch.alias("estimates"),
+            F.expr("min(least) AS min_value"),
+            F.expr("max(greatest) AS max_value"),
+            F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
         )
+        .withColumn("estimates", F.kll_sketch_get_quantile_double("sketch", shares))
         .selectExpr(
             "instrument",
             "coalesce(string(year), 'all') AS period",
-            "n",
+            "kll_sketch_get_n_double(sketch) AS n",
             "min_value",
             *(f"estimates[{place}] AS {name}" for place, name in enumerate(ESTIMATED_QUANTILES)),
             "max_value",
@@ -132,7 +140,7 @@ def estimate_coverage(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """
     monthly = (
         quotes.where("date IS NOT NULL")
-        .groupBy("instrument", utc_month("date").alias("month"))
+        .groupBy(utc_month("date").alias("month"), "instrument")
         .agg(
             F.expr("count(*) AS n"),
             F.hll_sketch_agg(F.xxhash64("instrument", "date"), DISTINCT_SKETCH_BITS).alias("dates"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS
 from quoteloom.functions.numbers import FAMILY_VALUE, finite_or_null
 from quoteloom.operators.joins import merge
-from quoteloom.operators.latest import newest
+from quoteloom.operators.latest import latest_quotes, listed_records, newest
 from quoteloom.sources.board import Board
 
 STORE_KEY = ("instrument", "date")
@@ -44,10 +44,21 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
 def with_action(merged: DataFrame) -> DataFrame:
     """The merged store with what the loads did to each row: inserted, updated or kept."""
-    action = "CASE WHEN load_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
+    action = "if(load_id IS NULL, 'kept', if(was_stored, 'updated', 'inserted'))"
     return merged.selectExpr(*STORE_KEY, *QUOTE_FIELDS, "written_at", f"{action} AS action")
 
 
+def refreshed_records(merged: DataFrame, board: Board) -> DataFrame:
+    """The headline records of the merged store, with what the loads have added to each."""
+    latest = latest_quotes(
+        board.keep(merged),
+        n_dates=F.expr("count(*)"),
+        n_new=F.expr("count_if(NOT was_stored)"),
+        previous_date=F.expr("max(date) FILTER (WHERE was_stored)"),
+    )
+    return listed_records(board.frame, latest)
+
+
 def undated_rows(quotes: DataFrame, loads: DataFrame) -> DataFrame:
     """The quotes and loads that cannot be merged because they have no date, unchanged."""
     return quotes.unionByName(loads, allowMissingColumns=True).where("date IS NULL")
@@ -81,8 +92,8 @@ def section_cells(quotes: DataFrame, board: Board) -> DataFrame:
         in_this_place = F.col("instrument").isin([name for name in instruments if name is not None])
         return F.max(F.when(in_this_place, F.col("quote")))["value"]
 
-    cells = map(cell, zip_longest(*board.sections.values()))
-    return dated.withColumn("quote", quote).groupBy("section", "date").agg(F.array(*cells).alias("cells"))
+    cells = F.array(*map(cell, zip_longest(*board.sections.values())))
+    return dated.withColumn("quote", quote).groupBy("date", "section").agg(cells.alias("cells"))
 
 
 def family_table(cells: DataFrame, board: Board, section: str) -> DataFrame:

@@ -39,16 +39,17 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     """
     history = by_day()
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fall = F.expr("if(value < peak.value, struct(value / peak.value - 1 AS change, day, peak), NULL)")
+    fall = "if(value < peak.value, struct(value / peak.value - 1 AS change, day, peak), NULL)"
+    recovered = "day > worst.day AND value >= worst.peak.value"
     return (
         prices.withColumn("peak", F.max(F.struct("value", "day")).over(history))
-        .withColumn("worst", F.min(fall).over(whole))
+        .withColumn("worst", F.min(F.expr(fall)).over(whole))
         .groupBy("instrument")
         .agg(
             F.expr("coalesce(-min(worst.change), 0) AS drawdown"),
             F.expr("min(worst.peak.day) AS peak_day"),
             F.expr("min(worst.day) AS trough_day"),
-            F.expr("min(if(day > worst.day AND value >= worst.peak.value, day, NULL)) AS recovery_day"),
+            F.expr(f"min(day) FILTER (WHERE {recovered}) AS recovery_day"),
         )
     )
 

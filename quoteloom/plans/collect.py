@@ -6,7 +6,7 @@ from quoteloom.operators import landing, replies
 from quoteloom.sources.board import read_board
 from quoteloom.sources.collections import read_collections, write_collections
 from quoteloom.sources.scratch import cached, scratch_folder
-from quoteloom.sources.tables import read_quotes, read_table, write_table
+from quoteloom.sources.tables import read_quotes, read_table, spread, write_table
 
 
 def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,7 +15,8 @@ def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes the tables ``collected_quotes`` and ``rejected_lines``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    with cached(landing.check_lines(read_table(spark, data_dir, "landing_lines"))) as checked:
+    lines = spread(read_table(spark, data_dir, "landing_lines"), "line_id")
+    with cached(landing.check_lines(lines)) as checked:
         quotes = write_table(landing.accepted_quotes(checked), f"{output_dir}/collected_quotes")
         rejected = write_table(landing.rejected_lines(checked), f"{output_dir}/rejected_lines")
     return quotes.selectExpr("line_id", "'ok' AS status", *landing.PAYLOAD_FIELDS).unionByName(
@@ -30,7 +31,7 @@ def collect_price_history(
 
     Writes the tables ``price_history`` and ``price_history_rejects``.
     """
-    checked = replies.check_price_replies(read_table(spark, data_dir, "provider_replies"))
+    checked = replies.check_price_replies(_read_replies(spark, data_dir))
     return _backfill(checked, f"{output_dir or scratch_folder(spark)}/price_history")
 
 
@@ -41,7 +42,7 @@ def collect_rate_series(
 
     Writes the tables ``rate_series`` and ``rate_series_rejects``.
     """
-    checked = replies.check_rate_replies(read_table(spark, data_dir, "provider_replies"))
+    checked = replies.check_rate_replies(_read_replies(spark, data_dir))
     return _backfill(checked, f"{output_dir or scratch_folder(spark)}/rate_series")
 
 
@@ -58,6 +59,10 @@ def dump_collections(
     return read_collections(spark, board, path)
 
 
+def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "provider_replies"), "reply_id")
+
+
 def _backfill(checked: DataFrame, path: str) -> DataFrame:
     with cached(checked):
         write_table(replies.rejected_observations(checked), f"{path}_rejects")
@@ -67,7 +72,7 @@ def _backfill(checked: DataFrame, path: str) -> DataFrame:
 def _decimal_sql(text: str) -> str:
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 def _cell_sql(name: str) -> str:

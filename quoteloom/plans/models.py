@@ -71,7 +71,8 @@ pairs AS (
     FROM returns QUALIFY x IS NOT NULL
 ),
 lines AS (
-    SELECT instrument, count(*) AS n, if(min(x) < max(x), regr_intercept(y, x), avg(y)) AS intercept,
+    SELECT instrument, count(*) AS n,
+           if(min(x) < max(x), regr_intercept(y, x), avg(y)) AS intercept,
            if(min(x) < max(x), regr_slope(y, x), 0) AS slope, max(day) AS last_day,
            arg_max(y, day) AS last_return
     FROM pairs GROUP BY instrument HAVING n >= 20

@@ -46,10 +46,11 @@ def recent_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     prices = materialize(last30_commodities(spark, data_dir))
     cells = write_table(correlation_cells(_merge(rates, prices), SERIES), f"{prefix}_heat_map")
     write_tables(
+        spark,
         {
             f"{prefix}_correlation": correlation_matrix(cells, SERIES),
             f"{prefix}_lines": _lines(rates, prices),
-        }
+        },
     )
     return cells
 

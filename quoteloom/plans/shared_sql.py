@@ -38,7 +38,7 @@ returns AS (
 )"""
 
 # Aggregates over the rows of ``column_pairs``.
-CORRELATION = "count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r"
+CORRELATION = "count(x) AS n, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r"
 
 
 def finite_columns(names: Sequence[str]) -> str:
@@ -55,7 +55,7 @@ def line_series(table: str, names: Sequence[str]) -> str:
 
 
 def column_pairs(table: str, names: Sequence[str]) -> str:
-    """A query for every row and ordered pair of columns; ``x, y`` are null unless both are finite."""
+    """A query for each row and pair of columns; ``x, y`` are null unless both are finite."""
     return " UNION ALL ".join(
         f"""SELECT date, '{x}' AS var_x, '{y}' AS var_y, {i < j} AS in_order,
                    if(isfinite({x}) AND isfinite({y}), {x}, NULL) AS x,
@@ -76,4 +76,4 @@ def correlation_cells(table: str, names: Sequence[str]) -> str:
 def correlation_matrix(table: str, names: Sequence[str]) -> str:
     """A query for ``variable`` and one column of correlations per name."""
     cells = ", ".join(f"max(r) FILTER (var_y = '{name}') AS {name}" for name in names)
-    return f"SELECT var_x AS variable, {cells} FROM ({correlation_cells(table, names)}) GROUP BY ALL"
+    return f"SELECT var_x AS variable, {cells} FROM ({correlation_cells(table, names)}) GROUP BY 1"

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
 from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import store
-from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.plans.shared_sql import finite_columns
 from quoteloom.plans.snapshot import publish_snapshot
+from quoteloom.session import side_by_side
 from quoteloom.sources.board import Board, read_board
 from quoteloom.sources.families import stack_families, write_families
 from quoteloom.sources.scratch import materialize, scratch_folder
-from quoteloom.sources.tables import read_quotes, read_table, write_table
+from quoteloom.sources.tables import read_quotes, read_table
 from quoteloom.sources.versioned import VersionedTable, monthly_table
 
 
@@ -24,15 +24,14 @@ def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output_dir = output_dir or scratch_folder(spark)
     quotes, loads = read_quotes(spark, data_dir), read_table(spark, data_dir, "quote_loads")
+    target = monthly_table(spark, f"{output_dir}/quote_store", "date")
 
-    undated = store.undated_rows(quotes, loads)
-    quarantine = VersionedTable(spark, f"{output_dir}/undated_rows")
-    quarantine.create_if_absent(undated.schema).merge(undated, lambda rows: rows.distinct())
+    def merge_dated() -> None:
+        if not target.exists():
+            target.replace(store.last_writes(store.stored_writes(quotes)))
+        target.merge(store.loaded_writes(loads), store.last_writes)
 
-    target = monthly_table(spark, f"{output_dir}/quote_store", "date")
-    if not target.exists():
-        target.replace(store.last_writes(store.stored_writes(quotes)))
-    target.merge(store.loaded_writes(loads), store.last_writes)
+    side_by_side(spark, merge_dated, lambda: _set_undated_aside(quotes, loads, output_dir))
     return store.with_action(target.read())
 
 
@@ -55,27 +54,28 @@ def load_family_tables(
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the loads, rebuild the family tables and publish the snapshot, all from one state.
 
-    Writes ``unmerged_rows``, the versioned table ``merged_quotes``, the family tables and, last of
-    all, ``snapshot.json``. A stopped run therefore leaves the previous snapshot in place, and is
+    Writes the versioned tables ``merged_quotes`` and ``undated_rows``, the family tables and, last
+    of all, ``snapshot.json``. A stopped run therefore leaves the previous snapshot in place, and is
     finished by running it again. Returns what changed for each board instrument.
     """
     output_dir = output_dir or scratch_folder(spark)
     quotes, loads = read_quotes(spark, data_dir), read_table(spark, data_dir, "quote_loads")
     board = read_board(spark, data_dir)
 
-    write_table(store.undated_rows(quotes, loads), f"{output_dir}/unmerged_rows")
     target = monthly_table(spark, f"{output_dir}/merged_quotes", "date")
-    target.replace(store.last_writes(store.stored_writes(quotes).union(store.loaded_writes(loads))))
-    merged = target.read()
+    writes = store.stored_writes(quotes).union(store.loaded_writes(loads))
+    side_by_side(
+        spark,
+        lambda: target.replace(store.last_writes(writes)),
+        lambda: _set_undated_aside(quotes, loads, output_dir),
+    )
 
-    _build_families(merged, board, output_dir)
-    latest = latest_quotes(
-        board.keep(merged),
-        n_dates=F.expr("count(*)"),
-        n_new=F.expr("count_if(NOT was_stored)"),
-        previous_date=F.expr("max(date) FILTER (WHERE was_stored)"),
+    merged = target.read()
+    records, _ = side_by_side(
+        spark,
+        lambda: materialize(store.refreshed_records(merged, board)),
+        lambda: _build_families(merged, board, output_dir),
     )
-    records = materialize(listed_records(board.frame, latest))
     publish_snapshot(records, board, output_dir)
     return (
         records.withColumn("value", F.expr(FAMILY_VALUE))
@@ -84,10 +84,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def _set_undated_aside(quotes: DataFrame, loads: DataFrame, output_dir: str) -> None:
+    undated = store.undated_rows(quotes, loads)
+    quarantine = VersionedTable(quotes.sparkSession, f"{output_dir}/undated_rows")
+    quarantine.create_if_absent(undated.schema).merge(undated, lambda rows: rows.distinct())
+
+
 def _build_families(quotes: DataFrame, board: Board, output_dir: str) -> dict[str, DataFrame]:
     cells = materialize(store.section_cells(quotes, board), partition_by="section")
     tables = {section: store.family_table(cells, board, section) for section in board.sections}
-    return write_families(tables, output_dir)
+    return write_families(quotes.sparkSession, tables, output_dir)
 
 
 _MERGED = f"""

@@ -39,13 +39,14 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     cells = write_table(correlation_cells(year, SERIES), f"{prefix}_heat_map")
     matrix = correlation_matrix(cells, SERIES)
     write_tables(
+        spark,
         {
             f"{prefix}_correlation": matrix,
             f"{prefix}_statistics": describe(year, SERIES),
             f"{prefix}_lines": charts.line_series(year, SERIES),
             f"{prefix}_scatter": charts.scatter_points(year, SERIES),
             f"{prefix}_histograms": charts.histograms(year, SERIES),
-        }
+        },
     )
     return matrix
 
@@ -183,7 +184,9 @@ ranged AS (
            (max(value) OVER (PARTITION BY series) - low) / 10 AS width
     FROM ({shared_sql.line_series("filled", SERIES)}) WHERE value IS NOT NULL
 ),
-binned AS (SELECT *, if(width = 0, 0, least(floor((value - low) / width), 9))::INT AS bin FROM ranged)
+binned AS (
+    SELECT *, if(width = 0, 0, least(floor((value - low) / width), 9))::INT AS bin FROM ranged
+)
 SELECT series, bin, low + bin * width AS lower_bound, low + (bin + 1) * width AS upper_bound,
        count(*) AS n
 FROM binned GROUP BY series, bin, low, width

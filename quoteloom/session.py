@@ -1,10 +1,13 @@
 """Starting a Spark session, and running several of its jobs at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
 
 # Results depend on none of these, so the library also runs in a session of the caller's own.
 SESSION_OPTIONS = {
@@ -24,12 +27,8 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[str], DataFrame], names: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Run an independent Spark action for each name, all at once, so small ones leave no core idle."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that small ones leave no core idle."""
     with ThreadPoolExecutor() as pool:
-        started = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-    return {name: outcome.result() for name, outcome in started.items()}
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in started]

@@ -1,6 +1,6 @@
 """Document dumps: one folder of JSON lines per board instrument, as ``instrument=<name>``."""
 
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +41,24 @@ def read_collections(spark: SparkSession, board: Board, path: str) -> DataFrame:
     """
     scans: dict[tuple[str, str], list[str]] = {}
     for entry in board.entries:
-        scans.setdefault((entry.family, _schema(entry)), []).append(entry.instrument)
+        scans.setdefault((entry.family, document_schema(entry)), []).append(entry.instrument)
     parts = (
         spark.read.json(path, schema=f"{schema}, instrument string")
         .where(F.col("instrument").isin(instruments))
         .withColumn("family", F.lit(family))
         for (family, schema), instruments in scans.items()
     )
-    return reduce(
-        lambda table, part: table.unionByName(part, allowMissingColumns=True),
-        parts,
-        empty_table(spark, TABLE_SCHEMA),
-    )
+    return as_one_table(spark, parts)
 
 
-def _schema(entry: Row) -> str:
+def document_schema(entry: Row) -> str:
+    """The schema of the documents in a board instrument's collection."""
     return INSTRUMENT_SCHEMAS.get(entry.instrument) or FAMILY_SCHEMAS[entry.family]
+
+
+def as_one_table(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Unite collections of different shapes; the fields that one of them lacks are null."""
+    table = empty_table(spark, TABLE_SCHEMA)
+    for part in parts:
+        table = table.unionByName(part, allowMissingColumns=True)
+    return table

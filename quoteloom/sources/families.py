@@ -1,7 +1,7 @@
 """The wide family tables: a date, and one column per instrument of a section."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -37,18 +37,21 @@ def read_families(
             return report.unionByName(empty_table(spark, SCHEMAS[f"wide_{section}"]), True)
         return rows.selectExpr("string(NULL) AS error", "*")
 
-    return stack_families(side_by_side(spark, attempt, SECTION_COLUMNS))
+    excerpts = side_by_side(spark, *(partial(attempt, section) for section in SECTION_COLUMNS))
+    return stack_families(dict(zip(SECTION_COLUMNS, excerpts, strict=True)))
 
 
-def write_families(tables: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+def write_families(
+    spark: SparkSession, tables: dict[str, DataFrame], output_dir: str
+) -> dict[str, DataFrame]:
     """Write family tables, partitioned by UTC year, where ``read_family`` will find them."""
-    paths = {section: table_path(output_dir, f"wide_{section}") for section in tables}
     year = F.year(utc_day("date"))
-    written = write_tables(
-        {paths[section]: table.withColumn("year", year) for section, table in tables.items()},
-        partition_by="year",
-    )
-    return {section: written[path].drop("year") for section, path in paths.items()}
+    frames = {
+        table_path(output_dir, f"wide_{section}"): table.withColumn("year", year)
+        for section, table in tables.items()
+    }
+    written = write_tables(spark, frames, partition_by="year")
+    return {section: table.drop("year") for section, table in zip(tables, written, strict=True)}
 
 
 def stack_families(tables: dict[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,8 @@
 A data folder holds each table as ``<name>.parquet``: one file, or a folder of files.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,6 +70,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to parse out to all cores, if they come in too few files."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    pieces = len(frame.inputFiles()) or frame.rdd.getNumPartitions()
+    return frame.repartition(cores, key) if pieces < cores else frame
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, and it then drops this input."""
     return spark.createDataFrame([], schema).limit(0)
@@ -80,10 +89,8 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def write_tables(
-    frames: dict[str, DataFrame], partition_by: str | None = None
-) -> dict[str, DataFrame]:
+    spark: SparkSession, frames: dict[str, DataFrame], partition_by: str | None = None
+) -> list[DataFrame]:
     """``write_table`` for several paths and their frames, side by side."""
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    return side_by_side(spark, lambda path: write_table(frames[path], path, partition_by), frames)
+    writes = (partial(write_table, frame, path, partition_by) for path, frame in frames.items())
+    return side_by_side(spark, *writes)

@@ -35,9 +35,10 @@ def stream_drop_redeliveries(
 def stream_move_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append to ``move_alerts`` each load more than 2% from the last value stored for an earlier day.
+    """Raise an alert for each load more than 2% from the last value stored for an earlier day.
 
-    Redeliveries are recognised by the stored alerts, so quiet loads leave no state behind.
+    Alerts are appended to ``move_alerts``. That table also tells which loads are redeliveries, so
+    quiet loads leave no state behind.
     """
     path = f"{output_dir or scratch_folder(spark)}/move_alerts"
     loads = stream_table(spark, data_dir, "quote_loads")

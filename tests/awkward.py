@@ -222,16 +222,20 @@ def _replies() -> list[dict]:
         {"period": "2024-01-09", "amount": "7", "unit": "KRW"},
         {"period": "20240110", "amount": "", "unit": "KRW"},
     ]
-    series, bank = json.dumps({"observations": observations}), json.dumps({"result": {"rows": rows}})
+    series = json.dumps({"observations": observations})
+    bank = json.dumps({"result": {"rows": rows}})
+    price_tables = [
+        header + "2024-01-02,1,2,0.5,1.5,10\n2024-01-02,,null,nan,1.6,1d\n",
+        " Close ,Adj Close,Date,Close\r\n\t7 ,1,2024-01-02,8\r\n\r\n-1,1,2024-01-03,2",
+        header + "Ticker,A,A,A,A,A\n2024-02-30,1,1,1,1,1\n2024-01-04,1,1,1,inf,1",
+        header + "2024-01-05,1,1,1,1e2,1\n2024-01-08,1,1,1,1,1,1\n2024-01-09,1,1",
+        "date,Close\n2024-01-10,1\n",
+        header,
+        "",
+        None,
+    ]
     answers = [
-        ("price_csv", 200, header + "2024-01-02,1,2,0.5,1.5,10\n2024-01-02,,null,nan,1.6,1d\n"),
-        ("price_csv", 200, " Close ,Adj Close,Date,Close\r\n\t7 ,1,2024-01-02,8\r\n\r\n-1,1,2024-01-03,2"),
-        ("price_csv", 200, header + "Ticker,A,A,A,A,A\n2024-02-30,1,1,1,1,1\n2024-01-04,1,1,1,inf,1"),
-        ("price_csv", 200, header + "2024-01-05,1,1,1,1e2,1\n2024-01-08,1,1,1,1,1,1\n2024-01-09,1,1"),
-        ("price_csv", 200, "date,Close\n2024-01-10,1\n"),
-        ("price_csv", 200, header),
-        ("price_csv", 200, ""),
-        ("price_csv", 200, None),
+        *(("price_csv", 200, body) for body in price_tables),
         ("price_csv", 503, header + "2024-01-11,1,1,1,1,1\n"),
         ("price_csv", None, None),
         ("series_json", 200, series),

@@ -1,4 +1,4 @@
-"""Landing lines judged one by one with Python's own JSON reader, to check Spark's verdicts."""
+"""Landing lines checked one by one with Python's own JSON reader, to check Spark's verdicts."""
 
 import json
 import math
@@ -11,22 +11,22 @@ from tests.support import run_sql
 _DATE = re.compile(r"\d{4}-\d\d-\d\d(T(?!24)\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d))?", re.ASCII)
 
 
-def judged_lines(data_dir: str) -> list[dict]:
+def checked_lines(data_dir: str) -> list[dict]:
     """Every line of a data folder, oldest first, with its status and quote fields."""
     lines = run_sql("SELECT * FROM landing_lines ORDER BY fetched_at, line_id", data_dir)
     blank = dict.fromkeys(("instrument", "date", *QUOTE_FIELDS))
-    return [line | blank | _judge(line["payload"]) for line in lines.to_pylist()]
+    return [line | blank | _check(line["payload"]) for line in lines.to_pylist()]
 
 
 def collected_store(data_dir: str) -> list[dict]:
     """The last valid line of each instrument and date."""
     columns = ("instrument", "date", *QUOTE_FIELDS, "line_id", "fetched_at")
-    valid = (line for line in judged_lines(data_dir) if line["status"] == "ok")
+    valid = (line for line in checked_lines(data_dir) if line["status"] == "ok")
     winners = {(line["instrument"], line["date"]): line for line in valid}
     return [{name: line[name] for name in columns} for line in winners.values()]
 
 
-def _judge(payload: str | None) -> dict:
+def _check(payload: str | None) -> dict:
     try:
         record = json.loads(payload, parse_int=float, parse_constant={"NaN": math.nan}.__getitem__)
     except (TypeError, ValueError, KeyError):

@@ -8,23 +8,25 @@ import pytest
 
 from quoteloom.plans import collect, quality
 from tests import awkward
-from tests.plain_landing import judged_lines
+from tests.plain_landing import checked_lines
 from tests.support import assert_same_rows, rows_of
 
 
-def test_the_plain_judge_agrees_with_the_hand_made_verdicts(awkward_dir):
-    assert {line["payload"]: line["status"] for line in judged_lines(awkward_dir)} == awkward.PAYLOADS
+def test_the_plain_reader_agrees_with_the_hand_made_verdicts(awkward_dir):
+    verdicts = {line["payload"]: line["status"] for line in checked_lines(awkward_dir)}
+    assert verdicts == awkward.PAYLOADS
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_every_line_is_typed_or_quarantined(spark, data_dir, tmp_path):
-    lines = judged_lines(data_dir)
+    lines = checked_lines(data_dir)
     result = collect.collect_batch(spark, data_dir, str(tmp_path))
 
-    assert_same_rows(rows_of(result), [{name: line[name] for name in result.columns} for line in lines])
+    expected = [{name: line[name] for name in result.columns} for line in lines]
+    assert_same_rows(rows_of(result), expected)
     rejected = pq.read_table(tmp_path / "rejected_lines").to_pylist()
-    assert Counter((line["line_id"], line["payload"], line["reason"]) for line in rejected) == Counter(
-        (line["line_id"], line["payload"], line["status"]) for line in lines if line["status"] != "ok"
+    assert Counter((row["line_id"], row["payload"], row["reason"]) for row in rejected) == Counter(
+        (row["line_id"], row["payload"], row["status"]) for row in lines if row["status"] != "ok"
     )
 
 
@@ -45,7 +47,7 @@ def test_price_rejects_are_kept_and_a_rerun_adds_nothing(spark, awkward_dir, tmp
         (2, "no_value", "2024-01-04,1,1,1,inf,1"),
         (3, "wrong_cell_count", "2024-01-08,1,1,1,1,1,1"),
         (3, "wrong_cell_count", "2024-01-09,1,1"),
-        (4, "bad_date", "2024-01-10,1"),
+        (4, "unreadable_body", "date,Close\n2024-01-10,1\n"),
         (6, "unreadable_body", ""),
         (7, "unreadable_body", None),
         (8, "failed_request", "Date,Open,High,Low,Close,Volume\n2024-01-11,1,1,1,1,1\n"),
@@ -58,7 +60,8 @@ def test_rate_rejects_cover_whole_replies_and_single_entries(spark, awkward_dir,
     rejects = pq.read_table(tmp_path / "rate_series_rejects").to_pylist()
     whole = {row["reply_id"]: row["reason"] for row in rejects if row["place"] is None}
     entries = {(row["reply_id"], row["place"]) for row in rejects if row["place"] is not None}
-    assert whole == dict.fromkeys([11, 12, 13, 15, 18, 19], "unreadable_body") | {16: "failed_request"}
+    unreadable = dict.fromkeys([11, 12, 13, 15, 18, 19], "unreadable_body")
+    assert whole == unreadable | {16: "failed_request"}
     assert entries == {(10, 2), (10, 3), (10, 4), (10, 5), (10, 6), (10, 8), (17, 2), (17, 3)}
 
 
@@ -74,7 +77,7 @@ def test_preprocessing_accounts_for_every_quote_and_is_idempotent(spark, awkward
     quality.preprocess_quotes(spark, awkward_dir, str(tmp_path))
     clean = pq.read_table(tmp_path / "clean_quotes")
     rejected = pq.read_table(tmp_path / "rejected_quotes")
-    counts = {row["status"]: row["count"] for row in pq.read_table(tmp_path / "status_counts").to_pylist()}
+    counts = dict(row.values() for row in pq.read_table(tmp_path / "status_counts").to_pylist())
     assert counts == Counter(rejected["status"].to_pylist()) + Counter(clean=clean.num_rows)
     assert sum(counts.values()) == len(awkward.tables()["stored_quotes"])
 

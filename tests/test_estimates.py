@@ -66,7 +66,7 @@ def test_similar_pairs_are_exact_and_nearly_complete(result, data_dir):
     cosines = {(a, b): units[a] @ units[b] for a, b in combinations(sorted(units), 2)}
     true = {pair: cosine for pair, cosine in cosines.items() if cosine >= 0.8}
 
-    found = {(row["instrument_a"], row["instrument_b"]): row["similarity"] for row in result.to_pylist()}
+    found = {(a, b): cosine for a, b, cosine in map(dict.values, result.to_pylist())}
     assert len(found) == result.num_rows
     assert found == pytest.approx({pair: true[pair] for pair in found})
     assert len(found) >= 0.9 * len(true)

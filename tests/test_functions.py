@@ -97,7 +97,9 @@ def test_parsers_accept_only_their_own_form(spark, parse, good, bad):
 
 
 def test_a_constant_side_has_no_correlation_and_no_slope(spark):
-    rows = spark.range(0, 1_000, 1, 7).selectExpr("0.1D AS flat", "id * 0.3D AS x", "1 - id * 0.6D AS y")
+    rows = spark.range(0, 1_000, 1, 7).selectExpr(
+        "0.1D AS flat", "id * 0.3D AS x", "1 - id * 0.6D AS y"
+    )
     figures = rows.select(
         pearson("flat", "x"), slope("flat", "x"), pearson("x", "y"), slope("x", "y")
     ).first()

@@ -91,15 +91,17 @@ def test_a_probability_does_not_depend_on_its_own_or_later_days(spark, awkward_d
     returns = return_matrix(awkward_dir).stack().rename("log_return").reset_index()
     turn = returns.day.max() - timedelta(days=30)
     altered = returns.assign(log_return=returns.log_return.where(returns.day < turn, 0.5))
-    before, after = (
-        large_moves.predict_large_moves(spark.createDataFrame(pa.table(table))).drop("large")
-        for table in (returns, altered)
-    )
-    assert_same_rows(*([row for row in rows_of(run) if row["day"] <= turn] for run in (before, after)))
+
+    def up_to_the_turn(table: pd.DataFrame) -> list[dict]:
+        predictions = large_moves.predict_large_moves(spark.createDataFrame(pa.table(table)))
+        return [row for row in rows_of(predictions.drop("large")) if row["day"] <= turn]
+
+    assert_same_rows(up_to_the_turn(altered), up_to_the_turn(returns))
 
 
 def spread(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+    groups = (points[labels == label] for label in set(labels))
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def best_spread(points: np.ndarray, tries: int = 200) -> float:

@@ -11,7 +11,7 @@ from quoteloom.plans import dashboard, snapshot
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import MAX_BOARD_ROWS, Board
 from tests import awkward
-from tests.support import on_all_tables, rows_of, run_sql, utc, write_folder
+from tests.support import assert_same_rows, on_all_tables, rows_of, run_sql, utc, write_folder
 
 MONDAY, TUESDAY = utc("2024-03-04T23:30:00.250"), utc("2024-03-05")
 QUOTES = [
@@ -63,8 +63,8 @@ def test_snapshot_row_equals_the_latest_quotes(result, data_dir):
         records = document[quote["list_field"]]
         assert len(records) == (quote["id"] is not None)
         unfilled = {"created_at": None} | ({"volume": None} if quote["family"] == "ohlc" else {})
-        for record in records:
-            assert list(map(str, record.values())) == [str((quote | unfilled).get(k)) for k in record]
+        shown = [{key: (quote | unfilled).get(key) for key in record} for record in records]
+        assert_same_rows(records, shown)
 
 
 def test_json_lists_describe_their_own_text(spark, few_quotes):
@@ -122,6 +122,6 @@ def test_history_export_is_standard_csv(spark, few_quotes, tmp_path):
 
 
 def test_an_oversized_board_is_refused(spark):
-    rows = spark.range(MAX_BOARD_ROWS + 1).selectExpr("string(id) AS instrument", "id AS display_rank")
+    rows = spark.range(MAX_BOARD_ROWS + 1)
     with pytest.raises(ValueError, match="at most"):
-        Board(rows)
+        Board(rows.selectExpr("string(id) AS instrument", "id AS display_rank"))
