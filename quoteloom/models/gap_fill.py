@@ -87,9 +87,8 @@ def _learn_weights(levels: DataFrame, predictors: Sequence[str]) -> dict[str, fl
 
 def _hourly_estimates(levels: DataFrame, weights: dict[str, float]) -> DataFrame:
     chunks = Chunks.of(levels, "series", ["hour"])
-    complete = interpolate(levels, chunks, ["hour"], ["x"], fill_start=True)
-    anchored = complete.selectExpr("series", "hour", "x", "y", "nvl2(y, x, NULL) AS x_line")
-    lines = interpolate(anchored, chunks, ["hour"], ["y", "x_line"], fill_start=True)
+    anchored = levels.selectExpr("*", "nvl2(y, x, NULL) AS x_line")
+    lines = interpolate(anchored, chunks, ["hour"], ["x", "y", "x_line"], fill_start=True)
     weight = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))[F.col("series")]
     return (
         lines.withColumn("weight", weight)

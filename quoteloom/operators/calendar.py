@@ -110,7 +110,7 @@ def period_bars(quotes: DataFrame) -> DataFrame:
     """Open-high-low-close bars for every UTC day, week (from Monday), month and year.
 
     Only quotes with four finite prices count, and of those with the same date the greatest id.
-    The longer bars are rolled up from the daily ones.
+    The longer bars are rolled up from the daily ones, which are shuffled once for all grains.
     """
     priced = quotes.where("date IS NOT NULL")
     for field in PRICE_FIELDS:
@@ -120,7 +120,7 @@ def period_bars(quotes: DataFrame) -> DataFrame:
     )
     kept = newest(priced, ["date", "instrument"], ["id"])
     days = _roll_up(kept.withColumns({"day": utc_day("date"), "n": F.lit(1)}), ["day"], "date")
-    periods = days.selectExpr(
+    periods = days.repartition("instrument").selectExpr(
         "*",
         """stack(4, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'),
                     'year', trunc(day, 'year')) AS (grain, period_start)""",

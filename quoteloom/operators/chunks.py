@@ -26,6 +26,9 @@ CHUNK = "chunk"
 # Chunks are hashed to partitions, which come out even only if each gets several.
 CHUNKS_PER_PARTITION = 8
 
+# A table that is one series has no others to keep the cores busy, so it is cut this much finer.
+LONE_SERIES_FINER = 32
+
 # Together these bound the sample, the literals in the plan and the broadcast summaries.
 MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 16
@@ -51,8 +54,7 @@ class Chunks:
         places = frame.select(*keys, *order)
         total = places.count()
         wanted = min(CHUNKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(frame.sparkSession), MAX_CHUNKS)
-        # A lone series has no others to run beside, so it is cut however short it is.
-        smallest = MIN_CHUNK_ROWS.get(frame.sparkSession) if key else 1
+        smallest = MIN_CHUNK_ROWS.get(frame.sparkSession) // (1 if key else LONE_SERIES_FINER)
         chunk_rows = max(smallest, math.ceil(total / wanted))
         if total <= chunk_rows:
             return cls(keys, places.schema, (), ())

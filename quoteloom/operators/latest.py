@@ -39,21 +39,6 @@ def latest_quotes(
     return newest(quotes, ["instrument"], QUOTE_ORDER, fields, **aggregates)
 
 
-def on_latest_dates(quotes: DataFrame) -> DataFrame:
-    """Narrow the quotes of a bounded set of instruments down to those that can be the latest.
-
-    A first pass reads two columns to find each instrument's newest date. Filtering on those dates
-    lets the scan for the whole records skip nearly every row group.
-    """
-    newest_dates = quotes.groupBy("instrument").agg(F.unix_micros(F.max("date"))).collect()
-    dates = {micros for _, micros in newest_dates if micros is not None}
-    never_dated = [instrument for instrument, micros in newest_dates if micros is None]
-    return quotes.where(
-        F.col("date").isin([F.expr(f"timestamp_micros({micros})") for micros in sorted(dates)])
-        | F.col("instrument").isin(never_dated)
-    )
-
-
 def listed_records(listing: DataFrame, latest: DataFrame) -> DataFrame:
     """Every row of ``listing`` with its ``latest`` quote, cut to the fields of its ``family``.
 

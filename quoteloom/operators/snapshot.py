@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quoteloom.functions.utc import day_text
-from quoteloom.operators.latest import latest_quotes, listed_records, on_latest_dates
+from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.sources.board import Board
 
 # The order in which the sections' lists stand in the document.
@@ -43,7 +43,7 @@ JSON_OPTIONS = {
 
 def headline_records(quotes: DataFrame, board: Board) -> DataFrame:
     """The records of all board instruments, all from the same state of the store."""
-    return listed_records(board.frame, latest_quotes(on_latest_dates(board.keep(quotes))))
+    return listed_records(board.frame, latest_quotes(_on_latest_dates(quotes, board)))
 
 
 def snapshot(records: DataFrame, board: Board) -> DataFrame:
@@ -86,6 +86,22 @@ def json_lists(records: DataFrame, board: Board) -> DataFrame:
     )
 
 
+def _on_latest_dates(quotes: DataFrame, board: Board) -> DataFrame:
+    """Narrow the store down to the quotes that can be the latest of a board instrument.
+
+    A first pass reads two columns to find each instrument's newest date. Filtering on those dates
+    lets the scan for the whole records skip nearly every row group.
+    """
+    headline = board.keep(quotes)
+    newest_dates = headline.groupBy("instrument").agg(F.unix_micros(F.max("date"))).collect()
+    dates = sorted({micros for _, micros in newest_dates if micros is not None})
+    never_dated = [instrument for instrument, micros in newest_dates if micros is None]
+    return headline.where(
+        F.col("date").isin([F.expr(f"timestamp_micros({micros})") for micros in dates])
+        | F.col("instrument").isin(never_dated)
+    )
+
+
 def _record_keys(entry: Row) -> tuple[str, ...]:
     return INSTRUMENT_KEYS.get(entry.instrument) or FAMILY_KEYS[entry.family]
 

@@ -4,6 +4,7 @@ A *write* is a stored quote or a load in one common shape. It keeps all that dec
 writes, so merging is associative and idempotent: batches may come in any order, or twice.
 """
 
+from collections.abc import Iterable
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS
 from quoteloom.functions.numbers import FAMILY_VALUE, finite_or_null
+from quoteloom.operators.charts import line_series
 from quoteloom.operators.joins import merge
 from quoteloom.operators.latest import latest_quotes, listed_records, newest
 from quoteloom.sources.board import Board
@@ -85,15 +87,13 @@ def section_cells(quotes: DataFrame, board: Board) -> DataFrame:
     All sections share one shuffle, in which a row is no wider than the largest section. Of quotes
     with the same instrument and date the greatest id counts, even if it has no value.
     """
-    dated = board.annotate(board.keep(quotes).where("date IS NOT NULL"), "section", "family")
-    quote = F.struct("id", finite_or_null(FAMILY_VALUE).alias("value"))
 
     def cell(instruments: tuple[str | None, ...]) -> Column:
         in_this_place = F.col("instrument").isin([name for name in instruments if name is not None])
         return F.max(F.when(in_this_place, F.col("quote")))["value"]
 
     cells = F.array(*map(cell, zip_longest(*board.sections.values())))
-    return dated.withColumn("quote", quote).groupBy("date", "section").agg(cells.alias("cells"))
+    return _dated_values(quotes, board).groupBy("date", "section").agg(cells.alias("cells"))
 
 
 def family_table(cells: DataFrame, board: Board, section: str) -> DataFrame:
@@ -105,6 +105,44 @@ def family_table(cells: DataFrame, board: Board, section: str) -> DataFrame:
     return cells.where(F.col("section") == section).select("date", *columns)
 
 
+def reconcile(
+    quotes: DataFrame, board: Board, tables: Iterable[DataFrame], tolerance: float = 0.01
+) -> DataFrame:
+    """For each instrument, on how many dates the store and the family ``tables`` agree or not.
+
+    Only finite values count. A date differs if any of its rows in the table is further than
+    ``tolerance``, as a share, from the stored value. The two sides are grouped together instead of
+    being joined, so repeated dates do not multiply.
+    """
+    values = _dated_values(quotes, board).drop("section")
+    for table in tables:
+        columns = {name: name.upper() for name in table.columns if name != "date"}
+        cells = line_series(table.withColumnsRenamed(columns), list(columns.values()))
+        cells = cells.toDF("date", "instrument", "cell")
+        values = values.unionByName(cells, allowMissingColumns=True)
+    dates = (
+        values.where("date IS NOT NULL")
+        .groupBy("date", "instrument")
+        .agg(*map(F.expr, ["max(quote).value AS stored", "min(cell) AS low", "max(cell) AS high"]))
+        .where("coalesce(stored, low) IS NOT NULL")
+        .withColumn("difference", F.expr("greatest(abs(low - stored), abs(high - stored))"))
+    )
+    return dates.groupBy("instrument").agg(
+        F.expr(f"count_if(difference <= {tolerance}D * abs(stored)) AS n_agreeing"),
+        F.expr(f"count_if(difference > {tolerance}D * abs(stored)) AS n_differing"),
+        F.expr("count_if(low IS NULL) AS n_only_in_store"),
+        F.expr("count_if(stored IS NULL) AS n_only_in_table"),
+        F.expr("max(difference) AS largest_difference"),
+    )
+
+
+def _dated_values(quotes: DataFrame, board: Board) -> DataFrame:
+    """The board instruments' dated quotes, each reduced to the struct ``quote`` of id and value."""
+    dated = board.annotate(board.keep(quotes).where("date IS NOT NULL"), "section", "family")
+    quote = F.struct("id", finite_or_null(FAMILY_VALUE).alias("value"))
+    return dated.select("section", "instrument", "date", quote.alias("quote"))
+
+
 def _writes(rows: DataFrame, *origin: str) -> DataFrame:
     numbers = (finite_or_null(field).alias(field) for field in NUMBER_FIELDS)
     dated = rows.where("date IS NOT NULL")

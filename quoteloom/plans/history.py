@@ -7,12 +7,14 @@ from quoteloom.catalog import QUOTE_ORDER
 from quoteloom.functions.numbers import QUOTE_VALUE, finite_or_null
 from quoteloom.operators import calendar
 from quoteloom.operators.chunks import Chunks
-from quoteloom.operators.daily import daily_values
+from quoteloom.operators.currencies import in_won
+from quoteloom.operators.daily import daily_prices, daily_values
 from quoteloom.operators.interpolation import interpolate
 from quoteloom.operators.joins import look_up
 from quoteloom.operators.latest import last_rows
-from quoteloom.plans.shared_sql import DAILY_VALUES
+from quoteloom.plans.shared_sql import DAILY_PRICES, DAILY_VALUES
 from quoteloom.sources.board import read_board
+from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import read_quotes, read_table
 
 DETAIL_CHART_QUOTES = 30
@@ -61,6 +63,12 @@ def policy_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.rate_periods(look_up(polls, rates, ["instrument"]))
 
 
+def prices_in_won(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every instrument's daily prices to won, at the exchange rate of the day."""
+    prices = materialize(daily_prices(read_quotes(spark, data_dir)).drop("date", "id"))
+    return in_won(prices, read_table(spark, data_dir, "instruments"))
+
+
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_quotes(spark, data_dir)
     return quotes.selectExpr("id", "instrument", "date", f"{QUOTE_VALUE} AS value")
@@ -174,3 +182,14 @@ SELECT instrument, date AS valid_from, lead(date) OVER periods AS valid_to, rate
        rate - previous AS step, remaining - lead(remaining, 1, 0) OVER periods AS n
 FROM starts WINDOW periods AS (PARTITION BY instrument ORDER BY date)
 """
+
+PRICES_IN_WON_SQL = f"""
+WITH {DAILY_PRICES},
+priced AS (SELECT instrument, day, currency, value FROM daily JOIN instruments USING (instrument))
+SELECT priced.*, rates.day AS rate_day,
+       priced.value * rates.value / if(currency = 'JPY', 100, 1) AS value_in_won
+FROM priced ASOF JOIN daily rates ON currency = rates.instrument AND priced.day >= rates.day
+WHERE currency IN ('USD', 'JPY', 'EUR', 'CNY')
+UNION ALL
+SELECT *, day, value FROM priced WHERE currency = 'KRW'
+"""

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
 from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import store
-from quoteloom.plans.shared_sql import finite_columns
+from quoteloom.plans.shared_sql import finite_columns, line_series
 from quoteloom.plans.snapshot import publish_snapshot
 from quoteloom.session import side_by_side
 from quoteloom.sources.board import Board, read_board
-from quoteloom.sources.families import stack_families, write_families
+from quoteloom.sources.families import read_family, stack_families, write_families
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import read_quotes, read_table
 from quoteloom.sources.versioned import VersionedTable, monthly_table
@@ -29,7 +29,7 @@ def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def merge_dated() -> None:
         if not target.exists():
             target.replace(store.last_writes(store.stored_writes(quotes)))
-        target.merge(store.loaded_writes(loads), store.last_writes)
+        target.merge(store.loaded_writes(loads), store.last_writes, store.STORE_KEY)
 
     side_by_side(spark, merge_dated, lambda: _set_undated_aside(quotes, loads, output_dir))
     return store.with_action(target.read())
@@ -84,6 +84,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def reconcile_family_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the family tables against the quote store, from which they are filled separately."""
+    tables = [read_family(spark, data_dir, section) for section in SECTION_COLUMNS]
+    return store.reconcile(read_quotes(spark, data_dir), read_board(spark, data_dir), tables)
+
+
 def _set_undated_aside(quotes: DataFrame, loads: DataFrame, output_dir: str) -> None:
     undated = store.undated_rows(quotes, loads)
     quarantine = VersionedTable(quotes.sparkSession, f"{output_dir}/undated_rows")
@@ -145,3 +151,29 @@ WITH kept AS (
 )
 SELECT section, date, {_FAMILY_CELLS} FROM kept GROUP BY section, date
 """
+
+_ALL_CELLS = " UNION ALL ".join(
+    line_series(f"wide_{section}", columns) for section, columns in SECTION_COLUMNS.items()
+)
+
+RECONCILE_FAMILY_TABLES_SQL = f"""
+WITH kept AS (
+    SELECT instrument, date, if(family IN ('fx', 'rate'), rate, close) AS stored
+    FROM stored_quotes JOIN board USING (instrument) WHERE date IS NOT NULL
+    QUALIFY id = max(id) OVER (PARTITION BY instrument, date) AND isfinite(stored)
+),
+cells AS (
+    SELECT upper(series) AS instrument, date, value FROM ({_ALL_CELLS})
+    WHERE date IS NOT NULL AND value IS NOT NULL
+),
+dates AS (
+    SELECT instrument, count(stored) > 0 AS in_store, count(value) > 0 AS in_table,
+           max(abs(value - stored)) AS difference,
+           difference > 0.01::DOUBLE * max(abs(stored)) AS off
+    FROM kept FULL JOIN cells USING (instrument, date) GROUP BY instrument, date
+)
+SELECT instrument, count(*) FILTER (NOT off) AS n_agreeing, count(*) FILTER (off) AS n_differing,
+       count(*) FILTER (NOT in_table) AS n_only_in_store,
+       count(*) FILTER (NOT in_store) AS n_only_in_table, max(difference) AS largest_difference
+FROM dates GROUP BY instrument
+"""

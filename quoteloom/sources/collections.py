@@ -29,8 +29,7 @@ TABLE_SCHEMA = (
 
 def write_collections(quotes: DataFrame, board: Board, path: str) -> None:
     """Dump the board instruments' quotes. Documents omit null fields and the instrument's name."""
-    documents = board.keep(quotes).hint("rebalance", "instrument")
-    writer = documents.write.options(**EXACT_JSON_INSTANTS, ignoreNullFields=True)
+    writer = board.keep(quotes).write.options(**EXACT_JSON_INSTANTS, ignoreNullFields=True)
     writer.partitionBy("instrument").json(path, mode="overwrite")
 
 

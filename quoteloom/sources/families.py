@@ -17,7 +17,7 @@ from quoteloom.sources.tables import SCHEMAS, empty_table, read_table, table_pat
 
 def read_family(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
     """Read one section's family table."""
-    return read_table(spark, data_dir, f"wide_{section}").select("date", *SECTION_COLUMNS[section])
+    return read_table(spark, data_dir, f"wide_{section}")
 
 
 def read_families(
@@ -32,7 +32,7 @@ def read_families(
     def attempt(section: str) -> DataFrame:
         try:
             rows = materialize(excerpt(read_family(spark, data_dir, section)))
-        except (PySparkException, Py4JJavaError) as error:
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             report = spark.range(1).select(F.lit(_headline(error)).alias("error"))
             return report.unionByName(empty_table(spark, SCHEMAS[f"wide_{section}"]), True)
         return rows.selectExpr("string(NULL) AS error", "*")
@@ -60,6 +60,6 @@ def stack_families(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
-def _headline(error: PySparkException | Py4JJavaError) -> str:
+def _headline(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.splitlines()[0]

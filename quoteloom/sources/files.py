@@ -4,13 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PACKAGE = "org.apache.hadoop.fs"
+
 
 class Location:
     """A path, with the few Hadoop file system operations that DataFrames do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
+        self._hadoop = getattr(self._context._jvm, _HADOOP_PACKAGE)
         self._configuration = self._context._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path(path)
         system = self._path.getFileSystem(self._configuration)

@@ -1,6 +1,7 @@
 """The input tables, read with declared schemas, and plain Parquet outputs.
 
-A data folder holds each table as ``<name>.parquet``: one file, or a folder of files.
+A data folder holds each table as ``<name>.parquet`` or, in JSON lines, as ``<name>.json``. Either
+may be one file or a folder of files.
 """
 
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from quoteloom.catalog import NUMBER_FIELDS, SECTION_COLUMNS
 from quoteloom.session import side_by_side
 from quoteloom.settings import MAX_FILES_PER_BATCH
+from quoteloom.sources.files import Location
 
 
 def _doubles(names: tuple[str, ...]) -> str:
@@ -44,15 +46,25 @@ SCHEMAS = {
     },
 }
 
+FORMATS = ("parquet", "json")
 
-def table_path(data_dir: str, name: str) -> str:
+# Subfolders are read too, and add no columns to the declared ones.
+_READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC"}
+
+# By default a stream ignores a file that was last modified a week before the newest one.
+_STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
+
+
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps one of its tables."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}.{file_format}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    file_format = _format_of(spark, data_dir, name)
+    path = table_path(data_dir, name, file_format)
+    return spark.read.load(path, file_format, SCHEMAS[name], **_READ_OPTIONS)
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +74,17 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS`` as a stream of its files."""
+    file_format = _format_of(spark, data_dir, name)
     # A file stream takes a plain path for a folder; a glob may match a single file as well.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.get(spark))
-        .parquet(table_path(data_dir, "{" + name + "}"))
-    )
+    pattern = table_path(data_dir, "{" + name + "}", file_format)
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.get(spark))
+    return reader.load(pattern, file_format, SCHEMAS[name], **_STREAM_OPTIONS)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are costly to parse out to all cores, if they come in too few files."""
+    """Deal rows that are costly to parse out to all cores, if their files are too few for that."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    pieces = len(frame.inputFiles()) or frame.rdd.getNumPartitions()
-    return frame.repartition(cores, key) if pieces < cores else frame
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < 2 * cores else frame
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -94,3 +104,11 @@ def write_tables(
     """``write_table`` for several paths and their frames, side by side."""
     writes = (partial(write_table, frame, path, partition_by) for path, frame in frames.items())
     return side_by_side(spark, *writes)
+
+
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    paths = {file_format: table_path(data_dir, name, file_format) for file_format in FORMATS}
+    for file_format, path in paths.items():
+        if Location(spark, path).exists():
+            return file_format
+    raise FileNotFoundError(f"found neither {' nor '.join(paths.values())}")

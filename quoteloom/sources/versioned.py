@@ -12,42 +12,48 @@ write to a table.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.functions.utc import month_text, utc_day
+from quoteloom.settings import MAX_BROADCAST_ROWS
 from quoteloom.sources.files import Location
 from quoteloom.sources.tables import empty_table
 
 _PART = "part"
 _WHOLE_TABLE = "all"
 
+# The folders of each partition, relative to the table.
+_Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int
     batch_id: int | None
     schema: dict
-    folders: dict[str, list[str]]
+    folders: _Folders
 
 
 class VersionedTable:
     """A table that can be replaced, appended to and merged into, each time atomically.
 
     ``partition`` gives every row a label made of letters, digits and dashes, such as its month.
-    Labels must be few and never null. A merge rewrites only the partitions that it touches.
+    Labels must be few and never null.
 
     Streams pass the ``batch_id`` of their micro-batch. A batch that the table already holds is
-    skipped, so a replay after a restart repeats nothing.
+    not stored again, so a replay after a restart repeats nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self._spark = spark
         self._path = path
-        self._partition = partition
+        self._partitioned = partition is not None
+        self._label = F.lit(_WHOLE_TABLE) if partition is None else partition
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -63,22 +69,27 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The rows of the current version. Later changes do not affect the returned frame."""
         current = self._existing()
-        return self._rows(current, list(current.folders))
+        return self._rows(current, current.folders)
+
+    def current_folders(self) -> list[str]:
+        """The Parquet folders of the current version, for other engines and for retention rules."""
+        current = self._existing()
+        return self._paths(current, current.folders)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         current = self._current()
-        if not _holds(current, batch_id):
-            self._publish(current, rows.schema, self._write(rows), batch_id)
+        if not _skip_replay(current, rows, batch_id):
+            self._publish(current, rows.schema, self._write(self._arranged(rows)), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without reading or rewriting the stored ones."""
         current = self._existing()
-        if _holds(current, batch_id):
+        if _skip_replay(current, rows, batch_id):
             return
         grown = {
             label: current.folders.get(label, []) + folders
-            for label, folders in self._write(rows).items()
+            for label, folders in self._write(self._arranged(rows)).items()
         }
         self._publish(current, rows.schema, current.folders | grown, batch_id)
 
@@ -86,53 +97,54 @@ class VersionedTable:
         self,
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> None:
-        """Replace the touched partitions with ``resolve(their rows and the changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``resolve(their rows and the changes)``.
+
+        Name ``keys``, which are never null, if ``resolve`` combines only rows that are equal in
+        them. Unless the changes are too many to broadcast, the other stored rows are then copied
+        without a shuffle. ``changes`` is read more than once.
+        """
         current = self._existing()
-        if _holds(current, batch_id):
+        if _skip_replay(current, changes, batch_id):
             return
-        touched = self._labels(changes)
+        touched = dict(changes.groupBy(self._label).count().collect())
         if not touched:
             return
         stored = self._rows(current, touched)
-        merged = resolve(stored.unionByName(changes)).select(*stored.columns)
+        affected, unaffected = stored, stored.limit(0)
+        if keys and sum(touched.values()) <= MAX_BROADCAST_ROWS.get(self._spark):
+            changed = F.broadcast(changes.select(*keys))
+            affected = stored.join(changed, list(keys), "left_semi")
+            unaffected = stored.join(changed, list(keys), "left_anti")
+        resolved = resolve(affected.unionByName(changes)).select(*stored.columns)
+        rows = self._arranged(resolved).unionByName(unaffected.withColumn(_PART, self._label))
         kept = {label: rest for label, rest in current.folders.items() if label not in touched}
-        self._publish(current, stored.schema, kept | self._write(merged), batch_id)
-
-    def current_folders(self) -> list[str]:
-        """The Parquet folders of the current version, for other engines and for retention rules."""
-        current = self._existing()
-        return self._paths(current, list(current.folders))
-
-    def _labels(self, rows: DataFrame) -> list[str]:
-        if self._partition is None:
-            return [_WHOLE_TABLE]
-        return [label for (label,) in rows.select(self._partition).distinct().collect()]
+        self._publish(current, stored.schema, kept | self._write(rows), batch_id)
 
-    def _paths(self, manifest: _Manifest, labels: list[str]) -> list[str]:
+    def _paths(self, manifest: _Manifest, labels: Iterable[str]) -> list[str]:
         folders = [folder for label in labels for folder in manifest.folders.get(label, [])]
         return [f"{self._path}/{folder}" for folder in folders]
 
-    def _rows(self, manifest: _Manifest, labels: list[str]) -> DataFrame:
+    def _rows(self, manifest: _Manifest, labels: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         paths = self._paths(manifest, labels)
         if not paths:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        labelled = rows.withColumn(_PART, self._label)
+        return labelled.hint("rebalance", _PART) if self._partitioned else labelled
+
+    def _write(self, labelled: DataFrame) -> _Folders:
         folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self._path}/{folder}"
-        if self._partition is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(path)
+        labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         return {
             name.removeprefix(f"{_PART}="): [f"{folder}/{name}"]
-            for name in Location(self._spark, path).names()
+            for name in Location(self._spark, f"{self._path}/{folder}").names()
             if name.startswith(f"{_PART}=")
         }
 
@@ -153,7 +165,7 @@ class VersionedTable:
         self,
         previous: _Manifest | None,
         schema: StructType,
-        folders: dict[str, list[str]],
+        folders: _Folders,
         batch_id: int | None,
     ) -> None:
         if previous is not None and batch_id is None:
@@ -171,7 +183,15 @@ def monthly_table(spark: SparkSession, path: str, instant: str) -> VersionedTabl
     return VersionedTable(spark, path, month_text(utc_day(instant)))
 
 
-def _holds(manifest: _Manifest | None, batch_id: int | None) -> bool:
-    if manifest is None or manifest.batch_id is None or batch_id is None:
+def _skip_replay(manifest: _Manifest | None, batch: DataFrame, batch_id: int | None) -> bool:
+    """Whether the table holds this batch already.
+
+    If so, the batch is computed all the same, because only that brings the stream's state up to it.
+    """
+    stored_id = manifest.batch_id if manifest else None
+    if batch_id is None or stored_id is None or batch_id > stored_id:
         return False
-    return batch_id <= manifest.batch_id
+    if batch_id < stored_id:
+        raise ValueError(f"batch {batch_id} after batch {stored_id}: was the checkpoint lost?")
+    batch.write.save(format="noop", mode="append")
+    return True

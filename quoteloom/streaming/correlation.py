@@ -24,7 +24,7 @@ def stream_monthly_correlation(
     monthly = prices.withColumn("month_start", utc_month("date"))
     matrices = column_correlations(monthly, SECTION_COLUMNS["commodities"], ["month_start"])
     table = VersionedTable(spark, path).create_if_absent(matrices.schema)
-    catch_up(matrices, path, table.replace, "complete")
+    catch_up(matrices, path, table.replace, "complete", state_partitions=2)
     return table.read()
 
 

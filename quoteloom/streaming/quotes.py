@@ -25,11 +25,7 @@ def stream_latest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     latest = latest_quotes(stream_table(spark, data_dir, "stored_quotes"), n_seen=F.count("*"))
     latest = latest.select("instrument", "id", "date", *QUOTE_FIELDS, "n_seen")
     table = VersionedTable(spark, path).create_if_absent(latest.schema)
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, partial(newest, keys=["instrument"], order=["n_seen"]), batch_id)
-
-    catch_up(latest, path, store_batch, "update")
+    catch_up(latest, path, partial(_store_updates, table, ["instrument"], "n_seen"), "update")
     return table.read()
 
 
@@ -43,14 +39,8 @@ def stream_hourly_bars(
     path = f"{output_dir or scratch_folder(spark)}/hourly_bars"
     bars = intraday.hourly_bars(valued_quotes(_board_quotes(spark, data_dir)))
     table = monthly_table(spark, path, "hour_start").create_if_absent(bars.schema)
-    fullest = partial(newest, keys=["instrument", "hour_start"], order=["n"])
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch twice. Spark can cache it only once it has lost its sort order.
-        with cached(changed.repartition("hour_start")) as corrected:
-            table.merge(corrected, fullest, batch_id)
-
-    catch_up(bars, path, store_batch, "update")
+    store_batch = partial(_store_updates, table, ["hour_start", "instrument"], "n")
+    catch_up(bars, path, store_batch, "update", state_partitions=8)
     return table.read()
 
 
@@ -66,12 +56,22 @@ def stream_feed_sessions(
     table = VersionedTable(spark, path).create_if_absent(intraday.active_spans(quotes).schema)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(intraday.active_spans(batch), intraday.stitch_sessions, batch_id)
+        with cached(intraday.active_spans(batch)) as spans:
+            table.merge(spans, intraday.stitch_sessions, batch_id=batch_id)
 
     catch_up(quotes, path, store_batch)
     return table.read()
 
 
+def _store_updates(
+    table: VersionedTable, keys: list[str], counter: str, updates: DataFrame, batch_id: int
+) -> None:
+    """Upsert the rows of a running aggregate. Of two, the one that has counted more is newer."""
+    # Spark fails to cache the output of a sorting aggregate unless it is shuffled first.
+    with cached(updates.repartition(*keys)) as changes:
+        table.merge(changes, partial(newest, keys=keys, order=[counter]), keys, batch_id)
+
+
 def _board_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_board(spark, data_dir).keep(stream_table(spark, data_dir, "stored_quotes"))
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-# State lives on disk rather than on the heap, and a batch uploads only what it has changed.
+from quoteloom.settings import SHUFFLE_PARTITIONS
+
+# Unless the session says otherwise, state lives on disk and a batch uploads only its changes.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,18 +18,22 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def catch_up(
     stream: DataFrame,
     table_path: str,
     store_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Hand all input that has not been processed yet to ``store_batch``, then return.
 
-    After a stop, the unfinished batch is handed over again under the same id.
+    After a stop, the unfinished batch is handed over again under the same id. Every partition of
+    the state writes files in every batch, so small state should be given few ``state_partitions``.
     """
-    with _unless_set(stream.sparkSession, STATE_OPTIONS):
+    with _STARTING, _state_options(stream.sparkSession, state_partitions):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{table_path}/checkpoint")
@@ -41,13 +48,19 @@ def catch_up(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+def _state_options(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's options when it starts, so they are needed only until then."""
-    added = [key for key in options if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, options[key])
+    before = {key: spark.conf.get(key, None) for key in (*STATE_OPTIONS, SHUFFLE_PARTITIONS.key)}
+    changes = {key: value for key, value in STATE_OPTIONS.items() if before[key] is None}
+    if partitions:
+        changes[SHUFFLE_PARTITIONS.key] = str(partitions)
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

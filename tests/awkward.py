@@ -5,6 +5,7 @@ import math
 import random
 from datetime import timedelta
 from functools import cache
+from itertools import cycle
 
 from quoteloom.catalog import QUOTE_FIELDS, SECTION_COLUMNS
 from tests.support import utc
@@ -58,8 +59,10 @@ def instruments() -> list[dict]:
         "OLD": None,
     }
     stock = {"section": "stock", "family": "ohlcv"}
+    currencies = cycle(["JPY", "EUR", "CNY", "USD", "KRW", "GOLD", None])
     return [entry | {"peer_group": entry["section"]} for entry in board()] + [
-        stock | {"instrument": name, "peer_group": group} for name, group in groups.items()
+        stock | {"instrument": name, "peer_group": group, "currency": next(currencies)}
+        for name, group in groups.items()
     ]
 
 

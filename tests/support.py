@@ -95,15 +95,20 @@ class Stop(Exception):
 
 
 @contextmanager
-def stop_before_publishing(*fragments: str):
-    """Fail the first attempt to publish a file whose path holds one of the fragments."""
-    pending, publish = set(fragments), Location.publish_text
+def stopping(before: Sequence[str] = (), after: Sequence[str] = ()):
+    """Fail once just before, or after, publishing a file whose path holds one of these texts."""
+    pending, publish = {"before": set(before), "after": set(after)}, Location.publish_text
+
+    def stop_if_due(moment: str, path: str) -> None:
+        for fragment in pending[moment].copy():
+            if fragment in path:
+                pending[moment].remove(fragment)
+                raise Stop(f"{moment} {path}")
 
     def publish_or_stop(location: Location, text: str) -> None:
-        for fragment in [fragment for fragment in pending.copy() if fragment in str(location)]:
-            pending.remove(fragment)
-            raise Stop(fragment)
+        stop_if_due("before", str(location))
         publish(location, text)
+        stop_if_due("after", str(location))
 
     with patch.object(Location, "publish_text", publish_or_stop):
         yield

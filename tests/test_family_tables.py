@@ -88,9 +88,9 @@ def test_merge_matches_null_keys_and_multiplies_repeated_ones(session, request):
     assert pairs == [(1, 5), (1, 6), (1, 6), (2, 5), (2, 6), (2, 6), (3, 7), (3, 8)]
 
 
-def test_interpolation_counts_rows_and_not_time(spark):
+def test_interpolation_counts_rows_and_not_time(cramped):
     series = {"day": [1, 2, 10, 11, 12, 13], "x": [None, 1.0, None, np.nan, 4.0, None]}
-    table = spark.createDataFrame(pa.table(series))
+    table = cramped.createDataFrame(pa.table(series))
     filled = interpolate(table, Chunks.of(table, None, ["day"]), ["day"], ["x"])
     assert [tuple(row) for row in sorted(filled.collect())] == [
         (1, None, 0),
