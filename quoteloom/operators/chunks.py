@@ -36,7 +36,11 @@ SAMPLES_PER_CHUNK = 16
 
 @dataclass(frozen=True)
 class Chunks:
-    """Where the series of a table are cut. Short series are not cut at all."""
+    """Where the series of a table are cut. Short series are not cut at all.
+
+    A row's ``place`` is its key and its order columns. ``cuts`` are places, sorted and as JSON, and
+    ``split_series`` are the keys that have a cut. Results never depend on where the cuts fall.
+    """
 
     keys: tuple[str, ...]
     place: StructType
@@ -62,8 +66,8 @@ class Chunks:
         stride = min(SAMPLES_PER_CHUNK, chunk_rows)
         sample = (
             places.sample(stride / chunk_rows, seed=0)
-            .orderBy(*places.columns)
             .limit(2 * SAMPLES_PER_CHUNK * wanted)
+            .orderBy(*places.columns)
             .select(key or F.lit(None), F.to_json(F.struct("*"), EXACT_JSON_INSTANTS))
             .collect()
         )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.numbers import is_finite
 from quoteloom.operators.chunks import Chunks
 
 
@@ -46,6 +47,7 @@ def interpolate(
     }
     rows = _numbered(frame, chunks, order).withColumns(points).withColumns(neighbours)
 
+    # A gap that reaches the end of its chunk takes the nearest point of another chunk instead.
     earlier, later = chunks.earlier(), chunks.later()
     summary = {"size": F.count("*")}
     carried = {}
@@ -57,10 +59,8 @@ def interpolate(
     offsets = {"rows_before": F.sum("size").over(earlier)}
     rows = chunks.carry(rows, summary, offsets, carried)
 
-    ends = {name: F.expr(f"coalesce({_in_series(name)}, far_{name})") for name in neighbours}
     filled = {column: _on_line(slot, fill_start) for slot, column in enumerate(columns)}
-    rows = rows.withColumns({"pos": _position(), **ends})
-    return rows.withColumns(filled).select(*frame.columns, "pos")
+    return rows.select("*", _position()).withColumns(filled).select(*frame.columns, "pos")
 
 
 def _numbered(frame: DataFrame, chunks: Chunks, order: Sequence[str]) -> DataFrame:
@@ -72,8 +72,7 @@ def _position() -> Column:
 
 
 def _point(column: str) -> Column:
-    known = f"abs(`{column}`) < double('Infinity')"
-    return F.expr(f"if({known}, struct(place AS pos, `{column}` AS value), NULL)")
+    return F.when(is_finite(column), F.expr(f"struct(place AS pos, {column} AS value)"))
 
 
 def _in_series(point: str) -> str:
@@ -83,7 +82,13 @@ def _in_series(point: str) -> str:
 
 
 def _on_line(slot: int, fill_start: bool) -> Column:
-    own, left, right = f"point_{slot}", f"left_{slot}", f"right_{slot}"
-    rise = f"({right}.value - {left}.value) * (pos - {left}.pos) / ({right}.pos - {left}.pos)"
-    start = f"{right}.value" if fill_start else "NULL"
-    return F.expr(f"coalesce({own}.value, {left}.value + {rise}, {left}.value, {start})")
+    (left, back), (right, ahead) = _neighbour(f"left_{slot}"), _neighbour(f"right_{slot}")
+    between = f"{left} + ({right} - {left}) * {back} / ({back} + {ahead})"
+    start = right if fill_start else "NULL"
+    return F.expr(f"coalesce(point_{slot}.value, {between}, {left}, {start})")
+
+
+def _neighbour(point: str) -> tuple[str, str]:
+    """SQL for the nearest known value on one side, and for how many rows away it is."""
+    value = f"coalesce({point}.value, far_{point}.value)"
+    return value, f"abs(coalesce({point}.pos - place, far_{point}.pos - pos))"

@@ -26,7 +26,7 @@ def merge(
 
     ``spread_hot_keys`` costs a pass over both sides; turn it off for sides known to be small.
     """
-    shared = set(left.columns) & set(right.columns) - set(keys)
+    shared = (set(left.columns) & set(right.columns)) - set(keys)
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes, strict=True)
@@ -70,7 +70,8 @@ def join_previous_day(frame: DataFrame, daily: DataFrame, spread_by: str) -> Dat
 
     questions = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias("salts"))
     found = F.struct(*(name for name in daily.columns if name not in keys))
-    timeline = questions.unionByName(daily.select(*keys, found.alias("found")), True)
+    values = daily.select(*keys, found.alias("found"))
+    timeline = questions.unionByName(values, allowMissingColumns=True)
     # A day's question sorts before its own value, and so sees only the days before it.
     days_before = Window.partitionBy("instrument").orderBy("day", F.isnull("salts"))
     answers = (

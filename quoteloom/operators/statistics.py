@@ -12,8 +12,8 @@ from quoteloom.operators.chunks import Chunks
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 ESTIMATED_QUANTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
 
-# KLL sketches of this size misplace a quantile by less than 0.1% of the ranks, 99 times in 100.
-QUANTILE_SKETCH_SIZE = 4_096
+# KLL sketches of this size misplace a quantile by less than 0.2% of the ranks, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2_048
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -93,10 +93,10 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     return (
         labelled.unpivot("series", list(DESCRIBE_ROWS), "statistic", "figure")
+        .repartition(1)
         .groupBy("statistic")
         .pivot("series", list(columns))
         .agg(F.first("figure"))
-        .repartition(1)
         .sortWithinPartitions(F.array_position(F.lit(list(DESCRIBE_ROWS)), F.col("statistic")))
     )
 

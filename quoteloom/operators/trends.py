@@ -119,11 +119,14 @@ def trailing_range(values: DataFrame, days: int = 365) -> DataFrame:
 
 
 def move_alerts(loads: DataFrame, prices: DataFrame, threshold: float = 0.02) -> DataFrame:
-    """The loads further than ``threshold``, as a share, from the last price of an earlier day."""
-    priced = valued_quotes(loads, "load_id").where("value > 0").withColumn("day", utc_day("date"))
+    """The loads further than ``threshold``, as a share, from the last price of an earlier day.
+
+    A load that was delivered several times is reported once.
+    """
+    priced = valued_quotes(loads, "load_id").where("value > 0").distinct()
     baselines = prices.selectExpr("instrument", "day", "date AS baseline_date", "value AS baseline")
     return (
-        join_previous_day(priced, baselines, spread_by="load_id")
+        join_previous_day(priced.withColumn("day", utc_day("date")), baselines, spread_by="load_id")
         .withColumn("change", F.expr("value / baseline - 1"))
         .where(F.abs("change") > threshold)
         .select("load_id", "instrument", "date", "value", "baseline_date", "baseline", "change")

@@ -35,3 +35,16 @@ SELECT instrument, count(value) AS n, count(*) - count(value) AS n_missing, avg(
        quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
 FROM finite GROUP BY instrument
 """
+
+# The exact counts that ``approx_coverage_counts`` estimates.
+EXACT_COVERAGE_COUNTS_SQL = """
+WITH labelled AS (
+    SELECT instrument, date, coalesce(section, 'unlisted') AS own_section,
+           strftime(date AT TIME ZONE 'UTC', '%Y-%m') AS month
+    FROM stored_quotes LEFT JOIN instruments USING (instrument) WHERE date IS NOT NULL
+)
+SELECT coalesce(own_section, 'all') AS section, coalesce(month, 'all') AS period,
+       count(*) AS n_quotes, count(DISTINCT instrument) AS n_instruments,
+       count(DISTINCT (instrument, date)) AS n_observations
+FROM labelled GROUP BY CUBE (own_section, month) HAVING n_quotes > 0
+"""

@@ -34,7 +34,8 @@ def read_families(
             rows = materialize(excerpt(read_family(spark, data_dir, section)))
         except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             report = spark.range(1).select(F.lit(_headline(error)).alias("error"))
-            return report.unionByName(empty_table(spark, SCHEMAS[f"wide_{section}"]), True)
+            no_rows = empty_table(spark, SCHEMAS[f"wide_{section}"])
+            return report.unionByName(no_rows, allowMissingColumns=True)
         return rows.selectExpr("string(NULL) AS error", "*")
 
     excerpts = side_by_side(spark, *(partial(attempt, section) for section in SECTION_COLUMNS))

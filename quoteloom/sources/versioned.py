@@ -80,7 +80,7 @@ class VersionedTable:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         current = self._current()
         if not _skip_replay(current, rows, batch_id):
-            self._publish(current, rows.schema, self._write(self._arranged(rows)), batch_id)
+            self._publish(current, rows.schema, self._write(self._gathered(rows)), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without reading or rewriting the stored ones."""
@@ -89,7 +89,7 @@ class VersionedTable:
             return
         grown = {
             label: current.folders.get(label, []) + folders
-            for label, folders in self._write(self._arranged(rows)).items()
+            for label, folders in self._write(self._gathered(rows)).items()
         }
         self._publish(current, rows.schema, current.folders | grown, batch_id)
 
@@ -113,15 +113,16 @@ class VersionedTable:
         if not touched:
             return
         stored = self._rows(current, touched)
-        affected, unaffected = stored, stored.limit(0)
         if keys and sum(touched.values()) <= MAX_BROADCAST_ROWS.get(self._spark):
             changed = F.broadcast(changes.select(*keys))
             affected = stored.join(changed, list(keys), "left_semi")
             unaffected = stored.join(changed, list(keys), "left_anti")
-        resolved = resolve(affected.unionByName(changes)).select(*stored.columns)
-        rows = self._arranged(resolved).unionByName(unaffected.withColumn(_PART, self._label))
+            merged = unaffected.unionByName(resolve(affected.unionByName(changes)))
+        else:
+            merged = self._gathered(resolve(stored.unionByName(changes)))
+        written = self._write(merged.select(*stored.columns))
         kept = {label: rest for label, rest in current.folders.items() if label not in touched}
-        self._publish(current, stored.schema, kept | self._write(rows), batch_id)
+        self._publish(current, stored.schema, kept | written, batch_id)
 
     def _paths(self, manifest: _Manifest, labels: Iterable[str]) -> list[str]:
         folders = [folder for label in labels for folder in manifest.folders.get(label, [])]
@@ -134,13 +135,15 @@ class VersionedTable:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        labelled = rows.withColumn(_PART, self._label)
-        return labelled.hint("rebalance", _PART) if self._partitioned else labelled
+        if not self._partitioned:
+            return rows
+        return rows.withColumn(_PART, self._label).hint("rebalance", _PART).drop(_PART)
 
-    def _write(self, labelled: DataFrame) -> _Folders:
+    def _write(self, rows: DataFrame) -> _Folders:
         folder = f"data/{uuid.uuid4().hex}"
+        labelled = rows.withColumn(_PART, self._label)
         labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         return {
             name.removeprefix(f"{_PART}="): [f"{folder}/{name}"]

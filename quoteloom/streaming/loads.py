@@ -48,7 +48,7 @@ def stream_move_alerts(
     baselines = cache(lambda: materialize(daily_prices(read_quotes(spark, data_dir)).drop("id")))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts = move_alerts(batch, baselines()).distinct()
+        alerts = move_alerts(batch, baselines())
         table.append(alerts.join(table.read(), "load_id", "left_anti"), batch_id)
 
     catch_up(loads.select("load_id", "instrument", "date", "close", "rate"), path, store_batch)

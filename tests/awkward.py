@@ -15,7 +15,7 @@ GAPS = (None, math.nan, math.inf, -math.inf)
 FAMILIES = {"exchange": "fx", "commodities_index": "ohlc", "interest_rate": "rate"}
 
 # The last two sort one way by code point and the other way in UTF-16.
-PEERS = ("P1", "P2", "P3", "P4", "P5", "p1", " P1", "O'P \"x\"", "\uff30", "\U0001d40f")
+PEERS = ("ASH", "ELM", "FIR", "OAK", "YEW", "ash", " ASH", "O'P \"x\"", "\uff30", "\U0001d40f")
 
 
 @cache
@@ -91,7 +91,7 @@ def _quotes(dice: random.Random) -> list[dict]:
     for number, name in enumerate((*PEERS, "SP500", "CRUDE_OIL", "VIX", "UNLISTED")):
         for day, close in walk(0.002 + 0.0015 * number):
             add_bar(name, day, close)
-            if name == "P1":
+            if name == "ASH":
                 add_bar("TWIN", day, close)
     for day, close in walk(0.01):
         for _ in range(8):

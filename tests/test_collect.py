@@ -70,7 +70,7 @@ def test_dumped_documents_omit_nulls_and_the_instrument(spark, awkward_dir, tmp_
     (file,) = (tmp_path / "collections" / "instrument=USD").glob("*.json")
     document = json.loads(file.read_text())
     assert document.keys() - {"created_at"} == {"id", "rate", "unit_name"}
-    assert not (tmp_path / "collections" / "instrument=P1").exists()
+    assert not (tmp_path / "collections" / "instrument=ASH").exists()
 
 
 def test_preprocessing_accounts_for_every_quote_and_is_idempotent(spark, awkward_dir, tmp_path):

@@ -9,25 +9,18 @@ import pandas as pd
 import pytest
 
 from quoteloom.operators.similarity import banding
-from quoteloom.operators.statistics import ESTIMATED_QUANTILES
+from quoteloom.operators.statistics import (
+    ESTIMATED_QUANTILES,
+    estimate_coverage,
+    estimate_quantiles,
+)
+from quoteloom.plans import statistics
 from quoteloom.plans.comovement import approx_comoving_pairs
 from quoteloom.plans.shared_sql import VALUED_QUOTES
-from quoteloom.plans.statistics import approx_coverage_counts, approx_quartiles
 from tests.support import on_all_tables, return_matrix, run_sql
 
-EXACT_COVERAGE_SQL = """
-WITH labelled AS (
-    SELECT instrument, date, coalesce(section, 'unlisted') AS s, strftime(date, '%Y-%m') AS p
-    FROM stored_quotes LEFT JOIN instruments USING (instrument) WHERE date IS NOT NULL
-)
-SELECT coalesce(s, 'all') AS section, coalesce(p, 'all') AS period, count(*) AS n_quotes,
-       count(DISTINCT instrument) AS n_instruments,
-       count(DISTINCT (instrument, date)) AS n_observations
-FROM labelled GROUP BY CUBE (s, p) HAVING n_quotes > 0
-"""
-
 
-@on_all_tables(approx_quartiles)
+@on_all_tables(statistics.approx_quartiles)
 def test_quantiles_are_within_half_a_percent_of_their_rank(result, data_dir):
     periods = defaultdict(list)
     for quote in run_sql(f"WITH {VALUED_QUOTES} FROM valued ORDER BY value", data_dir).to_pylist():
@@ -48,16 +41,33 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(result, data_dir):
             assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
-@on_all_tables(approx_coverage_counts)
+@on_all_tables(statistics.approx_coverage_counts)
 def test_distinct_counts_are_within_five_percent(result, data_dir):
     estimated, exact = (
         table.to_pandas().set_index(["section", "period"]).sort_index()
-        for table in (result, run_sql(EXACT_COVERAGE_SQL, data_dir))
+        for table in (result, run_sql(statistics.EXACT_COVERAGE_COUNTS_SQL, data_dir))
     )
     pd.testing.assert_series_equal(estimated.n_quotes, exact.n_quotes)
     assert ((estimated - exact).abs() <= np.maximum(0.05 * exact, 2)).all(axis=None)
 
 
+def test_the_bounds_hold_for_a_history_far_larger_than_its_sketch(spark):
+    rows = 1_000_000
+    history = spark.range(rows).selectExpr(
+        "'GOLD' AS instrument",
+        "timestamp_seconds(id DIV 2 * 150) AS date",
+        f"double(id * 7919 % {rows}) AS value",
+    )
+    overall = estimate_quantiles(history).where("period = 'all'").first()
+    ranks = {name: overall[name] / rows for name in ESTIMATED_QUANTILES}
+    assert overall.n == rows
+    assert ranks == pytest.approx(ESTIMATED_QUANTILES, abs=0.005)
+
+    listed = spark.sql("SELECT 'GOLD' AS instrument, 'commodities' AS section")
+    total = estimate_coverage(history, listed).where("section = 'all' AND period = 'all'").first()
+    assert total[2:] == pytest.approx((rows, 1, rows / 2), rel=0.05)
+
+
 @on_all_tables(approx_comoving_pairs)
 def test_similar_pairs_are_exact_and_nearly_complete(result, data_dir):
     returns = return_matrix(data_dir)
