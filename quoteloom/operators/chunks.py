@@ -26,8 +26,8 @@ CHUNK = "chunk"
 # Chunks are hashed to partitions, which come out even only if each gets several.
 CHUNKS_PER_PARTITION = 8
 
-# A table that is one series has no others to keep the cores busy, so it is cut this much finer.
-LONE_SERIES_FINER = 32
+# A table that is one series has no others to keep the cores busy, so it is cut even when short.
+MIN_LONE_CHUNK_ROWS = 64
 
 # Together these bound the sample, the literals in the plan and the broadcast summaries.
 MAX_CHUNKS = 32_768
@@ -58,7 +58,9 @@ class Chunks:
         places = frame.select(*keys, *order)
         total = places.count()
         wanted = min(CHUNKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(frame.sparkSession), MAX_CHUNKS)
-        smallest = MIN_CHUNK_ROWS.get(frame.sparkSession) // (1 if key else LONE_SERIES_FINER)
+        smallest = MIN_CHUNK_ROWS.get(frame.sparkSession)
+        if key is None:
+            smallest = min(smallest, MIN_LONE_CHUNK_ROWS)
         chunk_rows = max(smallest, math.ceil(total / wanted))
         if total <= chunk_rows:
             return cls(keys, places.schema, (), ())
@@ -119,7 +121,8 @@ class Chunks:
         ``summary`` holds aggregates that describe a chunk. Each of ``carried`` holds window
         functions, over ``earlier()`` or ``later()``, of the columns defined before it. The carried
         columns are added to ``rows``, and are null in series that are not cut. Only cut series are
-        summarised, so at most two rows per cut are broadcast.
+        summarised, so at most two rows per cut are broadcast. For a lone series Spark warns of a
+        window without partitions; that window sees only these summaries.
         """
         in_split_series = (
             F.col(self.keys[0]).isin(*self.split_series) if self.keys else F.lit(bool(self.cuts))
