@@ -24,11 +24,24 @@ from quoteloom.session import build_session
 from quoteloom.sources.tables import write_table
 from quoteloom.streaming import correlation, landing, loads, quotes
 
+# In the order in which ``--help`` lists their commands.
 _MODULES = (
-    *(collect, landing, store, quality),
-    *(snapshot, dashboard, recent_analysis, year_analysis),
-    *(history, statistics, trends, comovement, models),
-    *(quotes, loads, correlation),
+    collect,
+    landing,
+    store,
+    quality,
+    snapshot,
+    dashboard,
+    recent_analysis,
+    year_analysis,
+    history,
+    statistics,
+    trends,
+    comovement,
+    models,
+    quotes,
+    loads,
+    correlation,
 )
 
 # Every public function of those modules that starts from a session and a data folder.
@@ -68,7 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         manual = inspect.getdoc(command)
         sub = commands.add_parser(
-            name, help=manual.splitlines()[0].replace("%", "%%"), description=manual
+            name,
+            help=manual.splitlines()[0].replace("%", "%%"),
+            description=manual.replace("``", ""),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.add_argument("--input", required=True, help="folder with the input tables")
         sub.add_argument("--output", required=_is_job(command), help="folder for the results")

@@ -1,6 +1,7 @@
 """The collectors: what they accept, what they set aside, and what a second run does."""
 
 import json
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from quoteloom.plans import collect, quality
 from tests import awkward
 from tests.plain_landing import checked_lines
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_folder
 
 
 def test_the_plain_reader_agrees_with_the_hand_made_verdicts(awkward_dir):
@@ -17,7 +18,23 @@ def test_the_plain_reader_agrees_with_the_hand_made_verdicts(awkward_dir):
     assert verdicts == awkward.PAYLOADS
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.fixture
+def garbled_dir(tmp_path):
+    """Thousands of payloads, made up for the test by damaging sound ones at random places."""
+    dice = random.Random(5)
+    sound = [payload for payload, status in awkward.PAYLOADS.items() if status != "malformed"]
+    debris = [*'"\\{}[],: \t\n-+.0eZ~é', "", "NaN", "Infinity", "null", '"x"', ',"rate":2']
+    lines = []
+    for line_id in range(20_000):
+        payload = dice.choice(sound)
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randrange(len(payload) + 1)
+            payload = payload[:at] + dice.choice(debris) + payload[at + dice.randrange(3) :]
+        lines.append({"line_id": line_id, "fetched_at": awkward.START, "payload": payload})
+    return write_folder(tmp_path / "in", {"landing_lines": lines})
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "garbled", "empty"])
 def test_every_line_is_typed_or_quarantined(spark, data_dir, tmp_path):
     lines = checked_lines(data_dir)
     result = collect.collect_batch(spark, data_dir, str(tmp_path))
