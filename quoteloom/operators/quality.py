@@ -1,53 +1,19 @@
-"""Checks on the quote store: faults, gaps, spikes and the rows that should not be uploaded."""
+"""Checks on the quote store: the health of its collections, their gaps and their spikes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import NUMBER_FIELDS, QUOTE_ORDER
-from quoteloom.functions.numbers import QUOTE_VALUE, finite_or_null, is_finite
+from quoteloom.catalog import QUOTE_ORDER
+from quoteloom.functions.numbers import QUOTE_VALUE, is_finite
 from quoteloom.functions.utc import hours_before, utc_day
 from quoteloom.operators.chunks import CHUNK, Chunks
 from quoteloom.operators.daily import by_day, valued_quotes
 from quoteloom.sources.scratch import materialize
 
-CLEAN = "clean"
-
 # Weekdays are numbered from this Monday.
 _FIRST_MONDAY = "DATE '0001-01-01'"
 
 
-def classify(quotes: DataFrame) -> DataFrame:
-    """Every quote, with non-finite numbers as null and the first ``status`` that applies.
-
-    ``no_date``; ``no_value``: neither close nor rate; ``bad_range``: high below low, or a negative
-    volume; ``superseded``: a sound quote of the same instrument and date has a greater id;
-    ``clean`` otherwise.
-    """
-    numbers = [finite_or_null(field).alias(field) for field in NUMBER_FIELDS]
-    checked = quotes.select("id", "instrument", "date", *numbers).withColumn(
-        "status",
-        F.expr("""
-            CASE WHEN date IS NULL THEN 'no_date'
-                 WHEN close IS NULL AND rate IS NULL THEN 'no_value'
-                 WHEN high < low OR volume < 0 THEN 'bad_range'
-            END
-        """),
-    )
-
-    # Cutting by date and id divides even a flood of copies of one quote among tasks.
-    chunks = Chunks.of(quotes, "instrument", QUOTE_ORDER)
-    next_sound = F.expr("lead(sound_date) IGNORE NULLS").over(chunks.window(*QUOTE_ORDER))
-    rows = chunks.carry(
-        chunks.assign(checked)
-        .withColumn("sound_date", F.expr("if(status IS NULL, date, NULL)"))
-        .withColumn("next_date", next_sound),
-        {"first_date": F.min("sound_date")},
-        {"later_date": F.min("first_date").over(chunks.later())},
-    )
-    verdict = F.expr(f"if(date = coalesce(next_date, later_date), 'superseded', '{CLEAN}')")
-    return rows.withColumn("status", F.coalesce("status", verdict)).select(*checked.columns)
-
-
 def collection_health(
     quotes: DataFrame, instruments: DataFrame, late_hours: int = 48, stale_hours: int = 168
 ) -> DataFrame:

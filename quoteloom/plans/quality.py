@@ -1,12 +1,11 @@
 """Cleaning the quote store, and reports on what is wrong with it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS
-from quoteloom.operators import quality
+from quoteloom.operators import cleaning, quality
 from quoteloom.plans.shared_sql import VALUED_QUOTES, finite_columns
-from quoteloom.sources.scratch import cached, scratch_folder
+from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.tables import read_quotes, read_table, write_table
 
 
@@ -18,11 +17,11 @@ def preprocess_quotes(
     Writes the tables ``clean_quotes``, ``rejected_quotes`` and ``status_counts``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    is_clean = F.col("status") == quality.CLEAN
-    with cached(quality.classify(read_quotes(spark, data_dir))) as classified:
-        clean = write_table(classified.where(is_clean), f"{output_dir}/clean_quotes")
-        rejected = write_table(classified.where(~is_clean), f"{output_dir}/rejected_quotes")
-    written = clean.union(rejected)
+    checked = cleaning.check_quotes(read_quotes(spark, data_dir))
+    clean = write_table(cleaning.clean_quotes(checked), f"{output_dir}/clean_quotes")
+    rejected = cleaning.rejected_quotes(checked, clean)
+    quarantine = write_table(rejected, f"{output_dir}/rejected_quotes")
+    written = clean.select(*checked.columns).union(quarantine)
     write_table(written.groupBy("status").count(), f"{output_dir}/status_counts")
     return written
 

@@ -115,9 +115,11 @@ class VersionedTable:
         stored = self._rows(current, touched)
         if keys and sum(touched.values()) <= MAX_BROADCAST_ROWS.get(self._spark):
             changed = F.broadcast(changes.select(*keys))
-            affected = stored.join(changed, list(keys), "left_semi")
-            unaffected = stored.join(changed, list(keys), "left_anti")
-            merged = unaffected.unionByName(resolve(affected.unionByName(changes)))
+            resolved = resolve(stored.join(changed, list(keys), "left_semi").unionByName(changes))
+            if self._partitioned:
+                # Most changes are to one partition. Ranges keep the tasks even and the files few.
+                resolved = resolved.repartitionByRange(self._label, *keys)
+            merged = stored.join(changed, list(keys), "left_anti").unionByName(resolved)
         else:
             merged = self._gathered(resolve(stored.unionByName(changes)))
         written = self._write(merged.select(*stored.columns))
