@@ -57,16 +57,17 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A job writes below ``--output``; a report is written there, or shown."""
+    """Run one command, write its results below ``--output``, and show their first rows."""
     options = _parser().parse_args(arguments)
     command = COMMANDS[options.command]
     spark = build_session(f"quoteloom {options.command}")
     if _is_job(command):
-        command(spark, options.input, options.output)
-    elif options.output:
-        write_table(command(spark, options.input), f"{options.output}/{options.command}")
+        result = command(spark, options.input, options.output)
     else:
-        command(spark, options.input).show(options.rows, truncate=False)
+        result = command(spark, options.input)
+        if options.output:
+            result = write_table(result, f"{options.output}/{options.command}")
+    result.show(options.rows, truncate=False)
 
 
 def _is_job(command: Callable[..., DataFrame]) -> bool:
@@ -88,6 +89,5 @@ def _parser() -> argparse.ArgumentParser:
         )
         sub.add_argument("--input", required=True, help="folder with the input tables")
         sub.add_argument("--output", required=_is_job(command), help="folder for the results")
-        if not _is_job(command):
-            sub.add_argument("--rows", type=int, default=40, help="rows to show without --output")
+        sub.add_argument("--rows", type=int, default=40, help="rows of the result to show")
     return parser

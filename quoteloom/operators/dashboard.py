@@ -1,7 +1,8 @@
 """What the dashboard shows: formatted items, section headings and the exported history.
 
 Items and headings are made from the *records* of ``snapshot.headline_records``. Every record
-carries its own label, so a missing instrument cannot shift the labels of those after it.
+carries its own label, so a missing instrument cannot shift the labels of those after it. There
+are no more records than board rows, so they are handled in one partition and make one file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,8 @@ def items(records: DataFrame) -> DataFrame:
             "rate",
             F.when(F.expr("present AND family = 'rate'"), day_text("date")).alias("date_text"),
         )
-        .transform(_as_one_page, "display_rank", "instrument")
+        .coalesce(1)
+        .orderBy("display_rank", "instrument")
     )
 
 
@@ -46,7 +48,7 @@ def headings(records: DataFrame) -> DataFrame:
 
     The date is that of the section's first dated item, which need not be the newest.
     """
-    sections = records.groupBy("section").agg(
+    sections = records.coalesce(1).groupBy("section").agg(
         F.count_if("present").alias("n_present"),
         F.sort_array(
             F.collect_list(
@@ -57,7 +59,7 @@ def headings(records: DataFrame) -> DataFrame:
     section = F.col("section")
     first_date = "get(array_compact(items.date), 0)"
     units = F.array_distinct(F.array_remove("items.unit_name", ""))
-    return sections.transform(_as_one_page, "items").select(
+    return sections.orderBy("items").select(
         "section",
         F.get("items.section_title", 0).alias("title"),
         "n_present",
@@ -81,8 +83,3 @@ def formatted_history(quotes: DataFrame, board: Board) -> DataFrame:
 
 def _price_texts() -> list[Column]:
     return [two_decimals(field).alias(f"{field}_text") for field in PRICE_FIELDS]
-
-
-def _as_one_page(frame: DataFrame, *order: str) -> DataFrame:
-    """Sort rows, of which there are no more than the board has, so that they make one file."""
-    return frame.repartition(1).sortWithinPartitions(*order)

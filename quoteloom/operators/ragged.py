@@ -36,9 +36,10 @@ class Ragged:
 
 
 def day_matrix(histories: pa.Table | pa.RecordBatch, fill: float) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with a row per history and a column per day that any of them has, and those days."""
+    """A matrix with a row per history and a column per day that occurs, and the days' numbers."""
     series = Ragged.of(histories["values"])
-    days, columns = np.unique(Ragged.of(histories["days"]).values, return_inverse=True)
+    all_days = pc.list_flatten(histories["days"])
+    days = all_days.unique().sort()
     matrix = np.full((histories.num_rows, len(days)), fill)
-    matrix[series.owners, columns] = series.values
-    return matrix, days
+    matrix[series.owners, pc.index_in(all_days, days).to_numpy()] = series.values
+    return matrix, days.cast(pa.int32()).to_numpy()

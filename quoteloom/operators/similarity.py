@@ -69,10 +69,10 @@ def _signatures(vectors: DataFrame, bands: int, bits: int) -> DataFrame:
         for batch in batches:
             matrix, days = day_matrix(batch, 0.0)
             # Seeding by day gives all tasks the same planes, whichever days they see.
-            seeds = days.astype(np.int64).astype(np.uint32)
-            planes = [np.random.default_rng(seed).standard_normal(bands * bits) for seed in seeds]
-            sides = (matrix @ np.array(planes) > 0).reshape(batch.num_rows * bands, bits)
-            buckets = Ragged(sides @ (1 << np.arange(bits)), np.full(batch.num_rows, bands))
+            dice = map(np.random.default_rng, days.astype(np.uint32))
+            planes = np.stack([die.standard_normal((bands, bits)) for die in dice], axis=1)
+            codes = np.array([(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes])
+            buckets = Ragged(codes.T.ravel(), np.full(batch.num_rows, bands))
             signature = buckets.as_lists(pa.array(buckets.values))
             yield pa.record_batch({"instrument": batch["instrument"], "signature": signature})
 

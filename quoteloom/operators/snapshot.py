@@ -56,7 +56,8 @@ def snapshot(records: DataFrame, board: Board) -> DataFrame:
         record = F.when(instrument == entry.instrument, shapes[_record_keys(entry)])
         return F.collect_list(record).alias(entry.list_field)
 
-    return _with_reserved_keys(records).where("present").agg(*map(own_list, entries))
+    present = _with_reserved_keys(records).where("present")
+    return present.coalesce(1).agg(*map(own_list, entries))
 
 
 def document_text(document: DataFrame) -> str:

@@ -7,6 +7,7 @@ from quoteloom.operators import dashboard
 from quoteloom.operators.snapshot import headline_records
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import read_board
+from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.tables import read_quotes, write_table
 
@@ -51,7 +52,8 @@ def format_quote_history(
     """
     output_dir = output_dir or scratch_folder(spark)
     history = dashboard.formatted_history(read_quotes(spark, data_dir), read_board(spark, data_dir))
-    history.write.options(**CSV_OPTIONS).csv(f"{output_dir}/quote_history", mode="overwrite")
+    writer = history.write.options(**CSV_OPTIONS)
+    Location(spark, f"{output_dir}/quote_history").publish_folder(writer.csv)
     return history
 
 

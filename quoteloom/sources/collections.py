@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.utc import EXACT_JSON_INSTANTS
 from quoteloom.sources.board import Board
+from quoteloom.sources.files import Location
 from quoteloom.sources.tables import empty_table
 
 # The fields of a document in each record family, and in the one collection that has more.
@@ -30,7 +31,7 @@ TABLE_SCHEMA = (
 def write_collections(quotes: DataFrame, board: Board, path: str) -> None:
     """Dump the board instruments' quotes. Documents omit null fields and the instrument's name."""
     writer = board.keep(quotes).write.options(**EXACT_JSON_INSTANTS, ignoreNullFields=True)
-    writer.partitionBy("instrument").json(path, mode="overwrite")
+    Location(quotes.sparkSession, path).publish_folder(writer.partitionBy("instrument").json)
 
 
 def read_collections(spark: SparkSession, board: Board, path: str) -> DataFrame:

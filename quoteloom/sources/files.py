@@ -1,9 +1,19 @@
-"""Small files and folders on any file system that Spark can reach."""
+"""Publishing files and folders on any file system that Spark can reach.
+
+Publishing never destroys what was there before. An earlier file or folder of the same name is kept
+in ``_replaced`` beside it, so a mistaken output location or a bad run can be undone.
+"""
 
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+ARCHIVE = "_replaced"
+
 _HADOOP_PACKAGE = "org.apache.hadoop.fs"
 
 
@@ -37,23 +47,27 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self._read().decode()
 
     def publish_text(self, text: str) -> None:
         """Write a small UTF-8 file so that readers see either the old content or all of the new."""
-        draft = self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        if self.exists():
+            self._create(self._archive_path(), self._read())
+        draft = self._draft_path()
+        self._create(draft, text.encode())
         if not self._system.rename(draft, self._path):
             self._rename_over(draft)
 
+    def publish_folder(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` create this folder. An earlier one stays until the new one is complete."""
+        if not self.exists():
+            write(str(self))
+            return
+        draft = self._draft_path()
+        write(draft.toString())
+        self._move(self._path, self._archive_path())
+        self._move(draft, self._path)
+
     def create_until_exit(self) -> None:
         """Create a new folder, which is removed again when the application ends."""
         if self.exists():
@@ -61,11 +75,38 @@ class Location:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
-    def _entries(self):
+    def _entries(self) -> JavaArray:
         """Unlike a plain listing, the matches of a glob come sorted."""
         return self._system.globStatus(self._hadoop.Path(self._path, "*"))
 
-    def _rename_over(self, draft) -> None:
+    def _draft_path(self) -> JavaObject:
+        return self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+
+    def _archive_path(self) -> JavaObject:
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        name = f"{ARCHIVE}/{stamp}-{self._path.getName()}"
+        return self._hadoop.Path(self._path.getParent(), name)
+
+    def _read(self) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _create(self, path: JavaObject, content: bytes) -> None:
+        stream = self._system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def _move(self, source: JavaObject, target: JavaObject) -> None:
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+    def _rename_over(self, draft: JavaObject) -> None:
         """Rename onto an existing file, which HDFS does only when asked explicitly."""
         rename = self._hadoop.Options.Rename
         options = self._context._gateway.new_array(rename, 1)

@@ -94,8 +94,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return the written rows."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    Location(spark, path).publish_folder(partial(frame.write.parquet, partitionBy=partition_by))
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(

@@ -50,15 +50,19 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def arrow_schema(table: str) -> pa.Schema:
+    """The declared schema of an input table."""
+    fields = (field.split() for field in SCHEMAS[table].split(","))
+    return pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+
+
 def write_folder(folder: Path, tables: dict[str, list[dict]], files: int = 1) -> str:
     """Add rows to the tables of a data folder, dealt over new files. Absent fields are null."""
     for name, rows in tables.items():
-        fields = (field.split() for field in SCHEMAS[name].split(","))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         for part in range(files):
-            table = pa.Table.from_pylist(rows[part::files], schema)
+            table = pa.Table.from_pylist(rows[part::files], arrow_schema(name))
             pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 

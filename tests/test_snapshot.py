@@ -10,6 +10,7 @@ import pytest
 from quoteloom.plans import dashboard, snapshot
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import MAX_BOARD_ROWS, Board
+from quoteloom.sources.files import ARCHIVE
 from tests import awkward
 from tests.support import assert_same_rows, on_all_tables, rows_of, run_sql, utc, write_folder
 
@@ -39,7 +40,8 @@ def test_document_holds_each_latest_record_in_its_shape(spark, few_quotes, tmp_p
     (tmp_path / "snapshot.json").write_text("an earlier document")
     frame = snapshot.latest_snapshot(spark, few_quotes, str(tmp_path))
 
-    assert [path.name for path in tmp_path.iterdir()] == ["snapshot.json"]
+    assert {path.name for path in tmp_path.iterdir()} == {"snapshot.json", ARCHIVE}
+    assert [old.read_text() for old in (tmp_path / ARCHIVE).iterdir()] == ["an earlier document"]
     document = json.loads((tmp_path / "snapshot.json").read_text())
     assert list(document) == frame.columns
     assert " ".join(name.removesuffix("List") for name in document) == (

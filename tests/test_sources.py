@@ -1,33 +1,40 @@
-"""Database readers and scratch folders. No database is started: the connectors are stood in for."""
+"""Database readers, published files and scratch folders. The connectors are stood in for."""
 
 from datetime import date
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.errors import PySparkException
 
 from quoteloom.sources import databases
 from quoteloom.sources.board import Board
 from quoteloom.sources.collections import TABLE_SCHEMA
 from quoteloom.sources.families import read_family
+from quoteloom.sources.files import ARCHIVE, Location
 from quoteloom.sources.scratch import materialize, scratch_folder
-from quoteloom.sources.tables import empty_table
+from quoteloom.sources.tables import empty_table, write_table
 from tests import awkward
 
 
-def test_a_relational_table_is_read_in_slices_and_typed(spark, awkward_dir, monkeypatch):
+def reading_with(spark, load):
+    """A stand-in for a session whose connectors answer with ``load``."""
+    return SimpleNamespace(read=SimpleNamespace(load=load), createDataFrame=spark.createDataFrame)
+
+
+def test_a_relational_table_is_read_in_slices_and_typed(spark, awkward_dir):
     expected = read_family(spark, awkward_dir, "commodities_index").dtypes
     requests = []
 
-    def load(reader, **options):
+    def load(**options):
         requests.append(options)
         return empty_table(spark, "vix decimal(9, 2), id int, date date, dxy float")
 
-    monkeypatch.setattr(DataFrameReader, "load", load)
-    span = (date(2020, 1, 1), date(2025, 1, 1))
-    table = databases.read_family_from_jdbc(spark, "commodities_index", {"url": "jdbc:none"}, span)
+    session = reading_with(spark, load)
+    options, span = {"url": "jdbc:none"}, (date(2020, 1, 1), date(2025, 1, 1))
+    table = databases.read_family_from_jdbc(session, "commodities_index", options, span)
 
     assert table.dtypes == expected
     assert requests == [
@@ -43,22 +50,47 @@ def test_a_relational_table_is_read_in_slices_and_typed(spark, awkward_dir, monk
     ]
 
 
-def test_each_collection_is_requested_with_its_own_schema(spark, monkeypatch):
+def test_each_collection_is_requested_with_its_own_schema(spark):
     schemas = {}
 
-    def load(reader, schema, collection, **options):
+    def load(schema, collection, **options):
         schemas[collection] = empty_table(spark, schema)
         return schemas[collection]
 
-    monkeypatch.setattr(DataFrameReader, "load", load)
+    session = reading_with(spark, load)
     board = Board(spark.createDataFrame(pa.Table.from_pylist(awkward.board()[-3:])))
-    table = databases.read_collections_from_mongodb(spark, board, {"database": "none"})
+    table = databases.read_collections_from_mongodb(session, board, {"database": "none"})
 
     assert table.dtypes == empty_table(spark, TABLE_SCHEMA).dtypes
     assert schemas["VIX"].columns == ["_id", "date", "close", "open", "high", "low"]
     assert schemas["US_FED_RATE"].columns == [*schemas["KOR_BASE_RATE"].columns, "series_id"]
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_then_archived(spark, tmp_path):
+    def ids(folder):
+        return sorted(pq.read_table(folder)["id"].to_pylist())
+
+    table = tmp_path / "table"
+    write_table(spark.range(2), str(table))
+    with pytest.raises(PySparkException):
+        write_table(spark.range(5).selectExpr("if(id < 4, id, raise_error('stop')) id"), str(table))
+    assert ids(table) == [0, 1]
+
+    assert write_table(spark.range(3), str(table)).count() == 3
+    assert ids(table) == [0, 1, 2]
+    assert list(map(ids, (tmp_path / ARCHIVE).iterdir())) == [[0, 1]]
+
+
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    file = tmp_path / "note"
+    file.write_text("old")
+    location = Location(spark, str(file))
+    # As on HDFS, whose plain rename gives up if the target exists.
+    location._system.rename = lambda source, target: False
+    location.publish_text("new")
+    assert file.read_text() == "new"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     files = materialize(spark.range(3)).inputFiles()
