@@ -6,7 +6,7 @@ from quoteloom.operators import landing, replies
 from quoteloom.sources.board import read_board
 from quoteloom.sources.collections import read_collections, write_collections
 from quoteloom.sources.scratch import cached, scratch_folder
-from quoteloom.sources.tables import read_quotes, read_table, spread, write_table
+from quoteloom.sources.tables import read_quotes, read_table, spread, table_path, write_table
 
 
 def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +59,17 @@ def dump_collections(
     return read_collections(spark, board, path)
 
 
+def import_collections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make a quote store out of the document dump ``collections`` in the data folder.
+
+    Writes ``stored_quotes.parquet``.
+    """
+    quotes = read_collections(spark, read_board(spark, data_dir), f"{data_dir}/collections")
+    return write_table(quotes, table_path(output_dir or scratch_folder(spark), "stored_quotes"))
+
+
 def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "provider_replies"), "reply_id")
 

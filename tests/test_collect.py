@@ -10,7 +10,7 @@ import pytest
 from quoteloom.plans import collect, quality
 from tests import awkward
 from tests.plain_landing import checked_lines
-from tests.support import assert_same_rows, rows_of, write_folder
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql, write_folder
 
 
 def test_the_plain_reader_agrees_with_the_hand_made_verdicts(awkward_dir):
@@ -82,13 +82,18 @@ def test_rate_rejects_cover_whole_replies_and_single_entries(spark, awkward_dir,
     assert entries == {(10, 2), (10, 3), (10, 4), (10, 5), (10, 6), (10, 8), (17, 2), (17, 3)}
 
 
-def test_dumped_documents_omit_nulls_and_the_instrument(spark, awkward_dir, tmp_path):
+def test_a_dump_omits_nulls_and_names_and_can_be_imported(spark, awkward_dir, tmp_path):
     collect.dump_collections(spark, awkward_dir, str(tmp_path))
     (file,) = (tmp_path / "collections" / "instrument=USD").glob("*.json")
     document = json.loads(file.read_text())
     assert document.keys() - {"created_at"} == {"id", "rate", "unit_name"}
     assert not (tmp_path / "collections" / "instrument=ASH").exists()
 
+    elsewhere = write_folder(tmp_path, {"board": awkward.board()})
+    collect.import_collections(spark, elsewhere, elsewhere)
+    sql = collect.DUMP_COLLECTIONS_SQL
+    assert_same_table(run_sql(sql, elsewhere), run_sql(sql, awkward_dir))
+
 
 def test_preprocessing_accounts_for_every_quote_and_is_idempotent(spark, awkward_dir, tmp_path):
     quality.preprocess_quotes(spark, awkward_dir, str(tmp_path))
