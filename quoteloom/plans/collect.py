@@ -64,9 +64,10 @@ def import_collections(
 ) -> DataFrame:
     """Make a quote store out of the document dump ``collections`` in the data folder.
 
-    Writes ``stored_quotes.parquet``.
+    Writes ``stored_quotes.parquet``. The collections' schemas have no ``created_at``; it is null.
     """
-    quotes = read_collections(spark, read_board(spark, data_dir), f"{data_dir}/collections")
+    documents = read_collections(spark, read_board(spark, data_dir), f"{data_dir}/collections")
+    quotes = documents.drop("family").selectExpr("*", "timestamp(NULL) AS created_at")
     return write_table(quotes, table_path(output_dir or scratch_folder(spark), "stored_quotes"))
 
 

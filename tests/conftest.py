@@ -16,6 +16,10 @@ TEST_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",
+    # On tiny tables, compiling costs more than running: compile quickly, and each class only once.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A zone with daylight saving time, to show that results follow UTC whatever the session says.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
