@@ -68,13 +68,24 @@ class Location:
         self._move(self._path, self._archive_path())
         self._move(draft, self._path)
 
-    def create_until_exit(self) -> None:
-        """Create a new folder, which is removed again when the application ends."""
+    def make_folder(self) -> str:
+        """Create this folder unless it exists, and return its URI, which any machine can use."""
+        self._system.mkdirs(self._path)
+        return self._system.makeQualified(self._path).toString()
+
+    def create_until_exit(self) -> Callable[[], None]:
+        """Create a new folder that goes when the application ends, or when the result is called."""
         if self.exists():
             raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+        def remove() -> None:
+            if self._system.cancelDeleteOnExit(self._path):
+                self._system.delete(self._path, True)
+
+        return remove
+
     def _entries(self) -> JavaArray:
         """Unlike a plain listing, the matches of a glob come sorted."""
         return self._system.globStatus(self._hadoop.Path(self._path, "*"))

@@ -3,21 +3,37 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.sources.files import Location
 from quoteloom.sources.tables import write_table
 
+_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends or, outside of any, the application.
+    """
     folder = f"{_shared_root(spark)}/quoteloom-{uuid.uuid4().hex}"
-    Location(spark, folder).create_until_exit()
+    remove = Location(spark, folder).create_until_exit()
+    if scope := _OPEN_SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch data made inside a ``with`` block. Write or collect results within it."""
+    with ExitStack() as scope:
+        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+        yield
+
+
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a scratch table. This also cuts its lineage."""
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
