@@ -1,0 +1,46 @@
+"""Joins between rows and their groups that no large group can unbalance.
+
+Each row gets a salt. The aggregate of a group notes which salts occur in it, and is sent back to
+exactly those. A group of one row thus costs one row, and a huge group is spread over many tasks.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quoteloom.settings import MAX_BROADCAST_ROWS, SHUFFLE_PARTITIONS
+
+_SALT = "group_salt"
+_MAX_SALTS = 4_096
+
+
+def with_group_totals(
+    rows: DataFrame,
+    key: str,
+    spread_by: str,
+    totals: dict[str, Column],
+    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Add aggregates over all rows of the same ``key``, as a window would.
+
+    ``refine`` may join or filter the table of groups first. Rows with a null key, and those whose
+    group it drops, get nulls.
+    """
+    salts = min(4 * SHUFFLE_PARTITIONS.get(rows.sparkSession), _MAX_SALTS)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    named = (total.alias(name) for name, total in totals.items())
+    groups = refine(salted.groupBy(key).agg(*named, F.collect_set(_SALT).alias(_SALT)))
+    answers = groups.withColumn(_SALT, F.explode(_SALT))
+    return salted.join(answers, [key, _SALT], "left").drop(_SALT)
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join with a table that has one row per ``key`` at most, and may be of any size."""
+    return with_group_totals(rows, key, spread_by, {}, lambda groups: groups.join(table, key))
+
+
+def broadcast_if_small(table: DataFrame, entries: int | None = None) -> DataFrame:
+    """Mark a narrow stored table for broadcast if its rows, or the given ``entries``, are few."""
+    entries = table.count() if entries is None else entries
+    return F.broadcast(table) if entries <= MAX_BROADCAST_ROWS.get(table.sparkSession) else table

@@ -1,0 +1,20 @@
+"""Splitting texts of any length into words with bounded memory."""
+
+import re
+from collections.abc import Iterator
+
+from quoteloom.llm.batches import SLICE_SIZE
+
+_BLANK = re.compile(rb"\s")
+
+
+def word_slices(text: bytes) -> Iterator[list[bytes]]:
+    """The words of one slice of a text after another; an empty text has one empty slice.
+
+    Words are parted by ASCII white space, and A-Z is lower-cased.
+    """
+    start = 0
+    while blank := _BLANK.search(text, start + SLICE_SIZE):
+        yield text[start : blank.start()].lower().split()
+        start = blank.start()
+    yield text[start:].lower().split()
