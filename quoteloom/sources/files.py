@@ -32,6 +32,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
@@ -69,9 +73,9 @@ class Location:
         self._move(draft, self._path)
 
     def make_folder(self) -> str:
-        """Create this folder unless it exists, and return its URI, which any machine can use."""
+        """Create this folder unless it exists, and return its ``uri``."""
         self._system.mkdirs(self._path)
-        return self._system.makeQualified(self._path).toString()
+        return self.uri()
 
     def create_until_exit(self) -> Callable[[], None]:
         """Create a new folder that goes when the application ends, or when the result is called."""

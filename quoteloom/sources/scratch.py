@@ -2,16 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.sources.files import Location
 from quoteloom.sources.tables import write_table
 
-_OPEN_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# A local property, so that the threads which a job starts share its scope.
+_SCOPE_FOLDER = "quoteloom.scratchScope"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -19,19 +19,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends or, outside of any, the application.
     """
-    folder = f"{_shared_root(spark)}/quoteloom-{uuid.uuid4().hex}"
-    remove = Location(spark, folder).create_until_exit()
-    if scope := _OPEN_SCOPE.get():
-        scope.callback(remove)
-    return folder
+    return _new_folder(spark)[0]
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch data made inside a ``with`` block. Write or collect results within it."""
-    with ExitStack() as scope:
-        scope.callback(_OPEN_SCOPE.reset, _OPEN_SCOPE.set(scope))
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    folder, remove = _new_folder(spark)
+    context.setLocalProperty(_SCOPE_FOLDER, folder)
+    try:
         yield
+    finally:
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        remove()
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -49,6 +51,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or _shared_root(spark)
+    folder = f"{parent}/quoteloom-{uuid.uuid4().hex}"
+    return folder, Location(spark, folder).create_until_exit()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
