@@ -59,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
 
