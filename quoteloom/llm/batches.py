@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Arrays with a number for every byte of such a slice still fit the processor's cache.
 SLICE_SIZE = 1 << 18
 
+# The odd number nearest to 2**64 divided by the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 def map_columns(
     frame: DataFrame,
@@ -85,6 +88,13 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.cumulative_sum(np.asarray(lengths, np.int64), include_initial=True)
 
 
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """A multiplicative hash of unsigned 64-bit numbers, under which no two collide."""
+    hashes = numbers * _GOLDEN
+    hashes ^= hashes >> 32
+    return hashes
+
+
 def unpack_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, without a copy, and the offsets of the values in them."""
     values = values.cast(pa.large_binary())

@@ -16,10 +16,9 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import map_columns, offsets_of, pack_binary, unpack_binary
-from quoteloom.llm.corpus import whole_text
+from quoteloom.llm.corpus import valid_text
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -33,7 +32,7 @@ _SAFE_BOUNDARY = regex.compile(r"(?<=\P{White_Space})\p{White_Space}|(?<=\p{L})\
 _LONG_BLANK = regex.compile(r"((?<!\p{White_Space})\p{White_Space}{4096,}(?!\P{White_Space}))")
 
 # Larger slices repeat more words.
-_SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 22
 
 
 class Tokenizer:
@@ -135,8 +134,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _map_texts(docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    return map_columns(texts, ["text"], compute, schema, _SLICE_BYTES)
+    return map_columns(docs.select("doc_id", valid_text()), ["text"], compute, schema, SLICE_BYTES)
 
 
 def _is_word_gap(before: np.ndarray, after: np.ndarray) -> np.ndarray:

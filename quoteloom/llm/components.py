@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import pools
+from quoteloom.llm.batches import pools, scramble
 from quoteloom.operators.graph import grow_forest
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.scratch import materialize
@@ -22,9 +22,6 @@ from quoteloom.sources.scratch import materialize
 # Edges are thinned out to trees in pools of this many bytes before they are first shuffled.
 _POOL_BYTES = 1 << 23
 
-# The odd number nearest to 2**64 divided by the golden ratio, for multiplicative hashing.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
 _TREE = "node bigint, parent bigint, root bigint, node_part int, parent_part int"
 
 
@@ -64,7 +61,7 @@ def _trees(links: pa.Table, parts: int) -> tuple[pa.Table, bool]:
     u, v = numbers.reshape(2, -1)
     roots = grow_forest(len(nodes), u, v)[1]
     least = _first_with_same(roots)
-    part = ((nodes.view(np.uint64) * GOLDEN >> 32) % parts).astype(np.int32)
+    part = (scramble(nodes.view(np.uint64)) % parts).astype(np.int32)
     leader = _first_with_same(least * parts + part)
     itself = np.arange(len(nodes))
     parent = np.where(leader == itself, least, leader)

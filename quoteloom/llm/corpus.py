@@ -23,6 +23,11 @@ def text_bytes(column: str = "text") -> Column:
     return whole_text(column).cast("binary").alias(column)
 
 
+def valid_text() -> Column:
+    """``whole_text`` under its name, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def identity() -> Column:
     """``doc``: the id, and a hash that tells apart different texts with the same id.
 

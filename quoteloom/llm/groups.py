@@ -40,6 +40,13 @@ def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     return with_group_totals(rows, key, spread_by, {}, lambda groups: groups.join(table, key))
 
 
+def attach_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``attach`` for a narrow stored table, which leaves the rows in place if it proves small."""
+    if table.count() <= MAX_BROADCAST_ROWS.get(table.sparkSession):
+        return rows.join(F.broadcast(table), key, "left")
+    return attach(rows, table, key, spread_by)
+
+
 def broadcast_if_small(table: DataFrame, entries: int | None = None) -> DataFrame:
     """Mark a narrow stored table for broadcast if its rows, or the given ``entries``, are few."""
     entries = table.count() if entries is None else entries

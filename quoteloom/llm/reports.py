@@ -7,11 +7,14 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm import byte_bpe, mixing, simhash
+from quoteloom.llm import byte_bpe, mixing, packing, simhash, warc
 from quoteloom.llm.corpus import read_corpus_table, whole_text
+from quoteloom.llm.embedding_dedup import ProjectionPasses, near_duplicate_vectors
 from quoteloom.llm.exact_dedup import DigestIndex
 from quoteloom.llm.labelled import in_fold
 from quoteloom.llm.quality import QualityClassifier
+from quoteloom.llm.substring_dedup import remove_repeats
+from quoteloom.llm.toxicity import ToxicityScorer
 from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.tables import spread
 
@@ -20,6 +23,7 @@ SCORE_THRESHOLD = 0.3
 
 # The number of folds, and the one whose labels a classifier never sees.
 QUALITY_FOLD = (5, 0)
+TOXICITY_FOLD = (4, 2)
 
 SIMHASH_SETTINGS = {"max_distance": 2, "shingle_words": 3, "seed": 42}
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_ratio": 1.5, "max_epochs": 2}
@@ -31,6 +35,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, in_fold(*QUALITY_FOLD))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document once its spelling is restored, and the terms found."""
+    docs = _documents(spark, data_dir)
+    scorer = ToxicityScorer.fit(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
+    return _predictions(scorer.score(docs), in_fold(*TOXICITY_FOLD), "terms")
+
+
 def exact_duplicates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +62,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id", "kept")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group of near copies, at a cosine of 0.95 or more."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(vectors, ProjectionPasses(threshold=0.95))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all strings of 100 bytes that occur earlier are removed."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     rows, mix = plan_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -62,6 +90,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_digest(_documents(spark, data_dir)).drop("token_ids")
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """All documents as training sequences of 2,048 tokens, written to ``packed`` and read back.
+
+    The first id after the vocabulary ends each document and pads the sequences.
+    """
+    folder, tokenizer = f"{output_dir or scratch_folder(spark)}/packed", byte_bpe.Tokenizer.load()
+    packer = packing.Packer(2048, end_id=tokenizer.vocabulary_size, pad_id=tokenizer.vocabulary_size)
+    packer.write_texts(_documents(spark, data_dir), tokenizer, folder)
+    return packing.read_sequences(spark, folder)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All pages written to the web archives in ``warc``, and each capture as it is read back."""
+    folder = f"{output_dir or scratch_folder(spark)}/warc"
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=1000)
+    captures = warc.with_originals(
+        warc.assemble_captures(warc.read_records(spark, folder, payloads=False)),
+        warc.metadata_field(warc.PAGE_ID_FIELD).cast("long").alias("page_id"),
+        "response.record_type",
+        "response.payload_bytes",
+        "response.payload_digest",
+    )
+    return captures.selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """Learn ``labels.quality`` outside the held-out fold; the metadata is the recorded length."""
     labels = _training_labels(spark, data_dir, "quality", QUALITY_FOLD)

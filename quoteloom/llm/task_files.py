@@ -1,0 +1,29 @@
+"""Files in formats that Spark cannot write, which tasks write and read themselves."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+
+@contextmanager
+def publishing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when complete, so that a lost task leaves no torso."""
+    system, folder = _file_system(folder_uri)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+        yield file
+    system.move(draft, f"{folder}/{name}")
+
+
+def open_file(folder_uri: str, name: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    system, folder = _file_system(folder_uri)
+    return system.open_input_file(f"{folder}/{name}")
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
