@@ -12,10 +12,24 @@ from pyspark.sql.types import StructType
 # Arrays with a number for every byte of such a slice still fit the processor's cache.
 SLICE_SIZE = 1 << 18
 
+BATCH_BYTES = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The odd number nearest to 2**64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def map_batches(frame: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts.
+
+    Spark's default batch of 64 MB is held several times over, outside the heap, by every task. So
+    the session gets a smaller limit, unless it has one of its own.
+    """
+    if frame.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        frame.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return frame.mapInArrow(work, schema)
+
+
 def map_columns(
     frame: DataFrame,
     columns: Sequence[str],

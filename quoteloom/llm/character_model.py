@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import pools, slices
+from quoteloom.llm.batches import map_batches, pools, slices
 from quoteloom.llm.corpus import valid_text
 from quoteloom.llm.words import text_pieces
 from quoteloom.sources.scratch import materialize
@@ -70,7 +70,7 @@ class CharacterModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "CharacterModel":
         """Count in every whole text, lower-cased, and smooth by Witten-Bell interpolation."""
-        found = docs.select(valid_text()).mapInArrow(_count_grams, "gram int, n bigint")
+        found = map_batches(docs.select(valid_text()), _count_grams, "gram int, n bigint")
         grams = materialize(found.groupBy("gram").agg(F.sum("n").alias("n")))
         grams = grams.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
         commonest = (

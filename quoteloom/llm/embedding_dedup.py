@@ -163,7 +163,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None =
         )
     ).withColumnRenamed("row_number", "node")
 
-    roots = connected_components(search.verified_pairs(nodes))
+    roots = connected_components(search.verified_pairs(nodes), nodes.count())
     roots = roots.union(roots.selectExpr("root", "root").distinct())
     totals = {"component_id": F.min("least_id"), "members": F.count("*")}
     linked = nodes.drop("embedding").join(roots, "node")

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import offsets_of, pools, ranges, run_starts, slices
+from quoteloom.llm.batches import map_batches, offsets_of, pools, ranges, run_starts, slices
 from quoteloom.llm.byte_bpe import SLICE_BYTES, Tokenizer
 from quoteloom.llm.corpus import valid_text
 from quoteloom.llm.task_files import open_file, publishing
@@ -92,7 +92,7 @@ class Packer:
     end_id: int | None = None
     pad_id: int = 0
     dtype: str = "uint16"
-    pool_tokens: int = 1 << 23
+    pool_tokens: int = 1 << 22
 
     def write_ids(self, encoded: DataFrame, folder: str) -> DataFrame:
         """Pack the rows ``doc_id, token_ids`` into a folder, and return its index."""
@@ -121,7 +121,7 @@ class Packer:
                         name = _write_shard(shards, name, matrices)
                         yield index.add_column(0, "shard", pa.repeat(name, len(index)))
 
-            rows.mapInArrow(pack, _INDEX).write.parquet(f"{path}/index")
+            map_batches(rows, pack, _INDEX).write.parquet(f"{path}/index")
 
         Location(rows.sparkSession, folder).publish_folder(write)
         return read_index(rows.sparkSession, folder)

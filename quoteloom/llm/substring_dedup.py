@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_columns, scramble, slices, unpack_binary
+from quoteloom.llm.batches import map_batches, map_columns, scramble, slices, unpack_binary
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, whole_text, with_row_numbers
 from quoteloom.llm.grams import first_equal, gram_hashes, sliding_min
 from quoteloom.llm.groups import broadcast_if_small, with_group_totals
@@ -86,7 +86,8 @@ def _doubtful_stretches(texts: DataFrame, window: int, anchor: int, longest: int
 
     ``key`` is a hash of the document. If two share it, both merely get more stretches to rank.
     """
-    anchors = texts.select(F.xxhash64("doc").alias("key"), "text").mapInArrow(
+    anchors = map_batches(
+        texts.select(F.xxhash64("doc").alias("key"), "text"),
         partial(_anchors, window=window, anchor=anchor),
         "anchor bigint, key bigint, start int, length int, recurs boolean",
     )

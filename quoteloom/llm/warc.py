@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quoteloom.llm.batches import slices
+from quoteloom.llm.batches import BATCH_BYTES, map_batches, slices
 from quoteloom.llm.corpus import text_bytes
 from quoteloom.llm.groups import attach, attach_stored
 from quoteloom.llm.task_files import publishing
@@ -33,7 +33,6 @@ PAGE_ID_FIELD = "page-id"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _GZIP_MEMBER = 31
-_BATCH_BYTES = 1 << 22
 
 _RECORD = (
     "record_id string, record_type string, target_uri string, date string, "
@@ -73,7 +72,7 @@ def write_archives(
     def write(path: str) -> None:
         target = Location(spark, path).make_folder()
         write_file = partial(_write_file, folder=target, date=date, level=compression_level)
-        captures.mapInArrow(write_file, "file string").count()
+        map_batches(captures, write_file, "file string").count()
 
     Location(spark, folder).publish_folder(write)
 
@@ -96,7 +95,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     )
     schema = StructType.fromDDL(_RECORD + (", payload binary" if payloads else ""))
     parse = partial(_parse_files, schema=to_arrow_schema(schema))
-    records = pieces.union(whole_files).toDF("file", "chunk").mapInArrow(parse, schema)
+    records = map_batches(pieces.union(whole_files).toDF("file", "chunk"), parse, schema)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
@@ -227,7 +226,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterat
         for record in parse_records(chunk for _, chunk in pairs):
             rows.append(record | {"file": file})
             held += 1024 + record.get("payload_bytes", 0)
-            if held >= _BATCH_BYTES:
+            if held >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
