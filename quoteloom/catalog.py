@@ -15,9 +15,13 @@ FAMILY_FIELDS = {
     "rate": ("rate",),
 }
 
+# What the data calls the section of the currencies, and that section's family table.
+FX_SECTION = "exchange"
+FX_TABLE = f"wide_{FX_SECTION}"
+
 # The value columns of each section's wide family table, in display order.
 SECTION_COLUMNS = {
-    "exchange": ("usd", "jpy", "eur", "cny"),
+    FX_SECTION: ("usd", "jpy", "eur", "cny"),
     "stock": ("sp500", "dow_jones", "nasdaq", "kospi", "kosdaq"),
     "grains": ("rice", "wheat", "corn", "coffee", "sugar"),
     "commodities": ("gold", "silver", "copper", "crude_oil", "brent_oil"),

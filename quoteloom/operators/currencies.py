@@ -9,12 +9,12 @@ from quoteloom.sources.scratch import materialize
 
 HOME_CURRENCY = "KRW"
 
-# The instruments that are exchange rates, and how many units of the currency each one prices.
+# The instruments that are currency rates, and how many units of the currency each one prices.
 QUOTED_UNITS = {"USD": 1, "JPY": 100, "EUR": 1, "CNY": 1}
 
 
 def in_won(prices: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Daily prices converted at the exchange rate of their day, or of the last day that has one.
+    """Daily prices converted at the currency rate of their day, or of the last day that has one.
 
     Prices of unknown currency, and those from before their currency's first rate, drop out.
     ``prices`` holds the rates too. It is read several times, so it should be a stored table.

@@ -8,7 +8,7 @@ are no more records than board rows, so they are handled in one partition and ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import PRICE_FIELDS
+from quoteloom.catalog import FX_SECTION, PRICE_FIELDS
 from quoteloom.functions.formatting import two_decimals
 from quoteloom.functions.utc import day_text
 from quoteloom.sources.board import Board
@@ -18,7 +18,7 @@ PLACEHOLDER_SECTIONS = ("grains", "commodities")
 PLACEHOLDER = " -"
 
 # The section whose heading names the units, and the one that dates its items instead.
-UNITS_SECTION = "exchange"
+UNITS_SECTION = FX_SECTION
 UNDATED_SECTION = "interest_rate"
 
 

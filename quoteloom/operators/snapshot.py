@@ -7,6 +7,7 @@ its latest quote, and ``present``, which tells whether it has one.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quoteloom.catalog import FX_SECTION
 from quoteloom.functions.utc import day_text
 from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.sources.board import Board
@@ -16,7 +17,7 @@ DOCUMENT_SECTIONS = (
     "grains",
     "commodities",
     "commodities_index",
-    "exchange",
+    FX_SECTION,
     "interest_rate",
     "stock",
 )

@@ -38,7 +38,7 @@ def collect_price_history(
 def collect_rate_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill exchange and policy rates from providers' JSON replies, the newest reply winning.
+    """Backfill currency and policy rates from providers' JSON replies, the newest reply winning.
 
     Writes the tables ``rate_series`` and ``rate_series_rejects``.
     """

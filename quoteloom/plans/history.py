@@ -64,7 +64,7 @@ def policy_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_in_won(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every instrument's daily prices to won, at the exchange rate of the day."""
+    """Convert every instrument's daily prices to won, at the currency rate of the day."""
     prices = materialize(daily_prices(read_quotes(spark, data_dir)).drop("date", "id"))
     return in_won(prices, read_table(spark, data_dir, "instruments"))
 

@@ -1,12 +1,12 @@
 """The newest rows of the family tables: a glance at all six, and a study of the last thirty.
 
-Exchange rates and commodities are each cut to their thirty newest rows *before* they are merged, so
+Currency rates and commodities are each cut to their thirty newest rows *before* they are merged, so
 the merge keeps only the dates that are recent in both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.catalog import SECTION_COLUMNS
+from quoteloom.catalog import FX_SECTION, SECTION_COLUMNS
 from quoteloom.operators.charts import line_series
 from quoteloom.operators.correlation import correlation_cells, correlation_matrix
 from quoteloom.operators.joins import merge
@@ -18,7 +18,7 @@ from quoteloom.sources.tables import write_table, write_tables
 
 TAIL_ROWS = 5
 RECENT_ROWS = 30
-CURRENCIES = SECTION_COLUMNS["exchange"]
+CURRENCIES = SECTION_COLUMNS[FX_SECTION]
 COMMODITIES = SECTION_COLUMNS["commodities"]
 SERIES = (*CURRENCIES, *COMMODITIES)
 
@@ -42,7 +42,7 @@ def recent_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writes ``recent_heat_map``, ``recent_correlation`` and ``recent_lines``.
     """
     prefix = f"{output_dir or scratch_folder(spark)}/recent"
-    rates = materialize(last30_exchange(spark, data_dir))
+    rates = materialize(last30_fx(spark, data_dir))
     prices = materialize(last30_commodities(spark, data_dir))
     cells = write_table(correlation_cells(_merge(rates, prices), SERIES), f"{prefix}_heat_map")
     write_tables(
@@ -55,9 +55,9 @@ def recent_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return cells
 
 
-def last30_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the thirty newest rows of exchange rates, oldest first."""
-    return tail(read_family(spark, data_dir, "exchange"), RECENT_ROWS)
+def last30_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the thirty newest rows of currency rates, oldest first."""
+    return tail(read_family(spark, data_dir, FX_SECTION), RECENT_ROWS)
 
 
 def last30_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +66,18 @@ def last30_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_last30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the recent exchange rates and commodity prices by date; undated rows match."""
-    return _merge(last30_exchange(spark, data_dir), last30_commodities(spark, data_dir))
+    """Merge the recent currency rates and commodity prices by date; undated rows match."""
+    return _merge(last30_fx(spark, data_dir), last30_commodities(spark, data_dir))
 
 
 def corr_matrix_last30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the Pearson matrix of the recent exchange rates and commodity prices."""
+    """Give the Pearson matrix of the recent currency rates and commodity prices."""
     return correlation_matrix(correlation_cells(merge_last30(spark, data_dir), SERIES), SERIES)
 
 
 def series_last30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lines of the recent exchange rate and commodity charts."""
-    return _lines(last30_exchange(spark, data_dir), last30_commodities(spark, data_dir))
+    """Give the lines of the recent currency rate and commodity charts."""
+    return _lines(last30_fx(spark, data_dir), last30_commodities(spark, data_dir))
 
 
 def _merge(rates: DataFrame, prices: DataFrame) -> DataFrame:
@@ -101,12 +101,12 @@ TAIL_FAMILIES_SQL = " UNION ALL BY NAME ".join(
     for section in SECTION_COLUMNS
 )
 
-LAST30_EXCHANGE_SQL = _tail_sql("exchange", 30)
+LAST30_FX_SQL = _tail_sql(FX_SECTION, 30)
 
 LAST30_COMMODITIES_SQL = _tail_sql("commodities", 30)
 
 _WITH_RECENT = f"""
-WITH rates AS ({LAST30_EXCHANGE_SQL}), prices AS ({LAST30_COMMODITIES_SQL}),
+WITH rates AS ({LAST30_FX_SQL}), prices AS ({LAST30_COMMODITIES_SQL}),
 merged AS (
     SELECT rates.*, prices.* EXCLUDE date
     FROM rates JOIN prices ON rates.date IS NOT DISTINCT FROM prices.date

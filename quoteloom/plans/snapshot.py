@@ -58,7 +58,7 @@ def latest_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_fx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the latest exchange rate and unit of every currency."""
+    """Give the latest currency rate and unit of every currency."""
     return _latest_of_family(spark, data_dir, "fx")
 
 

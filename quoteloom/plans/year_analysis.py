@@ -1,12 +1,12 @@
-"""Exchange rates and metals over the last year.
+"""Currency rates and metals over the last year.
 
-The two family tables are joined on their dates, cut to the 365 days before the newest exchange
+The two family tables are joined on their dates, cut to the 365 days before the newest currency
 rate, and interpolated. Correlations, statistics and the data of the charts come from that table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.catalog import SECTION_COLUMNS
+from quoteloom.catalog import FX_SECTION, FX_TABLE, SECTION_COLUMNS
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.operators import charts
 from quoteloom.operators.calendar import trailing
@@ -20,7 +20,7 @@ from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import write_table, write_tables
 
 YEAR_DAYS = 365
-CURRENCIES = SECTION_COLUMNS["exchange"]
+CURRENCIES = SECTION_COLUMNS[FX_SECTION]
 METALS = ("gold", "silver", "copper")
 SERIES = (*CURRENCIES, *METALS)
 
@@ -52,12 +52,12 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exchange rates of the 365 days up to the newest one, both ends included."""
-    return trailing(read_family(spark, data_dir, "exchange"), YEAR_DAYS)
+    """Give the currency rates of the 365 days up to the newest one, both ends included."""
+    return trailing(read_family(spark, data_dir, FX_SECTION), YEAR_DAYS)
 
 
 def fx_commodity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the last year's exchange rates beside the metal prices of the same dates, in order."""
+    """Set the last year's currency rates beside the metal prices of the same dates, in order."""
     return _joined_year(spark, data_dir).orderBy(*ROW_ORDER)
 
 
@@ -77,7 +77,7 @@ def corr_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corr_matrix_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the Pearson matrix of the year's exchange rates and metal prices."""
+    """Give the Pearson matrix of the year's currency rates and metal prices."""
     return correlation_matrix(corr_long(spark, data_dir), SERIES)
 
 
@@ -87,7 +87,7 @@ def describe_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_fx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lines of the year's exchange rate chart."""
+    """Give the lines of the year's currency rate chart."""
     return charts.line_series(interpolate_year(spark, data_dir), CURRENCIES)
 
 
@@ -117,8 +117,8 @@ def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks
     return joined, Chunks.of(joined, None, ROW_ORDER)
 
 
-TRAILING_WINDOW_SQL = """
-SELECT * FROM wide_exchange QUALIFY date + INTERVAL 8760 HOURS >= max(date) OVER ()
+TRAILING_WINDOW_SQL = f"""
+SELECT * FROM {FX_TABLE} QUALIFY date + INTERVAL 8760 HOURS >= max(date) OVER ()
 """
 
 FX_COMMODITY_JOIN_SQL = f"""

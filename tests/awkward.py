@@ -7,12 +7,12 @@ from datetime import timedelta
 from functools import cache
 from itertools import cycle
 
-from quoteloom.catalog import QUOTE_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import FX_SECTION, QUOTE_FIELDS, SECTION_COLUMNS
 from tests.support import utc
 
 START = utc("2024-02-01")
 GAPS = (None, math.nan, math.inf, -math.inf)
-FAMILIES = {"exchange": "fx", "commodities_index": "ohlc", "interest_rate": "rate"}
+FAMILIES = {FX_SECTION: "fx", "commodities_index": "ohlc", "interest_rate": "rate"}
 
 # The last two sort one way by code point and the other way in UTF-16.
 PEERS = ("ASH", "ELM", "FIR", "OAK", "YEW", "ash", " ASH", "O'P \"x\"", "\uff30", "\U0001d40f")

@@ -22,9 +22,9 @@ def test_a_job_needs_an_output_folder(awkward_dir):
 
 
 def test_a_report_is_written_or_shown(awkward_dir, tmp_path, capsys):
-    cli.main(["last30_exchange", "--input", awkward_dir, "--output", str(tmp_path)])
-    assert pq.read_table(tmp_path / "last30_exchange").num_rows == 30
-    cli.main(["last30_exchange", "--input", awkward_dir, "--rows", "3"])
+    cli.main(["last30_fx", "--input", awkward_dir, "--output", str(tmp_path)])
+    assert pq.read_table(tmp_path / "last30_fx").num_rows == 30
+    cli.main(["last30_fx", "--input", awkward_dir, "--rows", "3"])
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quoteloom.catalog import FX_SECTION, FX_TABLE
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.interpolation import interpolate
 from quoteloom.operators.joins import merge
@@ -23,7 +24,7 @@ def in_pandas(data_dir, section):
 
 def test_year_report_equals_the_analysis_in_pandas(spark, sample_dir, tmp_path):
     series = list(year_analysis.SERIES)
-    rates = in_pandas(sample_dir, "exchange")
+    rates = in_pandas(sample_dir, FX_SECTION)
     rates = rates[rates.date >= rates.date.max() - timedelta(days=365)]
     joined = rates.merge(in_pandas(sample_dir, "commodities"))
     year = joined.sort_values(["date", *series], na_position="first")[series].interpolate()
@@ -45,7 +46,7 @@ def test_year_report_equals_the_analysis_in_pandas(spark, sample_dir, tmp_path):
 def test_recent_report_equals_the_analysis_in_pandas(spark, awkward_dir, tmp_path):
     rates, prices = (
         table.sort_values(list(table.columns), na_position="last").tail(30)
-        for table in (in_pandas(awkward_dir, "exchange"), in_pandas(awkward_dir, "commodities"))
+        for table in (in_pandas(awkward_dir, FX_SECTION), in_pandas(awkward_dir, "commodities"))
     )
     expected = rates.merge(prices)[list(recent_analysis.SERIES)].corr()
 
@@ -58,14 +59,14 @@ def test_recent_report_equals_the_analysis_in_pandas(spark, awkward_dir, tmp_pat
 
 
 def test_a_missing_or_damaged_table_does_not_stop_the_others(spark, tmp_path):
-    sound = {name: awkward.tables()[name] for name in ("wide_exchange", "wide_stock")}
+    sound = {name: awkward.tables()[name] for name in (FX_TABLE, "wide_stock")}
     data_dir = write_folder(tmp_path, sound)
     # Made up for the test: a file that is not Parquet.
     (tmp_path / "wide_grains.parquet").write_text("damaged beyond repair")
 
     rows = rows_of(recent_analysis.tail_families(spark, data_dir))
 
-    assert [row["section"] for row in rows if not row["error"]] == ["exchange"] * 5 + ["stock"] * 5
+    assert [row["section"] for row in rows if not row["error"]] == [FX_SECTION] * 5 + ["stock"] * 5
     errors = {row["section"]: row["error"] for row in rows if row["error"]}
     assert errors.keys() == {"grains", "commodities", "commodities_index", "interest_rate"}
     assert all(f"wide_{section}.parquet" in error for section, error in errors.items())

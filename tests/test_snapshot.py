@@ -7,6 +7,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from quoteloom.catalog import FX_SECTION
 from quoteloom.plans import dashboard, snapshot
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import MAX_BOARD_ROWS, Board
@@ -103,7 +104,7 @@ def test_headings_take_the_first_date_and_the_distinct_units(spark, few_quotes,
     (file,) = (tmp_path / "dashboard_headers").glob("*.parquet")
     headings = pq.read_table(file).drop_columns("title").to_pylist()
     assert [tuple(heading.values()) for heading in headings] == [
-        ("exchange", 3, False, "2024-03-04", "KRW/100, KRW"),
+        (FX_SECTION, 3, False, "2024-03-04", "KRW/100, KRW"),
         ("stock", 1, False, "2024-03-04", None),
         ("grains", 0, False, "", None),
         ("commodities", 1, False, "2024-03-05", None),
