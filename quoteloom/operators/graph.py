@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.joins import skew_join
+from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.settings import MAX_EDGES_PER_TASK
 from quoteloom.sources.scratch import materialize
 
@@ -112,7 +112,8 @@ def _choose_hosts(links: DataFrame, toss: int) -> DataFrame:
 def _relink(links: DataFrame, merged: DataFrame) -> DataFrame:
     for end in "uv":
         hosts = merged.select(F.col("node").alias(end), "host")
-        links = links.join(hosts, end, "left").withColumn(end, F.coalesce("host", end)).drop("host")
+        moved = attach(links, hosts, end, spread_by="edge")
+        links = moved.withColumn(end, F.coalesce("host", end)).drop("host")
     return (
         links.where("u <> v")
         .groupBy("graph", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
@@ -124,11 +125,9 @@ def _expand(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Undo the merges from last to first, giving each guest the component of its host."""
     members = labels.selectExpr("node", "component AS root")
     for merged in reversed(merges):
-        guests = merged.join(members.withColumnRenamed("node", "host"), "host", "left")
+        guests = attach(merged, members.withColumnRenamed("node", "host"), "host", spread_by="node")
         # A host that had no links left has no row yet, and is its own root.
         found = guests.selectExpr("explode(array(node, host))", "coalesce(root, host)")
         members = materialize(members.union(found).distinct())
-    totals = members.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return skew_join(members, totals, ["root"]).drop("root")
+    totals = {"component": F.min("node"), "size": F.count("*")}
+    return with_group_totals(members, "root", "node", totals).drop("root")

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +14,9 @@ _SALT = "salt"
 # A key that is just large enough to be split appears this often in the sample, on average.
 _SAMPLES_PER_HOT_KEY = 32
 
+# Salts are hashed to partitions, which come out even only if each gets several.
+_SALTS_PER_PARTITION = 16
+
 
 def merge(
     left: DataFrame,
@@ -36,19 +39,31 @@ def merge(
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    nulls_match: bool = False,
+    by_sample: bool = True,
 ) -> DataFrame:
     """An inner join that spreads every key with many rows or many matches over several tasks.
 
     The larger side of a hot key is salted and the other side is repeated for every salt. Unlike
-    Spark's adaptive skew handling, this also catches keys that are small but multiply.
+    Spark's adaptive skew handling, this also catches keys that are small but multiply. A sample
+    shows those from a few thousand rows a side on; without ``by_sample``, all keys are counted.
     """
-    hot = _hot_keys(left, right, keys)
+    hot = _hot_keys(left, right, keys, by_sample)
     if hot is None:
         return _join(left, right, keys, nulls_match)
-    salted_left = _salted(left, hot, keys, "left_is_larger")
-    salted_right = _salted(right, hot, keys, "NOT left_is_larger")
-    return _join(salted_left, salted_right, [*keys, _SALT], nulls_match).drop(_SALT)
+    # Left to itself, Spark would judge by the small inputs, and broadcast or merge the partitions.
+    partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
+    salted_left, salted_right = (
+        _salted(side if nulls_match else side.dropna(subset=list(keys)), hot, keys, is_larger)
+        .withColumn(_SALT, F.struct(*keys, _SALT))
+        .repartition(partitions, _SALT)
+        for side, is_larger in ((left, "left_is_larger"), (right, "NOT left_is_larger"))
+    )
+    joined = salted_left.join(salted_right.drop(*keys), _SALT)
+    return joined.select(_join(left, right, keys, nulls_match).columns)
 
 
 def look_up(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,6 +73,17 @@ def look_up(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFra
     return skew_join(frame, lookup, keys)
 
 
+def reduce_hot_keys(
+    frame: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``shrink`` to the hot keys' rows alone, ahead of a shuffle that cannot combine."""
+    hot = _hot_keys(frame, frame.limit(0), keys)
+    if hot is None:
+        return frame
+    others, crowded = (frame.join(F.broadcast(hot), list(keys), how) for how in ("anti", "semi"))
+    return others.unionByName(shrink(crowded))
+
+
 def join_previous_day(frame: DataFrame, daily: DataFrame, spread_by: str) -> DataFrame:
     """An as-of join: give each row its instrument's latest ``daily`` row before its ``day``.
 
@@ -93,11 +119,13 @@ def _join(
     return joined.drop(*twins.values())
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with the most work, by a sample; no more of them than there are partitions."""
+def _hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], by_sample: bool = True
+) -> DataFrame | None:
+    """The keys with the most work; no more of them than there are partitions."""
     spark = left.sparkSession
     partitions, task_rows = SHUFFLE_PARTITIONS.get(spark), MIN_CHUNK_ROWS.get(spark)
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / task_rows)
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / task_rows) if by_sample else 1.0
     left_keys, right_keys = (
         side.select(*keys, F.lit(is_left).alias("is_left")).sample(rate, seed=int(is_left))
         for side, is_left in ((left, True), (right, False))
@@ -115,7 +143,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         .limit(partitions)
         .select(
             *keys,
-            F.expr(f"ceil(least(tasks, {partitions})) AS salts"),
+            F.expr(f"ceil(least(tasks, {partitions}) * {_SALTS_PER_PARTITION}) AS salts"),
             F.expr("left_rows >= right_rows AS left_is_larger"),
         )
         .toArrow()

@@ -12,19 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.groups import with_group_totals
 from quoteloom.settings import TILE_SIZE
 
 
 def assign_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the number of ``tiles`` in each instrument's group, and its own ``tile``."""
     size = TILE_SIZE.get(members.sparkSession)
-    large_groups = (
-        members.groupBy(*group)
-        .agg(F.expr(f"int(ceil(count(*) / {size})) AS tiles"))
-        .where("tiles > 1")
-    )
+    tiles = {"tiles": F.expr(f"int(ceil(count(*) / {size}))")}
+    keyed = members.withColumn("group", F.struct(*group))
     return (
-        members.join(large_groups, list(group), "left")
+        with_group_totals(keyed, "group", "instrument", tiles, lambda rows: rows.where("tiles > 1"))
+        .drop("group")
         .fillna({"tiles": 1})
         .withColumn("tile", F.expr("int(pmod(xxhash64(instrument), tiles))"))
     )
