@@ -114,7 +114,11 @@ class Chunks:
         return self._preceding(F.desc(CHUNK), count)
 
     def carry(
-        self, rows: DataFrame, summary: dict[str, Column], *carried: dict[str, Column]
+        self,
+        rows: DataFrame,
+        summary: dict[str, Column],
+        *carried: dict[str, Column],
+        windowed: str | None = None,
     ) -> DataFrame:
         """Give every row what it needs to know about the other chunks of its series.
 
@@ -123,10 +127,15 @@ class Chunks:
         columns are added to ``rows``, and are null in series that are not cut. Only cut series are
         summarised, so at most two rows per cut are broadcast. For a lone series Spark warns of a
         window without partitions; that window sees only these summaries.
+
+        If the summary needs the chunks' own window, name a result of it that is never negative as
+        ``windowed``. The cut series are then picked after the window, whose shuffle is used twice.
         """
         in_split_series = (
             F.col(self.keys[0]).isin(*self.split_series) if self.keys else F.lit(bool(self.cuts))
         )
+        if windowed and self.cuts:
+            in_split_series |= F.col(windowed) < 0
         context = (
             rows.where(in_split_series)
             .groupBy(*self.keys, CHUNK)
@@ -134,7 +143,11 @@ class Chunks:
         )
         for columns in carried:
             context = context.withColumns(columns)
-        return rows.join(F.broadcast(context.drop(*summary)), [*self.keys, CHUNK], "left")
+        # With a struct as key, Spark infers no filter that would make the two shuffles differ.
+        address = F.struct(*self.keys, CHUNK).alias("address")
+        context = context.select(address, *(name for columns in carried for name in columns))
+        addressed = rows.select("*", address)
+        return addressed.join(F.broadcast(context), "address", "left").drop("address")
 
     def _pivots(self, height: int) -> tuple[str, ...]:
         """The cuts on one level of the search tree; the leaves have height 0."""

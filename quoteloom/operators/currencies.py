@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.daily import by_day
-from quoteloom.operators.joins import look_up
+from quoteloom.operators.groups import attach_stored
 from quoteloom.sources.scratch import materialize
 
 HOME_CURRENCY = "KRW"
@@ -16,15 +16,20 @@ QUOTED_UNITS = {"USD": 1, "JPY": 100, "EUR": 1, "CNY": 1}
 def in_won(prices: DataFrame, instruments: DataFrame) -> DataFrame:
     """Daily prices converted at the currency rate of their day, or of the last day that has one.
 
-    Prices of unknown currency, and those from before their currency's first rate, drop out.
-    ``prices`` holds the rates too. It is read several times, so it should be a stored table.
+    Prices of unknown currency, and those from before their currency's first rate, have a null
+    ``value_in_won``. ``prices`` holds the rates too, and should be a stored table.
     """
-    priced = prices.join(instruments.select("instrument", "currency"), "instrument")
-    foreign = look_up(priced, materialize(_rate_calendar(prices)), ["currency", "day"])
-    home = priced.where(F.col("currency") == HOME_CURRENCY)
-    converted = foreign.unionByName(home.selectExpr("*", "day AS rate_day", "1D AS won_per_unit"))
-    return converted.selectExpr(
-        "instrument", "day", "currency", "value", "rate_day", "value * won_per_unit AS value_in_won"
+    market = F.struct("currency", "day").alias("market")
+    rates = materialize(_rate_calendar(prices).select(market, "rate_day", "won_per_unit"))
+    priced = prices.join(instruments.select("instrument", "currency"), "instrument", "left")
+    at_home = f"currency = '{HOME_CURRENCY}'"
+    return attach_stored(priced.select("*", market), rates, "market", "instrument").selectExpr(
+        "instrument",
+        "day",
+        "currency",
+        "value",
+        f"if({at_home}, day, rate_day) AS rate_day",
+        f"value * if({at_home}, 1, won_per_unit) AS value_in_won",
     )
 
 

@@ -28,13 +28,39 @@ def interpolate(
     order: Sequence[str],
     columns: Sequence[str],
     fill_start: bool = False,
+    mark: bool = False,
 ) -> DataFrame:
     """Fill the gaps in ``columns`` along straight lines over row position, and add ``pos``.
 
     Rows count as equally spaced, whatever time lies between them. Null, NaN and infinite values
     are gaps. A gap at the end of a series repeats the last value. One at the start stays null, or
-    with ``fill_start`` repeats the first value.
+    with ``fill_start`` repeats the first value. ``mark`` adds a flag ``<column>_filled`` for each.
     """
+    rows = _with_points(frame, chunks, order, columns)
+    filled = {column: _on_line(slot, fill_start) for slot, column in enumerate(columns)}
+    flags = [
+        (F.isnull(f"point_{slot}") & F.isnotnull(column)).alias(f"{column}_filled")
+        for slot, column in enumerate(columns)
+        if mark
+    ]
+    return rows.withColumns(filled).select(*frame.columns, "pos", *flags)
+
+
+def with_neighbours(
+    frame: DataFrame, chunks: Chunks, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_after``: the nearest finite values on both sides."""
+    neighbours = (
+        F.expr(_neighbour(f"{point}_{slot}")[0]).alias(f"{column}_{side}")
+        for slot, column in enumerate(columns)
+        for point, side in (("left", "before"), ("right", "after"))
+    )
+    return _with_points(frame, chunks, order, columns).select(*frame.columns, *neighbours)
+
+
+def _with_points(
+    frame: DataFrame, chunks: Chunks, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     window = chunks.window(*order)
     slots = range(len(columns))
 
@@ -57,10 +83,7 @@ def interpolate(
         carried[f"far_left_{slot}"] = F.expr(f"max({_in_series(f'last_{slot}')})").over(earlier)
         carried[f"far_right_{slot}"] = F.expr(f"min({_in_series(f'first_{slot}')})").over(later)
     offsets = {"rows_before": F.sum("size").over(earlier)}
-    rows = chunks.carry(rows, summary, offsets, carried)
-
-    filled = {column: _on_line(slot, fill_start) for slot, column in enumerate(columns)}
-    return rows.select("*", _position()).withColumns(filled).select(*frame.columns, "pos")
+    return chunks.carry(rows, summary, offsets, carried, windowed="place").select("*", _position())
 
 
 def _numbered(frame: DataFrame, chunks: Chunks, order: Sequence[str]) -> DataFrame:

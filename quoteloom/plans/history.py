@@ -1,10 +1,9 @@
 """Reports on each instrument's history: recent quotes, filled gaps, past states and bars."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom.catalog import QUOTE_ORDER
-from quoteloom.functions.numbers import QUOTE_VALUE, finite_or_null
+from quoteloom.functions.numbers import QUOTE_VALUE
 from quoteloom.operators import calendar
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.currencies import in_won
@@ -30,9 +29,8 @@ def interpolate_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in every instrument's history by linear interpolation over row position."""
     dated = _values(spark, data_dir).where("date IS NOT NULL")
     chunks = Chunks.of(dated, "instrument", QUOTE_ORDER)
-    marked = dated.withColumn("was_gap", F.isnull(finite_or_null("value")))
-    return interpolate(marked, chunks, QUOTE_ORDER, ["value"]).selectExpr(
-        "id", "instrument", "date", "pos", "value", "was_gap AND value IS NOT NULL AS filled"
+    return interpolate(dated, chunks, QUOTE_ORDER, ["value"], mark=True).selectExpr(
+        "id", "instrument", "date", "pos", "value", "value_filled AS filled"
     )
 
 
@@ -185,11 +183,12 @@ FROM starts WINDOW periods AS (PARTITION BY instrument ORDER BY date)
 
 PRICES_IN_WON_SQL = f"""
 WITH {DAILY_PRICES},
-priced AS (SELECT instrument, day, currency, value FROM daily JOIN instruments USING (instrument))
-SELECT priced.*, rates.day AS rate_day,
-       priced.value * rates.value / if(currency = 'JPY', 100, 1) AS value_in_won
-FROM priced ASOF JOIN daily rates ON currency = rates.instrument AND priced.day >= rates.day
-WHERE currency IN ('USD', 'JPY', 'EUR', 'CNY')
-UNION ALL
-SELECT *, day, value FROM priced WHERE currency = 'KRW'
+priced AS (
+    SELECT instrument, day, currency, value FROM daily LEFT JOIN instruments USING (instrument)
+),
+rates AS (FROM daily WHERE instrument IN ('USD', 'JPY', 'EUR', 'CNY'))
+SELECT priced.*, if(currency = 'KRW', priced.day, rates.day) AS rate_day,
+       priced.value * if(currency = 'KRW', 1, rates.value / if(currency = 'JPY', 100, 1))
+           AS value_in_won
+FROM priced ASOF LEFT JOIN rates ON currency = rates.instrument AND priced.day >= rates.day
 """

@@ -96,8 +96,9 @@ def test_yen_prices_use_the_last_rate_which_is_per_hundred(spark):
         *({"date": utc(f"2024-01-0{day}"), "close": 10.0 * day} for day in (1, 2, 5)),
     )
     listed = spark.sql("SELECT 'A' AS instrument, 'JPY' AS currency")
-    converted = currencies.in_won(daily_prices(table), listed)
+    converted = currencies.in_won(daily_prices(table), listed).where("instrument = 'A'")
     assert columns(converted, "day(day)", "day(rate_day)", "value_in_won") == [
+        (1, None, None),
         (2, 2, 180),
         (5, 2, 450),
     ]
