@@ -1,10 +1,10 @@
 """Estimating one column of a wide table, where it is missing, from the columns that are not.
 
 A straight line across an outage misses every move inside it, but related prices show those moves.
-So the same line is drawn through each related price, and the amounts by which they stray from their
-lines are added to the estimate, with weights that are learned from the hours without an outage.
+So the target is split into the part that they explain, with learned weights, and a rest. Only the
+rest is interpolated, between the nearest known rows; the explained part is each row's own.
 
-The rows are first reduced to hourly medians. All later steps are bounded by the calendar.
+Prices are handled as inverse hyperbolic sines, which act as logarithms but allow any finite value.
 """
 
 from collections.abc import Sequence
@@ -14,84 +14,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import finite_or_null
-from quoteloom.functions.utc import utc_hour
+from quoteloom.functions.utc import utc_day
 from quoteloom.operators.chunks import Chunks
-from quoteloom.operators.interpolation import interpolate
+from quoteloom.operators.interpolation import interpolate, with_neighbours
 from quoteloom.operators.joins import look_up
 from quoteloom.sources.scratch import materialize
 
-# An hour that is more than this share above, or below, both of its neighbours is a bad tick.
+# A value that is more than this share above, or below, both of its neighbours is a bad tick.
 _SPIKE = 0.03
 
-# Moves of more than this share within one step are not learned from.
+# Moves of more than this share from one day to the next are not learned from.
 _LARGEST_STEP = 0.1
 
 # Shrinks the weights towards plain interpolation while there is little to learn from.
 _RIDGE = 1e-4
 
+# The hyperbolic sine of a greater level would not be finite.
+_GREATEST_LEVEL = 710
 
-def estimate_gaps(table: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
-    """The dated rows whose ``target`` is not finite, each with an ``estimate`` of it.
-
-    The estimate is null only if the target has no finite value at all.
-    """
-    rows = table.where("date IS NOT NULL").withColumn("hour", utc_hour("date"))
-    levels = materialize(_hourly_levels(rows, target, predictors))
-    estimates = materialize(_hourly_estimates(levels, _learn_weights(levels, predictors)))
-    gaps = rows.where(F.isnull(finite_or_null(target)))
-    return look_up(gaps, estimates, ["hour"]).select(*table.columns, "estimate")
+_ORDER = ["date"]
 
 
-def _hourly_levels(rows: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
-    """For each hour and predictor ``series``: its level ``x``, beside the target's level ``y``.
+def estimate_gaps(table: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
+    """The dated rows whose ``target`` is not finite, each with an ``estimate`` of it.
 
-    Levels are inverse hyperbolic sines, which act as logarithms but allow any finite price.
+    Rows of the same instant share theirs. It is null only if the target has no finite value at all.
     """
-
-    def level(column: str) -> Column:
-        return F.asinh(F.percentile_approx(finite_or_null(column), 0.5))
-
-    hours = rows.groupBy("hour").agg(
-        level(target).alias("y"), *(level(name).alias(name) for name in predictors)
+    rows, series = table.where("date IS NOT NULL"), [target, *predictors]
+    means = (F.avg(F.asinh(finite_or_null(name))).alias(name) for name in series)
+    ticks = materialize(rows.groupBy("date").agg(*means))
+    chunks = Chunks.of(ticks, None, _ORDER)
+
+    sound = with_neighbours(ticks, chunks, _ORDER, series)
+    sound = materialize(sound.select("date", *map(_unless_spike, series)))
+    levels = materialize(interpolate(sound, chunks, _ORDER, predictors, fill_start=True))
+
+    weights = _learn_weights(levels, target, predictors)
+    explained = sum(F.zeroifnull(name) * weight for name, weight in weights.items())
+    rest = (F.col(target) - explained).alias("rest")
+    parts = levels.select("date", explained.alias("explained"), rest)
+    level = f"greatest(least(explained + rest, {_GREATEST_LEVEL}), -{_GREATEST_LEVEL})"
+    estimates = interpolate(parts, chunks, _ORDER, ["rest"], fill_start=True).selectExpr(
+        "date", f"nvl2(rest, sinh({level}), NULL) AS estimate"
     )
-    levels = hours.unpivot(["hour", "y"], list(predictors), "series", "x")
-    return levels.withColumns({"x": _without_spikes("x"), "y": _without_spikes("y")})
+    gaps = rows.where(F.isnull(finite_or_null(target)))
+    return look_up(gaps, materialize(estimates), _ORDER).select(*table.columns, "estimate")
 
 
-def _without_spikes(name: str) -> Column:
-    level, by_hour = F.col(name), Window.partitionBy("series").orderBy("hour")
-    back, ahead = (
-        level - F.expr(f"{side}({name}) IGNORE NULLS").over(by_hour) for side in ("lag", "lead")
-    )
+def _unless_spike(name: str) -> Column:
+    back, ahead = (F.col(name) - F.col(f"{name}_{side}") for side in ("before", "after"))
     is_spike = (back * ahead > 0) & (F.least(F.abs(back), F.abs(ahead)) > _SPIKE)
-    return F.when(is_spike, None).otherwise(level)
+    return F.when(is_spike, None).otherwise(F.col(name)).alias(name)
+
 
+def _learn_weights(levels: DataFrame, target: str, predictors: Sequence[str]) -> dict[str, float]:
+    """Ridge regression of the target's daily steps on those of the others.
 
-def _learn_weights(levels: DataFrame, predictors: Sequence[str]) -> dict[str, float]:
-    """Ridge regression of the target's steps, from one known hour to the next, on the others'."""
-    by_hour = Window.partitionBy("series").orderBy("hour")
+    Steps between single rows would be mostly noise where polls are dense, and shrink the weights.
+    """
+    series, by_day = [*predictors, target], Window.partitionBy(F.year("day")).orderBy("day")
     steps = (
-        levels.where("y IS NOT NULL")
-        .withColumns({name: F.col(name) - F.lag(name).over(by_hour) for name in "xy"})
-        .where(f"abs(x) <= {_LARGEST_STEP} AND abs(y) <= {_LARGEST_STEP}")
-        .groupBy("hour", "y")
-        .pivot("series", list(predictors))
-        .sum("x")
+        levels.dropna(subset=target)
+        .fillna(0.0, list(predictors))
+        .groupBy(utc_day("date").alias("day"))
+        .agg(*(F.avg(name).alias(name) for name in series))
+        .select(*((F.col(name) - F.lag(name).over(by_day)).alias(name) for name in series))
+        .where(F.greatest(*map(F.abs, series)) <= _LARGEST_STEP)
     )
-    products = [f"sum(`{a}` * `{b}`)" for a in predictors for b in (*predictors, "y")]
-    sums = np.array(steps.selectExpr(*products).first(), float).reshape(len(predictors), -1)
-    sums = np.nan_to_num(sums)
+    products = (F.sum(F.col(a) * F.col(b)) for a in predictors for b in series)
+    sums = np.nan_to_num(np.array(steps.select(*products).first(), float)).reshape(-1, len(series))
     weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(predictors)), sums[:, -1])
     return dict(zip(predictors, weights.tolist(), strict=True))
-
-
-def _hourly_estimates(levels: DataFrame, weights: dict[str, float]) -> DataFrame:
-    chunks = Chunks.of(levels, "series", ["hour"])
-    anchored = levels.selectExpr("*", "nvl2(y, x, NULL) AS x_line")
-    lines = interpolate(anchored, chunks, ["hour"], ["x", "y", "x_line"], fill_start=True)
-    weight = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))[F.col("series")]
-    return (
-        lines.withColumn("weight", weight)
-        .groupBy("hour")
-        .agg(F.expr("sinh(max(y) + coalesce(sum(weight * (x - x_line)), 0)) AS estimate"))
-    )

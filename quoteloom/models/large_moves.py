@@ -1,6 +1,7 @@
 """One logistic model, over all instruments, for the chance that a daily move is large."""
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +17,9 @@ FEATURES = ("week_size", "month_size", "past_odds")
 _LARGEST_MOVE = 0.1
 _SMALLEST_AVERAGE = 0.001
 
-# For training, the features are rounded to this step. As their ranges are bounded, so is the grid.
-_GRID_STEP = 0.25
-_MAX_NEWTON_STEPS = 200
+# A weak penalty keeps the weights finite when the outcomes can be told apart perfectly.
+_PENALTY = 1e-4
+_MAX_STEPS = 500
 
 
 def predict_large_moves(returns: DataFrame, test_days: int = 90) -> DataFrame:
@@ -65,27 +66,15 @@ def examples(returns: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> Column:
     """Fit the model, and return its probability as an expression over the ``FEATURES``.
 
-    An iterative fit would scan the examples dozens of times. They are scanned once instead, to
-    count the outcomes in each cell of the grid, and those counts are all that the likelihood needs.
+    If the outcomes are all alike, or there are none, the probability is the same for every row.
     """
-    cell = (F.expr(f"rint({name} / {_GRID_STEP}D) * {_GRID_STEP}D") for name in FEATURES)
-    counts = training.groupBy(*cell).agg(F.count("*"), F.count_if("large")).collect()
-    *features, trials, hits = np.array(counts, float).reshape(-1, len(FEATURES) + 2).T
-    intercept, *weights = _logistic_fit(np.stack([np.ones_like(trials), *features]), trials, hits)
-    score = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
-    return 1 / (1 + F.exp(-intercept - score))
-
-
-def _logistic_fit(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> list[float]:
-    """Newton's method. A weak prior keeps the weights finite when outcomes are few or all alike."""
-    weights = np.zeros(len(design))
-    for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-weights @ design))
-        gradient = design @ (hits - trials * chance) - weights
-        curvature = (design * trials * chance * (1 - chance)) @ design.T + np.eye(len(design))
-        step = np.linalg.solve(curvature, gradient)
-        # Long steps are shortened, as they can overshoot.
-        weights += step / max(1, np.linalg.norm(step))
-        if np.linalg.norm(step) < 1e-12:
-            break
-    return weights.tolist()
+    n, n_large = training.select(F.count("*"), F.count_if("large")).first()
+    if n_large in (0, n):
+        return F.lit((n_large + 1) / (n + 2))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    labelled = assembler.transform(training.withColumn("label", F.col("large").cast("double")))
+    model = LogisticRegression(regParam=_PENALTY, maxIter=_MAX_STEPS).fit(labelled)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the fit did not settle within {_MAX_STEPS} steps")
+    weights = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
+    return 1 / (1 + F.exp(-model.intercept - sum(F.col(name) * w for name, w in weights)))

@@ -1,26 +1,26 @@
 """Segments of instruments that react alike to a few benchmarks, found by k-means.
 
-One run of k-means often ends far from the best division, and many runs over all instruments would
-be slow. So the runs are made on a summary of bounded size, and Spark refines only the best of them.
+One run of k-means often ends far from the best division, so Spark makes several, each over all
+instruments, and the tightest counts.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.peers import MIN_COMMON_DAYS, exposures
+from quoteloom.session import side_by_side
 
-# The summary is the finest of these grids that has no more than so many occupied cells.
-_GRID_STEPS = (2.0**-40, 2.0**-6, 2.0**-4, 2.0**-3, 2.0**-2, 2.0**-1, 1.0)
-_MAX_CELLS = 4_096
+_RESTARTS = 8
+_MAX_STEPS = 1_000
 
-_RESTARTS = 24
-_MAX_STEPS = 50
-
-# Refinement stops when a step lowers the total squared distance by less than this share.
-_TOLERANCE = 1e-3
+# A run ends when no centre moves by more than this share of the points' standard deviation.
+_TOLERANCE = 0.01
 
 
 def profiles(returns: DataFrame, benchmarks: Sequence[str]) -> DataFrame:
@@ -38,87 +38,25 @@ def profiles(returns: DataFrame, benchmarks: Sequence[str]) -> DataFrame:
 
 
 def with_segment(points: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """Add ``segment``, from 0 to ``count - 1``, dividing the rows by coordinates within [-1, 1].
+    """Add ``segment``, from 0 to ``count - 1``, dividing the rows by their finite coordinates.
 
     There are fewer segments only if there are fewer distinct points. ``points`` is read several
     times, so it should be a stored table.
     """
-    cells, weights = _grid_summary(points, columns)
-    if not len(cells):
+    (variance,) = points.select(sum(map(F.var_pop, columns))).first()
+    if not variance or count == 1:
         return points.withColumn("segment", F.lit(0))
-    centres = _best_centres(cells, weights, min(count, len(cells)))
-    return points.withColumn("segment", _nearest(columns, _refine(points, columns, centres)))
-
-
-def _grid_summary(points: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    for step in _GRID_STEPS:
-        cell = F.array(*(F.floor(F.col(name) / step) for name in columns)).alias("cell")
-        cells = points.groupBy(cell).agg(F.count("*"), *map(F.avg, columns))
-        rows = cells.orderBy("cell").limit(_MAX_CELLS + 1).drop("cell").collect()
-        if len(rows) <= _MAX_CELLS:
-            summary = np.array(rows, float).reshape(-1, 1 + len(columns))
-            return summary[:, 1:], summary[:, 0]
-    raise ValueError("the points have too many coordinates, or lie outside [-1, 1]")
-
-
-def _best_centres(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    runs = (_settle(cells, weights, _seed(cells, weights, count, random)) for _ in range(_RESTARTS))
-    return min(runs, key=lambda run: run[1])[0]
-
-
-def _seed(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++: each further centre is drawn by its squared distance from the earlier ones."""
-    chosen, odds = [], weights
-    for _ in range(count):
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
-
-
-def _settle(
-    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Lloyd's steps on the summary: the final centres and their total squared distance."""
-    cost = np.inf
-    for _ in range(_MAX_STEPS):
-        distances = _squared_distances(cells, centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous * (1 - _TOLERANCE):
-            break
-        shares = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        centres = np.where(sizes > 0, shares @ cells / np.maximum(sizes, 1), centres)
-    return centres, cost
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _refine(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all points, each a single aggregate with one row per centre."""
-    for _ in range(_MAX_STEPS):
-        groups = points.groupBy(_nearest(columns, centres)).agg(
-            F.count("*"), F.array(*map(F.avg, columns)), F.array(*map(F.var_pop, columns))
-        )
-        moved, gain, cost = centres.copy(), 0.0, 0.0
-        for segment, size, mean, variances in groups.collect():
-            moved[segment] = mean
-            gain += size * ((moved[segment] - centres[segment]) ** 2).sum()
-            cost += size * sum(variances)
-        if gain <= _TOLERANCE * cost or np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
-        centres = moved
-    return centres
-
-
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
-    def squared_distance(centre: list[float]) -> str:
-        axes = zip(columns, centre, strict=True)
-        return " + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in axes)
-
-    distances = f"array({', '.join(map(squared_distance, centres.tolist()))})"
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+    located = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
+
+    def run(seed: int) -> KMeansModel:
+        limits = {"tol": _TOLERANCE * math.sqrt(variance), "maxIter": _MAX_STEPS}
+        # Each seeding step finds a new point if there is one, however close to the others.
+        kmeans = KMeans(k=count, initSteps=count, seed=seed, predictionCol="segment", **limits)
+        model = kmeans.fit(located)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
+        return model
+
+    models = side_by_side(points.sparkSession, *(partial(run, seed) for seed in range(_RESTARTS)))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(located).drop("features")

@@ -22,8 +22,12 @@ _STARTING_POINTS = np.array([(a / 10, b / 10, 0) for a in range(10) for b in ran
 _AXES = np.array([(1, 0, 0), (0, 1, 0), (1, -1, 0), (0, 0, 4)])
 _MOVES = np.concatenate([_AXES, -_AXES])
 _FIRST_STRIDE = 0.05
-_SEARCH_STEPS = 16
+_LAST_STRIDE = 0.002
 _MAX_PERSISTENCE = 0.999
+_MAX_LOG_LEVEL = 8
+
+# A step must lower the loss by this much. As the points are bounded, every search therefore ends.
+_LEAST_GAIN = 1e-4
 
 
 def clipped_statistics(returns: DataFrame) -> DataFrame:
@@ -84,20 +88,21 @@ def _fit_garch(returns: pa.Array) -> pa.Array:
 
 def _search(squares: Ragged) -> np.ndarray:
     """Start at the best point of a grid; then step downhill, halving the stride when stuck."""
-    rows = np.arange(len(squares.lengths))
-    losses = _replay(squares, np.tile(_STARTING_POINTS, (len(rows), 1, 1)))[0]
+    searching = np.arange(len(squares.lengths))
+    losses = _replay(squares, np.tile(_STARTING_POINTS, (len(searching), 1, 1)))[0]
     best, least = _STARTING_POINTS[losses.argmin(axis=1)], losses.min(axis=1)
-    stride = np.full(len(rows), _FIRST_STRIDE)
-    for _ in range(_SEARCH_STEPS):
-        tries = best[:, None] + stride[:, None, None] * _MOVES
-        weights = tries[..., :2]
+    stride = np.full(len(searching), _FIRST_STRIDE)
+    while len(searching := np.flatnonzero(stride >= _LAST_STRIDE)):
+        tries = best[searching, None] + stride[searching, None, None] * _MOVES
+        weights, levels = tries[..., :2], abs(tries[..., 2])
         allowed = (weights.min(axis=2) >= 0) & (weights.sum(axis=2) <= _MAX_PERSISTENCE)
-        tries = np.where(allowed[..., None], tries, best[:, None])
-        losses = _replay(squares, tries)[0]
-        better = losses.min(axis=1) < least
-        best = np.where(better[:, None], tries[rows, losses.argmin(axis=1)], best)
-        least = np.minimum(least, losses.min(axis=1))
-        stride = np.where(better, stride, stride / 2)
+        allowed &= levels <= _MAX_LOG_LEVEL
+        tries = np.where(allowed[..., None], tries, best[searching, None])
+        losses = _replay(squares.take(searching), tries)[0]
+        better = losses.min(axis=1) < least[searching] - _LEAST_GAIN
+        best[searching[better]] = tries[better, losses.argmin(axis=1)[better]]
+        least[searching[better]] = losses.min(axis=1)[better]
+        stride[searching[~better]] /= 2
     return best
 
 

@@ -30,6 +30,10 @@ class Ragged:
         """The series that each of ``values`` belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def take(self, numbers: np.ndarray) -> "Ragged":
+        """The series with these numbers, which must ascend."""
+        return Ragged(self.values[np.isin(self.owners, numbers)], self.lengths[numbers])
+
     def as_lists(self, items: pa.Array) -> pa.ListArray:
         """Cut an array as long as ``values`` into lists of the same lengths."""
         return pa.ListArray.from_arrays(np.append(self.starts, len(self.values)), items)
