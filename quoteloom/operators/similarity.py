@@ -1,12 +1,14 @@
 """Finding instruments with similar returns among all of them, without comparing all pairs.
 
-Random hyperplanes give every instrument a signature (Charikar, 2002): two vectors lie on the same
-side of a plane with probability ``1 - angle / pi``. The signature is cut into bands, and only
-instruments that agree on a whole band are compared, exactly.
+Two vectors lie on the same side of a random plane with probability ``1 - angle / pi`` (Charikar,
+2002). A few planes make a band, and only instruments that agree on a whole band meet. They bring
+along a sketch of 128 bytes, not their returns, which are fetched only for the pairs whose sketches
+are close. Those are compared exactly.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,66 +16,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.daily import return_histories
+from quoteloom.operators.joins import skew_join
 from quoteloom.operators.ragged import Ragged, day_matrix
 from quoteloom.operators.tiles import TilePair, assign_tiles, compare_tiles
-from quoteloom.settings import TILE_SIZE
 from quoteloom.sources.scratch import materialize
 
 MIN_RETURNS = 20
 
+_LEAST_BAND_BITS = 4
+_SKETCH_BITS = 1_024
+
+# Sketches may differ by so many standard deviations more than is usual at the threshold.
+_SKETCH_MARGIN = 4
+
 
 def similar_pairs(
-    returns: DataFrame, min_similarity: float = 0.8, miss_rate: float = 0.01
+    returns: DataFrame, min_similarity: float = 0.8, miss_rate: float = 0.01, bucket_size: int = 64
 ) -> DataFrame:
     """Pairs of instruments whose returns have a cosine of at least ``min_similarity``.
 
     A day without a return counts as 0. Every reported similarity is exact. A pair right at the
-    threshold is missed with probability ``miss_rate`` at most, and closer pairs far less often.
+    threshold is missed with a probability of about ``miss_rate``, and closer pairs far less often.
+    Larger buckets need fewer bands, and more comparisons of sketches.
     """
     vectors = materialize(return_histories(returns, MIN_RETURNS, moving_only=True))
-    buckets = vectors.count() / TILE_SIZE.get(returns.sparkSession)
-    bands, bits = banding(buckets, min_similarity, miss_rate)
-    signed = materialize(_signatures(vectors, bands, bits))
-    placed = signed.select("*", F.posexplode("signature").alias("band", "bucket"))
-    tiled = assign_tiles(placed, ["band", "bucket"]).join(vectors, "instrument")
-
-    def close_pairs(tiles: TilePair) -> pa.Table:
-        matrix = day_matrix(tiles.members, 0.0)[0]
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        cosines = matrix[tiles.left] @ matrix[tiles.right].T
-        a, b, cosine = tiles.pairs(cosines >= min_similarity, np.minimum(cosines, 1))
-        # A pair is reported by the first band that it agrees on, so no duplicates arise.
-        signatures = Ragged.of(tiles.members["signature"]).values.reshape(-1, bands)
-        earlier = signatures[:, : tiles.shared("band")]
-        first = (earlier[a] != earlier[b]).all(axis=1)
-        return pa.table({**tiles.named(a[first], b[first]), "similarity": cosine[first]})
-
-    schema = "instrument_a string, instrument_b string, similarity double"
-    return compare_tiles(tiled, ["band", "bucket"], close_pairs, schema)
+    bands, bits = banding(vectors.count() / bucket_size, min_similarity, miss_rate)
+    schema = "instrument string, buckets array<bigint>, sketch array<bigint>"
+    signed = materialize(vectors.mapInArrow(partial(_sign, bands=bands, bits=bits), schema))
+    placed = signed.select("instrument", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+
+    close_sketches = partial(_close_sketches, limit=_sketch_limit(min_similarity))
+    group, pair = ["band", "bucket"], "instrument_a string, instrument_b string"
+    pairs = compare_tiles(assign_tiles(placed, group), group, close_sketches, pair)
+    pairs = materialize(pairs.distinct())
+    for side in "ab":
+        key = f"instrument_{side}"
+        history = vectors.selectExpr(f"instrument AS {key}", f"struct(days, values) AS {side}")
+        pairs = skew_join(pairs, history, [key])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cosines = _cosines(batch["a"], batch["b"])
+            named = batch.select(["instrument_a", "instrument_b"])
+            measured = named.append_column("similarity", pa.array(cosines))
+            yield measured.filter(cosines >= min_similarity)
 
+    return pairs.mapInArrow(verify, f"{pair}, similarity double")
 
-def banding(buckets: float, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """The numbers of bands and of bits per band that give so many buckets and so few misses.
 
-    Instruments that all fit into one tile need no bits, and then nothing is missed.
-    """
-    bits = math.ceil(math.log2(max(buckets, 1)))
-    agreement = (1 - math.acos(min_similarity) / math.pi) ** bits
-    if agreement >= 1 - miss_rate:
-        return 1, bits
+def banding(buckets: float, min_similarity: float, miss_rate: float) -> tuple[int, int]:
+    """The numbers of bands and of bits per band that give so many buckets and so few misses."""
+    bits = max(math.ceil(math.log2(max(buckets, 1))), _LEAST_BAND_BITS)
+    agreement = min((1 - math.acos(min_similarity) / math.pi) ** bits, 1 - miss_rate)
     return math.ceil(math.log(miss_rate) / math.log1p(-agreement)), bits
 
 
-def _signatures(vectors: DataFrame, bands: int, bits: int) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, days = day_matrix(batch, 0.0)
-            # Seeding by day gives all tasks the same planes, whichever days they see.
-            dice = map(np.random.default_rng, days.astype(np.uint32))
-            planes = np.stack([die.standard_normal((bands, bits)) for die in dice], axis=1)
-            codes = np.array([(matrix @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-            buckets = Ragged(codes.T.ravel(), np.full(batch.num_rows, bands))
-            signature = buckets.as_lists(pa.array(buckets.values))
-            yield pa.record_batch({"instrument": batch["instrument"], "signature": signature})
-
-    return vectors.mapInArrow(sign, "instrument string, signature array<bigint>")
+def _sign(batches: Iterator[pa.RecordBatch], bands: int, bits: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        matrix, days = day_matrix(batch, 0.0)
+        # Seeding by day gives all tasks the same planes, whichever days they see.
+        dice = map(np.random.default_rng, days.astype(np.uint32))
+        planes = np.stack([die.standard_normal(_SKETCH_BITS + bands * bits) for die in dice])
+        sketch, banded = np.hsplit(matrix @ planes > 0, [_SKETCH_BITS])
+        yield pa.record_batch(
+            {
+                "instrument": batch["instrument"],
+                "buckets": list(banded.reshape(-1, bands, bits) @ (1 << np.arange(bits))),
+                "sketch": list(np.packbits(sketch, axis=1).view(np.int64)),
+            }
+        )
+
+
+def _sketch_limit(min_similarity: float) -> float:
+    share = math.acos(min_similarity) / math.pi
+    return _SKETCH_BITS * share + _SKETCH_MARGIN * math.sqrt(_SKETCH_BITS * share * (1 - share))
+
+
+def _close_sketches(tiles: TilePair, limit: float) -> pa.Table:
+    words = Ragged.of(tiles.members["sketch"]).values.view(np.uint64)
+    distances = np.zeros((len(tiles.left), len(tiles.right)), np.int16)
+    for word in words.reshape(len(tiles.members), -1).T:
+        distances += np.bitwise_count(word[tiles.left, None] ^ word[tiles.right])
+    return pa.table(tiles.named(*tiles.pairs(distances <= limit)))
+
+
+def _cosines(a: pa.StructArray, b: pa.StructArray) -> np.ndarray:
+    matrix = day_matrix(pa.RecordBatch.from_struct_array(pa.concat_arrays([a, b])), 0.0)[0]
+    left, right = np.vsplit(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), 2)
+    return np.minimum((left * right).sum(axis=1), 1)

@@ -17,7 +17,7 @@ from quoteloom.operators.statistics import (
 from quoteloom.plans import statistics
 from quoteloom.plans.comovement import approx_comoving_pairs
 from quoteloom.plans.shared_sql import VALUED_QUOTES
-from tests.support import on_all_tables, return_matrix, run_sql
+from tests.support import assert_same_table, on_all_tables, on_tables, return_matrix, run_sql
 
 
 @on_all_tables(statistics.approx_quartiles)
@@ -82,6 +82,11 @@ def test_similar_pairs_are_exact_and_nearly_complete(result, data_dir):
     assert len(found) >= 0.9 * len(true)
 
 
+@on_tables(["awkward"], approx_comoving_pairs)
+def test_similar_pairs_do_not_depend_on_the_tile_size(result, spark, data_dir):
+    assert_same_table(result, approx_comoving_pairs(spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("buckets", [0, 3, 1_000, 10**7])
 def test_banding_meets_the_miss_rate_at_any_size(buckets):
     bands, bits = banding(buckets, 0.8, 0.01)
