@@ -10,9 +10,10 @@ DAY_SECONDS = 86_400
 EXACT_JSON_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def slot_number(instant: str, seconds: int) -> Column:
+def slot_number(instant: Column | str, seconds: int) -> Column:
     """The number of the slot that holds an instant, counting slots of ``seconds`` from 1970."""
-    return F.expr(f"floor(unix_seconds({instant}) / {seconds})")
+    instant = F.expr(instant) if isinstance(instant, str) else instant
+    return F.floor(F.unix_seconds(instant) / seconds)
 
 
 def utc_hour(instant: str) -> Column:
@@ -20,12 +21,12 @@ def utc_hour(instant: str) -> Column:
     return F.timestamp_seconds(slot_number(instant, HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def utc_day(instant: str) -> Column:
+def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(slot_number(instant, DAY_SECONDS))
 
 
-def utc_month(instant: str) -> Column:
+def utc_month(instant: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_day(instant), "month")
 

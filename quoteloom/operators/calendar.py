@@ -1,6 +1,6 @@
 """Quotes laid on the calendar: filled days, past snapshots, month ends, bars and periods."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import PRICE_FIELDS
@@ -12,13 +12,10 @@ from quoteloom.operators.latest import newest
 from quoteloom.sources.board import Board
 
 
-def trailing(table: DataFrame, days: int) -> DataFrame:
-    """The rows dated no more than ``days`` before the table's own newest date.
-
-    The bound is looked up first. As a literal it prunes the scans on both sides of a later join.
-    """
+def days_before_newest(table: DataFrame, days: int) -> Column:
+    """The instant ``days`` before the table's newest date, as a constant that can prune scans."""
     (start,) = table.select(F.unix_micros(hours_before("max(date)", 24 * days))).first()
-    return table.where(F.col("date") >= F.timestamp_micros(F.lit(start).cast("long")))
+    return F.timestamp_micros(F.lit(start).cast("long"))
 
 
 def fill_calendar(daily: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import finite_or_null
-from quoteloom.operators.correlation import column_pairs, pair_names
+from quoteloom.operators.correlation import column_pairs, pair_names, with_blank_row
 
 
 def line_series(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,24 +25,31 @@ def scatter_points(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def histograms(table: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Count each column's finite values in ``bins`` equal steps from its least to its greatest.
 
-    The greatest value belongs to the last bin, and a constant column has only bin 0. Empty bins
-    have no row.
+    As in ``numpy.histogram``, every bin has a row, and the greatest value belongs to the last. The
+    range of a constant column reaches 0.5 to either side, and that of an empty one from 0 to 1.
     """
-    values = line_series(table, columns).where("value IS NOT NULL")
+    values = line_series(with_blank_row(table), columns)
+    margin = "if(min(value) < max(value), 0, 0.5D)"
+    low, high = (f"coalesce({end}(value), 0.5D)" for end in ("min", "max"))
+    edges = f"transform(sequence(0, {bins}), k -> if(k < {bins}, low + k * width, high))"
     # One row per column.
-    ranges = values.groupBy("series").agg(
-        F.expr("min(value) AS least"), F.expr(f"(max(value) - min(value)) / {bins} AS width")
+    ranges = (
+        values.groupBy("series")
+        .agg(F.expr(f"{low} - {margin} AS low"), F.expr(f"{high} + {margin} AS high"))
+        .withColumn("width", F.expr(f"(high - low) / {bins}"))
+        .selectExpr("series", f"{edges} AS edges")
     )
-    step = "coalesce(floor(try_divide(value - least, width)), 0)"
+    passed = sum((F.col("value") >= F.col("edges")[k]).cast("int") for k in range(bins))
+    placed = values.where("value IS NOT NULL").join(F.broadcast(ranges), "series")
+    counts = placed.groupBy("series", (passed - 1).alias("bin")).count()
     return (
-        values.join(F.broadcast(ranges), "series")
-        .groupBy("series", "least", "width", F.expr(f"int(least({step}, {bins - 1})) AS bin"))
-        .count()
+        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .join(counts, ["series", "bin"], "left")
         .selectExpr(
             "series",
             "bin",
-            "least + bin * width AS lower_bound",
-            "least + (bin + 1) * width AS upper_bound",
-            "count AS n",
+            "edges[bin] AS lower_bound",
+            "edges[bin + 1] AS upper_bound",
+            "coalesce(count, 0) AS n",
         )
     )

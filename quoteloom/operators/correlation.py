@@ -13,6 +13,12 @@ from quoteloom.functions.aggregates import pearson
 from quoteloom.functions.numbers import finite_or_null
 
 
+def with_blank_row(table: DataFrame) -> DataFrame:
+    """Add a row of nulls. It counts for nothing, but keeps groups by column from vanishing."""
+    blank = table.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    return table.unionByName(blank, allowMissingColumns=True)
+
+
 def column_pairs(
     table: DataFrame, columns: Sequence[str], pairs: Iterable[tuple[int, int]], keep: Sequence[str]
 ) -> DataFrame:
@@ -55,9 +61,12 @@ def column_correlations(
 
 
 def correlation_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every cell of the correlation matrix as a row, with a two-decimal heat map ``label``."""
+    """Every cell of the correlation matrix as a row, with a two-decimal heat map ``label``.
+
+    A table without rows has all its cells too, with ``n`` 0 and a null ``r``.
+    """
     both_ways = "array(struct(var_x, var_y), struct(var_y AS var_x, var_x AS var_y))"
-    return column_correlations(table, columns, diagonal=True).selectExpr(
+    return column_correlations(with_blank_row(table), columns, diagonal=True).selectExpr(
         f"inline(array_distinct({both_ways}))", "n", "r", "format_number(r, 2) AS label"
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.functions.utc import month_text, utc_day, utc_month
 from quoteloom.operators.chunks import Chunks
+from quoteloom.operators.correlation import with_blank_row
+from quoteloom.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 ESTIMATED_QUANTILES = {"p01": 0.01, **QUARTILES, "p99": 0.99}
@@ -35,59 +37,55 @@ def summarize(frame: DataFrame, key: str, value: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each key's finite values.
 
     ``n_missing`` counts the other rows. Quartiles are linear between neighbouring values.
+
+    Spark's ``percentile`` holds all of a key's values in one task's memory. Here the frame is read
+    once, to count equal values, and the counts are summed up in value order, chunk by chunk.
     """
     values = frame.select(key, finite_or_null(value).alias("value"))
-    moments = values.groupBy(key).agg(
-        F.expr("count(value) AS n"),
-        F.expr("count_if(value IS NULL) AS n_missing"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) * int(min(value) < max(value)) AS std"),
+    counts = materialize(values.groupBy(key, "value").count())
+    ranked = _ranked(counts.withColumn("n", F.expr("nvl2(value, count, 0)")), key)
+
+    def quartile(share: float) -> Column:
+        lower = f"min(value) FILTER (WHERE last_rank >= floor({share}D * (total - 1)))"
+        upper = f"min(value) FILTER (WHERE last_rank >= ceil({share}D * (total - 1)))"
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({share}D * (sum(n) - 1) % 1)")
+
+    variance = "try_divide(sum(n * pow(value - centre, 2)), sum(n) - 1)"
+    return ranked.groupBy(key).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(count - n) AS n_missing"),
+        F.expr("max(centre) AS mean"),
+        F.expr(f"sqrt({variance}) * int(min(value) < max(value)) AS std"),
         F.expr("min(value) AS min_value"),
+        *(quartile(share).alias(name) for name, share in QUARTILES.items()),
         F.expr("max(value) AS max_value"),
     )
-    quartiles = exact_quantiles(values.where("value IS NOT NULL"), key, QUARTILES)
-    return moments.join(quartiles, key, "left").select(
-        key, "n", "n_missing", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
-
 
-def exact_quantiles(values: DataFrame, key: str, quantiles: dict[str, float]) -> DataFrame:
-    """One row per key, with a column for each named quantile of its finite ``value``.
 
-    Spark's ``percentile`` holds all of a key's values in one task's memory. Here equal values are
-    counted first, and the counts are summed up in value order, chunk by chunk, to find the ranks.
-    """
-    chunks = Chunks.of(values, key, ["value"])
+def _ranked(counts: DataFrame, key: str) -> DataFrame:
+    """Add the ``last_rank`` of each value from 0, and its key's ``total`` count and ``centre``."""
+    chunks = Chunks.of(counts, key, ["value"])
     window = chunks.window("value")
     whole_chunk = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = chunks.assign(values.groupBy(key, "value").count()).withColumns(
-        {"running": F.sum("count").over(window), "own": F.sum("count").over(whole_chunk)}
+    sums = {"size": F.sum("n"), "amount": F.expr("sum(n * value)")}
+    rows = chunks.assign(counts).withColumns(
+        {"running": F.sum("n").over(window)}
+        | {f"own_{name}": total.over(whole_chunk) for name, total in sums.items()}
     )
-    ranked = chunks.carry(
-        counts,
-        {"size": F.sum("count")},
-        {
-            "below": F.sum("size").over(chunks.earlier()),
-            "above": F.sum("size").over(chunks.later()),
-        },
-    ).selectExpr(
-        f"`{key}`",
-        "value",
+    carried = {f"all_{name}": F.sum(name).over(Window.partitionBy(key)) for name in sums}
+    carried["below"] = F.sum("size").over(chunks.earlier())
+    return chunks.carry(rows, sums, carried).selectExpr(
+        "*",
         "coalesce(below, 0) + running - 1 AS last_rank",
-        "coalesce(below, 0) + own + coalesce(above, 0) - 1 AS top_rank",
+        "coalesce(all_size, own_size) AS total",
+        "try_divide(coalesce(all_amount, own_amount), coalesce(all_size, own_size)) AS centre",
     )
 
-    def quantile(share: float) -> Column:
-        lower = f"min(value) FILTER (WHERE last_rank >= floor({share}D * top_rank))"
-        upper = f"min(value) FILTER (WHERE last_rank >= ceil({share}D * top_rank))"
-        return F.expr(f"{lower} + ({upper} - {lower}) * ({share}D * max(top_rank) % 1)")
-
-    return ranked.groupBy(key).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
-
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The statistics of ``summarize`` for columns of a wide table, one ``statistic`` per row."""
-    summary = summarize(table.unpivot([], list(columns), "series", "value"), "series", "value")
+    values = with_blank_row(table).unpivot([], list(columns), "series", "value")
+    summary = summarize(values, "series", "value")
     labelled = summary.select(
         "series", *(F.col(name).cast("double").alias(row) for row, name in DESCRIBE_ROWS.items())
     )

@@ -5,6 +5,7 @@ the merge keeps only the dates that are recent in both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.catalog import FX_SECTION, SECTION_COLUMNS
 from quoteloom.operators.charts import line_series
@@ -66,8 +67,12 @@ def last30_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_last30(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the recent currency rates and commodity prices by date; undated rows match."""
-    return _merge(last30_fx(spark, data_dir), last30_commodities(spark, data_dir))
+    """Merge the recent currency rates and commodity prices by date, oldest first.
+
+    Undated rows match each other, and come last.
+    """
+    merged = _merge(last30_fx(spark, data_dir), last30_commodities(spark, data_dir))
+    return merged.orderBy(*map(F.asc_nulls_last, ("date", *SERIES)))
 
 
 def corr_matrix_last30(spark: SparkSession, data_dir: str) -> DataFrame:

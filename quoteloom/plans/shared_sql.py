@@ -46,6 +46,11 @@ def finite_columns(names: Sequence[str]) -> str:
     return ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in names)
 
 
+def with_blank_row(table: str) -> str:
+    """A table with a further row, of nulls."""
+    return f"(FROM {table} UNION ALL BY NAME SELECT NULL AS date)"
+
+
 def line_series(table: str, names: Sequence[str]) -> str:
     """A query for ``date, series, value``."""
     return " UNION ALL ".join(
@@ -69,7 +74,7 @@ def correlation_cells(table: str, names: Sequence[str]) -> str:
     """A query for ``var_x, var_y, n, r, label``."""
     return f"""
         SELECT var_x, var_y, {CORRELATION}, printf('%.2f', r) AS label
-        FROM ({column_pairs(table, names)}) GROUP BY var_x, var_y
+        FROM ({column_pairs(with_blank_row(table), names)}) GROUP BY var_x, var_y
     """
 
 

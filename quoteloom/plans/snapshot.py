@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FAMILY_FIELDS, QUOTE_FIELDS
+from quoteloom.catalog import FAMILY_FIELDS, QUOTE_FIELDS, QUOTE_ORDER
 from quoteloom.operators import snapshot
+from quoteloom.operators.joins import look_up
 from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import Board, read_board
@@ -70,8 +71,9 @@ def latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest_of_family(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     fields = FAMILY_FIELDS[family]
     members = read_table(spark, data_dir, "instruments").where(F.col("family") == family)
-    latest = latest_quotes(read_quotes(spark, data_dir), fields)
-    return latest.join(members, "instrument", "left_semi").select("instrument", "date", *fields)
+    quotes = read_quotes(spark, data_dir).select("instrument", *QUOTE_ORDER, *fields)
+    own_quotes = look_up(quotes, members.select("instrument"), ["instrument"])
+    return latest_quotes(own_quotes, fields).select("instrument", "date", *fields)
 
 
 LATEST_PER_INSTRUMENT_SQL = f"""

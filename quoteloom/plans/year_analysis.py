@@ -4,18 +4,20 @@ The two family tables are joined on their dates, cut to the 365 days before the
 rate, and interpolated. Correlations, statistics and the data of the charts come from that table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.catalog import FX_SECTION, FX_TABLE, SECTION_COLUMNS
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.operators import charts
-from quoteloom.operators.calendar import trailing
+from quoteloom.operators.calendar import days_before_newest
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.correlation import correlation_cells, correlation_matrix
 from quoteloom.operators.interpolation import interpolate, with_position
+from quoteloom.operators.joins import skew_join
 from quoteloom.operators.statistics import describe
 from quoteloom.plans import shared_sql
-from quoteloom.sources.families import read_family
+from quoteloom.sources.families import read_family, read_newest_part
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import write_table, write_tables
 
@@ -53,7 +55,7 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the currency rates of the 365 days up to the newest one, both ends included."""
-    return trailing(read_family(spark, data_dir, FX_SECTION), YEAR_DAYS)
+    return read_family(spark, data_dir, FX_SECTION, since=_year_start(spark, data_dir))
 
 
 def fx_commodity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def corr_matrix_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of each of the year's series."""
-    return describe(materialize(interpolate_year(spark, data_dir)), SERIES)
+    return describe(interpolate_year(spark, data_dir), SERIES)
 
 
 def series_fx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +108,22 @@ def pair_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.histograms(materialize(interpolate_year(spark, data_dir)), SERIES)
 
 
+def _year_start(spark: SparkSession, data_dir: str) -> Column:
+    return days_before_newest(read_newest_part(spark, data_dir, FX_SECTION), YEAR_DAYS)
+
+
 def _joined_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    metals = read_family(spark, data_dir, "commodities")
-    joined = trailing_window(spark, data_dir).join(metals, "date")
-    return joined.select("date", *(finite_or_null(name).alias(name) for name in SERIES))
+    """Rows that share a date multiply. Their places in the scan let even copies be dealt apart."""
+    start = _year_start(spark, data_dir)
+    rates, metals = (
+        read_family(spark, data_dir, section, since=start).select(
+            "date",
+            *(finite_or_null(name).alias(name) for name in columns),
+            F.monotonically_increasing_id().alias(f"place_in_{section}"),
+        )
+        for section, columns in ((FX_SECTION, CURRENCIES), ("commodities", METALS))
+    )
+    return skew_join(rates, metals, ["date"], by_sample=False).select("date", *SERIES)
 
 
 def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks]:
@@ -163,7 +177,7 @@ _STATISTICS = {
 
 DESCRIBE_YEAR_SQL = _WITH_YEAR + " UNION ALL ".join(
     f"""SELECT '{label}' AS statistic, {aggregate.format("COLUMNS(* EXCLUDE (date, pos))")}
-        FROM filled HAVING count(*) > 0"""
+        FROM filled"""
     for label, aggregate in _STATISTICS.items()
 )
 
@@ -179,15 +193,18 @@ WHERE var_x <> var_y AND x IS NOT NULL
 
 PAIR_HISTOGRAM_SQL = f"""
 {_WITH_YEAR},
-ranged AS (
-    SELECT *, min(value) OVER (PARTITION BY series) AS low,
-           (max(value) OVER (PARTITION BY series) - low) / 10 AS width
-    FROM ({shared_sql.line_series("filled", SERIES)}) WHERE value IS NOT NULL
+lines AS ({shared_sql.line_series(shared_sql.with_blank_row("filled"), SERIES)}),
+ranges AS (
+    SELECT series, if(min(value) < max(value), 0, 0.5) AS margin,
+           coalesce(min(value), 0.5) - margin AS low, coalesce(max(value), 0.5) + margin AS high
+    FROM lines GROUP BY series
 ),
-binned AS (
-    SELECT *, if(width = 0, 0, least(floor((value - low) / width), 9))::INT AS bin FROM ranged
+bins AS (
+    SELECT series, bin::INT AS bin, low + bin * ((high - low) / 10) AS lower_bound,
+           if(bin = 9, high, low + (bin + 1) * ((high - low) / 10)) AS upper_bound
+    FROM (SELECT *, unnest(range(10)) AS bin FROM ranges)
 )
-SELECT series, bin, low + bin * width AS lower_bound, low + (bin + 1) * width AS upper_bound,
-       count(*) AS n
-FROM binned GROUP BY series, bin, low, width
+SELECT series, bin, lower_bound, upper_bound,
+       count(*) FILTER (value >= lower_bound AND (value < upper_bound OR bin = 9)) AS n
+FROM bins JOIN lines USING (series) GROUP BY ALL
 """

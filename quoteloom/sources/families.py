@@ -1,23 +1,37 @@
 """The wide family tables: a date, and one column per instrument of a section."""
 
+import re
 from collections.abc import Callable
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import SECTION_COLUMNS
-from quoteloom.functions.utc import utc_day
+from quoteloom.functions.utc import utc_month
 from quoteloom.session import side_by_side
+from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import SCHEMAS, empty_table, read_table, table_path, write_tables
 
+_MONTH_FOLDER = re.compile(r"month=(\d{4}-\d\d-01)")
 
-def read_family(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    """Read one section's family table."""
-    return read_table(spark, data_dir, f"wide_{section}")
+
+def read_family(
+    spark: SparkSession, data_dir: str, section: str, since: Column | None = None
+) -> DataFrame:
+    """Read one section's family table, or only its rows from the constant instant ``since`` on."""
+    if since is None:
+        return read_table(spark, data_dir, f"wide_{section}")
+    months = _read_months(spark, data_dir, section, lambda _: utc_month(since))
+    return months.where(F.col("date") >= since)
+
+
+def read_newest_part(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
+    """As little of a family table as is sure to hold its newest date."""
+    return _read_months(spark, data_dir, section, lambda months: F.lit(max(months)).cast("date"))
 
 
 def read_families(
@@ -45,14 +59,14 @@ def read_families(
 def write_families(
     spark: SparkSession, tables: dict[str, DataFrame], output_dir: str
 ) -> dict[str, DataFrame]:
-    """Write family tables, partitioned by UTC year, where ``read_family`` will find them."""
-    year = F.year(utc_day("date"))
+    """Write family tables, partitioned by UTC month, where ``read_family`` will find them."""
     frames = {
-        table_path(output_dir, f"wide_{section}"): table.withColumn("year", year)
+        table_path(output_dir, f"wide_{section}"): table.withColumn("month", utc_month("date"))
         for section, table in tables.items()
     }
-    written = write_tables(spark, frames, partition_by="year")
-    return {section: table.drop("year") for section, table in zip(tables, written, strict=True)}
+    gathered = {path: frame.hint("rebalance", "month") for path, frame in frames.items()}
+    written = write_tables(spark, gathered, partition_by="month")
+    return {section: table.drop("month") for section, table in zip(tables, written, strict=True)}
 
 
 def stack_families(tables: dict[str, DataFrame]) -> DataFrame:
@@ -61,6 +75,19 @@ def stack_families(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
+def _read_months(
+    spark: SparkSession, data_dir: str, section: str, first: Callable[[list[str]], Column]
+) -> DataFrame:
+    """The partitions from the ``first`` of its months on; all of a table that has no such."""
+    name = f"wide_{section}"
+    path = table_path(data_dir, name)
+    folders = map(_MONTH_FOLDER.fullmatch, Location(spark, path).names())
+    if not (months := [folder[1] for folder in folders if folder]):
+        return read_table(spark, data_dir, name)
+    table = spark.read.schema(f"{SCHEMAS[name]}, month date").parquet(path)
+    return table.where(F.col("month") >= first(months)).drop("month")
+
+
 def _headline(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.splitlines()[0]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quoteloom.catalog import FX_SECTION, FX_TABLE
+from quoteloom.operators.charts import histograms
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.interpolation import interpolate
 from quoteloom.operators.joins import merge
@@ -39,10 +40,49 @@ def test_year_report_equals_the_analysis_in_pandas(spark, sample_dir, tmp_path):
     pd.testing.assert_frame_equal(matrix, year.corr(), check_names=False, rtol=1e-9)
     statistics = written("statistics").set_index("statistic")
     pd.testing.assert_frame_equal(statistics, year.describe(), check_names=False, rtol=1e-9)
-    assert written("histograms").groupby("series").n.sum().to_dict() == year.count().to_dict()
+    assert_like_numpy(written("histograms"), year)
     assert len(written("lines")) == year.size
 
 
+def assert_like_numpy(bins: pd.DataFrame, table: pd.DataFrame) -> None:
+    for name, values in table.items():
+        counts, edges = np.histogram(values.dropna())
+        own = bins[bins.series == name].sort_values("bin")
+        assert own.n.tolist() == counts.tolist()
+        np.testing.assert_allclose([own.lower_bound, own.upper_bound], [edges[:-1], edges[1:]])
+
+
+def test_histograms_keep_empty_bins_and_treat_edges_as_numpy_does(spark):
+    columns = {"edges": np.arange(11) / 10, "ends": [0.0] * 10 + [7.0], "flat": 3.0, "none": np.nan}
+    table = pd.DataFrame(columns)
+    frame = spark.createDataFrame(pa.table(table.assign(date=utc("2024-01-01"))))
+    assert_like_numpy(histograms(frame, list(columns)).toPandas(), table)
+
+
+def test_tables_without_a_shared_date_give_whole_results_of_nulls(spark, tmp_path):
+    days = {FX_TABLE: "2024-01-01", "wide_commodities": "2024-01-02"}
+    row = {"usd": 1.0, "gold": 1.0}
+    data_dir = write_folder(
+        tmp_path, {name: [row | {"date": utc(day)}] for name, day in days.items()}
+    )
+    joined = in_pandas(data_dir, FX_SECTION).merge(in_pandas(data_dir, "commodities"))
+    year = joined[list(year_analysis.SERIES)]
+    for report, expected in (
+        (recent_analysis.corr_matrix_last30, joined[list(recent_analysis.SERIES)].corr()),
+        (year_analysis.corr_matrix_year, year.corr()),
+        (year_analysis.describe_year, year.describe()),
+    ):
+        found = report(spark, data_dir).toArrow().to_pandas()
+        pd.testing.assert_frame_equal(
+            found.set_index(found.columns[0]), expected, check_names=False
+        )
+
+
+def test_the_recent_merge_runs_from_oldest_to_undated(spark, awkward_dir):
+    dates = [row["date"] for row in rows_of(recent_analysis.merge_last30(spark, awkward_dir))]
+    assert dates == [*sorted(filter(None, dates)), None, None, None, None]
+
+
 def test_recent_report_equals_the_analysis_in_pandas(spark, awkward_dir, tmp_path):
     rates, prices = (
         table.sort_values(list(table.columns), na_position="last").tail(30)
