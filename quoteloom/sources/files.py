@@ -63,14 +63,17 @@ class Location:
             self._rename_over(draft)
 
     def publish_folder(self, write: Callable[[str], None]) -> None:
-        """Have ``write`` create this folder. An earlier one stays until the new one is complete."""
-        if not self.exists():
-            write(str(self))
-            return
+        """Have ``write`` create this folder. Wherever that stops, ``published`` is a whole one."""
+        self._install_successor()
         draft = self._draft_path()
         write(draft.toString())
-        self._move(self._path, self._archive_path())
-        self._move(draft, self._path)
+        self._move(draft, self._successor_path() if self.exists() else self._path)
+        self._install_successor()
+
+    def published(self) -> str | None:
+        """This path or, after a stop in the middle of replacing it, that of its successor."""
+        paths = (self._path, self._successor_path())
+        return next((path.toString() for path in paths if self._system.exists(path)), None)
 
     def make_folder(self) -> str:
         """Create this folder unless it exists, and return its ``uri``."""
@@ -94,6 +97,15 @@ class Location:
         """Unlike a plain listing, the matches of a glob come sorted."""
         return self._system.globStatus(self._hadoop.Path(self._path, "*"))
 
+    def _install_successor(self) -> None:
+        if self._system.exists(successor := self._successor_path()):
+            if self.exists():
+                self._move(self._path, self._archive_path())
+            self._move(successor, self._path)
+
+    def _successor_path(self) -> JavaObject:
+        return self._path.suffix(".next")
+
     def _draft_path(self) -> JavaObject:
         return self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
 

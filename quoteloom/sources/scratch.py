@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.sources.files import Location
-from quoteloom.sources.tables import write_table
 
 # A local property, so that the threads which a job starts share its scope.
 _SCOPE_FOLDER = "quoteloom.scratchScope"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder below ``spark.checkpoint.dir``.
@@ -38,7 +39,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a scratch table. This also cuts its lineage."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside a ``with`` block, have Spark drop each query's shuffle files as soon as it ends.
+
+    Otherwise they stay on the executors' disks until a garbage collection happens to find them.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 @contextmanager

@@ -1,18 +1,22 @@
 """The input tables, read with declared schemas, and plain Parquet outputs.
 
 A data folder holds each table as ``<name>.parquet`` or, in JSON lines, as ``<name>.json``. Either
-may be one file or a folder of files.
+may be one file or a folder of files. What jobs write there, as a plain or a versioned table in the
+folder ``<name>``, is read in the same way.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quoteloom.catalog import NUMBER_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import NUMBER_FIELDS, PRICE_FIELDS, SECTION_COLUMNS
 from quoteloom.session import side_by_side
 from quoteloom.settings import MAX_FILES_PER_BATCH
 from quoteloom.sources.files import Location
+from quoteloom.sources.versioned import VersionedTable
 
 
 def _doubles(names: tuple[str, ...]) -> str:
@@ -20,6 +24,12 @@ def _doubles(names: tuple[str, ...]) -> str:
 
 
 QUOTE_SCHEMA = f"instrument string, date timestamp, {_doubles(NUMBER_FIELDS)}, unit_name string"
+_STORED = (
+    f"id string, {QUOTE_SCHEMA}, type string, country string, source string, series_id string, "
+    "created_at timestamp"
+)
+_LANDED = f"{QUOTE_SCHEMA}, line_id bigint, fetched_at timestamp"
+_REPLIED = "instrument string, day date, fetched_at timestamp, reply_id bigint, place int"
 
 SCHEMAS = {
     "board": (
@@ -30,16 +40,19 @@ SCHEMAS = {
         "instrument string, section string, family string, full_name string, currency string, "
         "peer_group string"
     ),
-    "stored_quotes": (
-        f"id string, {QUOTE_SCHEMA}, type string, country string, source string, "
-        "series_id string, created_at timestamp"
-    ),
+    "stored_quotes": _STORED,
+    "quote_store": _STORED,
     "quote_loads": f"load_id bigint, loaded_at timestamp, {QUOTE_SCHEMA}",
     "landing_lines": "line_id bigint, run_id bigint, fetched_at timestamp, payload string",
     "provider_replies": (
         "reply_id bigint, instrument string, kind string, fetched_at timestamp, http_status int, "
         "body string"
     ),
+    "collected_quotes": _LANDED,
+    "landed_quotes": _LANDED,
+    "filed_quotes": f"{QUOTE_SCHEMA}, file string, line_no bigint, fetched_at timestamp",
+    "price_history": f"{_REPLIED}, {_doubles(PRICE_FIELDS)}, volume double",
+    "rate_series": f"{_REPLIED}, rate double, unit_name string",
     **{
         f"wide_{section}": f"date timestamp, {_doubles(columns)}"
         for section, columns in SECTION_COLUMNS.items()
@@ -60,25 +73,42 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{data_dir}/{name}.{file_format}"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[list[str], str] | None:
+    """The paths and the file format of a table, if the folder has it."""
+    for file_format in FORMATS:
+        if path := Location(spark, table_path(data_dir, name, file_format)).published():
+            return [path], file_format
+    if not (path := Location(spark, f"{data_dir}/{name}").published()):
+        return None
+    versioned = VersionedTable(spark, path)
+    return versioned.current_paths() if versioned.exists() else [path], "parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
-    file_format = _format_of(spark, data_dir, name)
-    path = table_path(data_dir, name, file_format)
-    return spark.read.load(path, file_format, SCHEMAS[name], **_READ_OPTIONS)
+    return read_files(spark, name, *_located(spark, data_dir, name))
+
+
+def read_files(spark: SparkSession, name: str, paths: list[str], file_format: str) -> DataFrame:
+    """Read some, or none, of the files of one of the tables in ``SCHEMAS``."""
+    rows = _load(spark.read.options(**_READ_OPTIONS), name, paths, file_format)
+    return rows if paths else rows.limit(0)
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the quote store: every instrument's collection, one quote per row."""
-    return read_table(spark, data_dir, "stored_quotes")
+    """Read every instrument's quotes: the merged ``quote_store`` if any, else ``stored_quotes``."""
+    is_merged = VersionedTable(spark, f"{data_dir}/quote_store").exists()
+    return read_table(spark, data_dir, "quote_store" if is_merged else "stored_quotes")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS`` as a stream of its files."""
-    file_format = _format_of(spark, data_dir, name)
+    """Read one of the input tables in ``SCHEMAS`` as a stream of its files."""
+    _, file_format = _located(spark, data_dir, name)
     # A file stream takes a plain path for a folder; a glob may match a single file as well.
     pattern = table_path(data_dir, "{" + name + "}", file_format)
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH.get(spark))
-    return reader.load(pattern, file_format, SCHEMAS[name], **_STREAM_OPTIONS)
+    batch_size = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH.get(spark)}
+    reader = spark.readStream.options(**_STREAM_OPTIONS, **batch_size)
+    return _load(reader, name, pattern, file_format)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -107,9 +137,28 @@ def write_tables(
     return side_by_side(spark, *writes)
 
 
-def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
-    paths = {file_format: table_path(data_dir, name, file_format) for file_format in FORMATS}
-    for file_format, path in paths.items():
-        if Location(spark, path).exists():
-            return file_format
-    raise FileNotFoundError(f"found neither {' nor '.join(paths.values())}")
+def _located(spark: SparkSession, data_dir: str, name: str) -> tuple[list[str], str]:
+    if found := locate(spark, data_dir, name):
+        return found
+    paths = (table_path(data_dir, name, file_format) for file_format in FORMATS)
+    raise FileNotFoundError(f"found neither {' nor '.join(paths)}")
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, name: str, paths: list[str] | str, file_format: str
+) -> DataFrame:
+    """Landing lines also tell their ``file``. A JSON line that is no such row becomes a payload."""
+    if name != "landing_lines":
+        return reader.load(paths, file_format, SCHEMAS[name])
+    file = "_metadata.file_path AS file"
+    if file_format == "parquet":
+        return reader.load(paths, file_format, SCHEMAS[name]).selectExpr("*", file)
+    row = F.from_json("value", f"{SCHEMAS[name]}, _corrupt_record string", _READ_OPTIONS)
+    lines = reader.load(paths, "text").where("trim(value) <> ''")
+    return lines.select("value", "_metadata", row.alias("row")).selectExpr(
+        "row.line_id",
+        "row.run_id",
+        "coalesce(row.fetched_at, _metadata.file_modification_time) AS fetched_at",
+        "if(isnull(row.line_id) OR isnotnull(row._corrupt_record), value, row.payload) AS payload",
+        file,
+    )

@@ -1,7 +1,7 @@
 """A Parquet table whose changes take effect whole or not at all.
 
 Overwriting Parquet in place loses rows if the job stops half-way. Here every change goes to a new
-folder, and becomes visible when a small manifest that lists the current folders is published::
+folder, and becomes visible when a small manifest that lists the current content is published::
 
     <table>/data/<random>/part=2025-06/*.parquet
     <table>/versions/000000000007.json
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom.functions.utc import month_text, utc_day
-from quoteloom.settings import MAX_BROADCAST_ROWS
+from quoteloom.operators.groups import broadcast_if_small
+from quoteloom.operators.joins import reduce_hot_keys
+from quoteloom.settings import MIN_CHUNK_ROWS
 from quoteloom.sources.files import Location
-from quoteloom.sources.tables import empty_table
 
 _PART = "part"
 _WHOLE_TABLE = "all"
 
-# The folders of each partition, relative to the table.
+# The folders of each partition, relative to the table; or their files, once some are rewritten.
 _Folders = dict[str, list[str]]
 
 
@@ -71,10 +72,14 @@ class VersionedTable:
         current = self._existing()
         return self._rows(current, current.folders)
 
-    def current_folders(self) -> list[str]:
-        """The Parquet folders of the current version, for other engines and for retention rules."""
-        current = self._existing()
-        return self._paths(current, current.folders)
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The rows of only those partitions to which some of the given ``rows`` belong."""
+        return self._rows(self._existing(), self._sizes(rows))
+
+    def current_paths(self) -> list[str]:
+        """The folders and files of the current version, for other engines and retention rules."""
+        partitions = self._existing().folders.values()
+        return [f"{self._path}/{path}" for paths in partitions for path in paths]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
@@ -100,42 +105,47 @@ class VersionedTable:
         keys: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``resolve(their rows and the changes)``.
+        """Rewrite what ``changes`` touch as ``resolve(its rows and the changes)``.
 
         Name ``keys``, which are never null, if ``resolve`` combines only rows that are equal in
-        them. Unless the changes are too many to broadcast, the other stored rows are then copied
-        without a shuffle. ``changes`` is read more than once.
+        them. Then only the files that hold a changed key are rewritten, not whole partitions. Files
+        cover ranges of the keys, so the first key should be what changes cluster in, such as the
+        date. ``changes`` is read more than once. A table that does not exist is created.
         """
-        current = self._existing()
+        current = self._current()
         if _skip_replay(current, changes, batch_id):
             return
-        touched = dict(changes.groupBy(self._label).count().collect())
-        if not touched:
+        before = current or _Manifest(0, None, changes.schema.toNullable().jsonValue(), {})
+        touched = self._sizes(changes)
+        if current and not touched:
             return
-        stored = self._rows(current, touched)
-        if keys and sum(touched.values()) <= MAX_BROADCAST_ROWS.get(self._spark):
-            changed = F.broadcast(changes.select(*keys))
-            resolved = resolve(stored.join(changed, list(keys), "left_semi").unionByName(changes))
-            if self._partitioned:
-                # Most changes are to one partition. Ranges keep the tasks even and the files few.
-                resolved = resolved.repartitionByRange(self._label, *keys)
-            merged = stored.join(changed, list(keys), "left_anti").unionByName(resolved)
-        else:
-            merged = self._gathered(resolve(stored.unionByName(changes)))
-        written = self._write(merged.select(*stored.columns))
-        kept = {label: rest for label, rest in current.folders.items() if label not in touched}
-        self._publish(current, stored.schema, kept | written, batch_id)
-
-    def _paths(self, manifest: _Manifest, labels: Iterable[str]) -> list[str]:
-        folders = [folder for label in labels for folder in manifest.folders.get(label, [])]
-        return [f"{self._path}/{folder}" for folder in folders]
+        stored = self._rows(before, touched)
+        files = set(map(_within_table, stored.inputFiles()))
+        stale = _files_holding(stored, changes, keys, touched) if keys and files else files
+        if keys and sum(touched.values()) > MIN_CHUNK_ROWS.get(self._spark):
+            changes = reduce_hot_keys(changes, keys, resolve)
+
+        rows = self._read(before, sorted(stale)).unionByName(changes)
+        # Grouping by the keys needs no second shuffle after the one that forms the ranges.
+        merged = resolve(rows.repartitionByRange(*keys)) if keys else self._gathered(resolve(rows))
+        folders = {label: rest for label, rest in before.folders.items() if label not in touched}
+        folders |= self._write(merged.select(*stored.columns))
+        for file in sorted(files - stale):
+            folders.setdefault(_label_of(file.split("/")[-2]), []).append(file)
+        self._publish(current, stored.schema, folders, batch_id)
+
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._label).count().collect())
 
     def _rows(self, manifest: _Manifest, labels: Iterable[str]) -> DataFrame:
+        paths = [path for label in labels for path in manifest.folders.get(label, [])]
+        return self._read(manifest, paths)
+
+    def _read(self, manifest: _Manifest, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        paths = self._paths(manifest, labels)
         if not paths:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{path}" for path in paths))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -148,7 +158,7 @@ class VersionedTable:
         labelled = rows.withColumn(_PART, self._label)
         labelled.write.partitionBy(_PART).parquet(f"{self._path}/{folder}")
         return {
-            name.removeprefix(f"{_PART}="): [f"{folder}/{name}"]
+            _label_of(name): [f"{folder}/{name}"]
             for name in Location(self._spark, f"{self._path}/{folder}").names()
             if name.startswith(f"{_PART}=")
         }
@@ -188,6 +198,23 @@ def monthly_table(spark: SparkSession, path: str, instant: str) -> VersionedTabl
     return VersionedTable(spark, path, month_text(utc_day(instant)))
 
 
+def _files_holding(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], sizes: dict[str, int]
+) -> set[str]:
+    """The files with any of the changed keys. Only the key columns are read."""
+    changed = broadcast_if_small(changes.select(*keys), sum(sizes.values()))
+    holders = stored.select(*keys, "_metadata.file_path").join(changed, list(keys), "left_semi")
+    return {_within_table(path) for (path,) in holders.select("file_path").distinct().collect()}
+
+
+def _within_table(file: str) -> str:
+    return "/".join(file.split("/")[-4:])
+
+
+def _label_of(folder_name: str) -> str:
+    return folder_name.removeprefix(f"{_PART}=")
+
+
 def _skip_replay(manifest: _Manifest | None, batch: DataFrame, batch_id: int | None) -> bool:
     """Whether the table holds this batch already.
 

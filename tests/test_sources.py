@@ -1,6 +1,7 @@
 """Database readers, published files and scratch folders. The connectors are stood in for."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from quoteloom.session import side_by_side
 from quoteloom.sources import databases
 from quoteloom.sources.board import Board
 from quoteloom.sources.collections import TABLE_SCHEMA
 from quoteloom.sources.families import read_family
 from quoteloom.sources.files import ARCHIVE, Location
-from quoteloom.sources.scratch import materialize, scratch_folder
-from quoteloom.sources.tables import empty_table, write_table
+from quoteloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from quoteloom.sources.tables import empty_table, read_table, write_table
 from tests import awkward
+from tests.support import Stop
 
 
 def reading_with(spark, load):
@@ -81,6 +84,35 @@ def test_a_table_is_replaced_only_by_a_complete_one_and_then_archived(spark, tmp
     assert list(map(ids, (tmp_path / ARCHIVE).iterdir())) == [[0, 1]]
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_stop_between_any_two_renames_leaves_a_whole_table(spark, tmp_path, moves):
+    class Stopping(Location):
+        def _move(self, source, target):
+            if next(allowed, None) is None:
+                raise Stop
+            super()._move(source, target)
+
+    path, allowed = f"{tmp_path}/quote_loads.parquet", iter(range(moves))
+    write_table(spark.range(2), path)
+    with pytest.raises(Stop):
+        Stopping(spark, path).publish_folder(spark.range(3).write.parquet)
+    assert read_table(spark, str(tmp_path), "quote_loads").count() == (3 if moves == 2 else 2)
+    write_table(spark.range(4), path)
+    assert read_table(spark, str(tmp_path), "quote_loads").count() == 4
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        inside = side_by_side(spark, scratch_file, scratch_file)
+    assert [file.exists() for file in (before, *inside, scratch_file())] == [
+        True, False, False, True
+    ]
+
+
 def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
     file = tmp_path / "note"
     file.write_text("old")
@@ -98,6 +130,6 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
