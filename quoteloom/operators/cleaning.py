@@ -17,14 +17,14 @@ def check_quotes(quotes: DataFrame) -> DataFrame:
     The faults are ``no_date``; ``no_value``: neither close nor rate; and ``bad_range``: high below
     low, or a negative volume. Zero and negative prices are no fault.
     """
-    numbers = (finite_or_null(field).alias(field) for field in NUMBER_FIELDS)
+    numbers = {field: finite_or_null(field) for field in NUMBER_FIELDS}
     fault = """
         CASE WHEN date IS NULL THEN 'no_date'
              WHEN close IS NULL AND rate IS NULL THEN 'no_value'
              WHEN high < low OR volume < 0 THEN 'bad_range'
         END
     """
-    return quotes.select("id", "instrument", "date", *numbers).withColumn("status", F.expr(fault))
+    return quotes.withColumns(numbers).withColumn("status", F.expr(fault))
 
 
 def clean_quotes(checked: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.parsing import (
+    STRING_MARK,
+    mark_strings,
+    marked_string,
     parse_compact_day,
     parse_day,
     parse_decimal,
@@ -96,7 +99,10 @@ def check_price_replies(replies: DataFrame) -> DataFrame:
 
 
 def check_rate_replies(replies: DataFrame) -> DataFrame:
-    """The entries of the replies in ``RATE_FORMATS``. One counts if it has a day and a number."""
+    """The entries of the replies in ``RATE_FORMATS``. One counts if it has a day and a number.
+
+    Both must be JSON strings, as the providers send them. A unit that is no string is null.
+    """
     kinds = (
         _check_entries(replies.where(F.col("kind") == kind), form)
         for kind, form in RATE_FORMATS.items()
@@ -104,6 +110,12 @@ def check_rate_replies(replies: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.union(lower), kinds)
 
 
+def check_replies(replies: DataFrame) -> DataFrame:
+    """The observations of replies of all kinds; the fields that a kind lacks are null."""
+    bars, rates = check_price_replies(replies), check_rate_replies(replies)
+    return bars.unionByName(rates, allowMissingColumns=True)
+
+
 def winning_observations(checked: DataFrame) -> DataFrame:
     """One row per instrument and day: the last observation in the newest reply that has one."""
     usable = checked.where("reason IS NULL").drop("reason", "text")
@@ -111,7 +123,7 @@ def winning_observations(checked: DataFrame) -> DataFrame:
     winners = newest(
         usable, ["instrument", "day"], ["fetched_at", "reply_id", "place"], n_versions=F.count("*")
     )
-    return winners.select("instrument", *fields, "reply_id", "n_versions")
+    return winners.select("instrument", *fields, "reply_id", "n_versions", "fetched_at", "place")
 
 
 def rejected_observations(checked: DataFrame) -> DataFrame:
@@ -123,10 +135,11 @@ def _check_entries(replies: DataFrame, form: RateFormat) -> DataFrame:
     parsed = with_json_object(replies, "body", form.body_schema, "document")
     lists = parsed.withColumn("lines", F.col(f"document.{form.list_path}"))
     keys = [key for key in (form.day_key, form.rate_key, form.unit_key) if key]
-    entry = F.col("entry")
+    entry = {key: marked_string(F.col("entry")[STRING_MARK + key]) for key in keys}
+    schema = ", ".join(f"`{STRING_MARK}{key}` string" for key in keys)
     typed = (
         _lines_or_verdict(lists, unusable="lines IS NULL")
-        .withColumn("entry", F.from_json("line", ", ".join(f"{key} string" for key in keys)))
+        .withColumn("entry", F.from_json(mark_strings("line"), schema))
         .withColumns(
             {
                 "day": form.read_day(entry[form.day_key]),

@@ -1,12 +1,14 @@
 """Jobs that turn what the collectors fetched into typed tables, setting bad input aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.operators import landing, replies
 from quoteloom.sources.board import read_board
 from quoteloom.sources.collections import read_collections, write_collections
 from quoteloom.sources.scratch import cached, scratch_folder
 from quoteloom.sources.tables import read_quotes, read_table, spread, table_path, write_table
+from quoteloom.sources.text_lines import read_numbered_lines
 
 
 def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,6 +26,33 @@ def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def collect_plain_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the text files below ``landing``, one bare payload per line, tracing each to its line.
+
+    A file's path tells its run, as in ``run-17.txt`` or ``run_id=17/``, and its modification time
+    is when it was fetched. Writes the tables ``filed_quotes`` and ``rejected_file_lines``.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    run = F.regexp_extract("file", r"/landing/(?:.*[^a-z])?run(?:_id=|[_-])(-?\d+)", 1)
+    lines = read_numbered_lines(spark, f"{data_dir}/landing").select(
+        "file",
+        run.try_cast("long").alias("run_id"),
+        "line_no",
+        F.col("modified_at").alias("fetched_at"),
+        F.col("line").alias("payload"),
+    )
+    with cached(landing.check_lines(lines, keep_payloads=True)) as checked:
+        sound = checked.where("status = 'ok'").drop("status")
+        quotes = write_table(sound, f"{output_dir}/filed_quotes")
+        rejected = write_table(landing.rejected_lines(checked), f"{output_dir}/rejected_file_lines")
+    traced = ("run_id", "line_no", "payload")
+    return quotes.selectExpr(*traced, "'ok' AS status", *landing.PAYLOAD_FIELDS).unionByName(
+        rejected.selectExpr(*traced, "reason AS status"), allowMissingColumns=True
+    )
+
+
 def collect_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,7 +107,7 @@ def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(checked: DataFrame, path: str) -> DataFrame:
     with cached(checked):
         write_table(replies.rejected_observations(checked), f"{path}_rejects")
-        return write_table(replies.winning_observations(checked), path)
+        return write_table(replies.winning_observations(checked), path).drop("fetched_at", "place")
 
 
 def _decimal_sql(text: str) -> str:
@@ -91,6 +120,10 @@ def _cell_sql(name: str) -> str:
     return f"cells[list_position(header, '{name}')]"
 
 
+def _string_sql(key: str) -> str:
+    return f"if(json_type(entry, '{key}') = 'VARCHAR', entry ->> '{key}', NULL)"
+
+
 COLLECT_PRICE_HISTORY_SQL = rf"""
 WITH tables AS (
     SELECT *, [[regexp_replace(cell, '^\s+|\s+$', '', 'g') FOR cell IN string_split(line, ',')]
@@ -121,16 +154,19 @@ QUALIFY row_number() OVER (PARTITION BY instrument, day
 COLLECT_RATE_SERIES_SQL = rf"""
 WITH lists AS (
     SELECT *, CASE WHEN NOT json_valid(body) THEN NULL
+                   WHEN regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g'),
+                                       '(?i)nan|inf') THEN NULL
                    WHEN kind = 'series_json' THEN json_extract(body, '$.observations[*]')
                    WHEN kind = 'bank_json' THEN json_extract(body, '$.result.rows[*]') END AS list
     FROM provider_replies WHERE http_status = 200
 ),
 texts AS (
     SELECT instrument, fetched_at, reply_id, place, kind = 'bank_json' AS is_bank,
-           if(is_bank, entry ->> 'period', entry ->> 'date') AS day_text,
+           if(is_bank, {_string_sql("period")}, {_string_sql("date")}) AS day_text,
            if(is_bank, '\d\d\d\d\d\d\d\d', '\d\d\d\d-\d\d-\d\d') AS day_form,
-           trim(replace(if(is_bank, entry ->> 'amount', entry ->> 'value'), ',', '')) AS rate_text,
-           if(is_bank, entry ->> 'unit', NULL) AS unit_name
+           trim(replace(if(is_bank, {_string_sql("amount")}, {_string_sql("value")}), ',', ''))
+               AS rate_text,
+           if(is_bank, {_string_sql("unit")}, NULL) AS unit_name
     FROM (SELECT *, unnest(list) AS entry, generate_subscripts(list, 1) AS place FROM lists)
 ),
 entries AS (

@@ -14,7 +14,8 @@ def preprocess_quotes(
 ) -> DataFrame:
     """Clean the quote store before upload, and return every quote with its status.
 
-    Writes the tables ``clean_quotes``, ``rejected_quotes`` and ``status_counts``.
+    Writes the tables ``clean_quotes``, ``rejected_quotes`` and ``status_counts``. The first has all
+    columns of ``stored_quotes``, and can take its place.
     """
     output_dir = output_dir or scratch_folder(spark)
     checked = cleaning.check_quotes(read_quotes(spark, data_dir))
@@ -23,7 +24,7 @@ def preprocess_quotes(
     quarantine = write_table(rejected, f"{output_dir}/rejected_quotes")
     written = clean.select(*checked.columns).union(quarantine)
     write_table(written.groupBy("status").count(), f"{output_dir}/status_counts")
-    return written
+    return written.select("id", "instrument", "date", *NUMBER_FIELDS, "status")
 
 
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,14 @@ import pytest
 from quoteloom.plans import collect, quality
 from tests import awkward
 from tests.plain_landing import checked_lines
-from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql, write_folder
+from tests.support import (
+    arrow_schema,
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    write_folder,
+)
 
 
 def test_the_plain_reader_agrees_with_the_hand_made_verdicts(awkward_dir):
@@ -47,6 +54,42 @@ def test_every_line_is_typed_or_quarantined(spark, data_dir, tmp_path):
     )
 
 
+def test_plain_files_are_traced_to_their_lines_however_they_are_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    payloads = [text for text in awkward.PAYLOADS if text is not None and "\n" not in text]
+    files = {
+        ("run-7.txt", 7): payloads * 9, ("2024/run_id=-3/a", -3): ["", " ", ""], ("x", None): ["{"]
+    }
+    for (name, _), lines in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_text("".join(f"{line}\n" for line in lines))
+
+    expected = {
+        (run_id, line_no, line, awkward.PAYLOADS.get(line, "malformed"))
+        for (_, run_id), lines in files.items()
+        for line_no, line in enumerate(lines, 1)
+    }
+    for _ in range(2):
+        result = collect.collect_plain_files(session, str(tmp_path), str(tmp_path / "out"))
+    assert Counter(tuple(row)[:4] for row in result.collect()) == Counter(expected)
+    rejected = pq.read_table(tmp_path / "out" / "rejected_file_lines").to_pylist()
+    assert len(rejected) == sum(status != "ok" for *_, status in expected)
+    assert {row["file"].rsplit("/")[-1] for row in rejected} == {"run-7.txt", "a", "x"}
+
+
+def test_a_json_line_that_is_no_row_is_taken_as_a_payload(spark, tmp_path):
+    # The first line is cut off on purpose.
+    lines = ['{"line_id": 1, "payl', '{"instrument": "a", "date": "2024-01-01", "close": 1}']
+    (tmp_path / "landing_lines.json").write_text("\n".join(lines))
+    result = collect.collect_batch(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {row.status: row.instrument for row in result.collect()} == {
+        "malformed": None, "ok": "A"
+    }
+    (rejected,) = pq.read_table(tmp_path / "out" / "rejected_lines").to_pylist()
+    assert rejected["payload"] == lines[0] and rejected["file"].endswith("landing_lines.json")
+
+
 def test_price_rejects_are_kept_and_a_rerun_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         collect.collect_price_history(spark, awkward_dir, str(tmp_path))
@@ -103,6 +146,7 @@ def test_preprocessing_accounts_for_every_quote_and_is_idempotent(spark, awkward
     assert counts == Counter(rejected["status"].to_pylist()) + Counter(clean=clean.num_rows)
     assert sum(counts.values()) == len(awkward.tables()["stored_quotes"])
 
+    assert set(clean.column_names) >= set(arrow_schema("stored_quotes").names)
     pq.write_table(clean, tmp_path / "stored_quotes.parquet")
     again = rows_of(quality.preprocess_quotes(spark, str(tmp_path)))
     assert Counter(row["status"] for row in again) == {"clean": clean.num_rows}
