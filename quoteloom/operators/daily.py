@@ -12,6 +12,9 @@ from quoteloom.functions.numbers import QUOTE_VALUE, is_finite
 from quoteloom.functions.utc import utc_day
 from quoteloom.operators.latest import newest
 
+# All that these series need of a quote.
+VALUE_COLUMNS = ("instrument", *QUOTE_ORDER, "close", "rate")
+
 
 def valued_quotes(quotes: DataFrame, identifier: str = "id") -> DataFrame:
     """The dated quotes with a finite value, as ``instrument, date, <identifier>, value``."""

@@ -1,10 +1,13 @@
 """Merging loads into the quote store, and laying the store out as wide family tables.
 
-A *write* is a stored quote or a load in one common shape. It keeps all that decides between two
-writes, so merging is associative and idempotent: batches may come in any order, or twice.
+A *write* is a stored quote, a load or a collected quote in the shape of the store: the columns of
+``stored_quotes`` and its ``origin``. It keeps all that decides between two writes, so merging is
+associative and idempotent: batches may come in any order, or twice.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -12,42 +15,133 @@ from pyspark.sql import functions as F
 
 from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS
 from quoteloom.functions.numbers import FAMILY_VALUE, finite_or_null
+from quoteloom.functions.utc import EXACT_JSON_INSTANTS, day_start
 from quoteloom.operators.charts import line_series
+from quoteloom.operators.cleaning import check_quotes
 from quoteloom.operators.joins import merge
+from quoteloom.operators.landing import check_lines
 from quoteloom.operators.latest import latest_quotes, listed_records, newest
+from quoteloom.operators.replies import check_replies
 from quoteloom.sources.board import Board
 
 STORE_KEY = ("instrument", "date")
 
+# Where a write can come from. Of two that were written at the same time, the later origin wins.
+ORIGINS = ("stored", "load", "reply", "landing")
 
-def stored_writes(quotes: DataFrame) -> DataFrame:
-    """The dated stored quotes as writes."""
-    return _writes(
-        quotes, "created_at AS written_at", "bigint(NULL) AS load_id", "id", "true AS was_stored"
-    )
+DETAIL_FIELDS = ("type", "country", "source", "series_id")
 
 
-def loaded_writes(loads: DataFrame) -> DataFrame:
-    """The dated loads as writes."""
-    return _writes(
-        loads, "loaded_at AS written_at", "load_id", "string(NULL) AS id", "false AS was_stored"
-    )
+@dataclass(frozen=True)
+class Feed:
+    """How the rows of a table become writes; all but ``origin`` are SQL expressions.
+
+    ``number`` and ``place`` order the rows that were written at the same time. They make up the id
+    of those that have none.
+    """
+
+    origin: str
+    written_at: str
+    number: str | None = None
+    place: str = "0"
+
+    def id(self) -> Column:
+        """24 hexadecimal digits, as stored quotes have, which sort like ``number, place``."""
+        if self.number is None:
+            return F.col("id")
+        unsigned = f"lpad(hex({self.number} ^ shiftleft(1L, 63)), 16, '0')"
+        rank = ORIGINS.index(self.origin)
+        return F.expr(f"'{rank}' || {unsigned} || lpad(hex({self.place}), 7, '0')")
+
+    def writes(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """The rows as writes, undated ones too. Absent and non-finite fields are null."""
+
+        def field(name: str, kind: str, value: Column) -> Column:
+            return (value if name in rows.columns else F.lit(None).cast(kind)).alias(name)
+
+        return rows.select(
+            self.id().alias("id"),
+            "instrument",
+            (day_start("day") if "day" in rows.columns else F.col("date")).alias("date"),
+            *(field(name, "double", finite_or_null(name)) for name in NUMBER_FIELDS),
+            *(field(name, "string", F.col(name)) for name in ("unit_name", *DETAIL_FIELDS)),
+            F.expr(self.written_at).alias("created_at"),
+            F.lit(self.origin).alias("origin"),
+            F.lit(self.origin == "stored").alias("was_stored"),
+            *more,
+        )
+
+
+STORED = Feed("stored", "created_at")
+REPLIED = Feed("reply", "fetched_at", "reply_id", "coalesce(place + 1, 0)")
+LANDED = Feed("landing", "fetched_at", "coalesce(line_id, xxhash64(instrument, date))")
+
+# The tables that can be merged into the store.
+FEEDS = {
+    "stored_quotes": STORED,
+    "quote_store": STORED,
+    "quote_loads": Feed("load", "loaded_at", "load_id"),
+    "price_history": REPLIED,
+    "rate_series": REPLIED,
+    "collected_quotes": LANDED,
+    "landed_quotes": LANDED,
+    "filed_quotes": Feed("landing", "fetched_at", "xxhash64(file)", "line_no"),
+}
 
 
 def last_writes(writes: DataFrame) -> DataFrame:
-    """The last write of each instrument and date, whole; at equal times a load beats a quote.
+    """The last write of each instrument and date, whole: by time, then origin, then id.
 
-    ``was_stored`` tells whether the store had that instrument and date before any load.
+    ``was_stored`` tells whether the stored quotes have that instrument and date.
     """
-    precedence = ["written_at", "load_id", "id"]
-    winners = newest(writes, ["date", "instrument"], precedence, was_stored=F.max("was_stored"))
+    ranked = writes.withColumn("rank", F.array_position(F.lit(list(ORIGINS)), F.col("origin")))
+    precedence = ["created_at", "rank", "id"]
+    winners = newest(ranked, ["date", "instrument"], precedence, was_stored=F.max("was_stored"))
     return winners.select(*writes.columns)
 
 
 def with_action(merged: DataFrame) -> DataFrame:
     """The merged store with what the loads did to each row: inserted, updated or kept."""
-    action = "if(load_id IS NULL, 'kept', if(was_stored, 'updated', 'inserted'))"
-    return merged.selectExpr(*STORE_KEY, *QUOTE_FIELDS, "written_at", f"{action} AS action")
+    action = "if(origin = 'stored', 'kept', if(was_stored, 'updated', 'inserted')) AS action"
+    return merged.selectExpr(*STORE_KEY, *QUOTE_FIELDS, "created_at AS written_at", action)
+
+
+def check_candidates(tables: dict[str, DataFrame]) -> DataFrame:
+    """Stored quotes, provider replies and landing lines, parsed and cleaned, as writes.
+
+    What cannot be used has a ``reason``, and its ``content`` as text; in the others both are null.
+    """
+
+    def candidates(feed: Feed, rows: DataFrame, reason: str, content: str) -> DataFrame:
+        return feed.writes(rows, F.expr(reason).alias("reason"), F.expr(content).alias("content"))
+
+    readers = {
+        "stored_quotes": lambda rows: candidates(STORED, rows, "string(NULL)", "string(NULL)"),
+        "provider_replies": lambda rows: candidates(REPLIED, check_replies(rows), "reason", "text"),
+        "landing_lines": lambda rows: candidates(
+            LANDED, check_lines(rows), "nullif(status, 'ok')", "payload"
+        ),
+    }
+    parts = (readers[name](rows) for name, rows in tables.items())
+    checked = check_quotes(reduce(lambda upper, lower: upper.union(lower), parts))
+    fields = F.struct(*STORE_KEY, *QUOTE_FIELDS, *DETAIL_FIELDS, "created_at")
+    quote = F.to_json(fields, EXACT_JSON_INSTANTS)
+    content = F.when(F.isnotnull("reason"), F.col("content")).when(F.isnotnull("status"), quote)
+    verdict = {"content": content, "reason": F.coalesce("reason", "status")}
+    return checked.withColumns(verdict).drop("status")
+
+
+def with_served(merged: DataFrame, records: DataFrame) -> DataFrame:
+    """The merged store, telling which rows are the headline ``records`` of the board."""
+    shown = F.broadcast(records.selectExpr(*STORE_KEY, "true AS served"))
+    return merged.join(shown, list(STORE_KEY), "left").selectExpr(
+        *STORE_KEY,
+        *QUOTE_FIELDS,
+        *DETAIL_FIELDS,
+        "created_at AS written_at",
+        "origin",
+        "served IS NOT NULL AS served",
+    )
 
 
 def refreshed_records(merged: DataFrame, board: Board) -> DataFrame:
@@ -61,11 +155,6 @@ def refreshed_records(merged: DataFrame, board: Board) -> DataFrame:
     return listed_records(board.frame, latest)
 
 
-def undated_rows(quotes: DataFrame, loads: DataFrame) -> DataFrame:
-    """The quotes and loads that cannot be merged because they have no date, unchanged."""
-    return quotes.unionByName(loads, allowMissingColumns=True).where("date IS NULL")
-
-
 def revisions(quotes: DataFrame, loads: DataFrame) -> DataFrame:
     """Each stored quote (``_x``) beside each load (``_y``) of the same instrument and date.
 
@@ -141,9 +230,3 @@ def _dated_values(quotes: DataFrame, board: Board) -> DataFrame:
     dated = board.annotate(board.keep(quotes).where("date IS NOT NULL"), "section", "family")
     quote = F.struct("id", finite_or_null(FAMILY_VALUE).alias("value"))
     return dated.select("section", "instrument", "date", quote.alias("quote"))
-
-
-def _writes(rows: DataFrame, *origin: str) -> DataFrame:
-    numbers = (finite_or_null(field).alias(field) for field in NUMBER_FIELDS)
-    dated = rows.where("date IS NOT NULL")
-    return dated.select(*STORE_KEY, *numbers, "unit_name", *map(F.expr, origin))

@@ -1,38 +1,73 @@
-"""Jobs that keep the quote store, and all that is built from it, up to date."""
+"""Jobs that keep the quote store, and all that is built from it, up to date.
+
+They share one store, the versioned table ``quote_store``, and merge into it only the input files
+that it has not seen. It has all columns of ``stored_quotes``, and every report reads it in place of
+that table. The output folder may be the data folder itself.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import FX_SECTION, NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
 from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import store
+from quoteloom.operators.panel import aligned_panel
 from quoteloom.plans.shared_sql import finite_columns, line_series
 from quoteloom.plans.snapshot import publish_snapshot
 from quoteloom.session import side_by_side
 from quoteloom.sources.board import Board, read_board
 from quoteloom.sources.families import read_family, stack_families, write_families
+from quoteloom.sources.files import Location
+from quoteloom.sources.intake import Intake
 from quoteloom.sources.scratch import materialize, scratch_folder
-from quoteloom.sources.tables import read_quotes, read_table
+from quoteloom.sources.tables import SCHEMAS, empty_table, read_quotes, read_table, write_table
 from quoteloom.sources.versioned import VersionedTable, monthly_table
 
+# Files cover ranges of dates, as loads are mostly recent.
+_MERGE_KEYS = ("date", "instrument")
+
+_STORE_SCHEMA = f"{SCHEMAS['quote_store']}, origin string, was_stored boolean"
+_UNDATED_SCHEMA = f"{SCHEMAS['stored_quotes']}, load_id bigint, loaded_at timestamp"
+
 
 def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the staged loads into the quote store by instrument and date; the last write wins.
 
-    Keeps the versioned tables ``quote_store``, which the first run copies from the stored quotes,
-    and ``undated_rows``. Only the months that the loads touch are rewritten.
+    The stored quotes go into ``quote_store`` first. Then follow ``quote_loads`` and whatever tables
+    the collecting jobs have left in the data folder. Rows without a date go to ``undated_rows``.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    quotes, loads = read_quotes(spark, data_dir), read_table(spark, data_dir, "quote_loads")
-    target = monthly_table(spark, f"{output_dir}/quote_store", "date")
+    return store.with_action(_upsert(spark, data_dir, output_dir or scratch_folder(spark)))
 
-    def merge_dated() -> None:
-        if not target.exists():
-            target.replace(store.last_writes(store.stored_writes(quotes)))
-        target.merge(store.loaded_writes(loads), store.last_writes, store.STORE_KEY)
 
-    side_by_side(spark, merge_dated, lambda: _set_undated_aside(quotes, loads, output_dir))
-    return store.with_action(target.read())
+def collect_to_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Collect, clean, store and publish in one chain, from raw input to the snapshot.
+
+    Takes up the new files of ``stored_quotes``, ``provider_replies`` and ``landing_lines``. What is
+    unreadable or impossible goes to ``quarantine``, and the rest is merged into ``quote_store``,
+    from which the family tables and ``snapshot.json`` are then published. Returns the store.
+    """
+    output_dir, board = output_dir or scratch_folder(spark), read_board(spark, data_dir)
+    target = _quote_store(spark, output_dir)
+    names = ("stored_quotes", "provider_replies", "landing_lines")
+    intake = Intake(spark, data_dir, names, f"{output_dir}/quote_store/merged_files")
+    if tables := intake.new_rows():
+        checked = materialize(store.check_candidates(tables))
+        sound = checked.where("reason IS NULL").drop("reason", "content")
+        rejected = checked.where("reason IS NOT NULL").select("id", "origin", "reason", "content")
+        quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
+        side_by_side(
+            spark,
+            partial(target.merge, sound, store.last_writes, _MERGE_KEYS),
+            partial(quarantine.merge, rejected, _distinct, ["id"]),
+        )
+        intake.commit()
+
+    merged = target.create_if_absent(_STORE_SCHEMA).read()
+    return store.with_served(merged, _publish(merged, board, output_dir))
 
 
 def merge_stored_and_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +80,7 @@ def load_family_tables(
 ) -> DataFrame:
     """Build the wide family tables from the quote store, and return them stacked.
 
-    Writes ``wide_<section>.parquet`` for every section of the board, partitioned by year.
+    Writes ``wide_<section>.parquet`` for every section of the board, partitioned by month.
     """
     quotes, board = read_quotes(spark, data_dir), read_board(spark, data_dir)
     return stack_families(_build_families(quotes, board, output_dir or scratch_folder(spark)))
@@ -54,29 +89,13 @@ def load_family_tables(
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the loads, rebuild the family tables and publish the snapshot, all from one state.
 
-    Writes the versioned tables ``merged_quotes`` and ``undated_rows``, the family tables and, last
+    Writes the versioned tables ``quote_store`` and ``undated_rows``, the family tables and, last
     of all, ``snapshot.json``. A stopped run therefore leaves the previous snapshot in place, and is
     finished by running it again. Returns what changed for each board instrument.
     """
     output_dir = output_dir or scratch_folder(spark)
-    quotes, loads = read_quotes(spark, data_dir), read_table(spark, data_dir, "quote_loads")
     board = read_board(spark, data_dir)
-
-    target = monthly_table(spark, f"{output_dir}/merged_quotes", "date")
-    writes = store.stored_writes(quotes).union(store.loaded_writes(loads))
-    side_by_side(
-        spark,
-        lambda: target.replace(store.last_writes(writes)),
-        lambda: _set_undated_aside(quotes, loads, output_dir),
-    )
-
-    merged = target.read()
-    records, _ = side_by_side(
-        spark,
-        lambda: materialize(store.refreshed_records(merged, board)),
-        lambda: _build_families(merged, board, output_dir),
-    )
-    publish_snapshot(records, board, output_dir)
+    records = _publish(_upsert(spark, data_dir, output_dir), board, output_dir)
     return (
         records.withColumn("value", F.expr(FAMILY_VALUE))
         .fillna(0, ["n_dates", "n_new"])
@@ -84,16 +103,70 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def indicator_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Align all headline indicators by date, carrying each one's latest value forward.
+
+    Currencies come from the quote store, and the others from the family tables. Writes the table
+    ``indicator_panel``.
+    """
+    currencies = [name.upper() for name in SECTION_COLUMNS[FX_SECTION]]
+    columns = (f"if(instrument = '{name}', rate, NULL) AS {name.lower()}" for name in currencies)
+    quotes = read_quotes(spark, data_dir).where(F.col("instrument").isin(currencies))
+    rates = quotes.selectExpr("date", *columns)
+    others = (read_family(spark, data_dir, name) for name in SECTION_COLUMNS if name != FX_SECTION)
+    indicators = [name for names in SECTION_COLUMNS.values() for name in names]
+    panel = aligned_panel([rates, *others], indicators)
+    return write_table(panel, f"{output_dir or scratch_folder(spark)}/indicator_panel")
+
+
 def reconcile_family_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the family tables against the quote store, from which they are filled separately."""
     tables = [read_family(spark, data_dir, section) for section in SECTION_COLUMNS]
     return store.reconcile(read_quotes(spark, data_dir), read_board(spark, data_dir), tables)
 
 
-def _set_undated_aside(quotes: DataFrame, loads: DataFrame, output_dir: str) -> None:
-    undated = store.undated_rows(quotes, loads)
-    quarantine = VersionedTable(quotes.sparkSession, f"{output_dir}/undated_rows")
-    quarantine.create_if_absent(undated.schema).merge(undated, lambda rows: rows.distinct())
+def _quote_store(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return monthly_table(spark, f"{output_dir}/quote_store", "date")
+
+
+def _upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Merge all that is new in the data folder, and return the store."""
+    in_place = Location(spark, data_dir).uri() == Location(spark, output_dir).uri()
+    names = [name for name in store.FEEDS if not (in_place and name == "quote_store")]
+    intake = Intake(spark, data_dir, names, f"{output_dir}/quote_store/merged_files")
+    tables, target = intake.new_rows(), _quote_store(spark, output_dir)
+
+    def merge_dated() -> None:
+        stored = [name for name in tables if store.FEEDS[name] is store.STORED]
+        for batch in filter(None, (stored, [name for name in tables if name not in stored])):
+            parts = (store.FEEDS[name].writes(tables[name]) for name in batch)
+            writes = reduce(lambda upper, lower: upper.union(lower), parts)
+            target.merge(writes.where("date IS NOT NULL"), store.last_writes, _MERGE_KEYS)
+
+    def set_undated_aside() -> None:
+        undated = empty_table(spark, _UNDATED_SCHEMA)
+        for name in tables.keys() & {"stored_quotes", "quote_loads"}:
+            undated = undated.unionByName(tables[name].where("date IS NULL"), True)
+        VersionedTable(spark, f"{output_dir}/undated_rows").merge(undated, _distinct)
+
+    side_by_side(spark, merge_dated, set_undated_aside)
+    intake.commit()
+    return target.create_if_absent(_STORE_SCHEMA).read()
+
+
+def _publish(merged: DataFrame, board: Board, output_dir: str) -> DataFrame:
+    """Write the family tables and then the snapshot; returns the headline records."""
+    records, _ = side_by_side(
+        merged.sparkSession,
+        lambda: materialize(store.refreshed_records(merged, board)),
+        lambda: _build_families(merged, board, output_dir),
+    )
+    publish_snapshot(records, board, output_dir)
+    return records
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 def _build_families(quotes: DataFrame, board: Board, output_dir: str) -> dict[str, DataFrame]:
@@ -177,3 +250,29 @@ SELECT instrument, count(*) FILTER (NOT off) AS n_agreeing, count(*) FILTER (off
        count(*) FILTER (NOT in_store) AS n_only_in_table, max(difference) AS largest_difference
 FROM dates GROUP BY instrument
 """
+
+_INDICATORS = [name for names in SECTION_COLUMNS.values() for name in names]
+_RATES = ", ".join(
+    f"if(instrument = '{name.upper()}', rate, NULL) AS {name}"
+    for name in SECTION_COLUMNS[FX_SECTION]
+)
+_OTHER_FAMILIES = " UNION ALL BY NAME ".join(
+    f"FROM wide_{section}" for section in SECTION_COLUMNS if section != FX_SECTION
+)
+
+INDICATOR_PANEL_SQL = f"""
+WITH stacked AS (
+    SELECT date, {_RATES} FROM stored_quotes WHERE instrument IN ('USD', 'JPY', 'EUR', 'CNY')
+    UNION ALL BY NAME {_OTHER_FAMILIES}
+),
+seen AS (
+    SELECT date, max(COLUMNS(* EXCLUDE date))
+    FROM (SELECT date, {finite_columns(_INDICATORS)} FROM stacked)
+    WHERE date IS NOT NULL GROUP BY date
+)
+SELECT date, {", ".join(f"arg_max({name}, date) OVER past AS {name}" for name in _INDICATORS)},
+       list_count([{", ".join(_INDICATORS)}])::INT AS n_observed,
+       least({", ".join(f"max(date) FILTER ({name} NOT NULL) OVER past" for name in _INDICATORS)})
+           AS oldest_date
+FROM seen WINDOW past AS (ORDER BY date)
+"""

@@ -1,0 +1,52 @@
+"""Telling the input files that a job has taken up already from those that are new or changed."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteloom.sources.tables import locate, read_files
+from quoteloom.sources.versioned import VersionedTable
+
+
+class Intake:
+    """The files of some tables of a data folder that a ledger lacks, by path, size and time.
+
+    Tables that the folder does not have are skipped, but it must have one. Call ``commit`` after
+    the rows are stored; if the job stops before, the next run gets them again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str], ledger_path: str):
+        located = {name: locate(spark, data_dir, name) for name in names}
+        self._tables = {name: found for name, found in located.items() if found}
+        if not self._tables:
+            raise FileNotFoundError(f"{data_dir} has none of the tables {', '.join(located)}")
+        self._spark = spark
+        self._ledger = VersionedTable(spark, ledger_path)
+        files = reduce(lambda some, more: some.union(more), map(self._listing, self._tables))
+        if self._ledger.exists():
+            files = files.join(self._ledger.read(), files.columns, "left_anti")
+        self._new_files = files.toArrow()
+
+    def new_rows(self) -> dict[str, DataFrame]:
+        """The rows of the new files, for every table that has any."""
+        paths = {}
+        for file in self._new_files.to_pylist():
+            paths.setdefault(file["table"], []).append(file["path"])
+        return {
+            name: read_files(self._spark, name, paths[name], file_format)
+            for name, (_, file_format) in self._tables.items()
+            if name in paths
+        }
+
+    def commit(self) -> None:
+        """Enter the new files in the ledger."""
+        if self._new_files.num_rows:
+            files = self._spark.createDataFrame(self._new_files).coalesce(1)
+            self._ledger.create_if_absent(files.schema).append(files)
+
+    def _listing(self, name: str) -> DataFrame:
+        """No content is read, as that column is not selected."""
+        files = self._spark.read.load(self._tables[name][0], "binaryFile", recursiveFileLookup=True)
+        return files.select(F.lit(name).alias("table"), "path", "length", "modificationTime")

@@ -1,15 +1,14 @@
 """Tables that follow the arriving loads: each load once, and alerts on large moves."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.operators.daily import daily_prices
+from quoteloom.operators.daily import VALUE_COLUMNS, daily_prices
+from quoteloom.operators.joins import look_up
 from quoteloom.operators.trends import move_alerts
 from quoteloom.plans.shared_sql import DAILY_PRICES
-from quoteloom.sources.scratch import materialize, scratch_folder
+from quoteloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from quoteloom.sources.tables import read_quotes, stream_table
-from quoteloom.sources.versioned import VersionedTable
+from quoteloom.sources.versioned import VersionedTable, monthly_table
 from quoteloom.streaming.runner import catch_up
 
 ALERT_SCHEMA = (
@@ -38,18 +37,20 @@ def stream_move_alerts(
     """Raise an alert for each load more than 2% from the last value stored for an earlier day.
 
     Alerts are appended to ``move_alerts``. That table also tells which loads are redeliveries, so
-    quiet loads leave no state behind.
+    quiet loads leave no state behind. A batch shuffles only the baselines of its own instruments,
+    and reads only the months of the table in which it has alerts.
     """
     path = f"{output_dir or scratch_folder(spark)}/move_alerts"
     loads = stream_table(spark, data_dir, "quote_loads")
-    table = VersionedTable(spark, path).create_if_absent(ALERT_SCHEMA)
-
-    # The store is reduced once per run, and only if there is a batch to check.
-    baselines = cache(lambda: materialize(daily_prices(read_quotes(spark, data_dir)).drop("id")))
+    table = monthly_table(spark, path, "date").create_if_absent(ALERT_SCHEMA)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts = move_alerts(batch, baselines())
-        table.append(alerts.join(table.read(), "load_id", "left_anti"), batch_id)
+        with scratch_scope(spark):
+            instruments = materialize(batch.select("instrument").distinct())
+            quotes = read_quotes(spark, data_dir).select(*VALUE_COLUMNS)
+            baselines = daily_prices(look_up(quotes, instruments, ["instrument"]))
+            alerts = materialize(move_alerts(batch, baselines))
+            table.append(alerts.join(table.read_beside(alerts), "load_id", "left_anti"), batch_id)
 
     catch_up(loads.select("load_id", "instrument", "date", "close", "rate"), path, store_batch)
     return table.read()
