@@ -1,4 +1,4 @@
-"""Reports that fit models: of returns, of volatility, of segments and of missing prices."""
+"""Reports that fit models: of returns, volatility, factors, segments and missing prices."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from quoteloom.catalog import SECTION_COLUMNS
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.functions.utc import utc_day
-from quoteloom.models import autoregression, gap_fill, large_moves, segments, volatility
-from quoteloom.operators.daily import daily_returns
+from quoteloom.models import (
+    autoregression,
+    factors,
+    forecast,
+    gap_fill,
+    large_moves,
+    segments,
+    volatility,
+)
+from quoteloom.operators.daily import VALUE_COLUMNS, daily_returns
+from quoteloom.operators.joins import look_up
 from quoteloom.plans.shared_sql import DAILY_RETURNS
+from quoteloom.sources.board import read_board
 from quoteloom.sources.families import read_family
-from quoteloom.sources.scratch import materialize
-from quoteloom.sources.tables import read_quotes
+from quoteloom.sources.scratch import materialize, scratch_folder
+from quoteloom.sources.tables import read_quotes, read_table, write_table
 
 SEGMENT_BENCHMARKS = ("USD", "SP500", "GOLD", "CRUDE_OIL")
 SEGMENTS = 5
@@ -47,6 +57,32 @@ def instrument_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.with_segment(profiles, profiles.drop("instrument").columns, SEGMENTS)
 
 
+def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the three movements that explain most of all returns, and who follows them how far."""
+    return factors.factor_loadings(daily_returns(read_quotes(spark, data_dir)))
+
+
+def currency_forecast_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast every currency's daily return from the headline indicators, over the last year.
+
+    Writes ``currency_forecasts``, and in ``forecast_scores`` how good each month's were.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    board = read_board(spark, data_dir)
+    listed = read_table(spark, data_dir, "instruments")
+    currencies = listed.where("family = 'fx'").select("instrument")
+    wanted = materialize(currencies.union(board.frame.select("instrument")).distinct())
+    quotes = read_quotes(spark, data_dir).select(*VALUE_COLUMNS)
+    returns = materialize(daily_returns(look_up(quotes, wanted, ["instrument"])))
+
+    replayed = forecast.backtest(returns.join(currencies, "instrument"), returns, board.instruments)
+    forecasts = write_table(replayed, f"{output_dir}/currency_forecasts")
+    write_table(forecast.monthly_scores(forecasts), f"{output_dir}/forecast_scores")
+    return forecasts
+
+
 def learned_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the outages of the silver price from the other commodities.
 

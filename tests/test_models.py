@@ -9,15 +9,18 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from quoteloom.models import large_moves, segments
+from quoteloom.models import forecast, gap_fill, large_moves, segments
 from quoteloom.plans import models
+from quoteloom.plans.shared_sql import DAILY_RETURNS
 from tests import awkward
 from tests.support import (
     assert_same_rows,
+    assert_same_table,
     on_all_tables,
     on_tables,
     return_matrix,
     rows_of,
+    run_sql,
     write_folder,
 )
 
@@ -136,7 +139,7 @@ def test_fewer_distinct_points_give_fewer_segments(spark):
     assert sorted(segment for _, segment in found) == [0, 1, 2]
 
 
-def test_many_points_are_segmented_through_a_coarse_summary(spark):
+def test_far_apart_blobs_become_the_segments(spark):
     blobs = spark.range(30_000).selectExpr(
         "id % 5 AS blob", "id % 5 * 0.4D - 0.9D + rand(1) * 0.2D AS x", "rand(2) * 0.3D AS y"
     )
@@ -144,6 +147,24 @@ def test_many_points_are_segmented_through_a_coarse_summary(spark):
     assert sorted(row.segment for row in found) == list(range(5))
 
 
+def test_thousands_of_close_profiles_get_five_tight_segments(spark):
+    points = 0.9 + np.random.default_rng(2).normal(0, 1e-4, (6_000, 4)) * [1, 2, 3, 4]
+    table = spark.createDataFrame(pa.table(list(points.T), list("abcd")))
+    found = segments.with_segment(table, "abcd", 5).toPandas()
+    assert set(found.segment) == set(range(5))
+    tightness = spread(found[list("abcd")].to_numpy(), found.segment.to_numpy())
+    assert tightness <= 1.1 * best_spread(points, tries=20)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 1)
+    monkeypatch.setattr(large_moves, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="settle"):
+        segments.with_segment(spark.range(50).selectExpr("sqrt(id) AS x"), "x", 2)
+    with pytest.raises(RuntimeError, match="settle"):
+        models.large_move_model(spark, awkward_dir)
+
+
 def silver_rows(data_dir: str) -> pd.DataFrame:
     rows = pd.read_parquet(f"{data_dir}/wide_commodities.parquet").dropna(subset="date")
     rows = rows.sort_values("date", ignore_index=True).replace([np.inf, -np.inf], np.nan)
@@ -167,6 +188,17 @@ def test_gap_estimates_beat_a_straight_line(result, data_dir):
     assert (estimates.estimate - estimates.actual).abs().mean() <= 0.9 * line_error
 
 
+def test_estimates_of_single_cells_beat_a_straight_line_too(spark, sample_dir):
+    rows = silver_rows(sample_dir).drop(columns="hidden")
+    rows["actual"] = rows.silver.where(rows.index % 9 == 4)
+    rows["silver"] = rows.silver.mask(rows.actual.notna())
+    line_error = (rows.silver.interpolate() - rows.actual).abs().mean()
+
+    others = ["gold", "copper", "crude_oil", "brent_oil"]
+    found = gap_fill.estimate_gaps(spark.createDataFrame(pa.table(rows)), "silver", others)
+    assert found.selectExpr("avg(abs(estimate - actual))").first()[0] <= 0.9 * line_error
+
+
 @on_tables(["awkward"], models.learned_gap_fill)
 def test_hidden_prices_have_no_influence_on_the_estimates(result, spark, tmp_path):
     altered = [
@@ -176,3 +208,51 @@ def test_hidden_prices_have_no_influence_on_the_estimates(result, spark, tmp_pat
     again = models.learned_gap_fill(spark, write_folder(tmp_path, {"wide_commodities": altered}))
     estimates = ["date", "estimate"]
     assert_same_rows(rows_of(again.select(estimates)), result.select(estimates).to_pylist())
+
+
+@on_all_tables(models.market_factors)
+def test_loadings_equal_those_of_a_singular_value_decomposition(result, data_dir):
+    returns = return_matrix(data_dir)
+    returns = returns.loc[:, (returns.count() >= 20) & (returns.abs().sum() > 0)]
+    found = result.to_pandas().set_index("instrument").sort_index()
+    assert found.n.to_dict() == returns.count().to_dict()
+    if len(found):
+        vectors = returns.fillna(0).to_numpy()
+        left, strengths, _ = np.linalg.svd((vectors / np.linalg.norm(vectors, axis=0)).T)
+        loadings = left[:, :3] * strengths[:3] * np.sign(left[:, :3].sum(axis=0))
+        np.testing.assert_allclose(found.filter(like="loading"), loadings, atol=1e-9)
+        np.testing.assert_allclose(found.explained, (loadings**2).sum(axis=1), atol=1e-9)
+
+
+@on_all_tables(models.currency_forecast_backtest)
+def test_every_currency_return_of_the_last_year_gets_a_forecast(result, data_dir):
+    targets = f"""
+        WITH {DAILY_RETURNS}
+        SELECT instrument, day, log_return AS actual
+        FROM returns JOIN instruments USING (instrument)
+        WHERE family = 'fx' QUALIFY day >= max(day) OVER () - 365
+    """
+    assert_same_table(result.drop_columns("forecast"), run_sql(targets, data_dir))
+    assert np.isfinite(result["forecast"].to_numpy()).all()
+
+
+@on_tables(["sample"], models.currency_forecast_backtest)
+def test_forecasts_of_the_headline_currencies_mostly_have_the_right_sign(result):
+    rows = result.to_pandas().query("instrument in ['USD', 'JPY', 'EUR', 'CNY'] and actual != 0")
+    assert len(rows) >= 800
+    assert (np.sign(rows.forecast) == np.sign(rows.actual)).mean() >= 0.6
+
+
+def test_a_forecast_does_not_depend_on_its_own_or_later_days(spark, awkward_dir):
+    returns = return_matrix(awkward_dir).stack().rename("log_return").reset_index()
+    turn = returns.day.max() - timedelta(days=45)
+    altered = returns.assign(log_return=returns.log_return.where(returns.day < turn, 0.5))
+
+    def up_to_the_turn(table: pd.DataFrame) -> list[dict]:
+        frame = spark.createDataFrame(pa.table(table))
+        found = forecast.backtest(
+            frame.where("instrument = 'JPY'"), frame, ["SP500", "JPY", "RICE"]
+        )
+        return [row for row in rows_of(found.drop("actual")) if row["day"] <= turn]
+
+    assert_same_rows(up_to_the_turn(altered), up_to_the_turn(returns))
