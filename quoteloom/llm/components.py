@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, nodes: int | None = None) -> DataFram
     ``nodes``, a rough number of them, decides how the work is split.
     """
     # The root of a huge component gets up to parts ** 2 edges; this keeps that to a part's share.
-    parts = SHUFFLE_PARTITIONS.get(edges.sparkSession) if nodes is None else int(nodes ** (1 / 3)) + 1
+    parts = SHUFFLE_PARTITIONS.get(
+        edges.sparkSession
+    ) if nodes is None else int(nodes ** (1 / 3)) + 1
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, _POOL_BYTES):

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import map_columns, pack_binary, unpack_binary
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import with_row_numbers
-from quoteloom.llm.groups import attach, with_group_totals
 from quoteloom.llm.link_counts import count_links, unit_vectors
+from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.scratch import materialize
 
@@ -71,14 +71,16 @@ class ProjectionPasses:
             "pass", "key", F.hash("pass", "content").alias("tie"), "node", "sketch"
         )
         # Partitions are kept far longer than a window, which can then span two of them at most.
-        partitions = min(SHUFFLE_PARTITIONS.get(nodes.sparkSession), count * passes // (64 * self.window) + 1)
+        most = count * passes // (64 * self.window) + 1
+        partitions = min(SHUFFLE_PARTITIONS.get(nodes.sparkSession), most)
         order = ("pass", "key", "tie")
         in_order = entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
         suspects = in_order.select("node", "sketch").mapInArrow(
             self._screen, "part int, block int, place int, node bigint"
         )
         blocks = suspects.join(nodes.select("node", "embedding"), "node").groupBy("part", "block")
-        return blocks.applyInArrow(lambda rows: self._verify(rows), "a bigint, b bigint, cosine double")
+        schema = "a bigint, b bigint, cosine double"
+        return blocks.applyInArrow(lambda rows: self._verify(rows), schema)
 
     @property
     def _agreement(self) -> float:
@@ -115,7 +117,8 @@ class ProjectionPasses:
             sketches = unpack_binary(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1)
             sketches, is_suspect = np.ascontiguousarray(sketches.T), np.zeros(len(rows), bool)
             for step in range(1, window + 1):
-                is_close = np.bitwise_count(sketches[:, step:] ^ sketches[:, :-step]).sum(0) <= limit
+                distances = np.bitwise_count(sketches[:, step:] ^ sketches[:, :-step]).sum(axis=0)
+                is_close = distances <= limit
                 is_suspect[step:] |= is_close
                 is_suspect[:-step] |= is_close
             yield members(part, block, np.flatnonzero(is_suspect), rows)
@@ -135,7 +138,8 @@ class ProjectionPasses:
             i, j = np.nonzero(cosines >= self.threshold)
             a, b = nodes[rows[i]], nodes[rows[j]]
             in_window = abs(places[rows[i]] - places[rows[j]]) <= self.window
-            found.append(pa.table({"a": a, "b": b, "cosine": cosines[i, j]}).filter(in_window & (a < b)))
+            pairs = pa.table({"a": a, "b": b, "cosine": cosines[i, j]})
+            found.append(pairs.filter(in_window & (a < b)))
         return pa.concat_tables(found)
 
 
@@ -151,7 +155,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None =
     is_usable = F.expr(
         "exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('infinity'))"
     )
-    digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(f"half{half}") for half in (1, 2)))
+    digest = F.expr("struct(xxhash64(1, embedding) AS high, xxhash64(2, embedding) AS low)")
     vectors = vectors.select("vec_id", "embedding", F.when(is_usable, digest).alias("content"))
     nodes = with_row_numbers(
         vectors.where("content IS NOT NULL")
@@ -181,7 +185,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None =
     return (
         attach(rows, outcomes, "content", "row_number")
         .selectExpr(
-            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+            "vec_id",
+            "coalesce(n_links, 0) AS n_links",
+            "coalesce(component_id, vec_id) AS component_id",
         )
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

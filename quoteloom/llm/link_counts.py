@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import map_columns
-from quoteloom.llm.groups import attach, with_group_totals
+from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.settings import TILE_SIZE
 from quoteloom.sources.scratch import materialize
 
@@ -51,8 +51,9 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
     tiled = _tiled(materialize(_with_core(large, threshold, tile_size)), tile_size)
     partners = "if(is_core, rim_tiles, rim_tiles + core_tiles)"
-    paired = tiled.where(f"{partners} > 0").selectExpr("*", f"explode(sequence(0, {partners} - 1)) AS other")
-    paired = paired.selectExpr("root", "least(tile, other)", "greatest(tile, other)", "tile", *_CARRIED)
+    other = f"explode(sequence(0, {partners} - 1)) AS other"
+    cell = ("root", "least(tile, other)", "greatest(tile, other)", "tile")
+    paired = tiled.where(f"{partners} > 0").selectExpr("*", other).selectExpr(*cell, *_CARRIED)
     within_core = tiled.where("is_core").selectExpr("node", "core_copies - copies")
     counts = _count_in_cells(cells.union(paired), threshold).union(within_core)
     return counts.groupBy("node").agg(F.sum("links").alias("links"))

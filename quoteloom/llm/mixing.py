@@ -38,7 +38,8 @@ def prose_quality() -> Column:
 
 def measure(docs: DataFrame, size: Column, quality: Column) -> DataFrame:
     """Store the narrow rows from which a mix of ``docs`` is planned."""
-    return materialize(docs.select("doc_id", "source", size.alias("size"), quality.alias("quality")))
+    rows = docs.select("doc_id", "source", size.alias("size"), quality.alias("quality"))
+    return materialize(rows)
 
 
 @dataclass(frozen=True)
@@ -69,9 +70,8 @@ class Mix:
         # Whatever the qualities, a band holds less than 1 / partitions of its source.
         partitions = SHUFFLE_PARTITIONS.get(rows.sparkSession)
         keyed = keyed.withColumn("band", F.floor(F.log("key") * partitions))
-        bands = materialize(
-            keyed.groupBy("origin", "band").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
-        )
+        totals = (F.sum("size").alias("size"), F.max("key").alias("key"))
+        bands = materialize(keyed.groupBy("origin", "band").agg(*totals))
         sources = bands.groupBy("origin").agg(F.sum("size").alias("source_size"))
         targets = _with_targets(_with_weights(sources, weights), budget_ratio, max_epochs)
         plan = targets.join(_last_keys(keyed, bands, targets), "origin", "left")
@@ -98,7 +98,8 @@ class Mix:
 
     def draw(self, docs: DataFrame, quality: Column) -> DataFrame:
         """The mixed corpus: every row, with all its columns, as often as the mix takes it."""
-        keyed = docs.select(_origin(), _sampling_key(quality, self.seed), F.struct("*").alias("row"))
+        row = F.struct("*").alias("row")
+        keyed = docs.select(_origin(), _sampling_key(quality, self.seed), row)
         repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
         return self._with_copies(keyed).select("row", repeats).select("row.*")
 
@@ -130,7 +131,8 @@ def _with_weights(
         weight = F.get(F.lit([0.0, *values]), F.array_position(names, F.col("origin")).cast("int"))
     else:
         order = ["unnamed", "name"]
-        sources = sources.selectExpr("*", "origin.source IS NULL AS unnamed", "origin.source AS name")
+        name = F.col("origin.source")
+        sources = sources.withColumns({"unnamed": name.isNull(), "name": name})
         sources = with_position(sources, Chunks.of(sources, None, order), order)
         weight = F.get(F.lit(values), (F.col("pos") % len(values)).cast("int"))
     return materialize(sources.select("origin", "source_size", weight.alias("weight")))
@@ -159,7 +161,8 @@ def _last_keys(keyed: DataFrame, bands: DataFrame, targets: DataFrame) -> DataFr
 
     Prefix sums run over the bands of keys first, then over the rows of the band that ends it.
     """
-    earlier = Window.partitionBy("origin").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    by_band = Window.partitionBy("origin").orderBy("band")
+    earlier = by_band.rowsBetween(Window.unboundedPreceding, -1)
     final_bands = materialize(
         bands.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .withColumn("key_before", F.max("key").over(earlier))

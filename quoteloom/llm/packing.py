@@ -155,7 +155,8 @@ class Packer:
             "doc_ids": pa.ListArray.from_arrays(lists, doc_ids),
             "doc_offsets": pa.ListArray.from_arrays(lists, offsets[order]),
         }
-        return dict(zip(_MATRICES, (cu_seqlens, ids, positions), strict=True)), pa.record_batch(index)
+        matrices = {"cu_seqlens": cu_seqlens, "input_ids": ids, "position_ids": positions}
+        return matrices, pa.record_batch(index)
 
     def _tokens(self, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all documents and their bounds. The cast fails if an id does not fit."""

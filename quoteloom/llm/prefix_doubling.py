@@ -60,7 +60,7 @@ class PrefixDoubling:
     task_positions: int = 1 << 20
 
     def repeats(self, pieces: DataFrame) -> DataFrame:
-        """For stored pieces ``position, text``: the runs ``position, length`` that start earlier."""
+        """For stored pieces ``position, text``: the runs ``position, length`` that are repeats."""
         seeds = self._by_block(pieces, partial(self._seeds, self._crowded_buckets(pieces)), _SEEDS)
         ranked = _sort_and_rank(seeds, self._seed_keys)
         covered = self.seed
@@ -77,11 +77,12 @@ class PrefixDoubling:
         return blocks.applyInArrow(lambda block: work(block), schema)
 
     def _seeds(self, crowded: np.ndarray, pieces: pa.Table) -> pa.Table:
-        """Neighbouring seeds mostly share their least short substring, and so a bucket and a row."""
+        """Neighbouring seeds mostly share their least short substring, and so a row."""
         pieces = pieces.sort_by("position")
         data, offsets = unpack_binary(pieces["text"].combine_chunks())
         counts = np.diff(offsets) - self.seed + 1
-        places, positions = ranges(offsets[:-1], counts), ranges(pieces["position"].to_numpy(), counts)
+        places = ranges(offsets[:-1], counts)
+        positions = ranges(pieces["position"].to_numpy(), counts)
         is_first, links = _link_copies(positions, gram_words(data, places, self.seed))
         places, positions = places[is_first], positions[is_first]
 
@@ -214,8 +215,8 @@ def _with_links(links: pa.Table, runs: pa.Table) -> pa.Table:
 
 
 def _runs(positions: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-    """Where runs start, and a row for each. In a run the bucket stays, and all else goes up by 1."""
-    steady = (values if name == "bucket" else values - positions for name, values in columns.items())
+    """Where runs start, and a row for each. In a run the bucket stays and all else counts up."""
+    steady = (v if name == "bucket" else v - positions for name, v in columns.items())
     starts = run_starts(positions - np.arange(len(positions)), *steady)
     lengths = np.diff(starts, append=len(positions)).astype(np.int32)
     firsts = {name: values[starts] for name, values in columns.items()}

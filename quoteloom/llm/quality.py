@@ -72,7 +72,8 @@ class QualityClassifier:
         schema = "features array<int>, values array<float>"
         table = map_columns(sample, ["text", "tags"], extract, schema).toArrow().sort_by("order")
         features, values = (table[name].combine_chunks() for name in ("features", "values"))
-        rows = SparseRows(*(x.to_numpy() for x in (features.offsets, features.values, values.values)))
+        arrays = (features.offsets, features.values, values.values)
+        rows = SparseRows(*(array.to_numpy() for array in arrays))
         machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), _WIDTH, **options)
         return cls(machine, tuple(metadata))
 

@@ -98,7 +98,8 @@ def packed_sequences(
     The first id after the vocabulary ends each document and pads the sequences.
     """
     folder, tokenizer = f"{output_dir or scratch_folder(spark)}/packed", byte_bpe.Tokenizer.load()
-    packer = packing.Packer(2048, end_id=tokenizer.vocabulary_size, pad_id=tokenizer.vocabulary_size)
+    free_id = tokenizer.vocabulary_size
+    packer = packing.Packer(sequence_length=2048, end_id=free_id, pad_id=free_id)
     packer.write_texts(_documents(spark, data_dir), tokenizer, folder)
     return packing.read_sequences(spark, folder)
 
@@ -175,3 +176,16 @@ EXACT_DUPLICATES_SQL = """
     FROM digests
     WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               sha1(coalesce(html, '')) AS payload_digest,
+               if(payload_bytes < 1000, page_id, max(page_id) OVER (PARTITION BY html)) AS holder
+        FROM pages
+    )
+    SELECT page_id, payload_bytes, payload_digest,
+           if(holder = page_id, 'response', 'revisit') AS record_type,
+           nullif(holder, page_id) AS refers_to
+    FROM payloads
+"""

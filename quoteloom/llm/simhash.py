@@ -2,8 +2,8 @@
 
 For a distance of k bits, fingerprints are cut into k // 2 + 1 segments, one of which then differs
 by one bit at most (Zhang et al., "HmSearch", 2013). Every distinct segment is indexed under its
-variants with one bit replaced by a wildcard, and an equality join of the variants finds the segments
-one bit apart. The fingerprints behind equal and neighbouring segments are then verified.
+variants with one bit replaced by a wildcard, and an equality join of the variants finds the
+segments one bit apart. The fingerprints behind equal and neighbouring segments are then verified.
 
 Copies share a fingerprint and are linked once. A variant belongs to two segments at most, so that
 join has no hot key. The fingerprints of a crowded segment are not paired at all: they are linked,
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import map_columns
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, with_row_numbers
-from quoteloom.llm.groups import attach, with_group_totals
 from quoteloom.llm.words import word_slices
+from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.sources.scratch import materialize
 
 _BITS = 64
@@ -88,9 +88,8 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowd_size: int) -> Da
         raise ValueError(f"max_distance must lie between 0 and 6, not {max_distance}")
     cuts = np.linspace(0, _BITS, max_distance // 2 + 2).astype(int).tolist()
     segments = rows.select("fingerprint").distinct().withColumn("segment", _segments(cuts))
-    members = materialize(
-        with_group_totals(segments, "segment", "fingerprint", {"crowded": F.count("*") > crowd_size})
-    )
+    crowding = {"crowded": F.count("*") > crowd_size}
+    members = materialize(with_group_totals(segments, "segment", "fingerprint", crowding))
     # A crowded segment has an empty list.
     postings = members.groupBy("segment").agg(
         F.expr("collect_list(fingerprint) FILTER (WHERE NOT crowded)").alias("prints")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import map_batches, map_columns, scramble, slices, unpack_binary
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, whole_text, with_row_numbers
 from quoteloom.llm.grams import first_equal, gram_hashes, sliding_min
-from quoteloom.llm.groups import broadcast_if_small, with_group_totals
 from quoteloom.llm.prefix_doubling import PrefixDoubling
 from quoteloom.operators.chunks import Chunks
+from quoteloom.operators.groups import broadcast_if_small, with_group_totals
 from quoteloom.operators.interpolation import with_position
 from quoteloom.sources.scratch import materialize
 
@@ -47,17 +47,18 @@ def remove_repeats(
     if min(window, seed_bytes, piece_windows) < 1:
         raise ValueError("window, seed_bytes and piece_windows must be at least 1")
     docs = docs.select("doc_id", whole_text().alias("text"))
-    doubling = PrefixDoubling(window, min(seed_bytes, window), piece_windows + window, task_positions)
+    seed, stride = min(seed_bytes, window), piece_windows + window
+    doubling = PrefixDoubling(window, seed, stride, task_positions)
 
     long_docs = docs.where(F.octet_length("text") >= window)
     catalogue = _catalogue(long_docs)
     texts = keep_rows(long_docs, catalogue).select(identity(), text_bytes())
-    stretches = _doubtful_stretches(texts, window, doubling.seed, piece_windows)
-    pieces = _lay_out(stretches, catalogue.where("kept"), window, doubling.stride)
+    stretches = _doubtful_stretches(texts, window, seed, piece_windows)
+    pieces = _lay_out(stretches, catalogue.where("kept"), window, stride)
     repeats = doubling.repeats(materialize(_piece_texts(texts, pieces)))
 
     found = (
-        repeats.withColumn("skip", F.col("position") % doubling.stride)
+        repeats.withColumn("skip", F.col("position") % stride)
         .withColumn("position", F.expr("position - skip"))
         .join(pieces.drop("end"), "position")
         .selectExpr("doc", "int(start + skip)", f"int(start + skip + length + {window - 1})")
@@ -70,9 +71,10 @@ def remove_repeats(
 
 
 def _catalogue(docs: DataFrame) -> DataFrame:
-    """For every row: whether an earlier document has its text, and whether it is the one to rank."""
+    """For every row: whether an earlier document has its text, and whether it is to be ranked."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    rows = with_row_numbers(docs.select(identity(), F.octet_length("text").alias("n_bytes"), digest))
+    size = F.octet_length("text").alias("n_bytes")
+    rows = with_row_numbers(docs.select(identity(), size, digest))
     first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "row_number"))
     return materialize(
         with_group_totals(rows, "digest", "row_number", {"first": first}).selectExpr(
@@ -160,15 +162,20 @@ def _lay_out(stretches: DataFrame, documents: DataFrame, window: int, stride: in
     order = ["unnamed", "doc_id", "text_hash", "start"]
     return materialize(
         with_position(pieces, Chunks.of(pieces, None, order), order).selectExpr(
-            "struct(doc_id, text_hash) AS doc", "start", "end", f"bigint(pos) * {stride} AS position"
+            "struct(doc_id, text_hash) AS doc",
+            "start",
+            "end",
+            f"bigint(pos) * {stride} AS position",
         )
     )
 
 
 def _piece_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    def cut_one(text: bytes, listed: list[dict]) -> list[tuple[int, bytes]]:
+        return [(piece["position"], text[piece["start"] : piece["end"]]) for piece in listed]
+
     def cut(texts: pa.Array, lists: pa.Array) -> list[list]:
-        pairs = zip(texts.to_pylist(), lists.to_pylist(), strict=True)
-        return [[[(p["position"], text[p["start"] : p["end"]]) for p in some] for text, some in pairs]]
+        return [list(map(cut_one, texts.to_pylist(), lists.to_pylist()))]
 
     wanted = texts.join(_per_document(pieces, "position", "start", "end"), "doc").drop("doc")
     schema = "pieces array<struct<position: bigint, text: binary>>"
@@ -177,7 +184,8 @@ def _piece_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _per_document(stored: DataFrame, *columns: str) -> DataFrame:
     """``doc, listed``. A list is never longer than its document."""
-    lists = stored.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("listed"))
+    listed = F.sort_array(F.collect_list(F.struct(*columns))).alias("listed")
+    lists = stored.groupBy("doc").agg(listed)
     return broadcast_if_small(lists, stored.count())
 
 

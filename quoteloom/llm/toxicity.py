@@ -156,7 +156,8 @@ def _best(
     """The most precise term, with its strength, that raises the log likelihood by enough."""
     strength = (toxic + 0.5) / (toxic + clean + 1)
     gain = toxic * np.log(strength / rate) + clean * np.log((1 - strength) / (1 - rate))
-    is_telling = (toxic >= _LEAST_SUPPORT) & (gain >= least_gain) & (strength >= max(precision, rate))
+    is_precise = strength >= max(precision, rate)
+    is_telling = is_precise & (toxic >= _LEAST_SUPPORT) & (gain >= least_gain)
     if not is_telling.any():
         return None
     term = int(np.argmax(is_telling * toxic / (toxic + clean + _IMAGINED_CLEAN)))

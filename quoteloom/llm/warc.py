@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from quoteloom.llm.batches import BATCH_BYTES, map_batches, slices
 from quoteloom.llm.corpus import text_bytes
-from quoteloom.llm.groups import attach, attach_stored
 from quoteloom.llm.task_files import publishing
 from quoteloom.llm.warc_format import BLANK_LINE, format_record, labelled_digest, parse_records
+from quoteloom.operators.groups import attach, attach_stored
 from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import materialize
 
@@ -82,17 +82,15 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     ``fields`` are the HTTP headers, or the content of a metadata record. ``payload_bytes`` and
     ``payload_digest`` are measured on the payload as it is stored, also if ``payloads`` leaves that
-    column out. Bytes that are no record give a row with only ``file`` and ``error``. An uncompressed
-    file is read in one piece, and so must fit a task.
+    column out. Bytes that are no record give a row with only ``file`` and ``error``. An
+    uncompressed file is read in one piece, and so must fit a task.
     """
-    reader = partial(spark.read.text, folder, recursiveFileLookup=True)
+    read = partial(spark.read.load, folder, "text", recursiveFileLookup=True)
+    content, file = F.col("value").cast("binary"), "_metadata.file_path"
     # Spark inflates a file as a stream and cuts it at blank lines, which are put back here.
-    pieces = reader(lineSep=BLANK_LINE.decode(), wholetext=False, pathGlobFilter="*.warc.gz").select(
-        "_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE))
-    )
-    whole_files = reader(wholetext=True, pathGlobFilter="*.warc").select(
-        "_metadata.file_path", F.col("value").cast("binary")
-    )
+    pieces = read(pathGlobFilter="*.warc.gz", lineSep=BLANK_LINE.decode(), wholetext=False)
+    pieces = pieces.select(file, F.concat(content, F.lit(BLANK_LINE)))
+    whole_files = read(pathGlobFilter="*.warc", wholetext=True).select(file, content)
     schema = StructType.fromDDL(_RECORD + (", payload binary" if payloads else ""))
     parse = partial(_parse_files, schema=to_arrow_schema(schema))
     records = map_batches(pieces.union(whole_files).toDF("file", "chunk"), parse, schema)

@@ -16,7 +16,7 @@ WORDS = (
     "use may water long little very after words called just where most know river market garden"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "ÄÖÜ İ Straße 漢字。 😀\x00 a b", "<|endoftext|>"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "ÄÖÜ İ Straße 漢字。 😀\x00 a\u00a0b", "<|endoftext|>"]
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
@@ -42,7 +42,13 @@ def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(table(spark, rows, doc_id=pa.int64(), text=pa.string()))
 
 
+def labels_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows ``doc_id, label``."""
+    return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
+
+
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
+    """Add a column for each of ``CLASHING_NAMES``, which holds its own name."""
     return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 

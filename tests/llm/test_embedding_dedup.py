@@ -33,7 +33,9 @@ def planted(loners: int, crowd: int) -> np.ndarray:
     return random.permutation(vectors + [vectors[-1]] * 20 + [vectors[1]] * 3 + [vectors[40]])
 
 
-@pytest.mark.parametrize(("session", "loners", "crowd"), [("spark", 1500, 700), ("cramped", 60, 30)])
+@pytest.mark.parametrize(
+    ("session", "loners", "crowd"), [("spark", 1500, 700), ("cramped", 60, 30)]
+)
 def test_links_and_components_equal_those_of_all_pairs(request, session, loners, crowd):
     vectors = planted(loners, crowd)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -42,7 +44,9 @@ def test_links_and_components_equal_those_of_all_pairs(request, session, loners,
     expected = {(k, int(is_link[k].sum()) - 1, root, k == root): 1 for k, root in least.items()}
 
     rows = vectors_of(request.getfixturevalue(session), enumerate(vectors.tolist()))
-    assert bag(near_duplicate_vectors(rows, ProjectionPasses(window=8, recall=0.9999)), "*") == expected
+    assert bag(
+        near_duplicate_vectors(rows, ProjectionPasses(window=8, recall=0.9999)), "*"
+    ) == expected
 
 
 def test_odd_rows(spark):

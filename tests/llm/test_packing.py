@@ -24,7 +24,9 @@ def unpacked(sequences: list, packer: Packer) -> dict:
         assert row.input_ids[row.n_tokens :] == [packer.pad_id] * padding
         assert row.position_ids == [k for size in sizes for k in range(size)] + [0] * padding
         for k, (doc_id, offset) in enumerate(zip(row.doc_ids, row.doc_offsets, strict=True)):
-            segments[doc_id].append((offset, row.input_ids[row.cu_seqlens[k] : row.cu_seqlens[k + 1]]))
+            segments[doc_id].append(
+                (offset, row.input_ids[row.cu_seqlens[k] : row.cu_seqlens[k + 1]])
+            )
     return {key: [t for _, part in sorted(parts) for t in part] for key, parts in segments.items()}
 
 
@@ -54,7 +56,9 @@ def test_texts_are_packed_without_loss(spark, tokenizer, tmp_path):
 
 
 def test_a_shard_holds_plain_matrices(spark, tmp_path):
-    rows = [(1, [1, 2, 3, 4, 5, 6, 7]), (2, [8, None]), (3, None), (4, []), (5, [9, 9]), (5, [9, 9])]
+    rows = [
+        (1, [1, 2, 3, 4, 5, 6, 7]), (2, [8, None]), (3, None), (4, []), (5, [9, 9]), (5, [9, 9])
+    ]
     index = Packer(4).write_ids(encoded(spark, rows).coalesce(1), str(tmp_path / "out")).collect()
     assert [row.doc_ids for row in index] == [[1], [1, 2], [5, 5]]
     with np.load(tmp_path / "out" / "shards" / index[0].shard) as shard:

@@ -46,7 +46,9 @@ def test_copies_passages_and_odd_rows(spark):
     ]
     ids = random.Random(0).sample(range(-50, 1000), len(texts))
     rows = [*zip(ids, texts, strict=True), (None, f"{passage}!"), (2**62, f"?{passage}")]
-    assert_like_brute_force(spark, [*rows, *rows[8:12], (5000, prose(4, 50)), (5000, prose(4, 50))], 100)
+    assert_like_brute_force(
+        spark, [*rows, *rows[8:12], (5000, prose(4, 50)), (5000, prose(4, 50))], 100
+    )
 
 
 @pytest.mark.parametrize(("window", "seed_bytes"), [(13, 1), (21, 9), (8, 32)])

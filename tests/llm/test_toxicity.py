@@ -1,16 +1,15 @@
-"""Deobfuscation and the toxicity score. The insults and their disguises are made up for the test."""
+"""Deobfuscation and the toxicity score. All insults and disguises are made up for the test."""
 
 import random
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from quoteloom.llm.character_model import advance
 from quoteloom.llm.deobfuscation import restore, restore_texts, viterbi
 from quoteloom.llm.toxicity import ToxicityScorer
-from tests.llm.samples import ODD_TEXTS, bag, corpus, prose, table
+from tests.llm.samples import ODD_TEXTS, bag, corpus, labels_of, prose
 
 INSULTS = ("idiot", "stupid", "loser", "worthless", "scum")
 
@@ -30,10 +29,6 @@ DISGUISES = {
 }
 
 
-def labels_of(spark, rows):
-    return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
-
-
 @pytest.fixture(scope="module")
 def scorer(spark):
     """Every fourth text has three insults, so that none of them ever comes alone."""
@@ -52,7 +47,9 @@ def test_disguised_words_are_restored(scorer, disguise):
 
 
 def test_plain_text_is_only_lower_cased(spark, scorer):
-    texts = [*ODD_TEXTS[:4], "All will see 1000 little words (in 2024), been called!", prose(7, 50_000)]
+    texts = [
+        *ODD_TEXTS[:4], "All will see 1000 little words (in 2024), been called!", prose(7, 50_000)
+    ]
     restored = restore(corpus(spark, enumerate(texts)), scorer.characters)
     assert dict(restored.collect()) == {k: (text or "").lower() for k, text in enumerate(texts)}
 
@@ -60,7 +57,9 @@ def test_plain_text_is_only_lower_cased(spark, scorer):
 def test_viterbi_finds_the_cheapest_of_all_paths(scorer):
     chance, model, length = np.random.default_rng(0), scorer.characters, 7
     symbols = chance.integers(0, 28, (10 * length, 4))
-    channel = np.where(chance.random(symbols.shape) < 0.5, chance.integers(0, 60, symbols.shape), -1)
+    channel = np.where(
+        chance.random(symbols.shape) < 0.5, chance.integers(0, 60, symbols.shape), -1
+    )
     channel[:, 0] = 0
     symbols[length - 1 :: length], channel[length - 1 :: length, 1:] = 0, -1
 

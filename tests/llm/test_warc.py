@@ -35,7 +35,11 @@ def test_pages_come_back_as_captures(request, session, tmp_path):
     responses = [
         *[(1, None, None), (2, "", ""), (3, "http://a.example/\r\nWARC-Type: revisit", tricky)],
         *[(4, "http://b.example", small), (5, "http://b.example", small), (None, "x", "no id")],
-        *[(6, "http://c.example/ü?q=1#top", prose(1, 300_000)), (99, "z", shared), (99, "z", shared)],
+        *[
+            (6, "http://c.example/ü?q=1#top", prose(1, 300_000)),
+            (99, "z", shared),
+            (99, "z", shared),
+        ],
     ]
     revisits = [*((k, f"http://d.example/{k}", shared) for k in range(10, 40)), (None, "y", shared)]
     warc.write_archives(pages_of(spark, responses + revisits), folder)
@@ -58,7 +62,9 @@ def test_pages_come_back_as_captures(request, session, tmp_path):
 
 
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
-    warc.write_archives(pages_of(spark, [(1, "http://a.example/b?c", "<p>")]), str(tmp_path / "out"))
+    warc.write_archives(
+        pages_of(spark, [(1, "http://a.example/b?c", "<p>")]), str(tmp_path / "out")
+    )
     (file,) = (tmp_path / "out").iterdir()
     rest, members = file.read_bytes(), []
     while rest:
