@@ -10,7 +10,7 @@ That choice also makes the ranks inside a repeat consecutive, so one row stands
 positions: ``position + k`` has the pair ``rank + k, next_rank + k`` for all k below ``length``.
 
 Positions are dealt out in blocks of bounded size. A block sends each distinct key only once, and
-notes its other occurrences as links to the first, so no frequent string makes a task large.
+links each further occurrence to the one before it, so no frequent string makes a task large.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,6 +33,7 @@ from quoteloom.llm.batches import (
     unpack_binary,
 )
 from quoteloom.llm.grams import first_equal, gram_hashes, gram_words, sliding_min
+from quoteloom.sources.scratch import materialize
 
 _RUN = "position bigint, length int"
 _RANKED = f"{_RUN}, rank bigint, is_link boolean"
@@ -118,9 +119,12 @@ class PrefixDoubling:
 
 
 def _sort_and_rank(runs: DataFrame, keys_of: Callable) -> DataFrame:
-    """Equal keys share a bucket, so the sort brings them together in the order of position."""
+    """Equal keys share a bucket, so the sort brings them together in the order of position.
+
+    The ranks are stored, so a lost executor costs part of one round, whose shuffles can then go.
+    """
     in_order = runs.repartition("bucket").sortWithinPartitions("bucket", "position")
-    return in_order.mapInArrow(partial(_rank, keys_of=keys_of), _RANKED)
+    return materialize(in_order.mapInArrow(partial(_rank, keys_of=keys_of), _RANKED))
 
 
 def _rank(batches: Iterator[pa.RecordBatch], keys_of: Callable) -> Iterator[pa.RecordBatch]:
@@ -195,15 +199,28 @@ def _ranks_of_block(ranked: pa.Table) -> tuple[int, np.ndarray]:
     # A key that only this block repeats looked unique in the sort, and got no answer.
     ranks[targets - base] = targets
     ranks[positions - base] = values
-    ranks[positions[is_link] - base] = ranks[targets - base]
+    linked = positions[is_link] - base
+    is_pending = np.zeros(len(ranks), bool)
+    is_pending[linked] = True
+    while len(linked):
+        targets = ranks[linked] - base
+        ranks[linked], is_pending[linked] = ranks[targets], is_pending[targets]
+        linked = linked[is_pending[linked]]
     return base, ranks
 
 
 def _link_copies(positions: np.ndarray, keys: list[np.ndarray]) -> tuple[np.ndarray, pa.Table]:
-    """Which keys are the first of their kind in a block, and links to them from all others."""
+    """Which keys are the first of their kind in a block, and links from all the others.
+
+    A link goes to the nearest equal key before it, which makes periodic text a single run.
+    """
     first = first_equal(keys)
     is_first = first == np.arange(len(first))
-    links = _runs(positions[~is_first], rank=positions[first[~is_first]])[1]
+    later = np.flatnonzero(~is_first)
+    kinds, by_kind = np.divmod(np.sort(first[later] * len(first) + later), max(len(first), 1))
+    nearest = first.copy()
+    nearest[by_kind[1:]] = np.where(kinds[1:] == kinds[:-1], by_kind[:-1], kinds[1:])
+    links = _runs(positions[later], rank=positions[nearest[later]])[1]
     links = links.append_column("is_link", pa.repeat(True, len(links)))
     anywhere = links["position"].to_numpy().astype(np.int32)
     return is_first, links.append_column("bucket", pa.array(anywhere))

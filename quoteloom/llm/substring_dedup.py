@@ -17,16 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_batches, map_columns, scramble, slices, unpack_binary
+from quoteloom.llm.batches import (
+    SLICE_SIZE,
+    map_batches,
+    map_columns,
+    scramble,
+    slices,
+    unpack_binary,
+)
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, whole_text, with_row_numbers
 from quoteloom.llm.grams import first_equal, gram_hashes, sliding_min
 from quoteloom.llm.prefix_doubling import PrefixDoubling
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.groups import broadcast_if_small, with_group_totals
 from quoteloom.operators.interpolation import with_position
-from quoteloom.sources.scratch import materialize
+from quoteloom.sources.scratch import freeing_shuffles, materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
+_PART_BYTES = 2 * SLICE_SIZE
 
 
 def remove_repeats(
@@ -51,11 +59,12 @@ def remove_repeats(
     doubling = PrefixDoubling(window, seed, stride, task_positions)
 
     long_docs = docs.where(F.octet_length("text") >= window)
-    catalogue = _catalogue(long_docs)
-    texts = keep_rows(long_docs, catalogue).select(identity(), text_bytes())
-    stretches = _doubtful_stretches(texts, window, seed, piece_windows)
-    pieces = _lay_out(stretches, catalogue.where("kept"), window, stride)
-    repeats = doubling.repeats(materialize(_piece_texts(texts, pieces)))
+    with freeing_shuffles(docs.sparkSession):
+        catalogue = _catalogue(long_docs)
+        texts = keep_rows(long_docs, catalogue).select(identity(), text_bytes())
+        stretches = _doubtful_stretches(texts, window, seed, piece_windows)
+        pieces = _lay_out(stretches, catalogue.where("kept"), window, stride)
+        repeats = doubling.repeats(materialize(_piece_texts(texts, pieces)))
 
     found = (
         repeats.withColumn("skip", F.col("position") % stride)
@@ -118,33 +127,43 @@ def _anchors(
     """A row for every run of windows whose least substring is at the same place."""
     for rows in slices(batches, "text"):
         data, offsets = unpack_binary(rows["text"])
-        hashes = gram_hashes(data, anchor)
-        least = sliding_min(hashes, window - anchor + 1)
-        last_starts = offsets[1:] - window
-        is_start = least == hashes[window - anchor :]
-        is_start[1:] |= least[1:] != least[:-1]
-        is_start[offsets[:-1]] = is_start[last_starts[:-1] + 1] = True
-        starts = np.flatnonzero(is_start)
-        lengths = np.diff(starts, append=len(least))
-        docs = offsets.searchsorted(starts, "right") - 1
-        starts, lengths, docs = (x[starts <= last_starts[docs]] for x in (starts, lengths, docs))
-
-        anchors, keys = least[starts], rows["key"].to_numpy()[docs]
-        starts -= offsets[docs]
-        first = first_equal([anchors])
-        # What recurs within the slice is known already. Only its first place meets the other
-        # slices, and the rest is scattered, so that a frequent anchor fills no task.
-        is_first = first == np.arange(len(first))
-        anchors = np.where(is_first, anchors, scramble((keys + starts).view(np.uint64)))
-        yield pa.record_batch(
-            {
-                "anchor": anchors.view(np.int64),
-                "key": keys,
-                "start": starts.astype(np.int32),
-                "length": lengths.astype(np.int32),
-                "recurs": np.bincount(first)[first] > 1,
-            }
-        )
+        # A very long text is taken in overlapping parts. A run that is cut merely seems to recur.
+        for done in range(0, len(data) - window + 1, _PART_BYTES):
+            part = data[done : done + _PART_BYTES + window - 1]
+            yield _anchor_runs(part, offsets - done, rows["key"].to_numpy(), window, anchor)
+
+
+def _anchor_runs(
+    data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int, anchor: int
+) -> pa.RecordBatch:
+    hashes = gram_hashes(data, anchor)
+    least = sliding_min(hashes, window - anchor + 1)
+    last_starts = offsets[1:] - window
+    borders = np.concatenate([[0], offsets, last_starts + 1])
+    is_start = least == hashes[window - anchor :]
+    is_start[1:] |= least[1:] != least[:-1]
+    is_start[borders[(borders >= 0) & (borders < len(least))]] = True
+    starts = np.flatnonzero(is_start)
+    lengths = np.diff(starts, append=len(least))
+    docs = offsets.searchsorted(starts, "right") - 1
+    starts, lengths, docs = (x[starts <= last_starts[docs]] for x in (starts, lengths, docs))
+
+    anchors, keys = least[starts], keys[docs]
+    starts -= offsets[docs]
+    first = first_equal([anchors])
+    # What recurs within the slice is known already. Only its first place meets the other slices,
+    # and the rest is scattered, so that a frequent anchor fills no task.
+    is_first = first == np.arange(len(first))
+    anchors = np.where(is_first, anchors, scramble((keys + starts).view(np.uint64)))
+    return pa.record_batch(
+        {
+            "anchor": anchors.view(np.int64),
+            "key": keys,
+            "start": starts.astype(np.int32),
+            "length": lengths.astype(np.int32),
+            "recurs": np.bincount(first)[first] > 1,
+        }
+    )
 
 
 def _lay_out(stretches: DataFrame, documents: DataFrame, window: int, stride: int) -> DataFrame:

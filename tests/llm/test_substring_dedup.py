@@ -37,8 +37,8 @@ def test_copies_passages_and_odd_rows(spark):
     passage, exact = prose(1, 60), "".join(map(str, range(1000, 1025)))
     texts = [
         *ODD_TEXTS,
-        prose(2, 40_000),
-        prose(2, 40_000).replace("garden", "meadow"),
+        prose(2, 130_000),
+        prose(2, 130_000).replace("garden", "meadow"),
         *(f"{prose(10 + k, k * 7)} {passage} {prose(30 + k, 20)}" for k in range(12)),
         *(f"{a}{exact[:size]}{b}" for size in (100, 99) for a, b in ("[]", "<>", "{}")),
         *["a" * 99, "a" * 99, "b" * 100, "b" * 100, "c" * 101, "é漢" * 90, "ab " * 3000],
