@@ -29,6 +29,10 @@ SERIES = (*CURRENCIES, *METALS)
 # A date may come twice. The values then decide, so that positions are the same in every run.
 ROW_ORDER = ("date", *SERIES)
 
+# Where the two halves of a joined row were in their scans. That lets even copies be dealt apart.
+_PLACES = ("rate_place", "metal_place")
+_FULL_ORDER = (*ROW_ORDER, *_PLACES)
+
 
 def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole analysis on one interpolation, and return the correlation matrix.
@@ -60,17 +64,17 @@ def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_commodity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the last year's currency rates beside the metal prices of the same dates, in order."""
-    return _joined_year(spark, data_dir).orderBy(*ROW_ORDER)
+    return _joined_year(spark, data_dir).drop(*_PLACES).orderBy(*ROW_ORDER)
 
 
 def row_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the joined year's rows from 0 in date order."""
-    return with_position(*_chunked_year(spark, data_dir), ROW_ORDER)
+    return with_position(*_chunked_year(spark, data_dir), _FULL_ORDER).drop(*_PLACES)
 
 
 def interpolate_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in the joined year by linear interpolation over row position."""
-    return interpolate(*_chunked_year(spark, data_dir), ROW_ORDER, SERIES)
+    return interpolate(*_chunked_year(spark, data_dir), _FULL_ORDER, SERIES).drop(*_PLACES)
 
 
 def corr_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,22 +117,23 @@ def _year_start(spark: SparkSession, data_dir: str) -> Column:
 
 
 def _joined_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that share a date multiply. Their places in the scan let even copies be dealt apart."""
+    """Rows that share a date multiply, so even a few hundred of them make it a hot key."""
     start = _year_start(spark, data_dir)
+    sides = {FX_SECTION: CURRENCIES, "commodities": METALS}
     rates, metals = (
         read_family(spark, data_dir, section, since=start).select(
             "date",
             *(finite_or_null(name).alias(name) for name in columns),
-            F.monotonically_increasing_id().alias(f"place_in_{section}"),
+            F.monotonically_increasing_id().alias(place),
         )
-        for section, columns in ((FX_SECTION, CURRENCIES), ("commodities", METALS))
+        for (section, columns), place in zip(sides.items(), _PLACES, strict=True)
     )
-    return skew_join(rates, metals, ["date"], by_sample=False).select("date", *SERIES)
+    return skew_join(rates, metals, ["date"], by_sample=False)
 
 
 def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks]:
     joined = materialize(_joined_year(spark, data_dir))
-    return joined, Chunks.of(joined, None, ROW_ORDER)
+    return joined, Chunks.of(joined, None, _FULL_ORDER)
 
 
 TRAILING_WINDOW_SQL = f"""
