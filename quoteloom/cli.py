@@ -3,9 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+import quoteloom
 from quoteloom.plans import (
     collect,
     comovement,
@@ -44,22 +46,32 @@ _MODULES = (
     correlation,
 )
 
-# Every public function of those modules that starts from a session and a data folder.
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
 
+def commands_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that makes a table from a session and a data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+COMMANDS = commands_of(*_MODULES)
+
+
+def main(
+    arguments: Sequence[str] | None = None,
+    commands: dict[str, Callable[..., DataFrame]] = COMMANDS,
+    package: ModuleType = quoteloom,
+) -> None:
     """Run one command, write its results below ``--output``, and show their first rows."""
-    options = _parser().parse_args(arguments)
-    command = COMMANDS[options.command]
+    options = _parser(commands, package).parse_args(arguments)
+    command = commands[options.command]
     spark = build_session(f"quoteloom {options.command}")
     if _is_job(command):
         result = command(spark, options.input, options.output)
@@ -74,14 +86,12 @@ def _is_job(command: Callable[..., DataFrame]) -> bool:
     return "output_dir" in inspect.signature(command).parameters
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="quoteloom", description="Collect, store and analyse market indicators on Spark."
-    )
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in COMMANDS.items():
+def _parser(commands: dict[str, Callable], package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__.splitlines()[0])
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in commands.items():
         manual = inspect.getdoc(command)
-        sub = commands.add_parser(
+        sub = choices.add_parser(
             name,
             help=manual.splitlines()[0].replace("%", "%%"),
             description=manual.replace("``", ""),
