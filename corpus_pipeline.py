@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter by quality, deduplicate, mix the sources and encode.
 
 Every stage takes all documents that the one before it kept. Its result is written as Parquet and
-read back, so the loss of an executor costs no more than a part of one stage.
+read back, so the loss of an executor costs no more than a part of one stage. All stages but the
+last pass on whole rows, with any further columns unchanged. Texts of any length are processed
+whole, a null text counts as empty, and an empty corpus stays empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -19,29 +21,44 @@ from quoteloom.sources.tables import spread, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted on the folder's labels, rejects.
+
+    Rows are judged one by one, whatever their ids; empty texts too are judged by their score.
+    """
     classifier = reports.fit_quality_classifier(spark, data_dir)
     return classifier.keep(spread(docs, "doc_id"), reports.SCORE_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the largest id of all texts that differ only in the case of A-Z."""
+    """Keep the largest id of all texts that differ only in the case of A-Z.
+
+    One of repeated rows stays, and one of all empty texts. A null id loses against any other.
+    """
     return drop_exact_copies(docs, DigestIndex(spark, scratch_folder(spark)))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group that SimHash links."""
+    """Keep the least id of each group that SimHash links.
+
+    One of repeated rows stays, and one of all texts without words. A null id loses.
+    """
     return simhash.drop_near_duplicates(docs, **reports.SIMHASH_SETTINGS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice has two rows."""
+    """Bring the sources to their target weights; a document taken twice has two rows.
+
+    A null source is a source of its own. Repeated rows are taken or left together.
+    """
     _, mix = reports.plan_mix(docs)
     return mix.draw(docs, mixing.prose_quality())
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every row, with digests of its ids and of the bytes that they decode to."""
+    """Encode every row, with digests of its ids and of the bytes that they decode to.
+
+    Repeated rows stay repeated, a null id stays null, and an empty text has no ids.
+    """
     return reports.encode_and_digest(docs)
 
 
