@@ -51,7 +51,7 @@ def map_columns(
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    return frame.mapInArrow(run, StructType(frame.drop(*columns).schema.fields + added.fields))
+    return map_batches(frame, run, StructType(frame.drop(*columns).schema.fields + added.fields))
 
 
 def slices(
