@@ -128,7 +128,8 @@ def fit_quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassif
     """Learn ``labels.quality`` outside the held-out fold; the metadata is the recorded length."""
     labels = _training_labels(spark, data_dir, "quality", QUALITY_FOLD)
     length_class = F.floor(F.log2(F.coalesce("n_chars", F.length(whole_text())) + 1.0))
-    return QualityClassifier.fit(_documents(spark, data_dir), labels, [length_class])
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return QualityClassifier.fit(docs, labels, [length_class])
 
 
 def plan_mix(docs: DataFrame) -> tuple[DataFrame, mixing.Mix]:
