@@ -17,6 +17,7 @@ from quoteloom.llm.corpus import identity, keep_rows, whole_text, with_row_numbe
 from quoteloom.operators.groups import with_group_totals
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.files import Location
+from quoteloom.sources.scratch import materialize
 
 
 def lower_ascii(text: Column) -> Column:
@@ -69,16 +70,16 @@ class DigestIndex:
         rows = with_row_numbers(
             docs.select("doc_id", identity(), F.unhex(F.sha2(text, 256)).alias("digest"))
         )
-        entries = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        self.unseen(entries).withColumn("batch", F.lit(batch)).write.insertInto(self._table)
-
-        judged = with_group_totals(
-            rows,
-            "digest",
-            "row_number",
-            {"group_size": F.count("*"), "last": F.max(F.struct("doc_id", "row_number"))},
-            refine=lambda groups: self._merge_join(groups, "inner"),
-        )
+
+        def enter(groups: DataFrame) -> DataFrame:
+            # Unless they are stored, Spark moves the anti-join ahead of their aggregate.
+            groups = materialize(groups)
+            entries = self.unseen(groups.select("digest", "last.doc_id", F.lit(batch)))
+            entries.write.insertInto(self._table)
+            return self._merge_join(groups, "inner")
+
+        totals = {"group_size": F.count("*"), "last": F.max(F.struct("doc_id", "row_number"))}
+        judged = with_group_totals(rows, "digest", "row_number", totals, refine=enter)
         kept = (F.col("batch") == batch) & (F.col("row_number") == F.col("last.row_number"))
         return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "doc")
 
