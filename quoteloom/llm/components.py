@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import pools, scramble
 from quoteloom.operators.graph import grow_forest
-from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.scratch import materialize
 
 # Edges are thinned out to trees in pools of this many bytes before they are first shuffled.
@@ -25,16 +24,14 @@ _POOL_BYTES = 1 << 23
 _TREE = "node bigint, parent bigint, root bigint, node_part int, parent_part int"
 
 
-def connected_components(edges: DataFrame, nodes: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: int) -> DataFrame:
     """``node, root`` for the edges ``a, b``; ``root`` is the least node that can be reached.
 
     Roots themselves have no row. Loops and repeated edges are allowed; null ends are not.
     ``nodes``, a rough number of them, decides how the work is split.
     """
     # The root of a huge component gets up to parts ** 2 edges; this keeps that to a part's share.
-    parts = SHUFFLE_PARTITIONS.get(
-        edges.sparkSession
-    ) if nodes is None else int(nodes ** (1 / 3)) + 1
+    parts = int(nodes ** (1 / 3)) + 1
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pools(batches, _POOL_BYTES):

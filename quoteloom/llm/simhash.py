@@ -63,7 +63,7 @@ def near_duplicates(
     texts = docs.select(identity(), text_bytes())
     rows = with_row_numbers(map_columns(texts, ["text"], fingerprints, "fingerprint bigint"))
     links = link_fingerprints(rows, max_distance, crowd_size)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(links, rows.count()).withColumnRenamed("node", "fingerprint")
     rooted = attach(rows, roots, "fingerprint", "row_number").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
