@@ -5,9 +5,10 @@ one row per digest, anti-joined with the index by sort-merge, and what is left i
 batch's digests are shuffled: never a text, and never the index. No Python runs in the tasks.
 """
 
-import hashlib
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,15 +45,15 @@ class DigestIndex:
             layout.publish_text(json.dumps({"buckets": buckets, "ignore_case": ignore_case}))
         self._spark = spark
         self._layout = json.loads(layout.read_text())
-        self._table = self._register(Location(spark, f"{folder}/digests"))
+        self._files = Location(spark, f"{folder}/digests").make_folder()
 
     def read(self) -> DataFrame:
         """``digest, keep_id, batch``: one row for each distinct text."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, entries: DataFrame) -> DataFrame:
-        """The rows, one per ``digest``, whose digest is not in the index."""
+        """The stored rows, one per ``digest``, whose digest is not in the index."""
         return self._merge_join(entries, "left_anti")
 
     def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
@@ -60,7 +61,8 @@ class DigestIndex:
 
         A text of an earlier batch is not kept again. For a new text the largest id stays, and a
         null id only if there is no other. Of repeated rows exactly one is kept. A null text equals
-        the empty one. ``group_size`` counts the rows of this batch.
+        the empty one, and long texts are hashed whole. ``group_size`` counts the rows of this
+        batch. Other columns are ignored, and an empty batch gives and adds no rows.
 
         Name the ``batch`` to be able to run it again, as after a failure: that adds only what is
         still missing, and gives the same result.
@@ -74,8 +76,7 @@ class DigestIndex:
         def enter(groups: DataFrame) -> DataFrame:
             # Unless they are stored, Spark moves the anti-join ahead of their aggregate.
             groups = materialize(groups)
-            entries = self.unseen(groups.select("digest", "last.doc_id", F.lit(batch)))
-            entries.write.insertInto(self._table)
+            self._append(self.unseen(groups.select("digest", "last.doc_id", F.lit(batch))))
             return self._merge_join(groups, "inner")
 
         totals = {"group_size": F.count("*"), "last": F.max(F.struct("doc_id", "row_number"))}
@@ -89,7 +90,7 @@ class DigestIndex:
             raise FileExistsError(folder)
         buckets = buckets or self._layout["buckets"]
         copy = DigestIndex(self._spark, folder, buckets, self._layout["ignore_case"])
-        self.read().repartition(buckets, "digest").write.insertInto(copy._table)
+        copy._append(self.read().repartition(buckets, "digest"))
         return copy
 
     def _merge_join(self, entries: DataFrame, how: str) -> DataFrame:
@@ -97,18 +98,28 @@ class DigestIndex:
         aligned = entries.repartition(self._layout["buckets"], "digest")
         return aligned.join(self.read().hint("merge"), "digest", how)
 
-    def _register(self, files: Location) -> str:
-        """Spark learns of buckets only from its catalog, so the folder is entered there."""
-        uri = files.make_folder()
-        table = f"digest_index_{hashlib.sha256(f'{uri}{self._layout}'.encode()).hexdigest()[:16]}"
-        location = uri.replace("\\", "\\\\").replace("'", "\\'")
+    def _append(self, entries: DataFrame) -> None:
+        with self._as_table() as table:
+            entries.write.insertInto(table)
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog, so the files are briefly entered there.
+
+        The table is external: dropping it leaves the files alone.
+        """
+        table = f"digest_index_{uuid.uuid4().hex}"
+        location = self._files.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {table} (digest binary, keep_id bigint, batch string)
+            CREATE EXTERNAL TABLE {table} (digest binary, keep_id bigint, batch string)
             USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self._layout["buckets"]} BUCKETS
             LOCATION '{location}'
         """)
-        return table
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
 
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def exact_duplicates(
     The digests go into ``digest_index``, and are held against those that earlier runs left there.
     """
     index = DigestIndex(spark, f"{output_dir or scratch_folder(spark)}/digest_index")
-    verdicts = index.add(read_corpus_table(spark, data_dir, "documents"), batch=data_dir)
+    verdicts = index.add(read_corpus_table(spark, data_dir, "documents"))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 

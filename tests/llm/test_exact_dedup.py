@@ -49,12 +49,12 @@ def test_one_whole_row_stays_of_every_text(request, session, tmp_path):
     assert has_clashing_columns(kept)
 
 
-def test_the_index_outlasts_its_catalog_entry_and_a_batch_can_be_run_again(spark, tmp_path):
+def test_the_index_lives_in_its_folder_alone_and_a_batch_can_be_run_again(spark, tmp_path):
     folder = str(tmp_path / "it's an index")
     first = DigestIndex(spark, folder, buckets=3)
     first.add(corpus(spark, [(1, "old"), (2, "older")]), "monday")
-    spark.sql(f"DROP TABLE {first._table}")
 
+    spark = spark.newSession()
     index, batch = DigestIndex(spark, folder), [(1, "old"), (7, "OLDER"), (8, "new"), (9, "New")]
     for _ in range(2):
         assert bag(index.add(corpus(spark, batch), "tuesday"), *VERDICT) == Counter(
