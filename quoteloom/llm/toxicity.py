@@ -7,6 +7,8 @@ others do (a noisy-or), so one slur weighs as much in a long text as in a short
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +27,20 @@ from quoteloom.sources.scratch import materialize
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
 
-# A term needs so many toxic documents. Its precision is ranked as if it had more clean ones.
-_LEAST_SUPPORT = 3
+# A stem counts once for each distinct word that has it, up to so many.
+_MOST_HITS = 4
+
+# Every term is judged as if so many more clean documents had it.
 _IMAGINED_CLEAN = 4
 
+# A sure term has this precision, and so many toxic documents apart from any other sure term.
+_SURE_PRECISION = 0.9
+_LEAST_SUPPORT = 3
+
+# The fit ends when no strength changes by more than this. Weaker terms than the last are left out.
+_TOLERANCE = 2e-4
+_LEAST_STRENGTH = 0.01
+
 
 @dataclass(frozen=True)
 class ToxicityScorer:
@@ -55,7 +67,7 @@ class ToxicityScorer:
 
         def terms(texts: pa.Array) -> list[list[list[str]]]:
             restored = restore_texts(texts.to_pylist(), characters)
-            return [[list(_terms(set(_WORD.findall(text)))) for text in restored]]
+            return [[list(_terms(set(_WORD.findall(text))).elements()) for text in restored]]
 
         sample = labelled_sample(docs.select("doc_id", "text"), labels, max_training_rows)
         sample = sample.select(F.xxhash64("text").alias("example"), "label", valid_text())
@@ -66,13 +78,14 @@ class ToxicityScorer:
         """``doc_id, score, terms`` for every row: the chance that it is toxic, and the reasons.
 
         A text without a term, such as a null or empty one, gets the base rate. The id is no input,
-        so it may be null or repeated.
+        so it may be null or repeated. A long text is searched to its end. Other columns are
+        ignored, and no rows give none.
         """
         beginnings = {term[: _STEM_LENGTHS.start] for term in self.lexicon}
 
         def terms_in(text: str) -> list[str]:
             words = {w for w in set(_WORD.findall(text)) if w[: _STEM_LENGTHS.start] in beginnings}
-            return sorted(_terms(words) & self.lexicon.keys())
+            return sorted(term for term in _terms(words).elements() if term in self.lexicon)
 
         def scores(texts: pa.Array) -> tuple[list[float], list[list[str]]]:
             found = [terms_in(text) for text in restore_texts(texts.to_pylist(), self.characters)]
@@ -83,82 +96,96 @@ class ToxicityScorer:
         return map_columns(texts, ["text"], scores, "score double, terms array<string>")
 
 
-def _terms(words: set[str]) -> set[str]:
-    return words | {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
+def _terms(words: set[str]) -> Counter[str]:
+    hits = Counter(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)
+    hits.subtract({stem: count - _MOST_HITS for stem, count in hits.items() if count > _MOST_HITS})
+    hits.update(words)
+    return hits
 
 
 @dataclass(frozen=True)
 class _Evidence:
-    """Which training documents hold which terms: ``terms[term[k]]`` is in document ``doc[k]``."""
+    """The terms of the training documents: ``doc[k]`` has ``hits[k]`` of ``terms[term[k]]``."""
 
     is_toxic: np.ndarray
     terms: list[str]
     term: np.ndarray
     doc: np.ndarray
+    hits: np.ndarray
 
     @classmethod
     def of(cls, sample: DataFrame, max_terms: int) -> "_Evidence":
-        uses = sample.select("example", "label", F.explode("terms").alias("term"))
         promising = (
-            uses.groupBy("term")
+            sample.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("term")
             .agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
-            .where(f"toxic >= {_LEAST_SUPPORT} AND 2 * toxic >= docs")
+            .where("toxic > 1 AND 3 * toxic >= docs")
             .orderBy(F.expr(f"toxic / (docs + {_IMAGINED_CLEAN})").desc(), "term")
             .limit(max_terms)
         )
+        uses = sample.select("example", F.explode("terms").alias("term"))
         found = uses.join(F.broadcast(promising), "term", "left_semi").toArrow()
         examples = sample.select("example", "label").toArrow().sort_by("example")
         # Of terms that are equally good the first wins: the longest stem, else the longest word.
         terms = sorted(found["term"].unique().to_pylist(), key=lambda t: (t[-1] != "*", -len(t), t))
-        return cls(
-            examples["label"].to_numpy() == 1,
-            terms,
-            pc.index_in(found["term"], pa.array(terms, pa.string())).to_numpy(),
-            examples["example"].to_numpy().searchsorted(found["example"].to_numpy()),
-        )
+        term = pc.index_in(found["term"], pa.array(terms, pa.string())).to_numpy()
+        doc = examples["example"].to_numpy().searchsorted(found["example"].to_numpy())
+        pairs, hits = np.unique([term, doc], axis=1, return_counts=True)
+        return cls(examples["label"].to_numpy() == 1, terms, *pairs, hits)
 
     def choose_lexicon(self) -> tuple[dict[str, float], float]:
         """The terms with their strengths, and the share of toxic documents among those with none.
 
-        Sure terms come first: those that clean documents all but lack. The rare words of a much
-        copied toxic text look like that too, so a term is skipped if it hardly occurs without one
-        already chosen. Weaker terms are then added while they explain enough of the rest.
+        The fit gives little credit to a slur that never comes alone, so sure terms are set apart.
+        """
+        strengths, base_rate = self._fit_noisy_or()
+        for term, precision in self._sure_terms():
+            strengths[term] = precision
+        kept = np.flatnonzero(strengths >= _LEAST_STRENGTH)
+        return {self.terms[term]: float(strengths[term]) for term in kept}, base_rate
+
+    def _fit_noisy_or(self) -> tuple[np.ndarray, float]:
+        """Expectation maximisation: the terms of a toxic document share the blame by strength.
+
+        Harmless words of toxic texts lose their share step by step to the terms that explain more.
+        """
+        toxic_hits, all_hits = self.hits * self.is_toxic[self.doc], self._per_term(self.hits)
+        # Terms with the very same hits would halve each other's strength; the first stands for all.
+        marks = np.random.default_rng(0).random(len(self.is_toxic))[self.doc]
+        distinct = np.unique(self._per_term(self.hits * marks), return_index=True)[1]
+        strengths, base_rate = np.zeros(len(self.terms)), self._rate(self.is_toxic.sum())
+        strengths[distinct] = base_rate
+        while True:
+            escapes = self.hits * np.log1p(-strengths[self.term])
+            chances = 1 - (1 - base_rate) * np.exp(
+                np.bincount(self.doc, escapes, len(self.is_toxic))
+            )
+            blame = strengths * self._per_term(toxic_hits / chances[self.doc])
+            before, strengths = strengths, blame / (all_hits + _IMAGINED_CLEAN)
+            base_rate = self._rate(base_rate * (self.is_toxic / chances).sum())
+            if abs(strengths - before).max(initial=0) <= _TOLERANCE:
+                return strengths, base_rate
+
+    def _sure_terms(self) -> Iterator[tuple[int, float]]:
+        """The terms that clean documents all but lack, far beyond chance, with their precision.
+
+        The rare words of a much copied toxic text look like that too. So a term is skipped if it
+        hardly occurs without one that is chosen already.
         """
-        strengths, is_open = {}, np.ones(len(self.is_toxic), bool)
-        surprise, overall_rate = np.log(len(is_open) + 1), self._rate(is_open)
-
-        def choose(term: int, strength: float) -> np.ndarray:
-            strengths[self.terms[term]] = strength
-            is_lacking = np.bincount(self.doc[self.term == term], minlength=len(is_open)) == 0
-            is_open[~is_lacking] = False
-            return is_lacking
-
-        toxic, clean = self._counts(is_open)
-        while best := _best(toxic, clean, overall_rate, 2 * surprise, precision=0.9):
-            on_their_own, _ = self._counts(choose(*best))
-            toxic[on_their_own < np.maximum(toxic / 4, _LEAST_SUPPORT)] = 0
-        while best := _best(*self._counts(is_open), self._rate(is_open), surprise, precision=0.5):
-            choose(*best)
-        return strengths, self._rate(is_open)
-
-    def _counts(self, among: np.ndarray) -> list[np.ndarray]:
-        """For every term, its toxic and its clean documents among the given ones."""
-        sides = (among & self.is_toxic, among & ~self.is_toxic)
-        return [np.bincount(self.term[side[self.doc]], minlength=len(self.terms)) for side in sides]
-
-    def _rate(self, among: np.ndarray) -> float:
-        return float((self.is_toxic[among].sum() + 0.5) / (among.sum() + 5))
-
-
-def _best(
-    toxic: np.ndarray, clean: np.ndarray, rate: float, least_gain: float, precision: float
-) -> tuple[int, float] | None:
-    """The most precise term, with its strength, that raises the log likelihood by enough."""
-    strength = (toxic + 0.5) / (toxic + clean + 1)
-    gain = toxic * np.log(strength / rate) + clean * np.log((1 - strength) / (1 - rate))
-    is_precise = strength >= max(precision, rate)
-    is_telling = is_precise & (toxic >= _LEAST_SUPPORT) & (gain >= least_gain)
-    if not is_telling.any():
-        return None
-    term = int(np.argmax(is_telling * toxic / (toxic + clean + _IMAGINED_CLEAN)))
-    return term, float(strength[term])
+        in_toxic, documents = self.is_toxic[self.doc], len(self.is_toxic)
+        toxic, clean = self._per_term(in_toxic), self._per_term(~in_toxic)
+        precision, rate = (toxic + 0.5) / (toxic + clean + 1), self._rate(self.is_toxic.sum())
+        gain = toxic * np.log(precision / rate) + clean * np.log((1 - precision) / (1 - rate))
+        is_sure = (precision >= max(_SURE_PRECISION, rate)) & (gain >= 2 * np.log(documents + 1))
+        while is_sure.any():
+            best = int(np.argmax(is_sure * toxic / (toxic + clean + _IMAGINED_CLEAN)))
+            yield best, precision[best]
+            lacks_it = np.bincount(self.doc[self.term == best], minlength=documents) == 0
+            apart = self._per_term(in_toxic & lacks_it[self.doc])
+            is_sure &= apart >= np.maximum(toxic / 4, _LEAST_SUPPORT)
+
+    def _per_term(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.term, values, len(self.terms))
+
+    def _rate(self, toxic_documents: float) -> float:
+        return float((toxic_documents + 0.5) / (len(self.is_toxic) + 5))
