@@ -1,6 +1,6 @@
 """Preparing text corpora for language models: filtering, deduplication, mixing and tokenizing.
 
-A corpus is a DataFrame with the columns ``doc_id`` and ``text``. Every operator treats a null text
-as an empty one, gives an empty result for an empty corpus, and is not disturbed by further columns,
-whatever their names. Nothing else in the library depends on this package.
+A corpus is a DataFrame with a whole number ``doc_id`` and a ``text``. Every operator treats a null
+text as an empty one, gives an empty result for an empty corpus, and is not disturbed by further
+columns, whatever their names. Nothing else in the library depends on this package.
 """

@@ -109,7 +109,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id, token_ids`` for every row, repeated ones and those without an id included.
 
     A null or empty text has no ids. The names of special tokens are ordinary text, and bytes that
-    are not UTF-8 count as U+FFFD.
+    are not UTF-8 count as U+FFFD. A long text gets the same ids as if it were not cut. Other
+    columns are ignored, and no rows give none.
     """
     return _map_texts(docs, lambda texts: [tokenizer.encode_all(texts)], "token_ids array<int>")
 

@@ -38,7 +38,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def first_equal(keys: Sequence[np.ndarray]) -> np.ndarray:
     """For every row of these 64-bit columns, the number of the first row that equals it.
 
-    Rows are sorted by a hash and then compared; the few that only shared the hash go round again.
+    Rows are sorted by a hash and then compared; the few that only shared the hash are sorted again.
     """
     first = np.arange(len(keys[0]))
     bits = len(first).bit_length()

@@ -82,7 +82,9 @@ class Mix:
         """``doc_id, size, source_size, target, taken, copies, source`` for every row.
 
         The draw depends only on id, quality and seed, so reruns agree and repeated rows share their
-        fate. A quality that is null, NaN or not positive puts a document last.
+        fate. A quality that is null, NaN or not positive puts a document last. An empty text has
+        the size 0 and adds nothing; a long one is taken whole or not at all. Other columns are
+        ignored, and no rows give none.
         """
         size = F.greatest("size", F.lit(0)).cast("long").alias("size")
         keyed = rows.select("doc_id", size, _origin(), _sampling_key(F.col("quality"), self.seed))

@@ -85,7 +85,9 @@ class Packer:
     """How to pack. ``end_id`` follows every document, if given, and ``pad_id`` fills the rest.
 
     A null or empty document is its ``end_id`` alone, or takes no room. Null tokens are skipped.
-    Every row is packed, whether its id is null or repeated. Padding has the position 0.
+    Every row is packed, whether its id is null or repeated. Pieces of equal length are placed in
+    their given order, and padding has the position 0. Other columns are ignored, and no rows give
+    an empty index.
     """
 
     sequence_length: int = 2048

@@ -1,6 +1,6 @@
 """Distributed prefix doubling: which suffixes share their first bytes with an earlier suffix.
 
-Suffixes are ranked by their first ``seed`` bytes. Each round then pairs the rank at a position with
+Suffixes are ranked by their first ``seed`` bytes. Each pass then pairs the rank at a position with
 the rank some offset further on, has Spark sort the pairs, and ranks anew, so that the ranked prefix
 doubles (32, 64, 100 bytes) until it reaches the threshold. A suffix whose rank is unique drops out.
 A class of equal prefixes is ranked by its first position, which needs no count of the classes
@@ -121,7 +121,7 @@ class PrefixDoubling:
 def _sort_and_rank(runs: DataFrame, keys_of: Callable) -> DataFrame:
     """Equal keys share a bucket, so the sort brings them together in the order of position.
 
-    The ranks are stored, so a lost executor costs part of one round, whose shuffles can then go.
+    The ranks are stored, so a lost executor costs part of one pass, whose shuffles can then go.
     """
     in_order = runs.repartition("bucket").sortWithinPartitions("bucket", "position")
     return materialize(in_order.mapInArrow(partial(_rank, keys_of=keys_of), _RANKED))

@@ -81,7 +81,8 @@ class QualityClassifier:
         """``doc_id, score`` for every row: the probability that it is of good quality.
 
         A null text scores as an empty one, by its statistics and metadata alone. Null metadata is a
-        value of its own. The id is no input, so it may be null or repeated.
+        value of its own. The id is no input, so it may be null or repeated. All of a long text
+        counts. Other columns are ignored, and no rows give none.
         """
         return self._scored(_inputs(docs, self.metadata))
 

@@ -50,7 +50,8 @@ def remove_repeats(
     with a smaller id, or further left in the same one, overlaps included. Texts count as UTF-8, so
     ``kept`` may hold parts of characters. Null texts are empty, and shorter ones stay whole. Null
     ids come last, and different texts with one id are ordered by their hash. Rows with the same id
-    and text are one document, and get the same result. The other settings change only the work.
+    and text are one document, and get the same result. Texts may be of any length. Other columns
+    are ignored, and no rows give none. The other settings change only the work.
     """
     if min(window, seed_bytes, piece_windows) < 1:
         raise ValueError("window, seed_bytes and piece_windows must be at least 1")

@@ -54,7 +54,8 @@ def write_archives(
     Of equal payloads with ``min_revisit_bytes`` or more, only that with the largest id (then url)
     is stored, and the others become revisits. A null html is an empty payload, a null url is
     ``about:blank``, and a null id is left out of the metadata. A repeated row repeats its records,
-    with the same ids. Each task writes one file, with a gzip member per record.
+    with the same ids. Payloads are never cut short, and other columns are ignored. Each task that
+    has rows writes one file, with a gzip member per record.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
