@@ -54,7 +54,7 @@ def skew_join(
     hot = _hot_keys(left, right, keys, by_sample)
     if hot is None:
         return _join(left, right, keys, nulls_match)
-    # Left to itself, Spark would judge by the small inputs, and broadcast or merge the partitions.
+    # Left to itself, Spark would go by the small inputs, and broadcast or merge the partitions.
     partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
     salted_left, salted_right = (
         _salted(side if nulls_match else side.dropna(subset=list(keys)), hot, keys, is_larger)
