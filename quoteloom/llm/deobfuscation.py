@@ -46,16 +46,16 @@ _STRETCHED_COST = 0.25
 # A word spelled out letter by letter has at most so many separators between two letters.
 _WIDEST_GAP = 3
 
-# A longer word is decoded in pieces of this length, which bounds the steps.
-_LONGEST_WORD = 64
+# A longer word, or spelled-out passage, is decoded in pieces of this length to bound the steps.
+_LONGEST_WORD = 512
 
 _ITSELF, _NOTHING = 0, 3
 _IMPOSSIBLE = -1
-_COST_BITS = 16
+_COST_BITS = 20
 
-_LETTERS_FOR = np.zeros((128, 2), np.int32)
-for _sign, _letters in LEET.items():
-    _LETTERS_FOR[ord(_sign), : len(_letters)] = [ord(letter) for letter in _letters]
+_LETTERS_FOR = np.array(
+    [list(LEET.get(chr(point), "").ljust(2, "\0").encode()) for point in range(128)], np.int32
+)
 _IS_LEET = _LETTERS_FOR[:, 0] > 0
 _IS_SEPARATOR = np.isin(np.arange(1 << 16), [ord(sign) for sign in SEPARATORS])
 

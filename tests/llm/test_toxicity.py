@@ -46,6 +46,11 @@ def test_disguised_words_are_restored(scorer, disguise):
     assert restored == [f"what a {DISGUISES[disguise]}, she said!", DISGUISES[disguise]]
 
 
+def test_a_whole_sentence_spelled_out_falls_into_its_words(scorer):
+    sentence = "people know about water which they called worthless after their stupid market"
+    assert restore_texts([" ".join(sentence.replace(" ", ""))], scorer.characters) == [sentence]
+
+
 def test_plain_text_is_only_lower_cased(spark, scorer):
     texts = [
         *ODD_TEXTS[:4], "All will see 1000 little words (in 2024), been called!", prose(7, 50_000)
