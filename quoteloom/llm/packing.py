@@ -4,6 +4,7 @@ A document longer than a sequence is split into full sequences and a rest; nothi
 pieces are packed by best fit decreasing, with a segment tree to find the tightest sequence (Ding et
 al., "Fewer Truncations Improve Language Modeling", 2024). Each task packs its own rows in pools of
 bounded size, so nothing is shuffled; with thousands of documents per pool, little padding is left.
+Which documents share a sequence therefore follows the partitions of the input.
 
 A pool becomes one shard, a file that ``numpy.load`` reads. It has three matrices with a row per
 sequence: ``input_ids``; ``position_ids``, which return to 0 at every segment; and ``cu_seqlens``,

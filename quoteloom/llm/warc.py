@@ -177,9 +177,8 @@ def _capture_records(
     def record(kind: str, content_type: str, block: bytes, fields: dict[str, str]) -> bytes:
         own_id = _record_id(kind, page, digest) if "WARC-Concurrent-To" in fields else response_id
         head = {"WARC-Type": kind, "WARC-Record-ID": own_id, "WARC-Date": date}
-        return format_record(
-            head | {"WARC-Target-URI": uri} | fields | {"Content-Type": content_type}, block
-        )
+        head |= {"WARC-Target-URI": uri, **fields, "Content-Type": content_type}
+        return format_record(head, block)
 
     host, _, path = uri.partition("#")[0].partition("://")[2].partition("/")
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -61,6 +62,14 @@ def test_pages_come_back_as_captures(request, session, tmp_path):
     assert bag(captures, *columns) == expected
 
 
+def test_line_ends_survive_wherever_they_fall_in_the_stream(spark, tmp_path):
+    chance = random.Random(0)
+    pages = ["".join(chance.choices(["\r\n", "\r", "\n", "x"], k=20_000)) for _ in range(200)]
+    warc.write_archives(pages_of(spark, [(1, "", page) for page in pages]), str(tmp_path / "out"))
+    records = warc.read_records(spark, str(tmp_path / "out")).where("record_type = 'response'")
+    assert bag(records, "payload") == Counter((page.encode(),) for page in pages)
+
+
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     warc.write_archives(
         pages_of(spark, [(1, "http://a.example/b?c", "<p>")]), str(tmp_path / "out")
