@@ -111,9 +111,12 @@ def check_rate_replies(replies: DataFrame) -> DataFrame:
 
 
 def check_replies(replies: DataFrame) -> DataFrame:
-    """The observations of replies of all kinds; the fields that a kind lacks are null."""
-    bars, rates = check_price_replies(replies), check_rate_replies(replies)
-    return bars.unionByName(rates, allowMissingColumns=True)
+    """The observations of all replies; absent fields are null, and unknown kinds are rejected."""
+    unknown = replies.where(~F.col("kind").isin("price_csv", *RATE_FORMATS)).selectExpr(
+        "instrument", "fetched_at", "reply_id", "'unknown_kind' AS reason", "body AS text"
+    )
+    parts = (check_price_replies(replies), check_rate_replies(replies), unknown)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def winning_observations(checked: DataFrame) -> DataFrame:
