@@ -111,10 +111,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _load(reader, name, pattern, file_format)
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def spread(frame: DataFrame, key: str, tasks_per_core: int = 2) -> DataFrame:
     """Deal rows that are costly to parse out to all cores, if their files are too few for that."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < 2 * cores else frame
+    are_few = frame.rdd.getNumPartitions() < tasks_per_core * cores
+    return frame.repartition(cores, key) if are_few else frame
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
