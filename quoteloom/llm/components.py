@@ -14,68 +14,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import pools, scramble
+from quoteloom.llm.batches import pools
 from quoteloom.operators.graph import grow_forest
 from quoteloom.sources.scratch import materialize
 
-# Edges are thinned out to trees in pools of this many bytes before they are first shuffled.
+# Before their first shuffle, edges are thinned out to trees in pools of so many bytes and parts.
 _POOL_BYTES = 1 << 23
+_POOL_PARTS = 256
 
-_TREE = "node bigint, parent bigint, root bigint, node_part int, parent_part int"
+_EDGE = "node bigint, parent bigint"
 
 
-def connected_components(edges: DataFrame, nodes: int) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for the edges ``a, b``; ``root`` is the least node that can be reached.
 
     Roots themselves have no row. Loops and repeated edges are allowed; null ends are not.
-    ``nodes``, a rough number of them, decides how the work is split.
     """
+    links = edges.selectExpr("bigint(a) AS node", "bigint(b) AS parent")
+    trees = materialize(_with_parts(links, _POOL_PARTS).mapInArrow(_thin_out, _EDGE))
     # The root of a huge component gets up to parts ** 2 edges; this keeps that to a part's share.
-    parts = int(nodes ** (1 / 3)) + 1
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in pools(batches, _POOL_BYTES):
-            yield from _trees(pool, parts)[0].to_batches()
-
-    def merge(key: tuple, links: pa.Table) -> pa.Table:
-        trees, settled = _trees(links, parts)
-        own = trees["node_part"].to_numpy() == key[0].as_py()
-        flags = {"own": own, "settled": np.full(len(trees), settled)}
-        return pa.table(dict(zip(trees.column_names, trees.columns, strict=True)) | flags)
-
-    trees = edges.selectExpr("bigint(a) AS node", "bigint(b) AS parent").mapInArrow(thin_out, _TREE)
+    parts = int(trees.count() ** (1 / 3)) + 1
+    part = F.explode(F.array_distinct(F.array("node_part", "parent_part")))
+    schema = f"{_EDGE}, root bigint, own boolean, settled boolean"
     while True:
-        part = F.explode(F.array_distinct(F.array("node_part", "parent_part"))).alias("part")
-        dealt = trees.select(part, "node", "parent").groupBy("part")
-        trees = materialize(dealt.applyInArrow(merge, f"{_TREE}, own boolean, settled boolean"))
+        dealt = _with_parts(trees, parts).withColumn("part", part).groupBy("part")
+        trees = materialize(dealt.applyInArrow(_merge, schema))
         if not trees.where("NOT settled").count():
             return trees.where("own").select("node", "root")
 
 
-def _trees(links: pa.Table, parts: int) -> tuple[pa.Table, bool]:
-    """The trees that replace these links, and whether all links between parts ended at a root.
+def _with_parts(links: DataFrame, parts: int) -> DataFrame:
+    ends = ("node", "parent")
+    return links.selectExpr(*ends, *(f"pmod(hash({end}), {parts}) AS {end}_part" for end in ends))
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pool in pools(batches, _POOL_BYTES):
+        yield from _trees(pool, own_part=None).select(["node", "parent"]).to_batches()
+
+
+def _merge(links: pa.Table) -> pa.Table:
+    return _trees(links, own_part=links["part"][0].as_py())
+
+
+def _trees(links: pa.Table, own_part: int | None) -> pa.Table:
+    """The trees that replace these links. They are ``settled`` if all that cross end at a root.
 
     Once that holds in every part, the two parts that see a link agree on its root.
     """
-    ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    u, v = numbers.reshape(2, -1)
-    roots = grow_forest(len(nodes), u, v)[1]
-    least = _first_with_same(roots)
-    part = (scramble(nodes.view(np.uint64)) % parts).astype(np.int32)
-    leader = _first_with_same(least * parts + part)
-    itself = np.arange(len(nodes))
-    parent = np.where(leader == itself, least, leader)
-    trees = pa.table(
-        {
-            "node": nodes,
-            "parent": nodes[parent],
-            "root": nodes[least],
-            "node_part": part,
-            "parent_part": part[parent],
-        }
+    ends, end_parts = (
+        np.concatenate([links[f"node{suffix}"].to_numpy(), links[f"parent{suffix}"].to_numpy()])
+        for suffix in ("", "_part")
     )
-    return trees.filter(parent != itself), bool(np.all((part[u] == part[v]) | (v == least[u])))
+    nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
+    part, (u, v), itself = end_parts[first], numbers.reshape(2, -1), np.arange(len(nodes))
+    least = _first_with_same(grow_forest(len(nodes), u, v)[1])
+    leader = _first_with_same(part.astype(np.int64) * len(nodes) + least)
+    parent = np.where(leader == itself, least, leader)
+    settled = np.all((part[u] == part[v]) | (v == least[u]))
+    trees = {"node": nodes, "parent": nodes[parent], "root": nodes[least], "own": part == own_part}
+    return pa.table(trees | {"settled": np.full(len(nodes), settled)}).filter(parent != itself)
 
 
 def _first_with_same(values: np.ndarray) -> np.ndarray:

@@ -54,7 +54,8 @@ def near_duplicates(
 
     ``component_id`` is the least id that links reach, and null if all those ids are. The row with
     that id is kept; of repeated rows exactly one is. Null, empty and blank texts have the
-    fingerprint 0, which links like any other. ``crowd_size`` changes the work, never the result.
+    fingerprint 0, which links like any other; long texts are read whole, slice by slice. Other
+    columns are ignored, and no rows give none. ``crowd_size`` changes the work, never the result.
     """
 
     def fingerprints(texts: pa.Array) -> list[list[int]]:
@@ -63,7 +64,7 @@ def near_duplicates(
     texts = docs.select(identity(), text_bytes())
     rows = with_row_numbers(map_columns(texts, ["text"], fingerprints, "fingerprint bigint"))
     links = link_fingerprints(rows, max_distance, crowd_size)
-    roots = connected_components(links, rows.count()).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = attach(rows, roots, "fingerprint", "row_number").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
@@ -94,16 +95,17 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowd_size: int) -> Da
     postings = members.groupBy("segment").agg(
         F.expr("collect_list(fingerprint) FILTER (WHERE NOT crowded)").alias("prints")
     )
-    neighbours = materialize(_neighbours(postings, cuts))
+    is_close = f"b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
+    meets_crowd = "size(low) = 0 OR size(high) = 0"
+    is_useful = f"{meets_crowd} OR exists(low, a -> exists(high, {is_close}))"
+    neighbours = materialize(_neighbours(postings, cuts).where(is_useful))
     candidates = postings.where("size(prints) > 1").selectExpr("prints AS low", "prints AS high")
     verified = (
         candidates.union(neighbours)
         .select(F.explode("low").alias("a"), "high")
-        .selectExpr(
-            "a", f"explode(filter(high, b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance})) AS b"
-        )
+        .selectExpr("a", f"explode(filter(high, {is_close})) AS b")
     )
-    beside_crowds = neighbours.where("size(low) = 0 OR size(high) = 0")
+    beside_crowds = neighbours.where(meets_crowd)
     crowds = members.where("crowded").select("fingerprint")
     crowds = crowds.union(beside_crowds.select(F.explode(F.concat("low", "high")))).distinct()
     return verified.union(_midpoint_links(crowds, max_distance))

@@ -59,6 +59,16 @@ def test_links_connect_what_all_close_pairs_connect(spark, limit, crowd_size):
     assert least_reachable(prints, links) == components_of(set(prints), limit)
 
 
+def test_a_crowd_with_one_half_in_common_is_linked_without_pairing_it(spark):
+    """Comparing all pairs of these would take over a billion steps."""
+    crowd = spark.range(50_000).selectExpr("xxhash64(id) & 4294967295 AS fingerprint")
+    links = simhash.link_fingerprints(
+        crowd, 1, crowd_size=64
+    ).selectExpr("a | b", "a & b").distinct()
+    prints = np.unique(crowd.toArrow()["fingerprint"])
+    assert 2 * links.count() == sum(np.isin(prints ^ 1 << bit, prints).sum() for bit in range(32))
+
+
 def test_groups_of_copies_near_copies_and_odd_rows(spark):
     base = prose(1, 1_500)
     texts = [*ODD_TEXTS, prose(0, 200_000), *(prose(k, 50) for k in range(2, 30))]
@@ -95,6 +105,6 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
         *((max(star), leaf) for leaf in star),
         *(tuple(chance.choices(rest, k=2)) for _ in range(450)),
     ]
-    found = connected_components(table(spark, edges * 2, a=pa.int64(), b=pa.int64()), len(nodes))
+    found = connected_components(table(spark, edges * 2, a=pa.int64(), b=pa.int64()))
     expected = least_reachable(nodes, edges).items()
     assert bag(found, "*") == Counter((node, root) for node, root in expected if node != root)
