@@ -23,6 +23,7 @@ from quoteloom.llm.batches import map_columns, pack_binary, unpack_binary
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import with_row_numbers
 from quoteloom.llm.link_counts import count_links, unit_vectors
+from quoteloom.operators.graph import grow_forest
 from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.scratch import materialize
@@ -55,15 +56,18 @@ class ProjectionPasses:
         found_per_pass = self._agreement ** math.log2(max(vectors / self.window, 2))
         return math.ceil(math.log(1 - self.recall) / math.log(max(1 - found_per_pass, 0.1)))
 
-    def verified_pairs(self, nodes: DataFrame) -> DataFrame:
-        """``a, b, cosine`` for stored rows ``node, content, embedding``, once for each finding."""
+    def verified_links(self, nodes: DataFrame) -> DataFrame:
+        """``a, b, cosine`` for stored rows ``node, content, embedding``.
+
+        Of the pairs that a block verifies, it passes on just enough to connect the same nodes.
+        """
         count = nodes.count()
         passes = self.passes(count)
         hashed = materialize(
             map_columns(
                 nodes.select("node", "content", "embedding"),
                 ["embedding"],
-                lambda vectors: self._hashes(vectors, passes),
+                _Projections(passes, self.seed).hashes,
                 "sketch binary, keys array<bigint>",
             )
         )
@@ -87,17 +91,6 @@ class ProjectionPasses:
         """The chance that a random direction gives a pair at the threshold the same sign."""
         return 1 - math.acos(self.threshold) / math.pi
 
-    def _hashes(self, vectors: pa.ListArray, passes: int) -> tuple[pa.Array, pa.Array]:
-        bits = _SKETCH_BITS + passes * _KEY_BITS
-        signs = np.zeros((len(vectors), bits // 8), np.uint8)
-        for rows, units in unit_vectors(vectors):
-            directions = np.random.default_rng(self.seed).standard_normal((bits, units.shape[1]))
-            signs[rows] = np.packbits(units @ directions.T > 0, axis=1)
-        sketches, keys = (part.ravel() for part in np.hsplit(signs, [_SKETCH_BITS // 8]))
-        bounds = np.arange(len(vectors) + 1, dtype=np.int32)
-        keys = pa.ListArray.from_arrays(bounds * passes, keys.view(">i8").astype(np.int64))
-        return pack_binary(sketches, bounds * (_SKETCH_BITS // 8)), keys
-
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut a sorted partition into overlapping blocks, and keep the rows with a close neighbour.
 
@@ -105,7 +98,9 @@ class ProjectionPasses:
         """
         part, window, limit = TaskContext.get().partitionId(), self.window, self._sketch_limit()
 
-        def members(part: int, block: int, places: np.ndarray, rows: pa.RecordBatch):
+        def members(
+            part: int, block: int, places: np.ndarray, rows: pa.RecordBatch
+        ) -> pa.RecordBatch:
             labels = np.repeat(np.array([[part], [block]], np.int32), len(places), axis=1)
             columns = [*labels, places.astype(np.int32), rows["node"].to_numpy()[places]]
             return pa.record_batch(columns, ["part", "block", "place", "node"])
@@ -135,21 +130,50 @@ class ProjectionPasses:
         nodes, places, found = block["node"].to_numpy(), block["place"].to_numpy(), []
         for rows, units in unit_vectors(block["embedding"].combine_chunks()):
             cosines = units @ units.T
-            i, j = np.nonzero(cosines >= self.threshold)
-            a, b = nodes[rows[i]], nodes[rows[j]]
-            in_window = abs(places[rows[i]] - places[rows[j]]) <= self.window
-            pairs = pa.table({"a": a, "b": b, "cosine": cosines[i, j]})
-            found.append(pairs.filter(in_window & (a < b)))
+            in_window = abs(places[rows, None] - places[rows]) <= self.window
+            i, j = np.nonzero(np.triu(in_window & (cosines >= self.threshold), 1))
+            needed = grow_forest(len(rows), i, j)[0]
+            i, j = i[needed], j[needed]
+            found.append(
+                pa.table([nodes[rows[i]], nodes[rows[j]], cosines[i, j]], ["a", "b", "cosine"])
+            )
         return pa.concat_tables(found)
 
 
+class _Projections:
+    """The random directions for a sketch and for the keys of all passes, the same in every task."""
+
+    def __init__(self, passes: int, seed: int):
+        self._passes = passes
+        self._seed = seed
+        self._bits = _SKETCH_BITS + passes * _KEY_BITS
+        self._by_length: dict[int, np.ndarray] = {}
+
+    def hashes(self, vectors: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+        """The sketch and the keys of every vector."""
+        signs = np.zeros((len(vectors), self._bits // 8), np.uint8)
+        for rows, units in unit_vectors(vectors):
+            signs[rows] = np.packbits(units @ self._directions(units.shape[1]) > 0, axis=1)
+        sketches, keys = (part.ravel() for part in np.hsplit(signs, [_SKETCH_BITS // 8]))
+        bounds = np.arange(len(vectors) + 1, dtype=np.int32)
+        keys = pa.ListArray.from_arrays(bounds * self._passes, keys.view(">i8").astype(np.int64))
+        return pack_binary(sketches, bounds * (_SKETCH_BITS // 8)), keys
+
+    def _directions(self, length: int) -> np.ndarray:
+        if length not in self._by_length:
+            random = np.random.default_rng(self._seed)
+            self._by_length[length] = random.standard_normal((self._bits, length)).T
+        return self._by_length[length]
+
+
 def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None = None) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row ``vec_id, embedding``.
 
     Cosines are taken in double precision, between vectors of the same length; copies always link.
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     ``component_id`` is the least id that links reach, and null if all those ids are. Rows with that
-    id are kept. Repeated rows link with each other.
+    id are kept. Repeated rows link with each other. Other columns are ignored, and no rows
+    give none.
     """
     search = search or ProjectionPasses()
     is_usable = F.expr(
@@ -167,7 +191,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None =
         )
     ).withColumnRenamed("row_number", "node")
 
-    roots = connected_components(search.verified_pairs(nodes))
+    roots = connected_components(search.verified_links(nodes))
     roots = roots.union(roots.selectExpr("root", "root").distinct())
     totals = {"component_id": F.min("least_id"), "members": F.count("*")}
     linked = nodes.drop("embedding").join(roots, "node")

@@ -49,6 +49,16 @@ def test_links_and_components_equal_those_of_all_pairs(request, session, loners,
     ) == expected
 
 
+def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
+    random = np.random.default_rng(2)
+    originals = random.standard_normal((10_000, 32))
+    twins = [at_cosine(vector, 0.95001, random) for vector in originals]
+    rows = vectors_of(spark, enumerate(np.vstack([originals, twins]).tolist()))
+    nodes = rows.selectExpr("vec_id AS node", "vec_id AS content", "embedding")
+    links = ProjectionPasses(recall=0.99).verified_links(nodes).where("abs(a - b) = 10000")
+    assert links.selectExpr("least(a, b)").distinct().count() >= 0.985 * len(originals)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [
