@@ -91,8 +91,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_files(spark: SparkSession, name: str, paths: list[str], file_format: str) -> DataFrame:
     """Read some, or none, of the files of one of the tables in ``SCHEMAS``."""
-    rows = _load(spark.read.options(**_READ_OPTIONS), name, paths, file_format)
-    return rows if paths else rows.limit(0)
+    return _load(spark.read.options(**_READ_OPTIONS), name, paths, file_format)
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,4 @@ def test_the_chain_survives_stops_and_overlapping_deliveries(spark, awkward_dir,
 def test_the_chain_publishes_an_empty_snapshot_without_input(spark, empty_dir, tmp_path):
     assert store.collect_to_snapshot(spark, empty_dir, str(tmp_path)).count() == 0
     assert published(str(tmp_path)) == {}
+    assert read_quotes(spark, str(tmp_path)).count() == 0
