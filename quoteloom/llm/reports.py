@@ -150,7 +150,7 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id", tasks_per_core=1)
 
 
 def _training_labels(
