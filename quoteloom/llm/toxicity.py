@@ -8,20 +8,20 @@ others do (a noisy-or), so one slur weighs as much in a long text as in a short
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_columns
+from quoteloom.llm.batches import SLICE_SIZE, map_batches, map_columns, slices
 from quoteloom.llm.character_model import CharacterModel
 from quoteloom.llm.corpus import valid_text
 from quoteloom.llm.deobfuscation import restore_texts
 from quoteloom.llm.labelled import labelled_sample
+from quoteloom.operators.ragged import Ragged
 from quoteloom.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -65,13 +65,13 @@ class ToxicityScorer:
         """
         characters = CharacterModel.fit(docs)
 
-        def terms(texts: pa.Array) -> list[list[list[str]]]:
+        def vocabulary(texts: pa.Array) -> list[list[str]]:
             restored = restore_texts(texts.to_pylist(), characters)
-            return [[list(_terms(set(_WORD.findall(text))).elements()) for text in restored]]
+            return [[" ".join(set(_WORD.findall(text))) for text in restored]]
 
         sample = labelled_sample(docs.select("doc_id", "text"), labels, max_training_rows)
         sample = sample.select(F.xxhash64("text").alias("example"), "label", valid_text())
-        sample = materialize(map_columns(sample, ["text"], terms, "terms array<string>"))
+        sample = materialize(map_columns(sample, ["text"], vocabulary, "words string"))
         return cls(characters, *_Evidence.of(sample, max_terms).choose_lexicon())
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -81,14 +81,10 @@ class ToxicityScorer:
         so it may be null or repeated. A long text is searched to its end. Other columns are
         ignored, and no rows give none.
         """
-        beginnings = {term[: _STEM_LENGTHS.start] for term in self.lexicon}
-
-        def terms_in(text: str) -> list[str]:
-            words = {w for w in set(_WORD.findall(text)) if w[: _STEM_LENGTHS.start] in beginnings}
-            return sorted(term for term in _terms(words).elements() if term in self.lexicon)
+        finder = _TermFinder(self.lexicon)
 
         def scores(texts: pa.Array) -> tuple[list[float], list[list[str]]]:
-            found = [terms_in(text) for text in restore_texts(texts.to_pylist(), self.characters)]
+            found = list(map(finder.hits, restore_texts(texts.to_pylist(), self.characters)))
             clean = [math.prod(1 - self.lexicon[term] for term in terms) for terms in found]
             return [1 - (1 - self.base_rate) * chance for chance in clean], found
 
@@ -96,13 +92,42 @@ class ToxicityScorer:
         return map_columns(texts, ["text"], scores, "score double, terms array<string>")
 
 
-def _terms(words: set[str]) -> Counter[str]:
+class _TermFinder:
+    """Searches texts for the given terms. Only words that begin like one are looked at closely."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._terms = set(terms)
+        self._beginnings = {term[: _STEM_LENGTHS.start] for term in self._terms}
+
+    def hits(self, text: str) -> list[str]:
+        """The terms in a restored text, each as often as it counts."""
+        words = [
+            w for w in set(_WORD.findall(text)) if w[: _STEM_LENGTHS.start] in self._beginnings
+        ]
+        return sorted(term for term in _terms(words).elements() if term in self._terms)
+
+
+def _terms(words: list[str]) -> Counter[str]:
     hits = Counter(f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n)
     hits.subtract({stem: count - _MOST_HITS for stem, count in hits.items() if count > _MOST_HITS})
     hits.update(words)
     return hits
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches, "words", 8 * SLICE_SIZE):
+        docs, toxic = Counter(), Counter()
+        for row in rows.to_pylist():
+            terms = _terms(row["words"].split()).keys()
+            docs.update(terms)
+            toxic.update(terms if row["label"] else ())
+        counts = {
+            "term": list(docs), "docs": list(docs.values()), "toxic": [toxic[t] for t in docs]
+        }
+        if docs:
+            yield pa.record_batch(counts)
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """The terms of the training documents: ``doc[k]`` has ``hits[k]`` of ``terms[term[k]]``."""
@@ -116,21 +141,26 @@ class _Evidence:
     @classmethod
     def of(cls, sample: DataFrame, max_terms: int) -> "_Evidence":
         promising = (
-            sample.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+            map_batches(sample, _count_terms, "term string, docs bigint, toxic bigint")
             .groupBy("term")
-            .agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
+            .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
             .where("toxic > 1 AND 3 * toxic >= docs")
             .orderBy(F.expr(f"toxic / (docs + {_IMAGINED_CLEAN})").desc(), "term")
             .limit(max_terms)
         )
-        uses = sample.select("example", F.explode("terms").alias("term"))
-        found = uses.join(F.broadcast(promising), "term", "left_semi").toArrow()
-        examples = sample.select("example", "label").toArrow().sort_by("example")
         # Of terms that are equally good the first wins: the longest stem, else the longest word.
-        terms = sorted(found["term"].unique().to_pylist(), key=lambda t: (t[-1] != "*", -len(t), t))
-        term = pc.index_in(found["term"], pa.array(terms, pa.string())).to_numpy()
-        doc = examples["example"].to_numpy().searchsorted(found["example"].to_numpy())
-        pairs, hits = np.unique([term, doc], axis=1, return_counts=True)
+        terms = promising.toArrow()["term"].to_pylist()
+        terms.sort(key=lambda term: (not term.endswith("*"), -len(term), term))
+        finder, numbers = _TermFinder(terms), {term: number for number, term in enumerate(terms)}
+
+        def uses(texts: pa.Array) -> list[list[list[int]]]:
+            return [[[numbers[term] for term in finder.hits(text)] for text in texts.to_pylist()]]
+
+        examples = map_columns(
+            sample, ["words"], uses, "uses array<int>"
+        ).toArrow().sort_by("example")
+        found = Ragged.of(examples["uses"])
+        pairs, hits = np.unique([found.values, found.owners], axis=1, return_counts=True)
         return cls(examples["label"].to_numpy() == 1, terms, *pairs, hits)
 
     def choose_lexicon(self) -> tuple[dict[str, float], float]:
