@@ -20,6 +20,11 @@ TEST_OPTIONS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Nobody looks at the history of thousands of queries, so it is kept short and plain.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
     # A zone with daylight saving time, to show that results follow UTC whatever the session says.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
