@@ -2,7 +2,8 @@
 
 In each pass, a vector's key is the concatenated signs of its projections on random directions.
 Spark sorts the keys, and every vector is compared with a bounded window of its neighbours, so that
-no crowd of similar vectors makes a task large. The pairs verified in all passes are united into
+no crowd of similar vectors makes a task large. Where more keys share a prefix than a window spans,
+that run is compared in full (see ``long_runs``). The pairs verified in all passes are united into
 components, and the links inside each component are then counted exactly (see ``link_counts``).
 
 Copies of a vector are sorted once. The sorts carry a sketch of 32 bytes in place of the vector,
@@ -23,6 +24,7 @@ from quoteloom.llm.batches import map_columns, pack_binary, unpack_binary
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import with_row_numbers
 from quoteloom.llm.link_counts import count_links, unit_vectors
+from quoteloom.llm.long_runs import links_in_long_runs
 from quoteloom.operators.graph import grow_forest
 from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.settings import SHUFFLE_PARTITIONS
@@ -43,7 +45,7 @@ class ProjectionPasses:
     """Finds pairs with a cosine of at least ``threshold``, comparing ``window`` neighbours a side.
 
     The passes are as many as it takes to find a pair right at the threshold with probability
-    ``recall`` among evenly spread vectors; closer pairs are found more surely.
+    ``recall``, however the other vectors are spread; closer pairs are found more surely.
     """
 
     threshold: float = 0.95
@@ -52,8 +54,8 @@ class ProjectionPasses:
     seed: int = 0
 
     def passes(self, vectors: int) -> int:
-        """Two keys end up within a window if they agree in about log2(vectors / window) bits."""
-        found_per_pass = self._agreement ** math.log2(max(vectors / self.window, 2))
+        """A pass finds every pair whose keys have the same prefix."""
+        found_per_pass = self._agreement ** self._prefix_bits(vectors)
         return math.ceil(math.log(1 - self.recall) / math.log(max(1 - found_per_pass, 0.1)))
 
     def verified_links(self, nodes: DataFrame) -> DataFrame:
@@ -84,7 +86,22 @@ class ProjectionPasses:
         )
         blocks = suspects.join(nodes.select("node", "embedding"), "node").groupBy("part", "block")
         schema = "a bigint, b bigint, cosine double"
-        return blocks.applyInArrow(lambda rows: self._verify(rows), schema)
+        links = materialize(blocks.applyInArrow(lambda rows: self._verify(rows), schema))
+
+        bits = self._prefix_bits(count)
+        run = f"shiftleft(bigint(pass), {bits}) + shiftrightunsigned(key, {_KEY_BITS - bits})"
+        runs = (
+            materialize(hashed.join(connected_components(links), "node", "left"))
+            .select("*", F.posexplode("keys").alias("pass", "key"))
+            .selectExpr(f"{run} AS run", "node", "coalesce(root, node) AS root", "sketch")
+        )
+        return links.union(
+            links_in_long_runs(runs, nodes, self.window + 1, self.threshold, self._sketch_limit())
+        )
+
+    def _prefix_bits(self, vectors: int) -> int:
+        """So many that the keys with one prefix fit a window if the vectors are evenly spread."""
+        return math.ceil(math.log2(max(vectors / self.window, 2)))
 
     @property
     def _agreement(self) -> float:

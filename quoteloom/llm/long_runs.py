@@ -1,0 +1,113 @@
+"""Comparing all vectors of a run of similar keys that is too long for a window of neighbours.
+
+A run is cut into tiles, and a cell of one or two tiles is compared at a time: first by sketches,
+then by the vectors of those with a close sketch. Nodes known to be connected need no comparison, so
+the core of a run, which is its largest component, meets only the rest. A crowd of near copies thus
+costs little, while the work on similar but unlinked vectors is quadratic in the length of the run.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quoteloom.llm.batches import unpack_binary
+from quoteloom.llm.link_counts import unit_vectors
+from quoteloom.operators.graph import grow_forest
+from quoteloom.operators.groups import attach_stored
+from quoteloom.settings import TILE_SIZE
+from quoteloom.sources.scratch import materialize
+
+_CELL = ("run", "low", "high")
+
+# A row is shuffled once per tile of its run, so these tiles are so many times the usual size.
+_TILE_SCALE = 4
+
+# A cell is worked through in stripes of so many rows, which keeps its matrices small.
+_STRIPE = 64
+
+
+def links_in_long_runs(
+    entries: DataFrame, nodes: DataFrame, covered: int, threshold: float, sketch_limit: int
+) -> DataFrame:
+    """``a, b, cosine``: links that unite different roots, in all runs of over ``covered`` entries.
+
+    ``entries`` has ``run, node, root, sketch``, and ``nodes`` has ``node, embedding``.
+    """
+    cells = _cells(entries, covered)
+    suspects = cells.groupBy(*_CELL).applyInArrow(
+        lambda cell: _screen(cell, sketch_limit), cells.drop("sketch").schema
+    )
+    cells = suspects.join(nodes.select("node", "embedding"), "node").groupBy(*_CELL)
+    schema = "a bigint, b bigint, cosine double"
+    return cells.applyInArrow(lambda cell: _verify(cell, threshold), schema)
+
+
+def _cells(entries: DataFrame, covered: int) -> DataFrame:
+    """Each entry of a long run with its ``tile``, once for every pair of tiles ``low, high``."""
+    tile_size = _TILE_SCALE * TILE_SIZE.get(entries.sparkSession)
+    runs = (
+        entries.groupBy("run", "root")
+        .count()
+        .groupBy("run")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
+        .where(f"size > {covered} AND size > largest.count")
+        .withColumn("core", F.expr(f"if(size > {tile_size}, largest, NULL)"))
+        .selectExpr(
+            "run",
+            "core.root AS core_root",
+            f"int(ceil((size - coalesce(core.count, 0)) / {tile_size})) AS rim_tiles",
+            f"int(ceil(coalesce(core.count, 0) / {tile_size})) AS core_tiles",
+        )
+    )
+    tile = "if(is_core, rim_tiles + pmod(hash(node), core_tiles), pmod(hash(node), rim_tiles))"
+    partners = "if(is_core, rim_tiles, rim_tiles + core_tiles)"
+    cell = ("run", "least(tile, other) AS low", "greatest(tile, other) AS high")
+    return (
+        attach_stored(entries, materialize(runs), "run", "node")
+        .where("rim_tiles IS NOT NULL")
+        .withColumn("is_core", F.expr("root <=> core_root"))
+        .selectExpr("*", f"{tile} AS tile", f"explode(sequence(0, {partners} - 1)) AS other")
+        .selectExpr(*cell, "tile", "node", "root", "sketch")
+    )
+
+
+def _screen(cell: pa.Table, limit: int) -> pa.Table:
+    """Keep the rows whose sketch is close to that of a row with another root."""
+    sketches = unpack_binary(cell["sketch"].combine_chunks())[0].view(np.uint64)
+    words, is_suspect = sketches.reshape(len(cell), -1).T, np.zeros(len(cell), bool)
+    for left, right, is_open in _stripes(cell, np.arange(len(cell))):
+        distances = np.zeros(is_open.shape, np.uint16)
+        for word in words:
+            distances += np.bitwise_count(word[left, None] ^ word[right])
+        is_close = is_open & (distances <= limit)
+        is_suspect[left] |= is_close.any(axis=1)
+        is_suspect[right] |= is_close.any(axis=0)
+    return cell.drop_columns("sketch").filter(is_suspect)
+
+
+def _verify(cell: pa.Table, threshold: float) -> pa.Table:
+    """Of the links in a cell, just enough to connect the same roots."""
+    roots, numbers = np.unique(cell["root"].to_numpy(), return_inverse=True)
+    a, b, cosines = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for rows, units in unit_vectors(cell["embedding"].combine_chunks()):
+        for left, right, is_open in _stripes(cell, rows):
+            products = units[left] @ units[right].T
+            i, j = np.nonzero(is_open & (products >= threshold))
+            a, b = np.append(a, rows[left[i]]), np.append(b, rows[right[j]])
+            needed = grow_forest(len(roots), numbers[a], numbers[b])[0]
+            a, b, cosines = a[needed], b[needed], np.append(cosines, products[i, j])[needed]
+    nodes = cell["node"].to_numpy()
+    return pa.table([nodes[a], nodes[b], cosines], ["a", "b", "cosine"])
+
+
+def _stripes(cell: pa.Table, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places in ``rows`` from the low and the high tile, and which pairs differ in root."""
+    tiles, roots = (cell[name].to_numpy()[rows] for name in ("tile", "root"))
+    low, high = (cell[name][0].as_py() for name in ("low", "high"))
+    lows, highs = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
+    for start in range(0, len(lows), _STRIPE):
+        left, right = lows[start : start + _STRIPE], highs[start if low == high else 0 :]
+        yield left, right, roots[left, None] != roots[right]

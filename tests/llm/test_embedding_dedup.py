@@ -49,6 +49,27 @@ def test_links_and_components_equal_those_of_all_pairs(request, session, loners,
     ) == expected
 
 
+@pytest.mark.parametrize(
+    ("session", "cluster", "window"), [("spark", 1200, 8), ("cramped", 120, 1)]
+)
+def test_pairs_inside_a_cluster_of_unlinked_vectors_are_found(request, session, cluster, window):
+    """A third of the vectors share a topic. Among them are pairs and one crowd of near copies."""
+    random = np.random.default_rng(3)
+    centre = random.standard_normal(64)
+    topic = [at_cosine(centre, 0.95, random) for _ in range(cluster // 2)]
+    twins = [at_cosine(vector, 0.9501, random) for vector in topic[: cluster // 4]]
+    copies = [at_cosine(topic[0], 0.995, random) for _ in range(cluster // 4)]
+    vectors = np.vstack([topic, twins, copies, random.standard_normal((2 * cluster, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = units @ units.T >= 0.95
+    least = least_reachable(range(len(units)), np.argwhere(is_link).tolist())
+    expected = {(k, int(is_link[k].sum()) - 1, root, k == root): 1 for k, root in least.items()}
+
+    rows = vectors_of(request.getfixturevalue(session), enumerate(vectors.tolist()))
+    search = ProjectionPasses(window=window, recall=0.9999)
+    assert bag(near_duplicate_vectors(rows, search), "*") == expected
+
+
 def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     random = np.random.default_rng(2)
     originals = random.standard_normal((10_000, 32))
