@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_batches, pools, slices
+from quoteloom.llm.batches import (
+    map_batches,
+    map_columns,
+    pack_binary,
+    pools,
+    slices,
+    unpack_binary,
+)
 from quoteloom.llm.corpus import valid_text
 from quoteloom.llm.words import text_pieces
 from quoteloom.sources.scratch import materialize
@@ -27,9 +34,6 @@ UNITS_PER_NAT = 16
 _SYMBOL_COUNT = 1 << SYMBOL_BITS
 _SHORT_CONTEXTS = _SYMBOL_COUNT**3
 
-# So many contexts of four symbols get a row of their own. Rarer ones back off to their last three.
-_LONG_CONTEXTS = 1 << 15
-
 # A word that the corpus lacks must not look so unlikely that any change would pay.
 _LEAST_PROBABILITY = 1e-4
 
@@ -72,42 +76,54 @@ class CharacterModel:
         """Count in every whole text, lower-cased, and smooth by Witten-Bell interpolation."""
         found = map_batches(docs.select(valid_text()), _count_grams, "gram int, n bigint")
         grams = materialize(found.groupBy("gram").agg(F.sum("n").alias("n")))
-        grams = grams.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
-        commonest = (
-            grams.groupBy("context")
-            .agg(F.sum("n").alias("total"))
-            .orderBy(F.desc("total"), "context")
-            .limit(_LONG_CONTEXTS)
-        )
-        long = grams.join(F.broadcast(commonest), "context", "left_semi").select("gram", "n")
         short = grams.groupBy(F.col("gram") % (1 << CONTEXT_BITS)).sum("n")
-        counts = [column.to_numpy() for part in (short, long) for column in part.toArrow().columns]
-        return cls._from_counts(*counts)
+        chances = _short_chances(*(column.to_numpy() for column in short.toArrow().columns))
+
+        # Tasks smooth the long contexts, so that only a byte per cost is collected.
+        long = map_columns(
+            grams.groupBy(F.shiftright("gram", SYMBOL_BITS).alias("context")).agg(
+                F.collect_list(F.struct("gram", "n")).alias("counts")
+            ),
+            ["counts", "context"],
+            lambda counts, contexts: [contexts, _long_costs(counts, contexts, chances)],
+            "context int, costs binary",
+        )
+        contexts, costs = long.toArrow().sort_by("context").columns
+        costs = unpack_binary(costs.combine_chunks())[0].reshape(-1, _SYMBOL_COUNT)
+
+        rows = np.arange(1 << CONTEXT_BITS, dtype=np.uint32) % _SHORT_CONTEXTS
+        rows[contexts.to_numpy()] = _SHORT_CONTEXTS + np.arange(len(contexts))
+        table = np.vstack([_costs_of(chances), costs])
+        table[rows[BOUNDARY], BOUNDARY] = 0
+        return cls(rows, table)
 
     def costs(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The negative log probability of each symbol. A boundary after a boundary is free."""
         return self.table[self.rows[contexts], symbols]
 
-    @classmethod
-    def _from_counts(
-        cls, short: np.ndarray, short_counts: np.ndarray, long: np.ndarray, long_counts: np.ndarray
-    ) -> "CharacterModel":
-        counts = np.bincount(short, short_counts, 1 << CONTEXT_BITS)
-        chances = np.full((1, _SYMBOL_COUNT), 1 / _SYMBOL_COUNT)
-        for length in range(4):
-            seen = counts.reshape(-1, _SYMBOL_COUNT**length, _SYMBOL_COUNT).sum(0)
-            chances = _interpolate(seen, chances[np.arange(len(seen)) % len(chances)])
-
-        contexts, numbers = np.unique(long >> SYMBOL_BITS, return_inverse=True)
-        seen = np.zeros((len(contexts), _SYMBOL_COUNT))
-        seen[numbers, long % _SYMBOL_COUNT] = long_counts
-        chances = np.vstack([chances, _interpolate(seen, chances[contexts % _SHORT_CONTEXTS])])
-
-        rows = (np.arange(1 << CONTEXT_BITS) % _SHORT_CONTEXTS).astype(np.uint16)
-        rows[contexts] = _SHORT_CONTEXTS + np.arange(len(contexts))
-        table = np.rint(-UNITS_PER_NAT * np.log(chances.clip(_LEAST_PROBABILITY))).astype(np.uint8)
-        table[rows[BOUNDARY], BOUNDARY] = 0
-        return cls(rows, table)
+
+def _short_chances(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The chance of every symbol after every context of three."""
+    counts = np.bincount(grams, counts, 1 << CONTEXT_BITS)
+    chances = np.full((1, _SYMBOL_COUNT), 1 / _SYMBOL_COUNT)
+    for length in range(4):
+        seen = counts.reshape(-1, _SYMBOL_COUNT**length, _SYMBOL_COUNT).sum(0)
+        chances = _interpolate(seen, chances[np.arange(len(seen)) % len(chances)])
+    return chances
+
+
+def _long_costs(counts: pa.ListArray, contexts: pa.Array, shorter: np.ndarray) -> pa.Array:
+    """For contexts of four symbols, each with its list of ``gram, n``: their rows of the table."""
+    grams, n = (field.to_numpy() for field in counts.flatten().flatten())
+    numbers = np.repeat(np.arange(len(contexts)), counts.value_lengths().to_numpy())
+    seen = np.zeros((len(contexts), _SYMBOL_COUNT))
+    seen[numbers, grams % _SYMBOL_COUNT] = n
+    costs = _costs_of(_interpolate(seen, shorter[contexts.to_numpy() % _SHORT_CONTEXTS]))
+    return pack_binary(costs.ravel(), np.arange(len(contexts) + 1) * _SYMBOL_COUNT)
+
+
+def _costs_of(chances: np.ndarray) -> np.ndarray:
+    return np.rint(-UNITS_PER_NAT * np.log(chances.clip(_LEAST_PROBABILITY))).astype(np.uint8)
 
 
 def _interpolate(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Deobfuscation and the toxicity score. All insults and disguises are made up for the test."""
 
 import random
+from functools import reduce
 from itertools import product
 
 import numpy as np
 import pytest
 
-from quoteloom.llm.character_model import advance
+from quoteloom.llm.character_model import CharacterModel, advance, code_points, symbols_of
 from quoteloom.llm.deobfuscation import restore, restore_texts, viterbi
 from quoteloom.llm.toxicity import ToxicityScorer
 from tests.llm.samples import ODD_TEXTS, bag, corpus, labels_of, prose
@@ -59,6 +60,20 @@ def test_plain_text_is_only_lower_cased(spark, scorer):
     assert dict(restored.collect()) == {k: (text or "").lower() for k, text in enumerate(texts)}
 
 
+def test_the_rarest_of_many_contexts_keeps_its_own_costs(spark):
+    """The made-up words have over 40,000 contexts. "xyz" mostly leads to r, but "wxyz" to q."""
+    common = " ".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    texts = [common] * 3 + ["vxyzr " * 50, "wxyzq " * 2]
+    model = CharacterModel.fit(corpus(spark, enumerate(texts)))
+
+    def cost(word: str) -> int:
+        *before, last, _ = symbols_of(code_points([word])).tolist()
+        return int(model.costs(reduce(advance, before, 0), last))
+
+    assert cost("wxyzq") < cost("wxyzr")
+    assert cost("uxyzq") > cost("uxyzr")
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(scorer):
     chance, model, length = np.random.default_rng(0), scorer.characters, 7
     symbols = chance.integers(0, 28, (10 * length, 4))
