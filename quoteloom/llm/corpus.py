@@ -9,7 +9,7 @@ from quoteloom.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``embeddings`` or ``pages`` with all the columns it has."""
+    """Read a table of the corpus, such as ``documents``, with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -1,18 +1,23 @@
 """Each operator applied, with its production settings, to a whole table of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
+toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations``
+(conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm import byte_bpe, mixing, packing, simhash, warc
+from quoteloom.llm.conversation_trie import ConversationTrie
 from quoteloom.llm.corpus import read_corpus_table, whole_text
 from quoteloom.llm.embedding_dedup import ProjectionPasses, near_duplicate_vectors
 from quoteloom.llm.exact_dedup import DigestIndex
+from quoteloom.llm.id_digests import digest_id_lists
 from quoteloom.llm.labelled import in_fold
+from quoteloom.llm.periodic_runs import RunRule, find_runs
 from quoteloom.llm.quality import QualityClassifier
+from quoteloom.llm.shared_passages import remove_shared_passages
 from quoteloom.llm.substring_dedup import remove_repeats
 from quoteloom.llm.toxicity import ToxicityScorer
 from quoteloom.sources.scratch import scratch_folder
@@ -79,6 +84,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all passages of 13 words from earlier ones are removed."""
+    trimmed = remove_shared_passages(_documents(spark, data_dir), min_words=13)
+    return trimmed.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
+def repetitive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's runs of four or more periods, and the one that repeats most often."""
+    return summarize_runs(_documents(spark, data_dir))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the conversations' prefix trie, with what sharing its subtree would save."""
+    return summarize_trie(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from every document."""
     rows, mix = plan_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -149,6 +170,39 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
     )
 
 
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document: the number of runs, the one with the most periods, and two digests.
+
+    Of runs with equally many periods, the first counts, and then that with the shorter period. The
+    digests are of all runs, a line each, and of the collapsed text.
+    """
+    has_more_periods = "run.length * best.period > best.length * run.period"
+    best = f"reduce(runs, get(runs, 0), (best, run) -> if({has_more_periods}, run, best))"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return (
+        find_runs(docs, RunRule(min_words=6, min_repeats=4))
+        .withColumn("best", F.expr(best))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length div best.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def summarize_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of ``ConversationTrie``, each with a digest of the conversations that end there."""
+    trie = ConversationTrie.of(turns, conversations)
+    return (
+        trie.nodes.join(digest_id_lists(trie.endings, "node", "conv_id"), "node", "left")
+        .withColumn("ends_sha256", F.expr("coalesce(sha256, sha2('', 256))"))
+        .selectExpr("conv_id", "* EXCEPT (conv_id, node, parent, sha256)")
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id", tasks_per_core=1)
 
