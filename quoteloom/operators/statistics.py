@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.functions.utc import month_text, utc_day, utc_month
-from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.correlation import with_blank_row
+from quoteloom.operators.selection import Selection, long_series
 from quoteloom.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -33,57 +33,47 @@ DESCRIBE_ROWS = {
 }
 
 
-def summarize(frame: DataFrame, key: str, value: str) -> DataFrame:
+def summarize(
+    frame: DataFrame, key: str, value: str, selection: Selection | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each key's finite values.
 
     ``n_missing`` counts the other rows. Quartiles are linear between neighbouring values.
 
-    Spark's ``percentile`` holds all of a key's values in one task's memory. Here the frame is read
-    once, to count equal values, and the counts are summed up in value order, chunk by chunk.
+    Spark's ``percentile`` holds all of a key's values in one task's memory, so it gets only the
+    short series. The long ones are sketched in the same pass, and a second selects their quartiles.
+    ``frame`` should therefore be a stored table.
     """
+    spark, shares = frame.sparkSession, list(QUARTILES.values())
+    selection = selection or Selection.of(spark, shares)
     values = frame.select(key, finite_or_null(value).alias("value"))
-    counts = materialize(values.groupBy(key, "value").count())
-    ranked = _ranked(counts.withColumn("n", F.expr("nvl2(value, count, 0)")), key)
-
-    def quartile(share: float) -> Column:
-        lower = f"min(value) FILTER (WHERE last_rank >= floor({share}D * (total - 1)))"
-        upper = f"min(value) FILTER (WHERE last_rank >= ceil({share}D * (total - 1)))"
-        return F.expr(f"{lower} + ({upper} - {lower}) * ({share}D * (sum(n) - 1) % 1)")
-
-    variance = "try_divide(sum(n * pow(value - centre, 2)), sum(n) - 1)"
-    return ranked.groupBy(key).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(count - n) AS n_missing"),
-        F.expr("max(centre) AS mean"),
-        F.expr(f"sqrt({variance}) * int(min(value) < max(value)) AS std"),
-        F.expr("min(value) AS min_value"),
-        *(quartile(share).alias(name) for name, share in QUARTILES.items()),
-        F.expr("max(value) AS max_value"),
-    )
-
-
-def _ranked(counts: DataFrame, key: str) -> DataFrame:
-    """Add the ``last_rank`` of each value from 0, and its key's ``total`` count and ``centre``."""
-    chunks = Chunks.of(counts, key, ["value"])
-    window = chunks.window("value")
-    whole_chunk = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {"size": F.sum("n"), "amount": F.expr("sum(n * value)")}
-    rows = chunks.assign(counts).withColumns(
-        {"running": F.sum("n").over(window)}
-        | {f"own_{name}": total.over(whole_chunk) for name, total in sums.items()}
-    )
-    carried = {f"all_{name}": F.sum(name).over(Window.partitionBy(key)) for name in sums}
-    carried["below"] = F.sum("size").over(chunks.earlier())
-    return chunks.carry(rows, sums, carried).selectExpr(
-        "*",
-        "coalesce(below, 0) + running - 1 AS last_rank",
-        "coalesce(all_size, own_size) AS total",
-        "try_divide(coalesce(all_amount, own_amount), coalesce(all_size, own_size)) AS centre",
+    long = long_series(values, key)
+    marks = F.broadcast(spark.createDataFrame(long).withColumn("is_long", F.lit(True)))
+    summary = materialize(
+        values.join(marks, key, "left")
+        .groupBy(key)
+        .agg(
+            F.expr("count(value) AS n"),
+            F.expr("count(*) - count(value) AS n_missing"),
+            F.expr("avg(value) AS mean"),
+            F.expr("if(min(value) = max(value) AND count(value) > 1, 0, std(value)) AS std"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.percentile(F.expr("if(is_long, NULL, value)"), shares).alias("quartiles"),
+            selection.brackets(F.expr("if(is_long, value, NULL)")).alias("brackets"),
+        )
     )
+    if len(long):
+        sketches = summary.where("brackets IS NOT NULL").select(key, "n", "brackets")
+        summary = summary.join(F.broadcast(selection.select(values, key, sketches)), key, "left")
+        summary = summary.withColumn("quartiles", F.coalesce("quartiles", "quantiles"))
+    quartiles = (F.get("quartiles", place).alias(name) for place, name in enumerate(QUARTILES))
+    moments = ("n", "n_missing", "mean", "std")
+    return summary.select(key, *moments, "min_value", *quartiles, "max_value")
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The statistics of ``summarize`` for columns of a wide table, one ``statistic`` per row."""
+    """The statistics of ``summarize`` for columns of a stored table, one ``statistic`` per row."""
     values = with_blank_row(table).unpivot([], list(columns), "series", "value")
     summary = summarize(values, "series", "value")
     labelled = summary.select(
