@@ -20,6 +20,15 @@ def finite_or_null(number: str) -> Column:
     return F.when(is_finite(number), F.expr(number))
 
 
+def share_of_range(number: str, low: str, high: str) -> str:
+    """SQL for where a number lies from 0 at ``low`` to 1 at ``high``; 0.5 if those are equal.
+
+    Halving first keeps the differences of huge numbers finite.
+    """
+    share = f"({number} / 2 - {low} / 2) / ({high} / 2 - {low} / 2)"
+    return f"if({low} / 2 < {high} / 2, {share}, 0 * {number} + 0.5)"
+
+
 def family_field(field: str) -> Column:
     """A quote field, or null where the row's ``family`` does not show it."""
     families = ", ".join(f"'{name}'" for name, shown in FAMILY_FIELDS.items() if field in shown)

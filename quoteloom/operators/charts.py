@@ -1,12 +1,13 @@
 """The data behind line charts, scatter grids and histograms of a wide table."""
 
+import math
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import finite_or_null
+from quoteloom.functions.numbers import finite_or_null, share_of_range
 from quoteloom.operators.correlation import column_pairs, pair_names, with_blank_row
 
 
@@ -22,6 +23,50 @@ def scatter_points(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return points.where("x IS NOT NULL").select("date", *pair_names(columns), "x", "y")
 
 
+def scatter_density(table: DataFrame, columns: Sequence[str], width: int = 30) -> DataFrame:
+    """The scatter grid as counts in hexagons: ``var_x, var_y, cell_x, cell_y, x, y, n``.
+
+    Each axis spans its column's finite values, ``width`` hexagons across. A point counts for the
+    nearest centre ``x, y``, so a pair's counts add up to its points, and their number is bounded by
+    the grid. ``cell_x, cell_y`` count half steps from the lower left, and are both even or both
+    odd. Of equally near centres an odd one wins, and then the one further right. Empty hexagons
+    have no row. ``table`` is read twice.
+    """
+    finite = table.select(*(finite_or_null(name).alias(name) for name in columns))
+    ends = (F.array(*map(end, columns)).alias(f"{end.__name__}s") for end in (F.min, F.max))
+    extent = {
+        name: F.lit(values).cast("array<double>")
+        for name, values in finite.agg(*ends).first().asDict().items()
+    }
+    shares = finite.withColumns(extent).selectExpr(
+        *(f"{share_of_range(c, f'mins[{k}]', f'maxs[{k}]')} AS {c}" for k, c in enumerate(columns))
+    )
+    steps = {"x": width, "y": max(round(width / math.sqrt(3)), 1)}
+
+    # The centres form two rectangular lattices, one in the middles of the other's cells.
+    even = {axis: f"floor({axis} * {n} + 0.5D)" for axis, n in steps.items()}
+    odd = {axis: f"(least(floor({axis} * {n}), {n - 1}) + 0.5D)" for axis, n in steps.items()}
+
+    def distance(centre: dict[str, str]) -> str:
+        across, up = (f"({axis} * {n} - {centre[axis]})" for axis, n in steps.items())
+        return f"{across} * {across} + 3 * {up} * {up}"
+
+    def centre(axis: str, column: str) -> Column:
+        share = f"cell_{axis} / {2 * steps[axis]}"
+        return F.expr(f"mins[{column}] * (1 - {share}) + maxs[{column}] * ({share}) AS {axis}")
+
+    cells = (F.expr(f"int(2 * if(is_even, {even[a]}, {odd[a]})) AS cell_{a}") for a in steps)
+    return (
+        column_pairs(shares, columns, permutations(range(len(columns)), 2), [])
+        .where("x IS NOT NULL")
+        .withColumn("is_even", F.expr(f"{distance(even)} < {distance(odd)}"))
+        .groupBy("i", "j", *cells)
+        .agg(F.count("*").alias("n"))
+        .withColumns(extent)
+        .select(*pair_names(columns), "cell_x", "cell_y", centre("x", "i"), centre("y", "j"), "n")
+    )
+
+
 def histograms(table: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Count each column's finite values in ``bins`` equal steps from its least to its greatest.
 
