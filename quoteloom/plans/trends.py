@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.operators import smoothing, trends
+from quoteloom.operators import events, smoothing, trends
 from quoteloom.operators.daily import daily_prices, daily_returns, daily_values, valued_quotes
 from quoteloom.plans.shared_sql import DAILY_PRICES, DAILY_RETURNS, DAILY_VALUES, VALUED_QUOTES
 from quoteloom.sources.tables import read_quotes, read_table
 
+POLICY_RATES = ("KOR_BASE_RATE", "US_FED_RATE")
+
 
 def daily_change_and_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every instrument's daily change, moving averages and rolling volatility."""
@@ -40,6 +42,11 @@ def section_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.section_index(returns, read_table(spark, data_dir, "instruments"))
 
 
+def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how every instrument moved after each change of a policy rate, beyond its drift."""
+    return events.moves_after_changes(read_quotes(spark, data_dir), POLICY_RATES)
+
+
 DAILY_CHANGE_AND_TREND_SQL = f"""
 WITH {DAILY_PRICES},
 changes AS (
@@ -123,3 +130,25 @@ SELECT section, day, count(*) AS n, count(*) FILTER (log_return > 0) AS n_up,
        100 * exp(sum(avg(log_return)) OVER (PARTITION BY section ORDER BY day)) AS index_level
 FROM returns JOIN instruments USING (instrument) GROUP BY section, day
 """
+
+RATE_CHANGE_IMPACT_SQL = f"""
+WITH {DAILY_VALUES},
+changes AS (
+    SELECT instrument AS policy, day AS event_day,
+           value - lag(value) OVER (PARTITION BY instrument ORDER BY day) AS step
+    FROM daily WHERE instrument IN {POLICY_RATES} QUALIFY step <> 0
+),
+prices AS (
+    SELECT instrument, day, value, row_number() OVER (PARTITION BY instrument ORDER BY day) AS k
+    FROM daily WHERE instrument NOT IN {POLICY_RATES} AND value > 0
+),
+starts AS (
+    SELECT policy, event_day, step, instrument, max(k) AS k, arg_max(value, k) AS value
+    FROM changes JOIN prices ON day < event_day AND day >= event_day - 7 GROUP BY ALL
+)
+SELECT policy, event_day, s.instrument, horizon, step, e.day AS end_day,
+       ln(e.value / s.value) AS move, move - horizon * ln(s.value / b.value) / 30 AS excess
+FROM (SELECT *, unnest([1, 5, 20]) AS horizon FROM starts) s
+JOIN prices e ON e.instrument = s.instrument AND e.k = s.k + horizon
+LEFT JOIN prices b ON b.instrument = s.instrument AND b.k = s.k - 30
+"""
