@@ -15,16 +15,22 @@ FAMILY_FIELDS = {
     "rate": ("rate",),
 }
 
-# What the data calls the section of the currencies, and that section's family table.
-FX_SECTION = "exchange"
-FX_TABLE = f"wide_{FX_SECTION}"
+# The value columns of the currencies' wide family table. The board names their section.
+CURRENCIES = ("usd", "jpy", "eur", "cny")
 
-# The value columns of each section's wide family table, in display order.
+# The value columns of the other sections' family tables.
 SECTION_COLUMNS = {
-    FX_SECTION: ("usd", "jpy", "eur", "cny"),
     "stock": ("sp500", "dow_jones", "nasdaq", "kospi", "kosdaq"),
     "grains": ("rice", "wheat", "corn", "coffee", "sugar"),
     "commodities": ("gold", "silver", "copper", "crude_oil", "brent_oil"),
     "commodities_index": ("dxy", "vix"),
     "interest_rate": ("kor_base_rate", "us_fed_rate"),
 }
+
+# All of them, in display order.
+INDICATORS = (*CURRENCIES, *(name for names in SECTION_COLUMNS.values() for name in names))
+
+
+def family_columns(section: str) -> tuple[str, ...]:
+    """The value columns of a section's family table."""
+    return SECTION_COLUMNS.get(section, CURRENCIES)

@@ -13,6 +13,7 @@ from quoteloom.plans import (
     comovement,
     dashboard,
     history,
+    imports,
     models,
     quality,
     recent_analysis,
@@ -30,6 +31,7 @@ from quoteloom.streaming import correlation, landing, loads, quotes
 _MODULES = (
     collect,
     landing,
+    imports,
     store,
     quality,
     snapshot,

@@ -8,6 +8,9 @@ from quoteloom.functions.numbers import finite_or_null
 from quoteloom.operators.joins import look_up
 from quoteloom.operators.latest import newest
 
+FAULTS = ("no_date", "no_value", "bad_range")
+QUOTE_STATUSES = ("clean", *FAULTS, "superseded")
+
 _KEY = ("date", "instrument")
 
 

@@ -8,7 +8,7 @@ are no more records than board rows, so they are handled in one partition and ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FX_SECTION, PRICE_FIELDS
+from quoteloom.catalog import PRICE_FIELDS
 from quoteloom.functions.formatting import two_decimals
 from quoteloom.functions.utc import day_text
 from quoteloom.sources.board import Board
@@ -17,8 +17,7 @@ from quoteloom.sources.board import Board
 PLACEHOLDER_SECTIONS = ("grains", "commodities")
 PLACEHOLDER = " -"
 
-# The section whose heading names the units, and the one that dates its items instead.
-UNITS_SECTION = FX_SECTION
+# This section dates its items instead of its heading.
 UNDATED_SECTION = "interest_rate"
 
 
@@ -46,10 +45,12 @@ def items(records: DataFrame) -> DataFrame:
 def headings(records: DataFrame) -> DataFrame:
     """Each section's title, date, units and whether it has data, in display order.
 
-    The date is that of the section's first dated item, which need not be the newest.
+    The date is that of the section's first dated item, which need not be the newest. Only the
+    currencies' section names units.
     """
     sections = records.coalesce(1).groupBy("section").agg(
         F.count_if("present").alias("n_present"),
+        F.expr("bool_or(family = 'fx') AS has_currencies"),
         F.sort_array(
             F.collect_list(
                 F.struct("display_rank", "instrument", "section_title", "date", "unit_name")
@@ -65,7 +66,7 @@ def headings(records: DataFrame) -> DataFrame:
         "n_present",
         (F.expr("n_present = 0") & ~section.isin(*PLACEHOLDER_SECTIONS)).alias("no_data"),
         F.when(section != UNDATED_SECTION, day_text(first_date)).alias("date_text"),
-        F.when(section == UNITS_SECTION, F.array_join(units, ", ")).alias("units"),
+        F.when(F.col("has_currencies"), F.array_join(units, ", ")).alias("units"),
     )
 
 

@@ -43,27 +43,43 @@ def skew_join(
     right: DataFrame,
     keys: Sequence[str],
     nulls_match: bool = False,
-    by_sample: bool = True,
+    closely: bool = False,
 ) -> DataFrame:
     """An inner join that spreads every key with many rows or many matches over several tasks.
 
     The larger side of a hot key is salted and the other side is repeated for every salt. Unlike
     Spark's adaptive skew handling, this also catches keys that are small but multiply. A sample
-    shows those from a few thousand rows a side on; without ``by_sample``, all keys are counted.
+    shows those from a few thousand rows a side on, or, looking ``closely``, from a few hundred.
     """
-    hot = _hot_keys(left, right, keys, by_sample)
+    hot = _hot_keys(left, right, keys, closely)
     if hot is None:
         return _join(left, right, keys, nulls_match)
-    # Left to itself, Spark would go by the small inputs, and broadcast or merge the partitions.
-    partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
-    salted_left, salted_right = (
-        _salted(side if nulls_match else side.dropna(subset=list(keys)), hot, keys, is_larger)
-        .withColumn(_SALT, F.struct(*keys, _SALT))
-        .repartition(partitions, _SALT)
-        for side, is_larger in ((left, "left_is_larger"), (right, "NOT left_is_larger"))
+    return _salted_join(left, right, hot, keys, nulls_match)
+
+
+def colocated_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``skew_join`` for tables with the same buckets of the ``keys``; null keys do not match.
+
+    Every key is counted, and every ordinary one joined, inside its bucket. Only the rows of hot
+    keys are shuffled.
+    """
+    keys = list(keys)
+    hot = _hottest(key_sizes(left, right, keys), keys)
+    if hot is None:
+        return left.join(right.hint("merge"), keys)
+    (left, right), crowded = (
+        [side.join(F.broadcast(hot), keys, how) for side in (left, right)]
+        for how in ("anti", "semi")
     )
-    joined = salted_left.join(salted_right.drop(*keys), _SALT)
-    return joined.select(_join(left, right, keys, nulls_match).columns)
+    spread = _salted_join(*crowded, hot, keys, nulls_match=False)
+    return left.join(right.hint("merge"), keys).unionByName(spread)
+
+
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left_rows, right_rows`` for the keys of both sides; in place if they share buckets."""
+    left_sizes = left.groupBy(*keys).agg(F.count("*").alias("left_rows"))
+    right_sizes = right.groupBy(*keys).agg(F.count("*").alias("right_rows"))
+    return left_sizes.join(right_sizes.hint("merge"), list(keys))
 
 
 def look_up(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,24 +136,28 @@ def _join(
 
 
 def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], by_sample: bool = True
+    left: DataFrame, right: DataFrame, keys: Sequence[str], closely: bool = False
 ) -> DataFrame | None:
-    """The keys with the most work; no more of them than there are partitions."""
-    spark = left.sparkSession
-    partitions, task_rows = SHUFFLE_PARTITIONS.get(spark), MIN_CHUNK_ROWS.get(spark)
-    rate = min(1.0, _SAMPLES_PER_HOT_KEY / task_rows) if by_sample else 1.0
+    """``_hottest`` by a sample. A hot key has the root of a task's rows on one side at least."""
+    task_rows = MIN_CHUNK_ROWS.get(left.sparkSession)
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / (4 * task_rows**0.5 if closely else task_rows))
     left_keys, right_keys = (
         side.select(*keys, F.lit(is_left).alias("is_left")).sample(rate, seed=int(is_left))
         for side, is_left in ((left, True), (right, False))
     )
+    sizes = left_keys.union(right_keys).groupBy(*keys).agg(
+        F.expr(f"greatest(count_if(is_left) / {rate}D, 1) AS left_rows"),
+        F.expr(f"greatest(count_if(NOT is_left) / {rate}D, 1) AS right_rows"),
+    )
+    return _hottest(sizes, keys)
+
+
+def _hottest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with the most work; no more of them than there are partitions."""
+    spark = sizes.sparkSession
+    partitions, task_rows = SHUFFLE_PARTITIONS.get(spark), MIN_CHUNK_ROWS.get(spark)
     hot = (
-        left_keys.union(right_keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"greatest(count_if(is_left) / {rate}, 1) AS left_rows"),
-            F.expr(f"greatest(count_if(NOT is_left) / {rate}, 1) AS right_rows"),
-        )
-        .withColumn("tasks", F.expr(f"double(left_rows) * right_rows / {task_rows}"))
+        sizes.withColumn("tasks", F.expr(f"double(left_rows) * right_rows / {task_rows}"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"))
         .limit(partitions)
@@ -151,6 +171,21 @@ def _hot_keys(
     return spark.createDataFrame(hot) if hot.num_rows else None
 
 
+def _salted_join(
+    left: DataFrame, right: DataFrame, hot: DataFrame, keys: Sequence[str], nulls_match: bool
+) -> DataFrame:
+    # Left to itself, Spark would go by the small inputs, and broadcast or merge the partitions.
+    partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
+    salted_left, salted_right = (
+        _salted(side if nulls_match else side.dropna(subset=list(keys)), hot, keys, is_larger)
+        .withColumn(_SALT, F.struct(*keys, _SALT))
+        .repartition(partitions, _SALT)
+        for side, is_larger in ((left, "left_is_larger"), (right, "NOT left_is_larger"))
+    )
+    joined = salted_left.join(salted_right.drop(*keys), _SALT)
+    return joined.select(_join(left, right, keys, nulls_match).columns)
+
+
 def _salted(side: DataFrame, hot: DataFrame, keys: Sequence[str], is_larger: str) -> DataFrame:
     row = ", ".join(f"`{name}`" for name in side.columns)
     salts = F.expr(f"""

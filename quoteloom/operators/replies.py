@@ -23,6 +23,16 @@ from quoteloom.functions.parsing import (
 )
 from quoteloom.operators.latest import newest
 
+# Why a reply, or one of its observations, may be rejected.
+REASONS = (
+    "failed_request",
+    "unreadable_body",
+    "unknown_kind",
+    "wrong_cell_count",
+    "bad_date",
+    "no_value",
+)
+
 # The fields of a price bar, and the CSV columns that hold them.
 BAR_COLUMNS = {
     "day": "Date",

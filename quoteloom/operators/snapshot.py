@@ -7,20 +7,12 @@ its latest quote, and ``present``, which tells whether it has one.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FX_SECTION
 from quoteloom.functions.utc import day_text
 from quoteloom.operators.latest import latest_quotes, listed_records
 from quoteloom.sources.board import Board
 
-# The order in which the sections' lists stand in the document.
-DOCUMENT_SECTIONS = (
-    "grains",
-    "commodities",
-    "commodities_index",
-    FX_SECTION,
-    "interest_rate",
-    "stock",
-)
+# The order in which the sections' lists stand in the document; the currencies go by their family.
+DOCUMENT_SECTIONS = ("grains", "commodities", "commodities_index", "fx", "interest_rate", "stock")
 
 # The keys of a record, as consumers of the document expect them.
 _PRICE_KEYS = ("date", "close", "open", "high", "low", "volume", "price", "created_at")
@@ -109,8 +101,9 @@ def _record_keys(entry: Row) -> tuple[str, ...]:
 
 
 def _document_place(entry: Row) -> int:
+    section = "fx" if entry.family == "fx" else entry.section
     """Sections that the document format does not know come last."""
-    return (*DOCUMENT_SECTIONS, entry.section).index(entry.section)
+    return (*DOCUMENT_SECTIONS, section).index(section)
 
 
 def _with_reserved_keys(records: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS
+from quoteloom.catalog import NUMBER_FIELDS, QUOTE_FIELDS, QUOTE_ORDER
 from quoteloom.functions.numbers import FAMILY_VALUE, finite_or_null
-from quoteloom.functions.utc import EXACT_JSON_INSTANTS, day_start
+from quoteloom.functions.utc import EXACT_JSON_INSTANTS, day_start, utc_month
 from quoteloom.operators.charts import line_series
-from quoteloom.operators.cleaning import check_quotes
+from quoteloom.operators.cleaning import FAULTS, check_quotes
 from quoteloom.operators.joins import merge
-from quoteloom.operators.landing import check_lines
+from quoteloom.operators.landing import LINE_STATUSES, check_lines
 from quoteloom.operators.latest import latest_quotes, listed_records, newest
-from quoteloom.operators.replies import check_replies
+from quoteloom.operators.replies import REASONS, check_replies
 from quoteloom.sources.board import Board
 
 STORE_KEY = ("instrument", "date")
@@ -31,6 +31,9 @@ ORIGINS = ("stored", "load", "reply", "landing")
 
 DETAIL_FIELDS = ("type", "country", "source", "series_id")
 
+# A candidate is ``ok``, or has one of the others as its reason.
+CANDIDATE_STATUSES = (*LINE_STATUSES, *REASONS, *FAULTS)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -80,12 +83,14 @@ LANDED = Feed("landing", "fetched_at", "coalesce(line_id, xxhash64(instrument, d
 FEEDS = {
     "stored_quotes": STORED,
     "quote_store": STORED,
+    "clean_store": STORED,
     "quote_loads": Feed("load", "loaded_at", "load_id"),
     "price_history": REPLIED,
     "rate_series": REPLIED,
     "collected_quotes": LANDED,
     "landed_quotes": LANDED,
     "filed_quotes": Feed("landing", "fetched_at", "xxhash64(file)", "line_no"),
+    "ledger_quotes": Feed("landing", "fetched_at", "coalesce(run_id, xxhash64(file))", "line_no"),
 }
 
 
@@ -144,14 +149,23 @@ def with_served(merged: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_records(merged: DataFrame, board: Board) -> DataFrame:
-    """The headline records of the merged store, with what the loads have added to each."""
-    latest = latest_quotes(
-        board.keep(merged),
+def monthly_records(merged: DataFrame, board: Board) -> DataFrame:
+    """Each board instrument's latest quote of each ``month``, with what the loads have added."""
+    return newest(
+        board.keep(merged).withColumn("month", utc_month("date")),
+        ["month", "instrument"],
+        QUOTE_ORDER,
+        QUOTE_FIELDS,
         n_dates=F.expr("count(*)"),
         n_new=F.expr("count_if(NOT was_stored)"),
         previous_date=F.expr("max(date) FILTER (WHERE was_stored)"),
     )
+
+
+def refreshed_records(monthly: DataFrame, board: Board) -> DataFrame:
+    """The headline records of a whole store, from its ``monthly_records``."""
+    totals = {"n_dates": F.sum("n_dates"), "n_new": F.sum("n_new")}
+    latest = latest_quotes(monthly, **totals, previous_date=F.max("previous_date"))
     return listed_records(board.frame, latest)
 
 
@@ -194,6 +208,35 @@ def family_table(cells: DataFrame, board: Board, section: str) -> DataFrame:
     return cells.where(F.col("section") == section).select("date", *columns)
 
 
+def table_cells(table: DataFrame, board: Board, section: str) -> DataFrame:
+    """The opposite of ``family_table``."""
+    padding = max(map(len, board.sections.values())) - len(board.sections[section])
+    cells = F.array(*table.columns[1:], *[F.lit(None)] * padding)
+    return table.select("date", F.lit(section).alias("section"), cells.alias("cells"))
+
+
+def month_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each section and month of two states of ``section_cells``: whether and how it differs.
+
+    A date is changed if any of its cells is, null being equal to null, or if it had several rows.
+    ``n_rows`` and ``value_sum`` are those of the later state.
+    """
+    former = F.expr("if(count(*) = 1, first(cells), array()) AS former")
+    dates = after.join(before.groupBy("date", "section").agg(former), ["date", "section"], "full")
+    row_sum = "aggregate(cells, 0D, (total, cell) -> total + coalesce(cell, 0D))"
+    return (
+        dates.groupBy("section", utc_month("date").alias("month_start"))
+        .agg(
+            F.expr("count_if(former IS NULL) AS n_added"),
+            F.expr("count_if(cells <> former) AS n_changed"),
+            F.expr("count_if(cells IS NULL) AS n_removed"),
+            F.expr("count(cells) AS n_rows"),
+            F.expr(f"coalesce(sum({row_sum}), 0D) AS value_sum"),
+        )
+        .withColumn("differs", F.expr("n_added + n_changed + n_removed > 0"))
+    )
+
+
 def reconcile(
     quotes: DataFrame, board: Board, tables: Iterable[DataFrame], tolerance: float = 0.01
 ) -> DataFrame:

@@ -1,26 +1,29 @@
 """Jobs that turn what the collectors fetched into typed tables, setting bad input aside."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteloom.operators import landing, replies
+from quoteloom.operators.metrics import StatusCounts
 from quoteloom.sources.board import read_board
 from quoteloom.sources.collections import read_collections, write_collections
 from quoteloom.sources.scratch import cached, scratch_folder
 from quoteloom.sources.tables import read_quotes, read_table, spread, table_path, write_table
-from quoteloom.sources.text_lines import read_numbered_lines
+from quoteloom.sources.text_lines import number_lines, read_lines
 
 
 def collect_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the landing files into typed quotes, and return every line with its status.
 
-    Writes the tables ``collected_quotes`` and ``rejected_lines``.
+    Writes the tables ``collected_quotes``, ``rejected_lines`` and ``line_counts``.
     """
     output_dir = output_dir or scratch_folder(spark)
     lines = spread(read_table(spark, data_dir, "landing_lines"), "line_id")
+    counts = StatusCounts(spark, landing.LINE_STATUSES)
     with cached(landing.check_lines(lines)) as checked:
-        quotes = write_table(landing.accepted_quotes(checked), f"{output_dir}/collected_quotes")
+        sound = landing.accepted_quotes(counts.watch(checked))
+        quotes = write_table(sound, f"{output_dir}/collected_quotes")
         rejected = write_table(landing.rejected_lines(checked), f"{output_dir}/rejected_lines")
+    write_table(counts.table(), f"{output_dir}/line_counts")
     return quotes.selectExpr("line_id", "'ok' AS status", *landing.PAYLOAD_FIELDS).unionByName(
         rejected.selectExpr("line_id", "reason AS status"), allowMissingColumns=True
     )
@@ -31,22 +34,18 @@ def collect_plain_files(
 ) -> DataFrame:
     """Load the text files below ``landing``, one bare payload per line, tracing each to its line.
 
-    A file's path tells its run, as in ``run-17.txt`` or ``run_id=17/``, and its modification time
-    is when it was fetched. Writes the tables ``filed_quotes`` and ``rejected_file_lines``.
+    A file's path tells its run, as in ``run-17.txt`` or ``run_id=17/``. Writes the tables
+    ``filed_quotes``, ``rejected_file_lines`` and ``file_line_counts``. To take up only the files
+    that are new, use ``collect_file_ledger``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    run = F.regexp_extract("file", r"/landing/(?:.*[^a-z])?run(?:_id=|[_-])(-?\d+)", 1)
-    lines = read_numbered_lines(spark, f"{data_dir}/landing").select(
-        "file",
-        run.try_cast("long").alias("run_id"),
-        "line_no",
-        F.col("modified_at").alias("fetched_at"),
-        F.col("line").alias("payload"),
-    )
+    lines = landing.traced_lines(number_lines(read_lines(spark, f"{data_dir}/landing")))
+    counts = StatusCounts(spark, landing.LINE_STATUSES)
     with cached(landing.check_lines(lines, keep_payloads=True)) as checked:
-        sound = checked.where("status = 'ok'").drop("status")
+        sound = counts.watch(checked).where("status = 'ok'").drop("status")
         quotes = write_table(sound, f"{output_dir}/filed_quotes")
         rejected = write_table(landing.rejected_lines(checked), f"{output_dir}/rejected_file_lines")
+    write_table(counts.table(), f"{output_dir}/file_line_counts")
     traced = ("run_id", "line_no", "payload")
     return quotes.selectExpr(*traced, "'ok' AS status", *landing.PAYLOAD_FIELDS).unionByName(
         rejected.selectExpr(*traced, "reason AS status"), allowMissingColumns=True
@@ -58,7 +57,7 @@ def collect_price_history(
 ) -> DataFrame:
     """Backfill daily price bars from a provider's CSV replies, the newest reply winning.
 
-    Writes the tables ``price_history`` and ``price_history_rejects``.
+    Writes the tables ``price_history``, ``price_history_rejects`` and ``price_history_counts``.
     """
     checked = replies.check_price_replies(_read_replies(spark, data_dir))
     return _backfill(checked, f"{output_dir or scratch_folder(spark)}/price_history")
@@ -69,7 +68,7 @@ def collect_rate_series(
 ) -> DataFrame:
     """Backfill currency and policy rates from providers' JSON replies, the newest reply winning.
 
-    Writes the tables ``rate_series`` and ``rate_series_rejects``.
+    Writes the tables ``rate_series``, ``rate_series_rejects`` and ``rate_series_counts``.
     """
     checked = replies.check_rate_replies(_read_replies(spark, data_dir))
     return _backfill(checked, f"{output_dir or scratch_folder(spark)}/rate_series")
@@ -105,8 +104,12 @@ def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(checked: DataFrame, path: str) -> DataFrame:
+    """Every observation is counted, superseded or not, and so is every reply that is rejected."""
+    counts = StatusCounts(checked.sparkSession, ("ok", *replies.REASONS))
     with cached(checked):
-        write_table(replies.rejected_observations(checked), f"{path}_rejects")
+        counted = counts.watch(checked, "coalesce(reason, 'ok')")
+        write_table(replies.rejected_observations(counted), f"{path}_rejects")
+        write_table(counts.table(), f"{path}_counts")
         return write_table(replies.winning_observations(checked), path).drop("fetched_at", "place")
 
 

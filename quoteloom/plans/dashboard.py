@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.catalog import FX_SECTION, PRICE_FIELDS
+from quoteloom.catalog import PRICE_FIELDS
 from quoteloom.operators import dashboard
 from quoteloom.operators.snapshot import headline_records
 from quoteloom.plans.shared_sql import LATEST_QUOTES
@@ -97,7 +97,7 @@ SELECT section, arg_min(section_title, place) AS title, count(id) AS n_present,
        CASE WHEN section <> 'interest_rate' THEN
            coalesce(strftime(arg_min(date, place) AT TIME ZONE 'UTC', '%Y-%m-%d'), '')
        END AS date_text,
-       CASE WHEN section = '{FX_SECTION}' THEN coalesce(
+       CASE WHEN bool_or(family = 'fx') THEN coalesce(
            string_agg(unit_name, ', ' ORDER BY place) FILTER (unit_name <> '' AND mention = 1), '')
        END AS units
 FROM items GROUP BY section

@@ -4,33 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.catalog import NUMBER_FIELDS
 from quoteloom.operators import cleaning, quality
+from quoteloom.operators.metrics import StatusCounts
 from quoteloom.plans.shared_sql import VALUED_QUOTES, finite_columns
 from quoteloom.sources.scratch import scratch_folder
-from quoteloom.sources.tables import read_quotes, read_table, write_table
+from quoteloom.sources.tables import read_quotes, read_raw_quotes, read_table, write_table
 
 
 def preprocess_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the quote store before upload, and return every quote with its status.
+    """Clean the stored quotes before upload, and return every quote with its status.
 
     Writes the tables ``clean_quotes``, ``rejected_quotes`` and ``status_counts``. The first has all
     columns of ``stored_quotes``, and can take its place.
     """
     output_dir = output_dir or scratch_folder(spark)
-    checked = cleaning.check_quotes(read_quotes(spark, data_dir))
-    clean = write_table(cleaning.clean_quotes(checked), f"{output_dir}/clean_quotes")
-    rejected = cleaning.rejected_quotes(checked, clean)
+    checked = cleaning.check_quotes(read_raw_quotes(spark, data_dir))
+    counts = StatusCounts(spark, cleaning.QUOTE_STATUSES)
+    clean = write_table(counts.watch(cleaning.clean_quotes(checked)), f"{output_dir}/clean_quotes")
+    rejected = counts.watch(cleaning.rejected_quotes(checked, clean))
     quarantine = write_table(rejected, f"{output_dir}/rejected_quotes")
+    write_table(counts.table(), f"{output_dir}/status_counts")
     written = clean.select(*checked.columns).union(quarantine)
-    write_table(written.groupBy("status").count(), f"{output_dir}/status_counts")
     return written.select("id", "instrument", "date", *NUMBER_FIELDS, "status")
 
 
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every collection's size, faults, late arrivals and freshness."""
+    """Report every collection's size, faults, late arrivals and freshness, before any merge."""
     instruments = read_table(spark, data_dir, "instruments")
-    return quality.collection_health(read_quotes(spark, data_dir), instruments)
+    return quality.collection_health(read_raw_quotes(spark, data_dir), instruments)
 
 
 def missing_weekday_runs(spark: SparkSession, data_dir: str) -> DataFrame:

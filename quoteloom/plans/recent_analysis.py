@@ -4,29 +4,31 @@ Currency rates and commodities are each cut to their thirty newest rows *before*
 the merge keeps only the dates that are recent in both.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FX_SECTION, SECTION_COLUMNS
+from quoteloom.catalog import CURRENCIES, SECTION_COLUMNS
 from quoteloom.operators.charts import line_series
 from quoteloom.operators.correlation import correlation_cells, correlation_matrix
 from quoteloom.operators.joins import merge
-from quoteloom.operators.latest import tail
 from quoteloom.plans import shared_sql
-from quoteloom.sources.families import read_families, read_family, stack_families
+from quoteloom.sources import families
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import write_table, write_tables
 
 TAIL_ROWS = 5
 RECENT_ROWS = 30
-CURRENCIES = SECTION_COLUMNS[FX_SECTION]
 COMMODITIES = SECTION_COLUMNS["commodities"]
 SERIES = (*CURRENCIES, *COMMODITIES)
 
 
 def scan_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all six family tables with their declared schemas, stacked into one."""
-    return stack_families({name: read_family(spark, data_dir, name) for name in SECTION_COLUMNS})
+    sections = families.family_sections(spark, data_dir)
+    tables = {section: families.read_family(spark, data_dir, section) for section in sections}
+    return families.stack_families(tables)
 
 
 def tail_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def tail_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A table that cannot be read does not stop the others; it gets one row with the ``error``.
     """
-    return read_families(spark, data_dir, lambda table: tail(table, TAIL_ROWS))
+    read_tail = partial(families.read_tail, spark, data_dir, count=TAIL_ROWS)
+    return families.read_families(spark, data_dir, read_tail)
 
 
 def recent_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,12 +61,13 @@ def recent_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def last30_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the thirty newest rows of currency rates, oldest first."""
-    return tail(read_family(spark, data_dir, FX_SECTION), RECENT_ROWS)
+    section = families.currency_section(spark, data_dir)
+    return families.read_tail(spark, data_dir, section, RECENT_ROWS)
 
 
 def last30_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the thirty newest rows of commodity prices, oldest first."""
-    return tail(read_family(spark, data_dir, "commodities"), RECENT_ROWS)
+    return families.read_tail(spark, data_dir, "commodities", RECENT_ROWS)
 
 
 def merge_last30(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +97,25 @@ def _lines(rates: DataFrame, prices: DataFrame) -> DataFrame:
     return line_series(rates, CURRENCIES).union(line_series(prices, COMMODITIES))
 
 
-def _tail_sql(section: str, rows: int) -> str:
-    return f"SELECT * FROM wide_{section} ORDER BY ALL DESC NULLS FIRST LIMIT {rows}"
+def _tail_sql(table: str, rows: int) -> str:
+    return f"SELECT * FROM {table} ORDER BY ALL DESC NULLS FIRST LIMIT {rows}"
 
 
-SCAN_FAMILY_SQL = " UNION ALL BY NAME ".join(
-    f"SELECT '{section}' AS section, * FROM wide_{section}" for section in SECTION_COLUMNS
+SCAN_FAMILY_SQL = shared_sql.FIND_CURRENCIES + " UNION ALL BY NAME ".join(
+    f"SELECT {name} AS section, * FROM {table}" for name, table, _ in shared_sql.FAMILY_TABLES
 )
 
-TAIL_FAMILIES_SQL = " UNION ALL BY NAME ".join(
-    f"SELECT '{section}' AS section, NULL::VARCHAR AS error, * FROM ({_tail_sql(section, 5)})"
-    for section in SECTION_COLUMNS
+TAIL_FAMILIES_SQL = shared_sql.FIND_CURRENCIES + " UNION ALL BY NAME ".join(
+    f"SELECT {name} AS section, NULL::VARCHAR AS error, * FROM ({_tail_sql(table, 5)})"
+    for name, table, _ in shared_sql.FAMILY_TABLES
 )
 
-LAST30_FX_SQL = _tail_sql(FX_SECTION, 30)
+LAST30_FX_SQL = shared_sql.FIND_CURRENCIES + _tail_sql(shared_sql.CURRENCY_TABLE, 30)
 
-LAST30_COMMODITIES_SQL = _tail_sql("commodities", 30)
+LAST30_COMMODITIES_SQL = _tail_sql("wide_commodities", 30)
 
-_WITH_RECENT = f"""
-WITH rates AS ({LAST30_FX_SQL}), prices AS ({LAST30_COMMODITIES_SQL}),
+_WITH_RECENT = f"""{shared_sql.FIND_CURRENCIES}
+WITH rates AS ({_tail_sql(shared_sql.CURRENCY_TABLE, 30)}), prices AS ({LAST30_COMMODITIES_SQL}),
 merged AS (
     SELECT rates.*, prices.* EXCLUDE date
     FROM rates JOIN prices ON rates.date IS NOT DISTINCT FROM prices.date

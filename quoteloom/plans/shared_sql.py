@@ -3,6 +3,19 @@
 from collections.abc import Sequence
 from itertools import product
 
+from quoteloom.catalog import CURRENCIES, SECTION_COLUMNS
+
+# The board names the currencies' family table. A statement that reads it begins by looking it up.
+FIND_CURRENCIES = "SET VARIABLE currencies = (SELECT min(section) FROM board WHERE family = 'fx');"
+CURRENCY_SECTION = "getvariable('currencies')"
+CURRENCY_TABLE = f"query_table('wide_' || {CURRENCY_SECTION})"
+
+# Each section's name as an expression, its table, and that table's value columns.
+FAMILY_TABLES = (
+    (CURRENCY_SECTION, CURRENCY_TABLE, CURRENCIES),
+    *((f"'{name}'", f"wide_{name}", columns) for name, columns in SECTION_COLUMNS.items()),
+)
+
 LATEST_QUOTES = """
 latest AS (
     SELECT * FROM stored_quotes

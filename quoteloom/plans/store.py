@@ -1,8 +1,9 @@
 """Jobs that keep the quote store, and all that is built from it, up to date.
 
-They share one store, the versioned table ``quote_store``, and merge into it only the input files
-that it has not seen. It has all columns of ``stored_quotes``, and every report reads it in place of
-that table. The output folder may be the data folder itself.
+A store is a versioned table with all columns of ``stored_quotes``, into which only the input files
+that it has not seen are merged. There is one for each rule: ``quote_store`` takes every dated row,
+and ``clean_store`` only those that pass the cleaning. Reports read the one that was merged into
+last, in place of ``stored_quotes``. The output folder may be the data folder itself.
 """
 
 from functools import partial, reduce
@@ -10,21 +11,33 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FX_SECTION, NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import CURRENCIES, INDICATORS, NUMBER_FIELDS, QUOTE_FIELDS, SECTION_COLUMNS
 from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import store
+from quoteloom.operators.metrics import StatusCounts
 from quoteloom.operators.panel import aligned_panel
-from quoteloom.plans.shared_sql import finite_columns, line_series
+from quoteloom.plans.monthly_views import MonthlyViews
+from quoteloom.plans.shared_sql import FAMILY_TABLES, FIND_CURRENCIES, finite_columns, line_series
 from quoteloom.plans.snapshot import publish_snapshot
 from quoteloom.session import side_by_side
 from quoteloom.sources.board import Board, read_board
-from quoteloom.sources.families import read_family, stack_families, write_families
+from quoteloom.sources.families import family_sections, read_family, stack_families, write_families
 from quoteloom.sources.files import Location
 from quoteloom.sources.intake import Intake
 from quoteloom.sources.scratch import materialize, scratch_folder
-from quoteloom.sources.tables import SCHEMAS, empty_table, read_quotes, read_table, write_table
+from quoteloom.sources.tables import (
+    CURRENT_STORE,
+    SCHEMAS,
+    empty_table,
+    read_quotes,
+    read_raw_quotes,
+    read_table,
+    write_table,
+)
 from quoteloom.sources.versioned import VersionedTable, monthly_table
 
+_STORES = ("quote_store", "clean_store")
+
 # Files cover ranges of dates, as loads are mostly recent.
 _MERGE_KEYS = ("date", "instrument")
 
@@ -38,7 +51,7 @@ def upsert_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The stored quotes go into ``quote_store`` first. Then follow ``quote_loads`` and whatever tables
     the collecting jobs have left in the data folder. Rows without a date go to ``undated_rows``.
     """
-    return store.with_action(_upsert(spark, data_dir, output_dir or scratch_folder(spark)))
+    return store.with_action(_upsert(spark, data_dir, output_dir or scratch_folder(spark)).read())
 
 
 def collect_to_snapshot(
@@ -47,15 +60,19 @@ def collect_to_snapshot(
     """Collect, clean, store and publish in one chain, from raw input to the snapshot.
 
     Takes up the new files of ``stored_quotes``, ``provider_replies`` and ``landing_lines``. What is
-    unreadable or impossible goes to ``quarantine``, and the rest is merged into ``quote_store``,
-    from which the family tables and ``snapshot.json`` are then published. Returns the store.
+    unreadable or impossible goes to ``quarantine``, and the rest is merged into ``clean_store``,
+    which the family tables and ``snapshot.json`` then follow. Each run's counts per status go to
+    ``candidate_counts``. Returns the store.
     """
     output_dir, board = output_dir or scratch_folder(spark), read_board(spark, data_dir)
-    target = _quote_store(spark, output_dir)
+    target = monthly_table(spark, f"{output_dir}/clean_store", "date")
     names = ("stored_quotes", "provider_replies", "landing_lines")
-    intake = Intake(spark, data_dir, names, f"{output_dir}/quote_store/merged_files")
+    intake = Intake(spark, data_dir, names, f"{output_dir}/clean_store/merged_files")
     if tables := intake.new_rows():
-        checked = materialize(store.check_candidates(tables))
+        counts = StatusCounts(spark, store.CANDIDATE_STATUSES)
+        candidates = store.check_candidates(tables)
+        checked = materialize(counts.watch(candidates, "coalesce(reason, 'ok')"))
+        counts_path = f"{output_dir}/candidate_counts/run={intake.number()}"
         sound = checked.where("reason IS NULL").drop("reason", "content")
         rejected = checked.where("reason IS NOT NULL").select("id", "origin", "reason", "content")
         quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
@@ -63,16 +80,18 @@ def collect_to_snapshot(
             spark,
             partial(target.merge, sound, store.last_writes, _MERGE_KEYS),
             partial(quarantine.merge, rejected, _distinct, ["id"]),
+            partial(write_table, counts.table(), counts_path),
         )
         intake.commit()
 
-    merged = target.create_if_absent(_STORE_SCHEMA).read()
-    return store.with_served(merged, _publish(merged, board, output_dir))
+    _make_current(spark, output_dir, "clean_store")
+    return store.with_served(target.read(), _publish(spark, target, board, output_dir))
 
 
 def merge_stored_and_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set stored quotes beside their reloads, to review the revisions before they are merged."""
-    return store.revisions(read_quotes(spark, data_dir), read_table(spark, data_dir, "quote_loads"))
+    loads = read_table(spark, data_dir, "quote_loads")
+    return store.revisions(read_raw_quotes(spark, data_dir), loads)
 
 
 def load_family_tables(
@@ -80,22 +99,41 @@ def load_family_tables(
 ) -> DataFrame:
     """Build the wide family tables from the quote store, and return them stacked.
 
-    Writes ``wide_<section>.parquet`` for every section of the board, partitioned by month.
+    Writes ``wide_<section>.parquet`` for every section of the board, divided by month and bucketed
+    by date. The buckets are sized anew, so run this too when the tables have grown many times over.
+    """
+    output_dir, board = output_dir or scratch_folder(spark), read_board(spark, data_dir)
+    cells = materialize(store.section_cells(read_quotes(spark, data_dir), board), "section")
+    tables = {section: store.family_table(cells, board, section) for section in board.sections}
+    return stack_families(write_families(spark, tables, output_dir, cells.count()))
+
+
+def refresh_changed_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: int | None = None
+) -> DataFrame:
+    """Merge the new loads, and rewrite only those months of the family tables that they change.
+
+    Returns the log ``family_changes`` of all runs so far: for each month of a section whose rows
+    differ, the dates added and changed, and its rows and the sum of its cells afterwards. Loads
+    that lose, repeat or alter no cell rewrite no month. A scheduler may number each ``run``.
     """
-    quotes, board = read_quotes(spark, data_dir), read_board(spark, data_dir)
-    return stack_families(_build_families(quotes, board, output_dir or scratch_folder(spark)))
+    output_dir = output_dir or scratch_folder(spark)
+    views = MonthlyViews(spark, read_board(spark, data_dir), output_dir)
+    views.follow(_upsert(spark, data_dir, output_dir), run)
+    return views.changes().drop("n_removed")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the loads, rebuild the family tables and publish the snapshot, all from one state.
+    """Merge the loads, update the family tables and publish the snapshot, all from one state.
 
-    Writes the versioned tables ``quote_store`` and ``undated_rows``, the family tables and, last
-    of all, ``snapshot.json``. A stopped run therefore leaves the previous snapshot in place, and is
-    finished by running it again. Returns what changed for each board instrument.
+    Writes the versioned tables ``quote_store`` and ``undated_rows``, the changed months of the
+    family tables and, last of all, ``snapshot.json``. A stopped run therefore leaves the previous
+    snapshot in place, and is finished by running it again. A run without new input writes nothing.
+    Returns what changed for each board instrument.
     """
     output_dir = output_dir or scratch_folder(spark)
     board = read_board(spark, data_dir)
-    records = _publish(_upsert(spark, data_dir, output_dir), board, output_dir)
+    records = _publish(spark, _upsert(spark, data_dir, output_dir), board, output_dir)
     return (
         records.withColumn("value", F.expr(FAMILY_VALUE))
         .fillna(0, ["n_dates", "n_new"])
@@ -109,32 +147,33 @@ def indicator_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     Currencies come from the quote store, and the others from the family tables. Writes the table
     ``indicator_panel``.
     """
-    currencies = [name.upper() for name in SECTION_COLUMNS[FX_SECTION]]
+    currencies = [name.upper() for name in CURRENCIES]
     columns = (f"if(instrument = '{name}', rate, NULL) AS {name.lower()}" for name in currencies)
     quotes = read_quotes(spark, data_dir).where(F.col("instrument").isin(currencies))
     rates = quotes.selectExpr("date", *columns)
-    others = (read_family(spark, data_dir, name) for name in SECTION_COLUMNS if name != FX_SECTION)
-    indicators = [name for names in SECTION_COLUMNS.values() for name in names]
-    panel = aligned_panel([rates, *others], indicators)
+    others = (read_family(spark, data_dir, name) for name in SECTION_COLUMNS)
+    panel = aligned_panel([rates, *others], INDICATORS)
     return write_table(panel, f"{output_dir or scratch_folder(spark)}/indicator_panel")
 
 
 def reconcile_family_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the family tables against the quote store, from which they are filled separately."""
-    tables = [read_family(spark, data_dir, section) for section in SECTION_COLUMNS]
+    tables = [read_family(spark, data_dir, name) for name in family_sections(spark, data_dir)]
     return store.reconcile(read_quotes(spark, data_dir), read_board(spark, data_dir), tables)
 
 
-def _quote_store(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return monthly_table(spark, f"{output_dir}/quote_store", "date")
+def _make_current(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Have the reports read this store from now on."""
+    VersionedTable(spark, f"{output_dir}/{name}").create_if_absent(_STORE_SCHEMA)
+    Location(spark, f"{output_dir}/{CURRENT_STORE}").publish_text(f"{name}\n")
 
 
-def _upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def _upsert(spark: SparkSession, data_dir: str, output_dir: str) -> VersionedTable:
     """Merge all that is new in the data folder, and return the store."""
     in_place = Location(spark, data_dir).uri() == Location(spark, output_dir).uri()
-    names = [name for name in store.FEEDS if not (in_place and name == "quote_store")]
+    names = [name for name in store.FEEDS if not (in_place and name in _STORES)]
     intake = Intake(spark, data_dir, names, f"{output_dir}/quote_store/merged_files")
-    tables, target = intake.new_rows(), _quote_store(spark, output_dir)
+    tables, target = intake.new_rows(), monthly_table(spark, f"{output_dir}/quote_store", "date")
 
     def merge_dated() -> None:
         stored = [name for name in tables if store.FEEDS[name] is store.STORED]
@@ -151,16 +190,17 @@ def _upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
 
     side_by_side(spark, merge_dated, set_undated_aside)
     intake.commit()
-    return target.create_if_absent(_STORE_SCHEMA).read()
+    _make_current(spark, output_dir, "quote_store")
+    return target
 
 
-def _publish(merged: DataFrame, board: Board, output_dir: str) -> DataFrame:
-    """Write the family tables and then the snapshot; returns the headline records."""
-    records, _ = side_by_side(
-        merged.sparkSession,
-        lambda: materialize(store.refreshed_records(merged, board)),
-        lambda: _build_families(merged, board, output_dir),
-    )
+def _publish(
+    spark: SparkSession, quotes: VersionedTable, board: Board, output_dir: str
+) -> DataFrame:
+    """Update the family tables and then the snapshot; returns the headline records."""
+    views = MonthlyViews(spark, board, output_dir)
+    views.follow(quotes)
+    records = views.records()
     publish_snapshot(records, board, output_dir)
     return records
 
@@ -169,12 +209,6 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def _build_families(quotes: DataFrame, board: Board, output_dir: str) -> dict[str, DataFrame]:
-    cells = materialize(store.section_cells(quotes, board), partition_by="section")
-    tables = {section: store.family_table(cells, board, section) for section in board.sections}
-    return write_families(quotes.sparkSession, tables, output_dir)
-
-
 _MERGED = f"""
 writes AS (
     SELECT *, created_at AS written_at, false AS is_load FROM stored_quotes
@@ -212,8 +246,7 @@ JOIN quote_loads y ON x.instrument = y.instrument AND x.date IS NOT DISTINCT FRO
 
 _FAMILY_CELLS = ", ".join(
     f"max(value) FILTER (lower(instrument) = '{column}' AND isfinite(value)) AS {column}"
-    for columns in SECTION_COLUMNS.values()
-    for column in columns
+    for column in INDICATORS
 )
 
 LOAD_FAMILY_TABLES_SQL = f"""
@@ -225,11 +258,9 @@ WITH kept AS (
 SELECT section, date, {_FAMILY_CELLS} FROM kept GROUP BY section, date
 """
 
-_ALL_CELLS = " UNION ALL ".join(
-    line_series(f"wide_{section}", columns) for section, columns in SECTION_COLUMNS.items()
-)
+_ALL_CELLS = " UNION ALL ".join(line_series(table, columns) for _, table, columns in FAMILY_TABLES)
 
-RECONCILE_FAMILY_TABLES_SQL = f"""
+RECONCILE_FAMILY_TABLES_SQL = f"""{FIND_CURRENCIES}
 WITH kept AS (
     SELECT instrument, date, if(family IN ('fx', 'rate'), rate, close) AS stored
     FROM stored_quotes JOIN board USING (instrument) WHERE date IS NOT NULL
@@ -251,14 +282,10 @@ SELECT instrument, count(*) FILTER (NOT off) AS n_agreeing, count(*) FILTER (off
 FROM dates GROUP BY instrument
 """
 
-_INDICATORS = [name for names in SECTION_COLUMNS.values() for name in names]
 _RATES = ", ".join(
-    f"if(instrument = '{name.upper()}', rate, NULL) AS {name}"
-    for name in SECTION_COLUMNS[FX_SECTION]
-)
-_OTHER_FAMILIES = " UNION ALL BY NAME ".join(
-    f"FROM wide_{section}" for section in SECTION_COLUMNS if section != FX_SECTION
+    f"if(instrument = '{name.upper()}', rate, NULL) AS {name}" for name in CURRENCIES
 )
+_OTHER_FAMILIES = " UNION ALL BY NAME ".join(f"FROM wide_{section}" for section in SECTION_COLUMNS)
 
 INDICATOR_PANEL_SQL = f"""
 WITH stacked AS (
@@ -267,12 +294,12 @@ WITH stacked AS (
 ),
 seen AS (
     SELECT date, max(COLUMNS(* EXCLUDE date))
-    FROM (SELECT date, {finite_columns(_INDICATORS)} FROM stacked)
+    FROM (SELECT date, {finite_columns(INDICATORS)} FROM stacked)
     WHERE date IS NOT NULL GROUP BY date
 )
-SELECT date, {", ".join(f"arg_max({name}, date) OVER past AS {name}" for name in _INDICATORS)},
-       list_count([{", ".join(_INDICATORS)}])::INT AS n_observed,
-       least({", ".join(f"max(date) FILTER ({name} NOT NULL) OVER past" for name in _INDICATORS)})
+SELECT date, {", ".join(f"arg_max({name}, date) OVER past AS {name}" for name in INDICATORS)},
+       list_count([{", ".join(INDICATORS)}])::INT AS n_observed,
+       least({", ".join(f"max(date) FILTER ({name} NOT NULL) OVER past" for name in INDICATORS)})
            AS oldest_date
 FROM seen WINDOW past AS (ORDER BY date)
 """

@@ -7,25 +7,34 @@ rate, and interpolated. Correlations, statistics and the data of the charts come
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import FX_SECTION, FX_TABLE, SECTION_COLUMNS
-from quoteloom.functions.numbers import finite_or_null
+from quoteloom.catalog import CURRENCIES
+from quoteloom.functions.numbers import finite_or_null, share_of_range
 from quoteloom.operators import charts
 from quoteloom.operators.calendar import days_before_newest
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.correlation import correlation_cells, correlation_matrix
 from quoteloom.operators.interpolation import interpolate, with_position
-from quoteloom.operators.joins import skew_join
+from quoteloom.operators.joins import colocated_join, skew_join
+from quoteloom.operators.line_simplification import CANVAS, simplify_lines
 from quoteloom.operators.statistics import describe
 from quoteloom.plans import shared_sql
-from quoteloom.sources.families import read_family, read_newest_part
+from quoteloom.sources.families import (
+    currency_section,
+    read_family,
+    read_newest_part,
+    stored_family,
+)
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import write_table, write_tables
 
 YEAR_DAYS = 365
-CURRENCIES = SECTION_COLUMNS[FX_SECTION]
 METALS = ("gold", "silver", "copper")
 SERIES = (*CURRENCIES, *METALS)
 
+# What a chart is drawn from: the points of a line, and the hexagons across a scatter plot.
+LINE_POINTS = 200
+HEXAGONS_ACROSS = 30
+
 # A date may come twice. The values then decide, so that positions are the same in every run.
 ROW_ORDER = ("date", *SERIES)
 
@@ -38,7 +47,8 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Run the whole analysis on one interpolation, and return the correlation matrix.
 
     Writes ``year_interpolated``, ``year_heat_map``, ``year_correlation``, ``year_statistics``,
-    ``year_lines``, ``year_scatter`` and ``year_histograms``.
+    ``year_lines``, ``year_scatter`` and ``year_histograms``, and, small enough to draw whatever the
+    input, ``year_simplified_lines`` and ``year_density``.
     """
     prefix = f"{output_dir or scratch_folder(spark)}/year"
     year = write_table(interpolate_year(spark, data_dir), f"{prefix}_interpolated")
@@ -52,6 +62,8 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
             f"{prefix}_lines": charts.line_series(year, SERIES),
             f"{prefix}_scatter": charts.scatter_points(year, SERIES),
             f"{prefix}_histograms": charts.histograms(year, SERIES),
+            f"{prefix}_simplified_lines": _simplified(year),
+            f"{prefix}_density": charts.scatter_density(year, SERIES, HEXAGONS_ACROSS),
         },
     )
     return matrix
@@ -59,7 +71,8 @@ def year_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the currency rates of the 365 days up to the newest one, both ends included."""
-    return read_family(spark, data_dir, FX_SECTION, since=_year_start(spark, data_dir))
+    section = currency_section(spark, data_dir)
+    return read_family(spark, data_dir, section, since=_year_start(spark, data_dir, section))
 
 
 def fx_commodity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +102,7 @@ def corr_matrix_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of each of the year's series."""
-    return describe(interpolate_year(spark, data_dir), SERIES)
+    return describe(materialize(interpolate_year(spark, data_dir)), SERIES)
 
 
 def series_fx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,24 +115,41 @@ def series_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.line_series(interpolate_year(spark, data_dir), METALS)
 
 
+def series_simplified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce each of the year's lines to the 200 points that best keep its shape."""
+    return _simplified(materialize(interpolate_year(spark, data_dir)))
+
+
 def pair_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points of the year's scatter grid, which plots every series against every other."""
     return charts.scatter_points(interpolate_year(spark, data_dir), SERIES)
 
 
+def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the points of the year's scatter grid in hexagons, 30 across each plot."""
+    year = materialize(interpolate_year(spark, data_dir))
+    return charts.scatter_density(year, SERIES, HEXAGONS_ACROSS)
+
+
 def pair_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histograms on the diagonal of the year's scatter grid."""
     return charts.histograms(materialize(interpolate_year(spark, data_dir)), SERIES)
 
 
-def _year_start(spark: SparkSession, data_dir: str) -> Column:
-    return days_before_newest(read_newest_part(spark, data_dir, FX_SECTION), YEAR_DAYS)
+def _simplified(year: DataFrame) -> DataFrame:
+    lines = year.unpivot(["pos", "date"], list(SERIES), "series", "value")
+    return simplify_lines(lines, LINE_POINTS)
+
+
+def _year_start(spark: SparkSession, data_dir: str, section: str) -> Column:
+    return days_before_newest(read_newest_part(spark, data_dir, section), YEAR_DAYS)
 
 
 def _joined_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that share a date multiply, so even a few hundred of them make it a hot key."""
-    start = _year_start(spark, data_dir)
-    sides = {FX_SECTION: CURRENCIES, "commodities": METALS}
+    currencies = currency_section(spark, data_dir)
+    start = _year_start(spark, data_dir, currencies)
+    sides = {currencies: CURRENCIES, "commodities": METALS}
     rates, metals = (
         read_family(spark, data_dir, section, since=start).select(
             "date",
@@ -128,7 +158,10 @@ def _joined_year(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for (section, columns), place in zip(sides.items(), _PLACES, strict=True)
     )
-    return skew_join(rates, metals, ["date"], by_sample=False)
+    buckets, other_buckets = (stored_family(spark, data_dir, name).buckets() for name in sides)
+    if buckets and buckets == other_buckets:
+        return colocated_join(rates, metals, ["date"])
+    return skew_join(rates, metals, ["date"], closely=True)
 
 
 def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks]:
@@ -136,20 +169,26 @@ def _chunked_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Chunks
     return joined, Chunks.of(joined, None, _FULL_ORDER)
 
 
-TRAILING_WINDOW_SQL = f"""
-SELECT * FROM {FX_TABLE} QUALIFY date + INTERVAL 8760 HOURS >= max(date) OVER ()
+_TRAILING = f"""
+SELECT * FROM {shared_sql.CURRENCY_TABLE} QUALIFY date + INTERVAL 8760 HOURS >= max(date) OVER ()
 """
 
-FX_COMMODITY_JOIN_SQL = f"""
+_JOINED = f"""
 SELECT date, {shared_sql.finite_columns(SERIES)}
-FROM ({TRAILING_WINDOW_SQL}) JOIN wide_commodities USING (date)
+FROM ({_TRAILING}) JOIN wide_commodities USING (date)
 """
 
-ROW_POSITION_SQL = f"""
+_NUMBERED = f"""
 SELECT *, row_number() OVER (ORDER BY {" NULLS FIRST, ".join(ROW_ORDER)} NULLS FIRST) - 1 AS pos
-FROM ({FX_COMMODITY_JOIN_SQL})
+FROM ({_JOINED})
 """
 
+TRAILING_WINDOW_SQL = shared_sql.FIND_CURRENCIES + _TRAILING
+
+FX_COMMODITY_JOIN_SQL = shared_sql.FIND_CURRENCIES + _JOINED
+
+ROW_POSITION_SQL = shared_sql.FIND_CURRENCIES + _NUMBERED
+
 
 def _interpolated_sql(name: str) -> str:
     a, b = f"arg_max({name}, pos) OVER back", f"arg_min({name}, pos) OVER ahead"
@@ -158,12 +197,14 @@ def _interpolated_sql(name: str) -> str:
     return f"coalesce({name}, {a} + ({b} - {a}) * (pos - {i}) / ({j} - {i}), {a}) AS {name}"
 
 
-INTERPOLATE_YEAR_SQL = f"""
-SELECT date, {", ".join(map(_interpolated_sql, SERIES))}, pos FROM ({ROW_POSITION_SQL})
+_INTERPOLATED = f"""
+SELECT date, {", ".join(map(_interpolated_sql, SERIES))}, pos FROM ({_NUMBERED})
 WINDOW back AS (ORDER BY pos), ahead AS (ORDER BY pos DESC)
 """
 
-_WITH_YEAR = f"WITH filled AS MATERIALIZED ({INTERPOLATE_YEAR_SQL})"
+INTERPOLATE_YEAR_SQL = shared_sql.FIND_CURRENCIES + _INTERPOLATED
+
+_WITH_YEAR = f"{shared_sql.FIND_CURRENCIES} WITH RECURSIVE filled AS MATERIALIZED ({_INTERPOLATED})"
 
 CORR_LONG_SQL = f"{_WITH_YEAR} {shared_sql.correlation_cells('filled', SERIES)}"
 
@@ -190,12 +231,72 @@ SERIES_FX_SQL = f"{_WITH_YEAR} {shared_sql.line_series('filled', CURRENCIES)}"
 
 SERIES_COMMODITIES_SQL = f"{_WITH_YEAR} {shared_sql.line_series('filled', METALS)}"
 
+_CANVAS_PLACES = ", ".join(
+    f"""floor({share_of_range(value, f"min({value}) OVER line", f"max({value}) OVER line")}
+              * {CANVAS})::HUGEINT AS {axis}"""
+    for axis, value in (("x", "epoch_us(date)::DOUBLE"), ("y", "value"))
+)
+
+SERIES_SIMPLIFIED_SQL = f"""
+{_WITH_YEAR},
+placed AS (
+    SELECT series, pos, date, value, {_CANVAS_PLACES},
+           pos - min(pos) OVER line AS k, count(*) OVER line AS n
+    FROM (UNPIVOT filled ON {", ".join(SERIES)} INTO NAME series VALUE value)
+    WINDOW line AS (PARTITION BY series)
+),
+points AS MATERIALIZED (
+    SELECT *, CASE WHEN n <= {LINE_POINTS} THEN k WHEN k = n - 1 THEN {LINE_POINTS - 1}
+                   ELSE (k * {LINE_POINTS - 2} + n - 3) // (n - 2) END AS bucket
+    FROM placed
+),
+ahead AS MATERIALIZED (
+    SELECT series, bucket - 1 AS bucket, count(*) AS size, sum(x) AS sum_x, sum(y) AS sum_y
+    FROM points GROUP BY ALL
+),
+kept AS (
+    SELECT series, pos, date, value, bucket, x, y FROM points WHERE bucket = 0
+    UNION ALL
+    SELECT p.series, p.pos, p.date, p.value, p.bucket, p.x, p.y
+    FROM kept a JOIN points p ON p.series = a.series AND p.bucket = a.bucket + 1
+    LEFT JOIN ahead c ON c.series = p.series AND c.bucket = p.bucket
+    QUALIFY row_number() OVER (PARTITION BY p.series ORDER BY
+        abs((sum_x - size * a.x) * (p.y - a.y) - (sum_y - size * a.y) * (p.x - a.x)) DESC,
+        p.pos) = 1
+)
+SELECT series, pos, date, value FROM kept
+"""
+
 PAIR_SCATTER_SQL = f"""
 {_WITH_YEAR}
 SELECT date, var_x, var_y, x, y FROM ({shared_sql.column_pairs("filled", SERIES)})
 WHERE var_x <> var_y AND x IS NOT NULL
 """
 
+PAIR_DENSITY_SQL = f"""
+{_WITH_YEAR},
+ranges AS (
+    SELECT series, min(value) AS low, max(value) AS high
+    FROM ({shared_sql.line_series("filled", SERIES)}) GROUP BY series
+),
+placed AS (
+    SELECT var_x, var_y, a AS across, b AS up,
+           {share_of_range("x", "a.low", "a.high")} * 30 AS u,
+           {share_of_range("y", "b.low", "b.high")} * 17 AS v,
+           floor(u + 0.5) AS u0, least(floor(u), 29) + 0.5 AS u1,
+           floor(v + 0.5) AS v0, least(floor(v), 16) + 0.5 AS v1,
+           (u - u0) * (u - u0) + 3 * (v - v0) * (v - v0)
+               < (u - u1) * (u - u1) + 3 * (v - v1) * (v - v1) AS is_even,
+           (2 * if(is_even, u0, u1))::INT AS cell_x, (2 * if(is_even, v0, v1))::INT AS cell_y
+    FROM ({shared_sql.column_pairs("filled", SERIES)})
+    JOIN ranges a ON a.series = var_x JOIN ranges b ON b.series = var_y
+    WHERE var_x <> var_y AND x IS NOT NULL
+)
+SELECT var_x, var_y, cell_x, cell_y, across.low + (across.high - across.low) * cell_x / 60 AS x,
+       up.low + (up.high - up.low) * cell_y / 34 AS y, count(*) AS n
+FROM placed GROUP BY ALL
+"""
+
 PAIR_HISTOGRAM_SQL = f"""
 {_WITH_YEAR},
 lines AS ({shared_sql.line_series(shared_sql.with_blank_row("filled"), SERIES)}),

@@ -34,5 +34,8 @@ TILE_SIZE = Setting("spark.quoteloom.tileSize", 512)
 # A graph with more edges than this is contracted by joins before a task finishes it.
 MAX_EDGES_PER_TASK = Setting("spark.quoteloom.maxEdgesPerTask", 1_000_000)
 
+# A family table that is written whole gets a bucket for about so many rows.
+BUCKET_ROWS = Setting("spark.quoteloom.bucketRows", 8_388_608)
+
 # A stream that has fallen behind catches up in batches of at most this many files.
 MAX_FILES_PER_BATCH = Setting("spark.quoteloom.maxFilesPerBatch", 10_000)

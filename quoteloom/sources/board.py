@@ -33,6 +33,14 @@ class Board:
             sections.setdefault(entry.section, []).append(entry.instrument)
         return sections
 
+    @property
+    def currency_section(self) -> str:
+        """The section that holds the currencies, which are the instruments of the family ``fx``."""
+        for entry in self.entries:
+            if entry.family == "fx":
+                return entry.section
+        raise LookupError("the board lists no currency")
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """The rows of board instruments. Unlike a join, this filter reaches the file scan."""
         return frame.where(F.col("instrument").isin(self.instruments))

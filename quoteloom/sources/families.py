@@ -1,6 +1,5 @@
 """The wide family tables: a date, and one column per instrument of a section."""
 
-import re
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -9,35 +8,71 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.catalog import SECTION_COLUMNS
+from quoteloom.catalog import SECTION_COLUMNS, family_columns
 from quoteloom.functions.utc import utc_month
+from quoteloom.operators.latest import tail
 from quoteloom.session import side_by_side
-from quoteloom.sources.files import Location
+from quoteloom.sources.board import read_board
+from quoteloom.sources.buckets import buckets_for
+from quoteloom.sources.monthly import UNDATED, Layout, MonthlyTable
 from quoteloom.sources.scratch import materialize
-from quoteloom.sources.tables import SCHEMAS, empty_table, read_table, table_path, write_tables
+from quoteloom.sources.tables import empty_table, read_table, schema_of
 
-_MONTH_FOLDER = re.compile(r"month=(\d{4}-\d\d-01)")
+
+def currency_section(spark: SparkSession, data_dir: str) -> str:
+    """What the board of a data folder calls the section of the currencies."""
+    return read_board(spark, data_dir).currency_section
+
+
+def family_sections(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the six sections, in display order."""
+    return [currency_section(spark, data_dir), *SECTION_COLUMNS]
+
+
+def stored_family(spark: SparkSession, data_dir: str, section: str) -> MonthlyTable:
+    """The files of one section's family table."""
+    return MonthlyTable(spark, data_dir, f"wide_{section}", family_columns(section))
 
 
 def read_family(
     spark: SparkSession, data_dir: str, section: str, since: Column | None = None
 ) -> DataFrame:
     """Read one section's family table, or only its rows from the constant instant ``since`` on."""
-    if since is None:
-        return read_table(spark, data_dir, f"wide_{section}")
-    months = _read_months(spark, data_dir, section, lambda _: utc_month(since))
-    return months.where(F.col("date") >= since)
+    table = stored_family(spark, data_dir, section)
+    if months := table.months():
+        rows = table.read_months(months) if since is None else table.read_since(utc_month(since))
+    else:
+        rows = read_table(spark, data_dir, f"wide_{section}")
+    return rows if since is None else rows.where(F.col("date") >= since)
 
 
 def read_newest_part(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
     """As little of a family table as is sure to hold its newest date."""
-    return _read_months(spark, data_dir, section, lambda months: F.lit(max(months)).cast("date"))
+    table = stored_family(spark, data_dir, section)
+    if dated := [month for month in table.months() if month != UNDATED]:
+        return table.read_since(F.lit(dated[-1]).cast("date"))
+    return read_table(spark, data_dir, f"wide_{section}")
+
+
+def read_tail(spark: SparkSession, data_dir: str, section: str, count: int) -> DataFrame:
+    """The ``count`` newest rows of a family table, oldest first; undated rows are the newest.
+
+    A table that is divided by month is opened from its end, until the months hold enough rows.
+    """
+    table = stored_family(spark, data_dir, section)
+    months, opened, missing = table.months(), [], count
+    if not months:
+        return tail(read_table(spark, data_dir, f"wide_{section}"), count)
+    while months and missing:
+        opened.append(months.pop())
+        missing -= len(table.read_months(opened[-1:]).select().take(missing))
+    return tail(table.read_months(opened), count)
 
 
 def read_families(
-    spark: SparkSession, data_dir: str, excerpt: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, data_dir: str, excerpt: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """An ``excerpt`` of the rows of every family table, stacked.
+    """The rows that ``excerpt`` gives for each section, stacked.
 
     Each is computed on its own, so a table that is missing or damaged does not stop the others.
     It is reported in one row, with the message in ``error``.
@@ -45,28 +80,34 @@ def read_families(
 
     def attempt(section: str) -> DataFrame:
         try:
-            rows = materialize(excerpt(read_family(spark, data_dir, section)))
+            rows = materialize(excerpt(section))
         except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             report = spark.range(1).select(F.lit(_headline(error)).alias("error"))
-            no_rows = empty_table(spark, SCHEMAS[f"wide_{section}"])
+            no_rows = empty_table(spark, schema_of(f"wide_{section}"))
             return report.unionByName(no_rows, allowMissingColumns=True)
         return rows.selectExpr("string(NULL) AS error", "*")
 
-    excerpts = side_by_side(spark, *(partial(attempt, section) for section in SECTION_COLUMNS))
-    return stack_families(dict(zip(SECTION_COLUMNS, excerpts, strict=True)))
+    sections = family_sections(spark, data_dir)
+    excerpts = side_by_side(spark, *(partial(attempt, section) for section in sections))
+    return stack_families(dict(zip(sections, excerpts, strict=True)))
 
 
 def write_families(
-    spark: SparkSession, tables: dict[str, DataFrame], output_dir: str
+    spark: SparkSession, tables: dict[str, DataFrame], output_dir: str, rows: int
 ) -> dict[str, DataFrame]:
-    """Write family tables, partitioned by UTC month, where ``read_family`` will find them."""
-    frames = {
-        table_path(output_dir, f"wide_{section}"): table.withColumn("month", utc_month("date"))
-        for section, table in tables.items()
-    }
-    gathered = {path: frame.hint("rebalance", "month") for path, frame in frames.items()}
-    written = write_tables(spark, gathered, partition_by="month")
-    return {section: table.drop("month") for section, table in zip(tables, written, strict=True)}
+    """Write family tables where ``read_family`` will find them, and return the written rows.
+
+    All get the same buckets, for tables of up to ``rows`` rows, so any two can be joined in place.
+    """
+    buckets = buckets_for(spark, rows)
+
+    def write(section: str, frame: DataFrame) -> DataFrame:
+        table = MonthlyTable(spark, output_dir, f"wide_{section}", frame.columns[1:])
+        table.location.publish_folder(partial(Layout(frame.columns[1:], buckets).write, frame))
+        return table.read_months(table.months())
+
+    written = side_by_side(spark, *(partial(write, *named) for named in tables.items()))
+    return dict(zip(tables, written, strict=True))
 
 
 def stack_families(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,19 +116,6 @@ def stack_families(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
 
 
-def _read_months(
-    spark: SparkSession, data_dir: str, section: str, first: Callable[[list[str]], Column]
-) -> DataFrame:
-    """The partitions from the ``first`` of its months on; all of a table that has no such."""
-    name = f"wide_{section}"
-    path = table_path(data_dir, name)
-    folders = map(_MONTH_FOLDER.fullmatch, Location(spark, path).names())
-    if not (months := [folder[1] for folder in folders if folder]):
-        return read_table(spark, data_dir, name)
-    table = spark.read.schema(f"{SCHEMAS[name]}, month date").parquet(path)
-    return table.where(F.col("month") >= first(months)).drop("month")
-
-
 def _headline(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.splitlines()[0]

@@ -13,15 +13,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 ARCHIVE = "_replaced"
+SUCCESSOR = ".next"
 
 _HADOOP_PACKAGE = "org.apache.hadoop.fs"
 
 
 class Location:
-    """A path, with the few Hadoop file system operations that DataFrames do not offer."""
+    """A path, with the few Hadoop file system operations that DataFrames do not offer.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Its drafts, its successor and its archive lie beside it, or else in the folder ``aside``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, aside: str | None = None):
         self._context = spark.sparkContext
+        self._aside = aside
         self._hadoop = getattr(self._context._jvm, _HADOOP_PACKAGE)
         self._configuration = self._context._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path(path)
@@ -44,19 +49,28 @@ class Location:
         """The sorted names in this folder; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._entries()]
 
-    def last_name(self) -> str | None:
-        """The last of ``names()``, without fetching the others from the JVM."""
-        entries = self._entries()
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The last of ``names()`` that matches a glob, without fetching the others from the JVM."""
+        entries = self._entries(pattern)
         return entries[-1].getPath().getName() if len(entries) else None
 
+    def size(self) -> int:
+        """The bytes in and below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         return self._read().decode()
 
     def publish_text(self, text: str) -> None:
-        """Write a small UTF-8 file so that readers see either the old content or all of the new."""
+        """Write a small UTF-8 file so that readers see either the old content or all of the new.
+
+        A file that has this content already is left alone.
+        """
         if self.exists():
-            self._create(self._archive_path(), self._read())
+            if (earlier := self._read()) == text.encode():
+                return
+            self._create(self._archive_path(), earlier)
         draft = self._draft_path()
         self._create(draft, text.encode())
         if not self._system.rename(draft, self._path):
@@ -64,11 +78,27 @@ class Location:
 
     def publish_folder(self, write: Callable[[str], None]) -> None:
         """Have ``write`` create this folder. Wherever that stops, ``published`` is a whole one."""
-        self._install_successor()
-        draft = self._draft_path()
-        write(draft.toString())
-        self._move(draft, self._successor_path() if self.exists() else self._path)
-        self._install_successor()
+        self.install_successor()
+        draft = self._draft_path().toString()
+        write(draft)
+        self.adopt(draft)
+
+    def adopt(self, folder: str) -> None:
+        """Move a finished folder to this path, as safely as ``publish_folder`` does."""
+        target = self._successor_path() if self.exists() else self._path
+        self._move(self._hadoop.Path(folder), target)
+        self.install_successor()
+
+    def install_successor(self) -> None:
+        """Finish a replacement that was stopped half-way, if there is one."""
+        if self._system.exists(successor := self._successor_path()):
+            self.retire()
+            self._move(successor, self._path)
+
+    def retire(self) -> None:
+        """Move what is at this path, if anything, to the archive."""
+        if self.exists():
+            self._move(self._path, self._archive_path())
 
     def published(self) -> str | None:
         """This path or, after a stop in the middle of replacing it, that of its successor."""
@@ -93,26 +123,22 @@ class Location:
 
         return remove
 
-    def _entries(self) -> JavaArray:
+    def _entries(self, pattern: str = "*") -> JavaArray:
         """Unlike a plain listing, the matches of a glob come sorted."""
-        return self._system.globStatus(self._hadoop.Path(self._path, "*"))
-
-    def _install_successor(self) -> None:
-        if self._system.exists(successor := self._successor_path()):
-            if self.exists():
-                self._move(self._path, self._archive_path())
-            self._move(successor, self._path)
+        return self._system.globStatus(self._hadoop.Path(self._path, pattern))
 
     def _successor_path(self) -> JavaObject:
-        return self._path.suffix(".next")
+        return self._beside(self._path.getName() + SUCCESSOR)
 
     def _draft_path(self) -> JavaObject:
-        return self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        return self._beside(f".draft-{uuid.uuid4().hex}")
 
     def _archive_path(self) -> JavaObject:
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        name = f"{ARCHIVE}/{stamp}-{self._path.getName()}"
-        return self._hadoop.Path(self._path.getParent(), name)
+        return self._beside(f"{ARCHIVE}/{stamp}-{self._path.getName()}")
+
+    def _beside(self, name: str) -> JavaObject:
+        return self._hadoop.Path(self._aside or self._path.getParent(), name)
 
     def _read(self) -> bytes:
         stream = self._system.open(self._path)

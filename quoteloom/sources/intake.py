@@ -40,6 +40,10 @@ class Intake:
             if name in paths
         }
 
+    def number(self) -> int:
+        """How many intakes have been committed before this one."""
+        return self._ledger.version() if self._ledger.exists() else 0
+
     def commit(self) -> None:
         """Enter the new files in the ledger."""
         if self._new_files.num_rows:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quoteloom.catalog import NUMBER_FIELDS, PRICE_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import NUMBER_FIELDS, PRICE_FIELDS, family_columns
 from quoteloom.session import side_by_side
 from quoteloom.settings import MAX_FILES_PER_BATCH
 from quoteloom.sources.files import Location
@@ -29,6 +29,7 @@ _STORED = (
     "created_at timestamp"
 )
 _LANDED = f"{QUOTE_SCHEMA}, line_id bigint, fetched_at timestamp"
+_FILED = f"{QUOTE_SCHEMA}, file string, line_no bigint, fetched_at timestamp"
 _REPLIED = "instrument string, day date, fetched_at timestamp, reply_id bigint, place int"
 
 SCHEMAS = {
@@ -42,6 +43,7 @@ SCHEMAS = {
     ),
     "stored_quotes": _STORED,
     "quote_store": _STORED,
+    "clean_store": _STORED,
     "quote_loads": f"load_id bigint, loaded_at timestamp, {QUOTE_SCHEMA}",
     "landing_lines": "line_id bigint, run_id bigint, fetched_at timestamp, payload string",
     "provider_replies": (
@@ -50,15 +52,19 @@ SCHEMAS = {
     ),
     "collected_quotes": _LANDED,
     "landed_quotes": _LANDED,
-    "filed_quotes": f"{QUOTE_SCHEMA}, file string, line_no bigint, fetched_at timestamp",
+    "filed_quotes": _FILED,
+    "ledger_quotes": f"{_FILED}, run_id bigint",
     "price_history": f"{_REPLIED}, {_doubles(PRICE_FIELDS)}, volume double",
     "rate_series": f"{_REPLIED}, rate double, unit_name string",
-    **{
-        f"wide_{section}": f"date timestamp, {_doubles(columns)}"
-        for section, columns in SECTION_COLUMNS.items()
-    },
+    "family_changes": (
+        "run int, section string, month_start date, n_added bigint, n_changed bigint, "
+        "n_removed bigint, n_rows bigint, value_sum double"
+    ),
 }
 
+# This file of a data folder names the store that a job has last merged into.
+CURRENT_STORE = "current_store.txt"
+
 FORMATS = ("parquet", "json")
 
 # Subfolders are read too, and add no columns to the declared ones.
@@ -68,6 +74,13 @@ _READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC"}
 _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
 
 
+def schema_of(name: str) -> str:
+    """The declared schema of one of the tables in ``SCHEMAS``, or of a table ``wide_<section>``."""
+    if name.startswith("wide_"):
+        return f"date timestamp, {_doubles(family_columns(name.removeprefix('wide_')))}"
+    return SCHEMAS[name]
+
+
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps one of its tables."""
     return f"{data_dir}/{name}.{file_format}"
@@ -85,29 +98,49 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[list[str], st
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``."""
+    """Read one of the tables that ``schema_of`` knows."""
     return read_files(spark, name, *_located(spark, data_dir, name))
 
 
 def read_files(spark: SparkSession, name: str, paths: list[str], file_format: str) -> DataFrame:
-    """Read some, or none, of the files of one of the tables in ``SCHEMAS``."""
+    """Read some, or none, of the files of such a table."""
     return _load(spark.read.options(**_READ_OPTIONS), name, paths, file_format)
 
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every instrument's quotes: the merged ``quote_store`` if any, else ``stored_quotes``."""
+    """Read every instrument's quotes: the store last merged into if any, else ``stored_quotes``."""
+    if (current := Location(spark, f"{data_dir}/{CURRENT_STORE}")).exists():
+        return read_table(spark, data_dir, current.read_text().strip())
     is_merged = VersionedTable(spark, f"{data_dir}/quote_store").exists()
     return read_table(spark, data_dir, "quote_store" if is_merged else "stored_quotes")
 
 
+def read_raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``stored_quotes`` with all its faults, for audits; a store only if there is no such."""
+    if locate(spark, data_dir, "stored_quotes"):
+        return read_table(spark, data_dir, "stored_quotes")
+    return read_quotes(spark, data_dir)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables in ``SCHEMAS`` as a stream of its files."""
-    _, file_format = _located(spark, data_dir, name)
+    """Read a table, from wherever ``locate`` finds it, as a stream of its files.
+
+    A stream knows files by their paths, and would count a row again that moves to another. So it
+    refuses a versioned table, and one whose replacement was stopped half-way.
+    """
+    paths, file_format = _located(spark, data_dir, name)
+    places = (table_path(data_dir, name, file_format), f"{data_dir}/{name}")
+    if paths not in ([str(Location(spark, place))] for place in places):
+        raise ValueError(f"{name} in {data_dir} cannot be streamed, as its files do not stay put")
     # A file stream takes a plain path for a folder; a glob may match a single file as well.
-    pattern = table_path(data_dir, "{" + name + "}", file_format)
+    folder, _, last = paths[0].rpartition("/")
+    return _load(file_stream(spark), name, f"{folder or '.'}/{{{last}}}", file_format)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files in and below a folder, however old, in batches of bounded size."""
     batch_size = {"maxFilesPerTrigger": MAX_FILES_PER_BATCH.get(spark)}
-    reader = spark.readStream.options(**_STREAM_OPTIONS, **batch_size)
-    return _load(reader, name, pattern, file_format)
+    return spark.readStream.options(**_STREAM_OPTIONS, **batch_size)
 
 
 def spread(frame: DataFrame, key: str, tasks_per_core: int = 2) -> DataFrame:
@@ -149,7 +182,7 @@ def _load(
 ) -> DataFrame:
     """Landing lines also tell their ``file``. A JSON line that is no such row becomes a payload."""
     if name != "landing_lines":
-        return reader.load(paths, file_format, SCHEMAS[name])
+        return reader.load(paths, file_format, schema_of(name))
     file = "_metadata.file_path AS file"
     if file_format == "parquet":
         return reader.load(paths, file_format, SCHEMAS[name]).selectExpr("*", file)

@@ -76,6 +76,18 @@ class VersionedTable:
         """The rows of only those partitions to which some of the given ``rows`` belong."""
         return self._rows(self._existing(), self._sizes(rows))
 
+    def read_partitions(self, labels: Iterable[str]) -> DataFrame:
+        """The rows of the partitions with these labels."""
+        return self._rows(self._existing(), labels)
+
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders or files of each partition. While they are the same, so are its rows."""
+        return self._existing().folders
+
+    def version(self) -> int:
+        """The number of the current version, counted from 0."""
+        return self._existing().version
+
     def current_paths(self) -> list[str]:
         """The folders and files of the current version, for other engines and retention rules."""
         partitions = self._existing().folders.values()

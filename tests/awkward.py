@@ -7,9 +7,14 @@ from datetime import timedelta
 from functools import cache
 from itertools import cycle
 
-from quoteloom.catalog import FX_SECTION, QUOTE_FIELDS, SECTION_COLUMNS
+from quoteloom.catalog import CURRENCIES, QUOTE_FIELDS, SECTION_COLUMNS
 from tests.support import utc
 
+# The board may call the currencies' section anything. This is not what the sample tables call it.
+FX_SECTION = "currencies"
+FX_TABLE = f"wide_{FX_SECTION}"
+SECTIONS = {FX_SECTION: CURRENCIES} | SECTION_COLUMNS
+
 START = utc("2024-02-01")
 GAPS = (None, math.nan, math.inf, -math.inf)
 FAMILIES = {FX_SECTION: "fx", "commodities_index": "ohlc", "interest_rate": "rate"}
@@ -30,13 +35,13 @@ def tables() -> dict[str, list[dict]]:
         "quote_loads": _loads(dice, quotes),
         "landing_lines": _landing_lines(),
         "provider_replies": _replies(),
-        **{f"wide_{name}": _wide(dice, columns) for name, columns in SECTION_COLUMNS.items()},
+        **{f"wide_{name}": _wide(dice, columns) for name, columns in SECTIONS.items()},
     }
 
 
 def board() -> list[dict]:
     """The 23 headline instruments."""
-    names = [(section, name) for section, columns in SECTION_COLUMNS.items() for name in columns]
+    names = [(section, name) for section, columns in SECTIONS.items() for name in columns]
     return [
         {
             "instrument": name.upper(),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from quoteloom.plans.shared_sql import DAILY_RETURNS
 from quoteloom.sources.files import Location
-from quoteloom.sources.tables import SCHEMAS
+from quoteloom.sources.tables import SCHEMAS, schema_of
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -52,7 +52,7 @@ def utc(text: str) -> datetime:
 
 def arrow_schema(table: str) -> pa.Schema:
     """The declared schema of an input table."""
-    fields = (field.split() for field in SCHEMAS[table].split(","))
+    fields = (field.split() for field in schema_of(table).split(","))
     return pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
 
 
@@ -73,7 +73,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "**" / "*.parquet" if path.is_dir() else path
-            if path.stem in SCHEMAS:
+            is_table = path.stem in SCHEMAS or path.stem.startswith("wide_")
+            if is_table and (path.is_file() or any(path.rglob("*.parquet"))):
                 database.read_parquet(str(files), hive_partitioning=False).create_view(path.stem)
         return pa.table(database.sql(sql))
 

@@ -8,12 +8,22 @@ import pytest
 
 from quoteloom.catalog import NUMBER_FIELDS
 from quoteloom.operators import replies
-from quoteloom.plans import collect, snapshot, store
+from quoteloom.plans import collect, quality, recent_analysis, snapshot, store
 from quoteloom.sources.tables import read_quotes, read_table
 from quoteloom.sources.versioned import VersionedTable
 from tests import awkward
 from tests.plain_landing import checked_lines
-from tests.support import Stop, assert_same_rows, rows_of, stopping, utc, write_folder
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    sql_for,
+    stopping,
+    utc,
+    write_folder,
+)
 
 
 def stored(instrument: str, day: int, close: float, **fields) -> dict:
@@ -126,7 +136,7 @@ def expected_store(spark, data_dir: str, columns: list[str]) -> tuple[list[dict]
 def test_the_chain_survives_stops_and_overlapping_deliveries(spark, awkward_dir, tmp_path):
     names, output = ("stored_quotes", "provider_replies", "landing_lines"), str(tmp_path / "out")
     inbox = write_folder(tmp_path / "in", {"board": awkward.board()})
-    deliveries = [(slice(1, None, 2), "quote_store/merged_files"), (slice(None), "snapshot.json")]
+    deliveries = [(slice(1, None, 2), "clean_store/merged_files"), (slice(None), "snapshot.json")]
     for part, stop_before in deliveries:
         write_folder(tmp_path / "in", {name: awkward.tables()[name][part] for name in names})
         with stopping(before=[f"{output}/{stop_before}"]), pytest.raises(Stop):
@@ -144,3 +154,28 @@ def test_the_chain_publishes_an_empty_snapshot_without_input(spark, empty_dir, t
     assert store.collect_to_snapshot(spark, empty_dir, str(tmp_path)).count() == 0
     assert published(str(tmp_path)) == {}
     assert read_quotes(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_both_rules_hold_in_one_folder_in_either_order(spark, awkward_dir, tmp_path, step):
+    folder = write_folder(tmp_path, awkward.tables())
+    for job in (store.daily_refresh, store.collect_to_snapshot)[::step]:
+        result = job(spark, folder, folder)
+        if job is store.collect_to_snapshot:
+            expected = expected_store(spark, awkward_dir, result.columns)[0]
+        else:
+            result = store.upsert_quotes(spark, folder, folder)
+            expected = run_sql(store.UPSERT_QUOTES_SQL, awkward_dir).to_pylist()
+        assert_same_rows(rows_of(result), expected)
+        assert read_quotes(spark, folder).count() == len(expected)
+
+    followed, rebuilt = recent_analysis.scan_family, store.load_family_tables
+    assert_same_table(followed(spark, folder).toArrow(), rebuilt(spark, folder).toArrow())
+
+
+def test_audits_see_the_raw_quotes_after_a_merge_in_place(spark, awkward_dir, tmp_path):
+    folder = write_folder(tmp_path, awkward.tables())
+    store.upsert_quotes(spark, folder, folder)
+    audits = (quality.collection_health, quality.preprocess_quotes, store.merge_stored_and_loaded)
+    for audit in audits:
+        assert_same_table(audit(spark, folder).toArrow(), run_sql(sql_for(audit), awkward_dir))

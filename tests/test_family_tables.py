@@ -8,14 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quoteloom.catalog import FX_SECTION, FX_TABLE
 from quoteloom.operators.charts import histograms
 from quoteloom.operators.chunks import Chunks
 from quoteloom.operators.interpolation import interpolate
 from quoteloom.operators.joins import merge
 from quoteloom.operators.latest import tail
 from quoteloom.plans import recent_analysis, year_analysis
+from quoteloom.sources.families import currency_section
 from tests import awkward
+from tests.awkward import FX_SECTION, FX_TABLE
 from tests.support import assert_same_table, rows_of, run_sql, utc, write_folder
 
 
@@ -25,7 +26,7 @@ def in_pandas(data_dir, section):
 
 def test_year_report_equals_the_analysis_in_pandas(spark, sample_dir, tmp_path):
     series = list(year_analysis.SERIES)
-    rates = in_pandas(sample_dir, FX_SECTION)
+    rates = in_pandas(sample_dir, currency_section(spark, sample_dir))
     rates = rates[rates.date >= rates.date.max() - timedelta(days=365)]
     joined = rates.merge(in_pandas(sample_dir, "commodities"))
     year = joined.sort_values(["date", *series], na_position="first")[series].interpolate()
@@ -42,6 +43,9 @@ def test_year_report_equals_the_analysis_in_pandas(spark, sample_dir, tmp_path):
     pd.testing.assert_frame_equal(statistics, year.describe(), check_names=False, rtol=1e-9)
     assert_like_numpy(written("histograms"), year)
     assert len(written("lines")) == year.size
+    assert set(written("simplified_lines").series.value_counts()) == {year_analysis.LINE_POINTS}
+    pairs = written("heat_map").query("var_x != var_y").set_index(["var_x", "var_y"]).n
+    assert written("density").groupby(["var_x", "var_y"]).n.sum().to_dict() == pairs.to_dict()
 
 
 def assert_like_numpy(bins: pd.DataFrame, table: pd.DataFrame) -> None:
@@ -62,9 +66,8 @@ def test_histograms_keep_empty_bins_and_treat_edges_as_numpy_does(spark):
 def test_tables_without_a_shared_date_give_whole_results_of_nulls(spark, tmp_path):
     days = {FX_TABLE: "2024-01-01", "wide_commodities": "2024-01-02"}
     row = {"usd": 1.0, "gold": 1.0}
-    data_dir = write_folder(
-        tmp_path, {name: [row | {"date": utc(day)}] for name, day in days.items()}
-    )
+    tables = {name: [row | {"date": utc(day)}] for name, day in days.items()}
+    data_dir = write_folder(tmp_path, tables | {"board": awkward.board()})
     joined = in_pandas(data_dir, FX_SECTION).merge(in_pandas(data_dir, "commodities"))
     year = joined[list(year_analysis.SERIES)]
     for report, expected in (
@@ -99,7 +102,7 @@ def test_recent_report_equals_the_analysis_in_pandas(spark, awkward_dir, tmp_pat
 
 
 def test_a_missing_or_damaged_table_does_not_stop_the_others(spark, tmp_path):
-    sound = {name: awkward.tables()[name] for name in (FX_TABLE, "wide_stock")}
+    sound = {name: awkward.tables()[name] for name in ("board", FX_TABLE, "wide_stock")}
     data_dir = write_folder(tmp_path, sound)
     # Made up for the test: a file that is not Parquet.
     (tmp_path / "wide_grains.parquet").write_text("damaged beyond repair")

@@ -7,12 +7,12 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from quoteloom.catalog import FX_SECTION
 from quoteloom.plans import dashboard, snapshot
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import MAX_BOARD_ROWS, Board
 from quoteloom.sources.files import ARCHIVE
 from tests import awkward
+from tests.awkward import FX_SECTION
 from tests.support import assert_same_rows, on_all_tables, rows_of, run_sql, utc, write_folder
 
 MONDAY, TUESDAY = utc("2024-03-04T23:30:00.250"), utc("2024-03-05")

@@ -7,7 +7,6 @@ from itertools import accumulate
 
 import pytest
 
-from quoteloom.catalog import FX_SECTION, FX_TABLE
 from quoteloom.plans import (
     collect,
     comovement,
@@ -22,6 +21,7 @@ from quoteloom.plans import (
 )
 from quoteloom.streaming import correlation, loads, quotes
 from tests import awkward
+from tests.awkward import FX_SECTION, FX_TABLE
 from tests.support import rows_of, utc, write_folder
 
 MONDAY = utc("2024-01-01")
@@ -404,3 +404,19 @@ def test_a_price_that_cannot_be_converted_keeps_its_row(run):
         instruments=listed("A", currency="JPY"),
     )
     assert found == [("A", 1, None), ("A", 2, 18), ("A", 3, 27), ("B", 4, None), ("JPY", 900, None)]
+
+
+def test_moves_start_on_the_last_positive_day_within_a_week_of_a_rate_change(run):
+    rates = ((0, 1.0), (20, 3.0), (20.5, 1.0), (38, 0.75), (39, 0.0))
+    stored = [
+        *(quote("US_FED_RATE", day, rate=rate) for day, rate in rates),
+        *series("A", [2.0**day for day in range(32)]),
+        *(quote("A", day, close) for day, close in ((37, 5.0), (37.5, 0.0), (60, 2.0**34))),
+        *(quote("B", day, 2.0**day) for day in range(38, 44)),
+    ]
+    columns = "instrument event_day horizon step end_day move excess"
+    assert run(trends.rate_change_impact, columns, stored) == [
+        ("A", at(38).date(), 1, -0.25, at(60).date(), *map(pytest.approx, (3 * LN2, 2 * LN2))),
+        ("B", at(39).date(), 1, -0.75, at(39).date(), pytest.approx(LN2), None),
+        ("B", at(39).date(), 5, -0.75, at(43).date(), pytest.approx(5 * LN2), None),
+    ]
