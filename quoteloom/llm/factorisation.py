@@ -5,6 +5,7 @@ vectors. The sum over all pairs is half of (the square of the sum less the sum o
 row is scored in time linear in its features.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,11 @@ import numpy as np
 
 from quoteloom.llm.batches import offsets_of, ranges
 
+# The loss is held against that of at least so many steps before, however short an epoch is.
+_STEPS_TO_JUDGE = 100
+
+_ROWS_SCORED_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -53,13 +59,17 @@ class FactorisationMachine:
         labels: np.ndarray,
         width: int,
         rank: int = 8,
-        steps: int = 300,
         batch_rows: int = 64,
         learning_rate: float = 0.1,
         penalty: float = 1e-4,
+        tolerance: float = 1e-3,
+        max_epochs: int = 10_000,
         seed: int = 0,
     ) -> "FactorisationMachine":
-        """Lower the logistic loss by ``steps`` AdaGrad steps; stopping there regularises the fit.
+        """Lower the logistic loss by AdaGrad, in shuffled epochs that each use every row once.
+
+        The fit ends when the loss no longer falls by ``tolerance``, and raises if that takes more
+        than ``max_epochs``.
 
         Features that no row has stay at zero, so without rows every probability is one half.
         """
@@ -73,14 +83,25 @@ class FactorisationMachine:
         random = np.random.default_rng(seed)
         fitted = random.normal(0, 0.01, (1 + rank, len(seen))).astype(np.float32)
         squares = np.full_like(fitted, 1e-3)
-        for _ in range(steps):
-            batch = random.choice(len(labels), min(batch_rows, len(labels)), replace=False)
-            slope = cls(bias, fitted).gradient(rows.take(batch), labels[batch]) + penalty * fitted
-            squares += slope**2
-            fitted -= learning_rate * slope / np.sqrt(squares)
+        machine, steps = cls(bias, fitted), math.ceil(len(labels) / batch_rows)
+        patience, losses = math.ceil(_STEPS_TO_JUDGE / steps), [machine.loss(rows, labels)]
+        while len(losses) <= patience or losses[-1 - patience] - losses[-1] >= tolerance:
+            if len(losses) > max_epochs:
+                raise RuntimeError(f"the loss has not settled after {max_epochs} epochs")
+            for batch in np.array_split(random.permutation(len(labels)), steps):
+                slope = machine.gradient(rows.take(batch), labels[batch]) + penalty * fitted
+                squares += slope**2
+                fitted -= learning_rate * slope / np.sqrt(squares)
+            losses.append(machine.loss(rows, labels))
         parameters[:, seen] = fitted
         return cls(bias, parameters)
 
+    def loss(self, rows: SparseRows, labels: np.ndarray) -> float:
+        """The mean logistic loss."""
+        parts = np.array_split(np.arange(len(labels)), len(labels) // _ROWS_SCORED_AT_ONCE + 1)
+        chances = np.concatenate([self.probabilities(rows.take(part)) for part in parts])
+        return float(-np.log(np.where(labels, chances, 1 - chances).clip(1e-15)).mean())
+
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The probability of label 1 for every row."""
         return self._forward(rows)[0]

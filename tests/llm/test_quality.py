@@ -9,7 +9,7 @@ import pytest
 
 from quoteloom.llm.factorisation import FactorisationMachine, SparseRows
 from quoteloom.llm.labelled import labelled_sample
-from quoteloom.llm.quality import QualityClassifier
+from quoteloom.llm.quality import QualityClassifier, document_features
 from tests.llm.samples import ODD_TEXTS, bag, corpus, has_clashing_columns, labels_of, prose, table
 
 
@@ -96,3 +96,31 @@ def test_without_labels_every_score_is_one_half(spark):
     blank = QualityClassifier.fit(corpus(spark, []), labels_of(spark, []))
     assert blank.score(corpus(spark, [])).collect() == []
     assert blank.score(corpus(spark, [(1, "text")])).first().score == 0.5
+
+
+def test_every_row_enters_every_epoch_and_an_unsettled_fit_raises():
+    numbers = np.arange(30_001)
+    rows = SparseRows(np.arange(len(numbers) + 1), numbers % 2, 1 + numbers / 1e6)
+    seen = Counter()
+
+    class Noting(FactorisationMachine):
+        def gradient(self, batch, labels):
+            seen.update(batch.values.tolist())
+            return super().gradient(batch, labels)
+
+    Noting.fit(rows, numbers % 2, width=2)
+    assert len(seen) == len(numbers) and len(set(seen.values())) == 1
+    with pytest.raises(RuntimeError, match="not settled"):
+        FactorisationMachine.fit(rows, numbers % 2, width=2, max_epochs=1)
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_a_document_s_features(spark, classifier):
+    def plain_score(text: str | None) -> float:
+        features, values = document_features((text or "").encode())
+        weights, *vectors = classifier.machine.parameters[:, features].astype(float) * values
+        pairs = np.triu(np.transpose(vectors) @ vectors, 1)
+        return 1 / (1 + np.exp(-classifier.machine.bias - weights.sum() - pairs.sum()))
+
+    texts = [*ODD_TEXTS, *(f"{document(k)[0]} {document(3 * k + 1)[0]}" for k in range(300, 340))]
+    scores = dict(classifier.score(corpus(spark, enumerate(texts))).collect())
+    assert scores == pytest.approx(dict(enumerate(map(plain_score, texts))), abs=1e-5)
