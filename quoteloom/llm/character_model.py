@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import (
+    SLICE_SIZE,
     map_batches,
     map_columns,
     pack_binary,
@@ -21,12 +22,12 @@ from quoteloom.llm.batches import (
     unpack_binary,
 )
 from quoteloom.llm.corpus import valid_text
-from quoteloom.llm.words import text_pieces
 from quoteloom.sources.scratch import materialize
 
 BOUNDARY, DIGIT = 0, 1
 SYMBOL_BITS = 5
-CONTEXT_BITS = 4 * SYMBOL_BITS
+CONTEXT_LENGTH = 4
+CONTEXT_BITS = CONTEXT_LENGTH * SYMBOL_BITS
 
 # Costs are whole numbers of sixteenths of a nat, so that ties fall alike on every machine.
 UNITS_PER_NAT = 16
@@ -133,16 +134,19 @@ def _interpolate(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = ("\n".join(rows["text"].to_pylist()).lower() for rows in slices(batches, "text"))
-    counted = (_grams_in(piece) for text in texts for piece in text_pieces(text))
+    counted = (_grams_in(text, at) for text in texts for at in range(0, len(text) + 1, SLICE_SIZE))
     for pool in pools(counted, 1 << 24):
         totals = pool.group_by("gram", use_threads=False).aggregate([("n", "sum")])
         yield from totals.select(["gram", "n_sum"]).rename_columns(["gram", "n"]).to_batches()
 
 
-def _grams_in(text: str) -> pa.RecordBatch:
-    symbols = symbols_of(code_points([text])).astype(np.int32)
+def _grams_in(text: str, start: int) -> pa.RecordBatch:
+    """The grams that end in one slice of a text, with their contexts from the slice before."""
+    lead = min(start, CONTEXT_LENGTH)
+    symbols = symbols_of(code_points([text[start - lead : start + SLICE_SIZE]])).astype(np.int32)
     contexts = np.zeros_like(symbols)
-    for _ in range(CONTEXT_BITS // SYMBOL_BITS):
+    for _ in range(CONTEXT_LENGTH):
         contexts[1:] = advance(contexts[:-1], symbols[:-1])
-    grams, counts = np.unique(contexts << SYMBOL_BITS | symbols, return_counts=True)
+    grams = (contexts << SYMBOL_BITS | symbols)[lead : lead + SLICE_SIZE]
+    grams, counts = np.unique(grams, return_counts=True)
     return pa.record_batch({"gram": grams, "n": counts}).filter(grams != 0)

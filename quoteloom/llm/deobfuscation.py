@@ -5,9 +5,12 @@ readings (itself, one of two letters that it may stand for, or nothing), and all
 a cost. The Viterbi algorithm finds the path through this lattice with the least sum of channel and
 language model costs. As the model starts afresh at every word, words are decoded independently: all
 words of a slice advance together, one character per step, and those without a choice are skipped.
+
+Long texts and long words are decoded in pieces, but are cut only where all paths have met, so the
+result is that of one pass. A stretch without such a place is decoded whole, however long it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +20,7 @@ from quoteloom.llm.batches import map_columns, offsets_of, ranges, run_starts
 from quoteloom.llm.character_model import (
     BOUNDARY,
     CONTEXT_BITS,
+    CONTEXT_LENGTH,
     DIGIT,
     UNITS_PER_NAT,
     CharacterModel,
@@ -25,7 +29,7 @@ from quoteloom.llm.character_model import (
     symbols_of,
 )
 from quoteloom.llm.corpus import valid_text
-from quoteloom.llm.words import PIECE_CHARS, text_pieces
+from quoteloom.llm.grams import sliding_min
 
 # The letters that a character may stand for.
 LEET = {
@@ -46,12 +50,12 @@ _STRETCHED_COST = 0.25
 # A word spelled out letter by letter has at most so many separators between two letters.
 _WIDEST_GAP = 3
 
-# A longer word, or spelled-out passage, is decoded in pieces of this length to bound the steps.
-_LONGEST_WORD = 512
+# The lengths that the pieces of a text, and of a word, should have. They change no result.
+_TEXT_PIECE = 1 << 17
+_WORD_PIECE = 512
 
 _ITSELF, _NOTHING = 0, 3
 _IMPOSSIBLE = -1
-_COST_BITS = 20
 
 _LETTERS_FOR = np.array(
     [list(LEET.get(chr(point), "").ljust(2, "\0").encode()) for point in range(128)], np.int32
@@ -71,12 +75,16 @@ def restore(docs: DataFrame, model: CharacterModel) -> DataFrame:
 
 
 def restore_texts(texts: Sequence[str], model: CharacterModel) -> list[str]:
-    """The likeliest plain form of each text, which does not depend on the other texts."""
-    short = iter(_decode([text for text in texts if len(text) <= PIECE_CHARS], model))
+    """The likeliest plain form of each text, which does not depend on the other texts.
+
+    Of equally likely forms, that wins whose letters sort first where the paths meet, and then that
+    which reads a character as itself or as a letter sooner than skip it.
+    """
+    short = iter(_decode([text for text in texts if len(text) <= _TEXT_PIECE], model))
     return [
         next(short)
-        if len(text) <= PIECE_CHARS
-        else "".join(_decode([piece], model)[0] for piece in text_pieces(text))
+        if len(text) <= _TEXT_PIECE
+        else "".join(_decode([piece], model)[0] for piece in _text_pieces(text.lower()))
         for text in texts
     ]
 
@@ -87,7 +95,8 @@ def viterbi(
     """The reading of every slot on the cheapest path, for consecutive words of these lengths.
 
     ``symbols`` and ``channel`` have a row per slot and a column per reading. The last slot of a
-    word must be a plain boundary, where all its paths meet.
+    word must be a plain boundary, where all its paths meet. Of equally cheap paths into a state,
+    that from the least context wins, and then that with the first reading.
     """
     offsets = offsets_of(lengths)
     is_last = np.zeros(offsets[-1], bool)
@@ -105,7 +114,7 @@ def viterbi(
         contexts = np.where(is_read, advance(contexts, read), contexts)
 
         states = slots << CONTEXT_BITS | contexts
-        order = np.argsort(states << _COST_BITS | costs, kind="stable")
+        order = np.lexsort((costs, states))
         best = order[run_starts(states[order])]
         trail.append(np.array([paths[parents[best]], slots[best], readings[best]], np.int32))
         paths = np.flatnonzero(~is_last[slots[best]])
@@ -120,6 +129,23 @@ def viterbi(
     return chosen
 
 
+def _text_pieces(text: str) -> Iterator[str]:
+    """Cut after a sign that no disguise uses, or after a space between words of several letters."""
+    start = 0
+    for done in range(0, len(text) - _TEXT_PIECE, _TEXT_PIECE):
+        points = code_points([text[done : done + _TEXT_PIECE]])[:-1]
+        is_plain = symbols_of(points) != BOUNDARY
+        may_matter = _IS_LEET.take(points, mode="clip") | _IS_SEPARATOR.take(points, mode="clip")
+        is_end = ~(is_plain | may_matter)
+        in_word = is_plain[:-1] & is_plain[1:]
+        is_end[2:-2] |= (points[2:-2] == ord(" ")) & in_word[:-3] & in_word[3:]
+        if is_end.any():
+            end = done + np.flatnonzero(is_end)[-1] + 1
+            yield text[start:end]
+            start = end
+    yield text[start:]
+
+
 def _decode(texts: Sequence[str], model: CharacterModel) -> list[str]:
     texts = [text.lower() for text in texts]
     points = code_points(["", *texts]).copy()
@@ -183,8 +209,17 @@ def _doubtful_words(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     has_choice = np.logical_or.reduceat(may_go | is_leet, starts)
     has_letter = np.logical_or.reduceat(symbols > DIGIT, starts)
     wanted = has_choice & has_letter
-    starts, ends = starts[wanted], ends[wanted]
-
-    pieces = -((starts - ends) // _LONGEST_WORD)
-    starts = np.repeat(starts, pieces) + _LONGEST_WORD * ranges(np.zeros_like(pieces), pieces)
-    return starts, np.minimum(np.repeat(ends, pieces) - starts, _LONGEST_WORD), skip_costs
+    return *_word_pieces(starts[wanted], ends[wanted], ~(may_go | is_leet)), skip_costs
+
+
+def _word_pieces(
+    starts: np.ndarray, ends: np.ndarray, is_certain: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut long words where a whole context has no choice. The next piece begins with that again."""
+    is_long = ends - starts > _WORD_PIECE
+    if is_long.any():
+        places = ranges(starts[is_long] + 1, (ends - starts)[is_long] - CONTEXT_LENGTH - 1)
+        places = places[sliding_min(is_certain, CONTEXT_LENGTH)[places]]
+        cuts = places[run_starts(places // _WORD_PIECE)]
+        starts, ends = np.sort([np.append(starts, cuts), np.append(ends, cuts + CONTEXT_LENGTH)])
+    return starts, ends - starts

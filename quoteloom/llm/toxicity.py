@@ -52,16 +52,12 @@ class ToxicityScorer:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_training_rows: int = 20_000,
-        max_terms: int = 32_768,
+        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000
     ) -> "ToxicityScorer":
         """Learn spelling from all ``docs``, and the lexicon from the labels ``doc_id, label``.
 
-        The lexicon is fitted on ``max_training_rows`` documents at most, and chosen among the
-        ``max_terms`` most precise terms in them. Without labels it is empty.
+        The lexicon is fitted on ``max_training_rows`` documents at most, and chosen among all
+        their terms. Without labels it is empty.
         """
         characters = CharacterModel.fit(docs)
 
@@ -72,7 +68,7 @@ class ToxicityScorer:
         sample = labelled_sample(docs.select("doc_id", "text"), labels, max_training_rows)
         sample = sample.select(F.xxhash64("text").alias("example"), "label", valid_text())
         sample = materialize(map_columns(sample, ["text"], vocabulary, "words string"))
-        return cls(characters, *_Evidence.of(sample, max_terms).choose_lexicon())
+        return cls(characters, *_Evidence.of(sample).choose_lexicon())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score, terms`` for every row: the chance that it is toxic, and the reasons.
@@ -139,14 +135,12 @@ class _Evidence:
     hits: np.ndarray
 
     @classmethod
-    def of(cls, sample: DataFrame, max_terms: int) -> "_Evidence":
+    def of(cls, sample: DataFrame) -> "_Evidence":
         promising = (
             map_batches(sample, _count_terms, "term string, docs bigint, toxic bigint")
             .groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
             .where("toxic > 1 AND 3 * toxic >= docs")
-            .orderBy(F.expr(f"toxic / (docs + {_IMAGINED_CLEAN})").desc(), "term")
-            .limit(max_terms)
         )
         # Of terms that are equally good the first wins: the longest stem, else the longest word.
         terms = promising.toArrow()["term"].to_pylist()

@@ -5,8 +5,6 @@ from collections.abc import Iterator
 
 from quoteloom.llm.batches import SLICE_SIZE
 
-PIECE_CHARS = 1 << 17
-
 _BLANK = re.compile(rb"\s")
 
 
@@ -20,13 +18,3 @@ def word_slices(text: bytes) -> Iterator[list[bytes]]:
         yield text[start : blank.start()].lower().split()
         start = blank.start()
     yield text[start:].lower().split()
-
-
-def text_pieces(text: str) -> Iterator[str]:
-    """Pieces of ``PIECE_CHARS`` at most, which end with a line if they can, else with a word."""
-    start = 0
-    while (limit := start + PIECE_CHARS) < len(text):
-        end = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
-        yield text[start:end]
-        start = end
-    yield text[start:]

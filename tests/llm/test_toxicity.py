@@ -1,12 +1,15 @@
 """Deobfuscation and the toxicity score. All insults and disguises are made up for the test."""
 
+import fnmatch
 import random
+import re
 from functools import reduce
 from itertools import product
 
 import numpy as np
 import pytest
 
+from quoteloom.llm import deobfuscation
 from quoteloom.llm.character_model import CharacterModel, advance, code_points, symbols_of
 from quoteloom.llm.deobfuscation import restore, restore_texts, viterbi
 from quoteloom.llm.toxicity import ToxicityScorer
@@ -114,3 +117,43 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
     blank = ToxicityScorer.fit(corpus(spark, []), labels_of(spark, []))
     assert blank.score(corpus(spark, [])).collect() == []
     assert blank.score(corpus(spark, [(1, "1d10t")])).first().score == pytest.approx(0.1)
+
+
+def test_a_disguise_is_seen_through_at_every_offset_in_a_long_word_or_text(scorer):
+    in_word = [f"{'water-' * 83}{'o' * shift}n-the-5tup1d" for shift in range(16)]
+    filler = prose(1, 40_000)[: deobfuscation._TEXT_PIECE]
+    in_text = [f"{filler[shift:]}ly water s t u p i d people" for shift in range(6, 24, 2)]
+    for restored in restore_texts(in_word + in_text, scorer.characters):
+        assert re.search(r"\bstupid\b", restored[-20:])
+
+
+def test_cutting_into_pieces_changes_no_reading(scorer, monkeypatch):
+    chance = random.Random(0)
+    parts = [*DISGUISES, *"aa1l!$ -.\n。İΣ", "  ", "water", "market", "2024", " the "]
+    texts = ["".join(chance.choices(parts, k=150)) for _ in range(20)]
+    whole = restore_texts(texts, scorer.characters)
+    monkeypatch.setattr(deobfuscation, "_WORD_PIECE", 6)
+    assert restore_texts(texts, scorer.characters) == whole
+    monkeypatch.setattr(deobfuscation, "_TEXT_PIECE", 23)
+    assert restore_texts(texts, scorer.characters) == whole
+
+
+def test_of_equally_cheap_paths_that_with_the_least_letters_wins():
+    indifferent = CharacterModel(np.zeros(1 << 20, np.uint32), np.zeros((1, 32), np.uint8))
+    symbols = np.array([[9, 5, 5, 0], [0, 0, 0, 0]])
+    channel = np.array([[0, 0, 0, -1], [0, -1, -1, -1]])
+    assert viterbi(symbols, channel, np.array([2]), indifferent).tolist() == [1, 0]
+
+
+def test_scores_equal_a_plain_noisy_or_over_the_undisguised_words(spark, scorer):
+    def plain_score(text: str) -> float:
+        clean, words = 1 - scorer.base_rate, set(text.replace(",", "").split())
+        for term, strength in scorer.lexicon.items():
+            hits = len(fnmatch.filter(words, term))
+            clean *= (1 - strength) ** min(hits, 4)
+        return 1 - clean
+
+    picks = [random.Random(k).sample(list(DISGUISES), k % 3) + [prose(k, 20)] for k in range(40)]
+    scores = scorer.score(corpus(spark, enumerate(map(", ".join, picks)))).drop("terms")
+    plain = (", ".join(DISGUISES.get(part, part) for part in parts) for parts in picks)
+    assert dict(scores.collect()) == pytest.approx(dict(enumerate(map(plain_score, plain))))
