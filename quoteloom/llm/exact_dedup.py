@@ -64,14 +64,14 @@ class DigestIndex:
         the empty one, and long texts are hashed whole. ``group_size`` counts the rows of this
         batch. Other columns are ignored, and an empty batch gives and adds no rows.
 
-        Name the ``batch`` to be able to run it again, as after a failure: that adds only what is
-        still missing, and gives the same result.
+        A batch can be run again, as after a failure: that adds only what is still missing, and
+        gives the same result. Unless it is named, it is recognised by its ids and texts.
         """
-        batch = batch or uuid.uuid4().hex
         text = lower_ascii(whole_text()) if self._layout["ignore_case"] else whole_text()
         rows = with_row_numbers(
             docs.select("doc_id", identity(), F.unhex(F.sha2(text, 256)).alias("digest"))
         )
+        batch = batch or _name_of(rows)
 
         def enter(groups: DataFrame) -> DataFrame:
             # Unless they are stored, Spark moves the anti-join ahead of their aggregate.
@@ -122,6 +122,12 @@ class DigestIndex:
             self._spark.sql(f"DROP TABLE {table}")
 
 
+def _name_of(rows: DataFrame) -> str:
+    """A name that depends on the rows, but not on their order or on how they are dealt out."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("doc").cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Add ``docs`` to the index, and return the rows that stay, with all their columns."""
     return keep_rows(docs, index.add(docs, batch))

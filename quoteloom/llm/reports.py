@@ -53,6 +53,7 @@ def exact_duplicates(
     """For every document, the one that stays of all whose texts differ only in the case of A-Z.
 
     The digests go into ``digest_index``, and are held against those that earlier runs left there.
+    The same documents again are a retry, and get the same result.
     """
     index = DigestIndex(spark, f"{output_dir or scratch_folder(spark)}/digest_index")
     verdicts = index.add(read_corpus_table(spark, data_dir, "documents"))

@@ -83,3 +83,11 @@ def test_the_index_is_sorted_and_never_shuffled(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert drop_exact_copies(corpus(spark, []), DigestIndex(spark, str(tmp_path))).collect() == []
+
+
+def test_an_unnamed_batch_is_recognised_on_a_retry_and_only_then(spark, tmp_path):
+    rows, index = [(1, "a"), (2, "A"), (3, "b"), (3, "b")], DigestIndex(spark, str(tmp_path), 2)
+    for attempt in (rows, rows[::-1]):
+        assert bag(drop_exact_copies(corpus(spark, attempt), index), "doc_id") == {(2,): 1, (3,): 1}
+    later = corpus(spark, [*rows[:2], (4, "b"), (5, "c")])
+    assert bag(drop_exact_copies(later, index), "doc_id") == {(5,): 1}
