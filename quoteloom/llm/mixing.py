@@ -31,9 +31,17 @@ def word_count() -> Column:
 
 
 def prose_quality() -> Column:
-    """A cheap quality weight: 1 for plain prose, and half with a run of symbols every 100 bytes."""
-    symbol_runs = F.regexp_count(whole_text(), F.lit(r"[!#$%&*<=>@^|~]+"))
-    return 1 / (1 + 100.0 * symbol_runs / (F.octet_length(whole_text()) + 1.0))
+    """A quality weight from 0 to 1, the product of three signs of running prose.
+
+    They are the share of lower-case or caseless letters and white space, to the fourth power; the
+    share of lines that repeat no other; and the length, which gives one half at 200 characters.
+    """
+    text = whole_text()
+    length = F.length(text).cast("double")
+    others = F.length(F.regexp_replace(text, r"[a-z\s\p{Ll}\p{Lo}\p{M}]++", ""))
+    lines = F.array_remove(F.split(text, "\n"), "")
+    variety = (F.size(F.array_distinct(lines)) + 1) / (F.size(lines) + 1)
+    return (1 - others / (length + 1)) ** 4 * variety * length / (length + 200)
 
 
 def measure(docs: DataFrame, size: Column, quality: Column) -> DataFrame:

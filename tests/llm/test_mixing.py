@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.llm import mixing
+from quoteloom.llm.corpus import read_corpus_table
 from tests.llm.samples import (
     ODD_TEXTS,
     bag,
@@ -100,3 +101,12 @@ def test_the_mixed_corpus_repeats_whole_rows_as_decided(spark):
 
 def test_an_empty_corpus(spark):
     assert mixing.Mix.of(measured(spark, []), [1]).decide(measured(spark, [])).collect() == []
+
+
+def test_the_quality_weight_ranks_labelled_prose_above_junk(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    weighed = docs.select("doc_id", mixing.prose_quality().alias("weight")).join(labels, "doc_id")
+    rows = weighed.collect()
+    good, bad = ([row.weight for row in rows if row.quality == label] for label in (1, 0))
+    assert all(0 <= row.weight <= 1 for row in rows) and len(set(good)) > 0.9 * len(good)
+    assert sum(a > b for a in good for b in bad) > 0.9 * len(good) * len(bad)
