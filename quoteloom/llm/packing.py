@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import map_batches, offsets_of, pools, ranges, run_starts, slices
 from quoteloom.llm.byte_bpe import SLICE_BYTES, Tokenizer
 from quoteloom.llm.corpus import valid_text
-from quoteloom.llm.task_files import open_file, publishing
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.files import Location
+from quoteloom.sources.task_files import open_file, publishing
 
 _INDEX = "shard string, row int, n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>"
 _MATRICES = ("cu_seqlens", "input_ids", "position_ids")

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
-from quoteloom.llm.task_files import open_file, publishing
+from quoteloom.sources.task_files import open_file, publishing
 
 # A run is read so many items at a time. If there are too many runs, they are merged into one.
 _BLOCK_ITEMS = 1_024

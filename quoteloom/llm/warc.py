@@ -2,7 +2,8 @@
 
 One fetch leaves several records (request, response or revisit, metadata), which may lie in any
 order and in different files. They are tied together by ``WARC-Concurrent-To``, so assembly is a
-join on record ids. Archives are streamed in both directions, and may be of any size.
+join on record ids. Archives are streamed in both directions, a file to a task, and only one record
+is held at a time.
 """
 
 import uuid
@@ -10,7 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,17 +23,24 @@ from pyspark.sql.types import StructType
 
 from quoteloom.llm.batches import BATCH_BYTES, map_batches, slices
 from quoteloom.llm.corpus import text_bytes
-from quoteloom.llm.task_files import publishing
-from quoteloom.llm.warc_format import BLANK_LINE, format_record, labelled_digest, parse_records
+from quoteloom.llm.warc_format import (
+    GZIP_MEMBER,
+    LONGEST_RECORD,
+    format_record,
+    inflate_members,
+    labelled_digest,
+    parse_records,
+)
 from quoteloom.operators.groups import attach, attach_stored
 from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import materialize
+from quoteloom.sources.task_files import list_files, open_buffered, publishing
 
 PAGE_ID_FIELD = "page-id"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-_GZIP_MEMBER = 31
+_CHUNK_BYTES = 1 << 14
 
 _RECORD = (
     "record_id string, record_type string, target_uri string, date string, "
@@ -55,7 +63,7 @@ def write_archives(
     is stored, and the others become revisits. A null html is an empty payload, a null url is
     ``about:blank``, and a null id is left out of the metadata. A repeated row repeats its records,
     with the same ids. Payloads are never cut short, and other columns are ignored. Each task that
-    has rows writes one file, with a gzip member per record.
+    has rows writes one file, with a gzip member per record, so no rows give an empty folder.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -78,23 +86,21 @@ def write_archives(
     Location(spark, folder).publish_folder(write)
 
 
-def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, payloads: bool = True, longest_record: int = LONGEST_RECORD
+) -> DataFrame:
     """A row for every record of the ``.warc.gz`` and ``.warc`` files in and below a folder.
 
     ``fields`` are the HTTP headers, or the content of a metadata record. ``payload_bytes`` and
     ``payload_digest`` are measured on the payload as it is stored, also if ``payloads`` leaves that
-    column out. Bytes that are no record give a row with only ``file`` and ``error``. An
-    uncompressed file is read in one piece, and so must fit a task.
+    column out. Bytes that are no record give a row with only ``file`` and ``error``, and reading
+    goes on after them. That includes a gzip member that is damaged or cut off, and a record that
+    claims more than ``longest_record`` bytes. A folder without archives gives no rows.
     """
-    read = partial(spark.read.load, folder, "text", recursiveFileLookup=True)
-    content, file = F.col("value").cast("binary"), "_metadata.file_path"
-    # Spark inflates a file as a stream and cuts it at blank lines, which are put back here.
-    pieces = read(pathGlobFilter="*.warc.gz", lineSep=BLANK_LINE.decode(), wholetext=False)
-    pieces = pieces.select(file, F.concat(content, F.lit(BLANK_LINE)))
-    whole_files = read(pathGlobFilter="*.warc", wholetext=True).select(file, content)
+    files = list_files(spark, folder, "*.{warc,warc.gz}").select("path")
     schema = StructType.fromDDL(_RECORD + (", payload binary" if payloads else ""))
-    parse = partial(_parse_files, schema=to_arrow_schema(schema))
-    records = map_batches(pieces.union(whole_files).toDF("file", "chunk"), parse, schema)
+    parse = partial(_parse_files, schema=to_arrow_schema(schema), longest=longest_record)
+    records = map_batches(files, parse, schema)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
@@ -103,7 +109,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     ``response`` is a response, revisit or resource record. The lists hold the distinct records that
     name it as concurrent, or that it names. A request or metadata record without such a partner is
-    a capture of its own, with a null response. Other records and errors are no captures.
+    a capture of its own, with a null response. Other records and errors are no captures, and no
+    records give none.
     """
     records = materialize(records.drop("file", "error"))
     record = F.struct("*").alias("record")
@@ -165,7 +172,7 @@ def _write_file(
     with publishing(folder, name) as file:
         for row in chain([first], rows):
             for record in _capture_records(date=date, **row):
-                file.write(zlib.compress(record, level, _GZIP_MEMBER))
+                file.write(zlib.compress(record, level, GZIP_MEMBER))
     yield pa.record_batch({"file": [name]})
 
 
@@ -213,15 +220,18 @@ def _record_id(role: str, page: dict, digest: bytes) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    chunks = (
-        pair
-        for some in slices(batches, "chunk")
-        for pair in zip(some["file"].to_pylist(), some["chunk"].to_pylist(), strict=True)
-    )
+def _file_records(path: str, longest: int) -> Iterator[dict]:
+    with open_buffered(path) as file:
+        chunks = iter(partial(file.read, _CHUNK_BYTES), b"")
+        yield from parse_records(inflate_members(chunks) if path[-3:] == ".gz" else chunks, longest)
+
+
+def _parse_files(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, longest: int
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for file, pairs in groupby(chunks, key=lambda pair: pair[0]):
-        for record in parse_records(chunk for _, chunk in pairs):
+    for file in (path for batch in batches for path in batch["path"].to_pylist()):
+        for record in _file_records(file, longest):
             rows.append(record | {"file": file})
             held += 1024 + record.get("payload_bytes", 0)
             if held >= BATCH_BYTES:

@@ -3,10 +3,21 @@
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 BLANK_LINE = b"\r\n\r\n"
 
+# How zlib is told to write or read one gzip member.
+GZIP_MEMBER = 31
+
+# A greater length is taken for damage, so that a wrong one cannot pull a whole file into memory.
+LONGEST_RECORD = 1 << 28
+
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_INFLATED_BYTES = 1 << 20
+_DAMAGE = b"<damaged gzip member>"
+
 _MAGIC = b"WARC/1."
 _LONGEST_HEAD = 1 << 24
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -26,7 +37,30 @@ def labelled_digest(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def parse_records(chunks: Iterable[bytes]) -> Iterator[dict]:
+def inflate_members(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of consecutive gzip members, in bounded pieces.
+
+    In place of the rest of a member that is damaged or cut off comes a mark that is no record.
+    """
+    chunks, pending = iter(chunks), b""
+    while pending := pending or next(chunks, b""):
+        inflater, searched = zlib.decompressobj(GZIP_MEMBER), 1
+        try:
+            while not inflater.eof:
+                yield (piece := inflater.decompress(pending, _INFLATED_BYTES))
+                if not (piece or pending):
+                    raise EOFError
+                rest = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+                pending, searched = rest or next(chunks, b""), 0
+        except (zlib.error, EOFError):
+            yield _DAMAGE
+            pending = pending[searched:]
+            while _GZIP_MAGIC not in pending and (more := next(chunks, b"")):
+                pending = pending[1 - len(_GZIP_MAGIC) :] + more
+            pending = b"".join(pending.partition(_GZIP_MAGIC)[1:])
+
+
+def parse_records(chunks: Iterable[bytes], longest: int = LONGEST_RECORD) -> Iterator[dict]:
     """The records in one file's bytes, however they are cut; only one record is held at a time.
 
     Bytes that are no whole record give an ``error``, and reading goes on at the next record.
@@ -44,7 +78,7 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[dict]:
         start = buffer.find(BLANK_LINE) + len(BLANK_LINE)
         fields = _fields(buffer[:start]) if buffer.startswith(_MAGIC) else []
         length = dict(fields).get("content-length", "")
-        end = start + int(length) if length.isdecimal() else 0
+        end = start + int(length) if length.isdecimal() and float(length) <= longest else 0
         while len(buffer) < end + len(BLANK_LINE) and read_more():
             continue
         if end and buffer.startswith(BLANK_LINE, end):

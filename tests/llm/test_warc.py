@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from quoteloom.llm import warc
-from quoteloom.llm.warc_format import format_record, parse_records
+from quoteloom.llm.warc_format import format_record, inflate_members, parse_records
 from tests.llm.samples import bag, prose, table, with_clashing_columns
 
 
@@ -131,3 +131,31 @@ def test_damage_is_reported_and_reading_goes_on(chunk_size):
 def test_an_empty_table_gives_no_captures(spark, tmp_path):
     warc.write_archives(pages_of(spark, []), str(tmp_path / "out"))
     assert warc.assemble_captures(warc.read_records(spark, str(tmp_path / "out"))).collect() == []
+
+
+def test_a_cut_off_archive_gives_its_whole_records_and_an_error(spark, tmp_path):
+    members = [gzip.compress(record("resource", k, prose(k, 200).encode())) for k in range(4)]
+    (tmp_path / "good.warc.gz").write_bytes(members[0])
+    # Cut off on purpose, in the middle of its last member.
+    (tmp_path / "torso.warc.gz").write_bytes(b"".join(members[1:])[:-150])
+    found = warc.read_records(spark, str(tmp_path)).selectExpr("record_id", "isnull(error)")
+    assert bag(found, "*") == {**{(f"<urn:test:{k}>", True): 1 for k in range(3)}, (None, False): 1}
+
+
+@pytest.mark.parametrize("chunk_size", [1, 50, 100_000])
+def test_reading_goes_on_after_a_damaged_member(chunk_size):
+    blocks = [b"a" * 3_000_000, b"b", b"c", b"d"]
+    first, second, third, last = (gzip.compress(record("resource", *k)) for k in enumerate(blocks))
+    # Damaged on purpose: an impossible block type, and a checksum that is cut off.
+    data = first + second[:10] + b"\xff" + second[11:] + third + last[:-3]
+    chunks = (data[start : start + chunk_size] for start in range(0, len(data), chunk_size))
+    found = [row.get("record_id", "error") for row in parse_records(inflate_members(chunks))]
+    assert found == ["<urn:test:0>", "error", "<urn:test:2>", "<urn:test:3>", "error"]
+
+
+def test_an_absurd_length_does_not_pull_in_the_rest_of_the_file():
+    absurd = record("resource", 0, b"x").replace(b"Length: 1", b"Length: " + b"9" * 5_000)
+    chunks = iter([absurd, *(record("resource", k) for k in range(1, 100))])
+    records = parse_records(chunks)
+    assert "error" in next(records) and next(records)["record_id"] == "<urn:test:1>"
+    assert len(list(chunks)) > 90
