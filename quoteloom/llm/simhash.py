@@ -6,17 +6,18 @@ variants with one bit replaced by a wildcard, and an equality join of the varian
 segments one bit apart. The fingerprints behind equal and neighbouring segments are then verified.
 
 Copies share a fingerprint and are linked once. A variant belongs to two segments at most, so that
-join has no hot key. The fingerprints of a crowded segment are not paired at all: they are linked,
-just as exactly, through the points halfway between them.
+join has no hot key. Where too many fingerprints share a segment or a variant to verify all their
+pairs, the same method is applied again to the bits that remain, until the buckets are small.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, pairwise, repeat
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import map_columns
@@ -87,28 +88,17 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowd_size: int) -> Da
     """Links ``a, b`` that connect the values of ``fingerprint`` just as all close pairs would."""
     if not 0 <= max_distance <= 6:
         raise ValueError(f"max_distance must lie between 0 and 6, not {max_distance}")
-    cuts = np.linspace(0, _BITS, max_distance // 2 + 2).astype(int).tolist()
-    segments = rows.select("fingerprint").distinct().withColumn("segment", _segments(cuts))
-    crowding = {"crowded": F.count("*") > crowd_size}
-    members = materialize(with_group_totals(segments, "segment", "fingerprint", crowding))
-    # A crowded segment has an empty list.
-    postings = members.groupBy("segment").agg(
-        F.expr("collect_list(fingerprint) FILTER (WHERE NOT crowded)").alias("prints")
-    )
-    is_close = f"b -> bit_count(a ^ b) BETWEEN 1 AND {max_distance}"
-    meets_crowd = "size(low) = 0 OR size(high) = 0"
-    is_useful = f"{meets_crowd} OR exists(low, a -> exists(high, {is_close}))"
-    neighbours = materialize(_neighbours(postings, cuts).where(is_useful))
-    candidates = postings.where("size(prints) > 1").selectExpr("prints AS low", "prints AS high")
-    verified = (
-        candidates.union(neighbours)
-        .select(F.explode("low").alias("a"), "high")
-        .selectExpr("a", f"explode(filter(high, {is_close})) AS b")
-    )
-    beside_crowds = neighbours.where(meets_crowd)
-    crowds = members.where("crowded").select("fingerprint")
-    crowds = crowds.union(beside_crowds.select(F.explode(F.concat("low", "high")))).distinct()
-    return verified.union(_midpoint_links(crowds, max_distance))
+    spark, searches, links = rows.sparkSession, [(-1, max_distance)], []
+    all_free = ("0L AS fixed", "-1L AS free", f"{max_distance} AS slack")
+    crowded = rows.select("fingerprint").distinct().selectExpr("fingerprint", *all_free)
+    while searches:
+        members = crowded.join(F.broadcast(_segments(spark, searches)), ["free", "slack"])
+        buckets = materialize(_buckets(members))
+        is_small = (F.col("size") <= crowd_size) | (F.col("free") == 0)
+        links.append(_verify(buckets.where(is_small), max_distance))
+        crowded = buckets.where(~is_small).drop("size").distinct()
+        searches = crowded.select("free", "slack").distinct().collect()
+    return reduce(lambda upper, lower: upper.union(lower), links)
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
@@ -123,50 +113,64 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
         yield [b" ".join(words)]
 
 
-def _segments(cuts: list[int]) -> Column:
-    masks = _longs([(1 << end) - (1 << start) for start, end in pairwise(cuts)])
-    return F.explode(
-        F.transform(
-            masks,
-            lambda mask, number: F.struct(
-                number.alias("number"), mask.bitwiseAND(F.col("fingerprint")).alias("bits")
-            ),
-        )
-    )
-
-
-def _neighbours(postings: DataFrame, cuts: list[int]) -> DataFrame:
-    """``low, high``: the lists of two segments that differ in one bit."""
-    start, end = (F.get(F.lit(cuts), F.col("segment.number") + k) for k in (0, 1))
-    variants = postings.withColumn("wildcard", F.explode(F.sequence(start, end - 1))).selectExpr(
-        "wildcard",
-        "segment.bits & ~shiftleft(1L, wildcard) AS variant",
-        "getbit(segment.bits, wildcard) = 1 AS is_set",
-        "prints",
-    )
-    low = variants.where("NOT is_set").selectExpr("wildcard", "variant", "prints AS low")
-    high = variants.where("is_set").selectExpr("wildcard", "variant", "prints AS high")
-    return low.join(high.hint("merge"), ["variant", "wildcard"]).select("low", "high")
+def _segments(spark: SparkSession, searches: list[tuple[int, int]]) -> DataFrame:
+    """For ``free`` bits of which ``slack`` may differ: the mask of each ``segment``.
 
+    There are only as many rows as there are ways to halve 64 bits again and again.
+    """
+    rows = []
+    for free, slack in searches:
+        bits = [bit for bit in np.int64(1) << np.arange(_BITS) if free & bit]
+        for part in filter(len, np.array_split(bits, slack // 2 + 1)):
+            rows.append({"free": free, "slack": slack, "segment": part.sum()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
-def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Close fingerprints have a point within half the distance of both; all there link to one."""
 
-    def points_within(radius: int) -> DataFrame:
-        flips = [
-            sum(1 << bit for bit in bits)
-            for count in range(radius + 1)
-            for bits in combinations(range(_BITS), count)
-        ]
-        flipped = prints.withColumn("flips", F.explode(_longs(flips)))
-        return flipped.selectExpr("fingerprint", "fingerprint ^ flips AS point")
+def _buckets(members: DataFrame) -> DataFrame:
+    """``fingerprint, fixed, free, slack, size`` for each bucket that a fingerprint shares.
 
-    hubs = points_within(max_distance // 2).groupBy("point").agg(F.min("fingerprint").alias("b"))
-    linked = points_within(max_distance - max_distance // 2).join(hubs.hint("merge"), "point")
-    return linked.where("fingerprint <> b").selectExpr("fingerprint AS a", "b")
+    All in a bucket agree on the ``fixed`` bits. They have the same segment, or one of two that
+    differ in a wildcard, which is then neither fixed nor free and uses up one bit of the slack.
+    """
+    key = "struct(xxhash64(fixed, free, segment) AS masks, fingerprint & (fixed | segment) AS bits)"
+    members = members.withColumn("key", F.expr(key))
+    segments = materialize(members.groupBy("key", "segment", "slack").agg(F.expr("count(*) size")))
+
+    variants = (
+        segments.where("slack > 0")
+        .selectExpr("key.*", "segment", "size", f"explode(sequence(0, {_BITS - 1})) AS place")
+        .where("getbit(segment, place) = 1")
+        .withColumn("variant", F.expr("bits & ~shiftleft(1L, place)"))
+    )
+    signature = ["variant", "place", "masks"]
+    low = variants.where("variant = bits").select(*signature, "size")
+    high = variants.where("variant <> bits").selectExpr(*signature, "size AS other")
+    neighbours = (
+        low.join(high.hint("merge"), signature)
+        .withColumn("wildcard", F.expr("shiftleft(1L, place)"))
+        .withColumn("bits", F.expr("explode(array(variant, variant | wildcard))"))
+        .selectExpr("struct(masks, bits) AS key", "wildcard", "size + other AS size")
+    )
+    shared = neighbours.union(segments.where("size > 1").selectExpr("key", "0L", "size"))
+    listed = shared.groupBy("key").agg(F.collect_list(F.struct("wildcard", "size")).alias("shared"))
+    return (
+        attach(members, listed, "key", "fingerprint")
+        .select("*", F.inline("shared"))
+        .selectExpr(
+            "fingerprint",
+            "(fixed | segment) & ~wildcard AS fixed",
+            "free & ~segment AS free",
+            "slack - bit_count(wildcard) AS slack",
+            "size",
+        )
+    )
 
 
-def _longs(bit_patterns: list[int]) -> Column:
-    """A constant array, as text because thousands of single literals are slow to build."""
-    signed = np.array(bit_patterns, np.uint64).view(np.int64).tolist()
-    return F.from_json(F.lit(str(signed)), "array<bigint>")
+def _verify(buckets: DataFrame, max_distance: int) -> DataFrame:
+    is_close = f"b -> a < b AND bit_count(a ^ b) <= {max_distance}"
+    return (
+        buckets.groupBy("fixed", "free", F.expr("fingerprint & fixed"))
+        .agg(F.collect_set("fingerprint").alias("prints"))
+        .select(F.explode("prints").alias("a"), "prints")
+        .selectExpr("a", f"explode(filter(prints, {is_close})) AS b")
+    )
