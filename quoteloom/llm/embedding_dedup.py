@@ -2,10 +2,13 @@
 
 In each pass, a vector's key is the concatenated signs of its projections on random directions.
 Spark sorts the keys, and every vector is compared with a bounded window of its neighbours, so that
-no crowd of similar vectors makes a task large. Where more keys share a prefix than a window spans,
-that run is compared in full (see ``long_runs``). The pairs verified in all passes are united into
+no crowd of similar vectors makes a task large. The pairs verified in all passes are united into
 components, and the links inside each component are then counted exactly (see ``link_counts``).
 
+The first passes are as many as evenly spread vectors need. Then the density is measured: how many
+key bits a component shares with the one a window further on. A partner must share more to be seen,
+so vectors in a cluster get as many further passes as that takes, and the others none.
+
 Copies of a vector are sorted once. The sorts carry a sketch of 32 bytes in place of the vector,
 which is fetched only where the sketch of some neighbour is close.
 """
@@ -13,6 +16,7 @@ which is fetched only where the sketch of some neighbour is close.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +24,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_columns, pack_binary, unpack_binary
+from quoteloom.llm.batches import (
+    map_batches,
+    offsets_of,
+    pack_binary,
+    pools,
+    slices,
+    unpack_binary,
+)
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import with_row_numbers
 from quoteloom.llm.link_counts import count_links, unit_vectors
-from quoteloom.llm.long_runs import links_in_long_runs
 from quoteloom.operators.graph import grow_forest
-from quoteloom.operators.groups import attach, with_group_totals
+from quoteloom.operators.groups import attach, attach_stored, with_group_totals
 from quoteloom.settings import SHUFFLE_PARTITIONS
 from quoteloom.sources.scratch import materialize
 
@@ -39,13 +49,18 @@ _SKETCH_MISS = 1e-9
 # Neighbours are verified in blocks of so many windows.
 _WINDOWS_PER_BLOCK = 8
 
+# The keys of so many passes are computed and stored together. The first such set tells the density.
+_PASSES_PER_SET = 8
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
     """Finds pairs with a cosine of at least ``threshold``, comparing ``window`` neighbours a side.
 
     The passes are as many as it takes to find a pair right at the threshold with probability
-    ``recall``, however the other vectors are spread; closer pairs are found more surely.
+    ``recall``; closer pairs are found more surely. That holds while no more than a window of
+    unconnected vectors share a whole key. A vector that links with only a few members of a crowd of
+    near copies meets just a window of them in each pass, and is found less surely.
     """
 
     threshold: float = 0.95
@@ -54,8 +69,8 @@ class ProjectionPasses:
     seed: int = 0
 
     def passes(self, vectors: int) -> int:
-        """A pass finds every pair whose keys have the same prefix."""
-        found_per_pass = self._agreement ** self._prefix_bits(vectors)
+        """The passes for so many evenly spread vectors."""
+        found_per_pass = self._agreement ** math.ceil(math.log2(max(vectors / self.window, 2)))
         return math.ceil(math.log(1 - self.recall) / math.log(max(1 - found_per_pass, 0.1)))
 
     def verified_links(self, nodes: DataFrame) -> DataFrame:
@@ -64,44 +79,69 @@ class ProjectionPasses:
         Of the pairs that a block verifies, it passes on just enough to connect the same nodes.
         """
         count = nodes.count()
-        passes = self.passes(count)
-        hashed = materialize(
-            map_columns(
-                nodes.select("node", "content", "embedding"),
-                ["embedding"],
-                _Projections(passes, self.seed).hashes,
-                "sketch binary, keys array<bigint>",
-            )
-        )
-        entries = hashed.select("*", F.posexplode("keys").alias("pass", "key")).select(
-            "pass", "key", F.hash("pass", "content").alias("tie"), "node", "sketch"
-        )
-        # Partitions are kept far longer than a window, which can then span two of them at most.
-        most = count * passes // (64 * self.window) + 1
-        partitions = min(SHUFFLE_PARTITIONS.get(nodes.sparkSession), most)
+        done = self.passes(count)
+        hashed = self._hash(nodes.withColumn("passes", F.lit(done)), seed=(self.seed, 1))
+        links = materialize(self._compare(hashed, count * done, nodes))
+
+        rooted = nodes.join(connected_components(links), "node", "left")
+        roots = rooted.where("root IS NULL").select("node")
+        further = materialize(self._further_passes(hashed.join(roots, "node"), count, done))
+        if not further.count():
+            return links
+        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+        crowded = attach_stored(rooted, further, "root", "node").where("passes > 0")
+        hashed = self._hash(crowded, seed=(self.seed, 2))
+        (entries,) = hashed.agg(F.sum(F.size("keys"))).first()
+        return links.union(self._compare(hashed, entries, nodes))
+
+    def _hash(self, nodes: DataFrame, seed: tuple[int, int]) -> DataFrame:
+        rows = nodes.select("node", F.hash("content").alias("tie"), "passes", "embedding")
+        schema = "node bigint, tie int, sketch binary, first_pass int, keys array<bigint>"
+        return materialize(map_batches(rows, partial(_project, seed=seed), schema))
+
+    def _sorted(self, hashed: DataFrame, entries: int, *columns: str) -> DataFrame:
+        """Partitions are kept far longer than a window, which can then span two of them at most."""
+        most = entries // (64 * self.window) + 1
         order = ("pass", "key", "tie")
-        in_order = entries.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-        suspects = in_order.select("node", "sketch").mapInArrow(
-            self._screen, "part int, block int, place int, node bigint"
+        return (
+            hashed.select("*", F.posexplode("keys").alias("pass", "key"))
+            .withColumn("pass", F.expr("first_pass + pass"))
+            .select("pass", "key", F.hash("pass", "tie").alias("tie"), *columns)
+            .repartitionByRange(min(SHUFFLE_PARTITIONS.get(hashed.sparkSession), most), *order)
+            .sortWithinPartitions(*order)
         )
+
+    def _compare(self, hashed: DataFrame, entries: int, nodes: DataFrame) -> DataFrame:
+        in_order = self._sorted(hashed, entries, "node", "sketch").select("node", "sketch")
+        suspects = in_order.mapInArrow(self._screen, "part int, block int, place int, node bigint")
         blocks = suspects.join(nodes.select("node", "embedding"), "node").groupBy("part", "block")
         schema = "a bigint, b bigint, cosine double"
-        links = materialize(blocks.applyInArrow(lambda rows: self._verify(rows), schema))
-
-        bits = self._prefix_bits(count)
-        run = f"shiftleft(bigint(pass), {bits}) + shiftrightunsigned(key, {_KEY_BITS - bits})"
-        runs = (
-            materialize(hashed.join(connected_components(links), "node", "left"))
-            .select("*", F.posexplode("keys").alias("pass", "key"))
-            .selectExpr(f"{run} AS run", "node", "coalesce(root, node) AS root", "sketch")
-        )
-        return links.union(
-            links_in_long_runs(runs, nodes, self.window + 1, self.threshold, self._sketch_limit())
-        )
+        return blocks.applyInArrow(lambda rows: self._verify(rows), schema)
 
-    def _prefix_bits(self, vectors: int) -> int:
-        """So many that the keys with one prefix fit a window if the vectors are evenly spread."""
-        return math.ceil(math.log2(max(vectors / self.window, 2)))
+    def _further_passes(self, roots: DataFrame, count: int, done: int) -> DataFrame:
+        """``root, passes`` for the components that need more, from the keys of their roots alone.
+
+        A crowd of near copies is connected already, and so counts as one vector. In a cluster the
+        shared bits vary much from pass to pass, so two standard errors are added to their mean.
+        """
+        in_order = self._sorted(roots.where("first_pass = 0"), count * _PASSES_PER_SET, "node")
+        shared = in_order.mapInArrow(self._shared_bits, "root bigint, bits int")
+        bits = F.expr(f"least(avg(bits) + 2 * nvl(std(bits), 0) / sqrt(count(*)), {_KEY_BITS})")
+        found_per_pass = F.least(self._agreement ** (bits + 1), F.lit(0.9))
+        passes = F.ceil(math.log(1 - self.recall) / F.log1p(-found_per_pass)) - done
+        return shared.groupBy("root").agg(passes.alias("passes")).where("passes > 0")
+
+    def _shared_bits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The longest prefix that each key shares with one that is a window away."""
+        for rows in pools(batches, 1 << 20):
+            passes, keys = rows["pass"].to_numpy(), rows["key"].to_numpy().view(np.uint64)
+            ahead, behind = slice(self.window, None), slice(None, -self.window)
+            prefixes = _KEY_BITS - np.frexp(keys[ahead] ^ keys[behind])[1]
+            prefixes[passes[ahead] != passes[behind]] = 0
+            bits = np.zeros(len(rows), np.int32)
+            bits[ahead] = prefixes
+            bits[behind] = np.maximum(bits[behind], prefixes)
+            yield pa.record_batch({"root": rows["node"].combine_chunks(), "bits": bits})
 
     @property
     def _agreement(self) -> float:
@@ -157,30 +197,29 @@ class ProjectionPasses:
         return pa.concat_tables(found)
 
 
-class _Projections:
-    """The random directions for a sketch and for the keys of all passes, the same in every task."""
-
-    def __init__(self, passes: int, seed: int):
-        self._passes = passes
-        self._seed = seed
-        self._bits = _SKETCH_BITS + passes * _KEY_BITS
-        self._by_length: dict[int, np.ndarray] = {}
-
-    def hashes(self, vectors: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
-        """The sketch and the keys of every vector."""
-        signs = np.zeros((len(vectors), self._bits // 8), np.uint8)
-        for rows, units in unit_vectors(vectors):
-            signs[rows] = np.packbits(units @ self._directions(units.shape[1]) > 0, axis=1)
-        sketches, keys = (part.ravel() for part in np.hsplit(signs, [_SKETCH_BITS // 8]))
-        bounds = np.arange(len(vectors) + 1, dtype=np.int32)
-        keys = pa.ListArray.from_arrays(bounds * self._passes, keys.view(">i8").astype(np.int64))
-        return pack_binary(sketches, bounds * (_SKETCH_BITS // 8)), keys
-
-    def _directions(self, length: int) -> np.ndarray:
-        if length not in self._by_length:
-            random = np.random.default_rng(self._seed)
-            self._by_length[length] = random.standard_normal((self._bits, length)).T
-        return self._by_length[length]
+def _project(batches: Iterator[pa.RecordBatch], seed: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """Each vector's sketch, with the keys of one set of its ``passes`` after another."""
+
+    def signs(units: np.ndarray, bits: int, number: int) -> np.ndarray:
+        """The directions depend only on the seed, and so are the same in every task."""
+        directions = np.random.default_rng((*seed, number)).standard_normal((bits, units.shape[1]))
+        return np.packbits(units @ directions.T > 0, axis=1)
+
+    for batch in slices(batches, "embedding"):
+        for numbers, units in unit_vectors(batch["embedding"]):
+            bounds = np.arange(len(units) + 1) * (_SKETCH_BITS // 8)
+            sketches = pack_binary(signs(units, _SKETCH_BITS, 0).ravel(), bounds)
+            rows = batch.select(["node", "tie"]).take(numbers).append_column("sketch", sketches)
+            passes = batch["passes"].to_numpy()[numbers]
+            for first in range(0, passes.max(), _PASSES_PER_SET):
+                is_due = passes > first
+                keys = signs(units[is_due], _PASSES_PER_SET * _KEY_BITS, 1 + first).view(">i8")
+                is_wanted = first + np.arange(_PASSES_PER_SET) < passes[is_due, None]
+                offsets = offsets_of(is_wanted.sum(axis=1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, keys[is_wanted].astype(np.int64))
+                firsts = pa.array(np.full(len(lists), first, np.int32))
+                due = rows.filter(is_due)
+                yield due.append_column("first_pass", firsts).append_column("keys", lists)
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None = None) -> DataFrame:
