@@ -15,13 +15,17 @@ _SAMPLES_PER_HOT_ANCHOR = 256
 _MAX_ANCHORS = 1 << 16
 
 
-def common_anchors(texts: DataFrame, anchors_of: Callable[[DataFrame], DataFrame]) -> np.ndarray:
+def common_anchors(
+    texts: DataFrame, anchors_of: Callable[[DataFrame, np.ndarray], DataFrame]
+) -> np.ndarray:
     """The values of ``anchor`` that recur most in a sample of the texts, sorted.
 
     They are known to recur without a shuffle. Which ones are found changes the work, not a result.
+    ``anchors_of`` takes texts, and the anchors that are known to be common so far.
     """
     rate = min(_SAMPLES_PER_HOT_ANCHOR / MIN_CHUNK_ROWS.get(texts.sparkSession), 0.5)
-    counts = anchors_of(texts.sample(rate, seed=0)).groupBy("anchor").count()
+    sampled = anchors_of(texts.sample(rate, seed=0), np.zeros(0, np.int64))
+    counts = sampled.groupBy("anchor").count()
     most_common = counts.where("count > 1").orderBy(F.desc("count")).limit(_MAX_ANCHORS)
     return np.sort(most_common.toArrow()["anchor"].to_numpy())
 

@@ -128,7 +128,7 @@ def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         work = partial(_distinct_anchors, winnowing=winnowing, skipped=skipped)
         return map_batches(some.drop("doc_id"), work, "anchor bigint, key bigint")
 
-    common = common_anchors(texts, partial(anchors_of, skipped=np.zeros(0, np.int64)))
+    common = common_anchors(texts, anchors_of)
     shared = materialize(
         anchors_of(texts, common)
         .withColumn("holders", F.count("*").over(Window.partitionBy("anchor")))

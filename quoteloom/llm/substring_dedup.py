@@ -25,6 +25,7 @@ from quoteloom.llm.batches import (
     slices,
     unpack_binary,
 )
+from quoteloom.llm.common_anchors import common_anchors, is_among
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, whole_text, with_row_numbers
 from quoteloom.llm.grams import first_equal, gram_hashes, sliding_min
 from quoteloom.llm.prefix_doubling import PrefixDoubling
@@ -98,13 +99,9 @@ def _doubtful_stretches(texts: DataFrame, window: int, anchor: int, longest: int
 
     ``key`` is a hash of the document. If two share it, both merely get more stretches to rank.
     """
-    anchors = map_batches(
-        texts.select(F.xxhash64("doc").alias("key"), "text"),
-        partial(_anchors, window=window, anchor=anchor),
-        "anchor bigint, key bigint, start int, length int, recurs boolean",
-    )
     doubtful = (
-        anchors.withColumn("places", F.count("*").over(Window.partitionBy("anchor")))
+        _anchor_places(texts, window, anchor)
+        .withColumn("places", F.count("*").over(Window.partitionBy("anchor")))
         .where("recurs OR places > 1")
         .selectExpr("key", "start", "start + length AS end")
         .selectExpr("*", f"explode(sequence(start div {longest}, (end - 1) div {longest})) AS zone")
@@ -122,20 +119,36 @@ def _doubtful_stretches(texts: DataFrame, window: int, anchor: int, longest: int
     )
 
 
+def _anchor_places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    def anchors_of(some: DataFrame, common: np.ndarray) -> DataFrame:
+        return map_batches(
+            some.select(F.xxhash64("doc").alias("key"), "text"),
+            partial(_anchors, window=window, anchor=anchor, common=common),
+            "anchor bigint, key bigint, start int, length int, recurs boolean",
+        )
+
+    return anchors_of(texts, common_anchors(texts, anchors_of))
+
+
 def _anchors(
-    batches: Iterator[pa.RecordBatch], window: int, anchor: int
+    batches: Iterator[pa.RecordBatch], window: int, anchor: int, common: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """A row for every run of windows whose least substring is at the same place."""
     for rows in slices(batches, "text"):
-        data, offsets = unpack_binary(rows["text"])
+        (data, offsets), keys = unpack_binary(rows["text"]), rows["key"].to_numpy()
         # A very long text is taken in overlapping parts. A run that is cut merely seems to recur.
         for done in range(0, len(data) - window + 1, _PART_BYTES):
             part = data[done : done + _PART_BYTES + window - 1]
-            yield _anchor_runs(part, offsets - done, rows["key"].to_numpy(), window, anchor)
+            yield _anchor_runs(part, offsets - done, keys, window, anchor, common)
 
 
 def _anchor_runs(
-    data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, window: int, anchor: int
+    data: np.ndarray,
+    offsets: np.ndarray,
+    keys: np.ndarray,
+    window: int,
+    anchor: int,
+    common: np.ndarray,
 ) -> pa.RecordBatch:
     hashes = gram_hashes(data, anchor)
     least = sliding_min(hashes, window - anchor + 1)
@@ -152,9 +165,10 @@ def _anchor_runs(
     anchors, keys = least[starts], keys[docs]
     starts -= offsets[docs]
     first = first_equal([anchors])
-    # What recurs within the slice is known already. Only its first place meets the other slices,
-    # and the rest is scattered, so that a frequent anchor fills no task.
-    is_first = first == np.arange(len(first))
+    # What recurs within the slice is known already. Only its first place meets the other slices.
+    # The rest is scattered, as are all places of the common anchors, so that none fills a task.
+    is_common = is_among(anchors.view(np.int64), common)
+    is_first = (first == np.arange(len(first))) & ~is_common
     anchors = np.where(is_first, anchors, scramble((keys + starts).view(np.uint64)))
     return pa.record_batch(
         {
@@ -162,7 +176,7 @@ def _anchor_runs(
             "key": keys,
             "start": starts.astype(np.int32),
             "length": lengths.astype(np.int32),
-            "recurs": np.bincount(first)[first] > 1,
+            "recurs": is_common | (np.bincount(first)[first] > 1),
         }
     )
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quoteloom.llm import grams
+from quoteloom.llm import grams, substring_dedup
 from quoteloom.llm.substring_dedup import remove_repeats
 from tests.llm.samples import ODD_TEXTS, bag, corpus, prose
 
@@ -74,3 +74,11 @@ def test_equal_rows_are_found_even_if_all_hashes_collide(monkeypatch):
     keys = np.random.default_rng(0).integers(0, 4, (2, 200))
     rows = keys.T.tolist()
     assert grams.first_equal(list(keys)).tolist() == [rows.index(row) for row in rows]
+
+
+def test_a_footer_in_every_document_gives_no_anchor_many_rows(spark):
+    text = f"binary(sha2(string(id), 512) || '{prose(0, 60)}') AS text"
+    texts = spark.range(8_000, numPartitions=16).selectExpr("id AS doc", text)
+    rows = substring_dedup._anchor_places(texts, window=100, anchor=32)
+    gathered = rows.where("start >= 128").groupBy("anchor").count()
+    assert gathered.count() >= 8_000 and gathered.where("count > 1").isEmpty()
