@@ -11,8 +11,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.settings import BUCKET_ROWS
+from quoteloom.settings import BUCKET_ROWS, SHUFFLE_PARTITIONS
 from quoteloom.sources.files import Location
+from quoteloom.sources.scratch import scratch_folder
 
 _MAX_BUCKETS = 1 << 16
 
@@ -42,6 +43,20 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets
         return spark.table(table)
 
 
+def materialize_in_buckets(frame: DataFrame, key: str) -> DataFrame:
+    """``materialize`` for wide rows, which are shuffled once and then stay put in joins on ``key``.
+
+    There is a bucket for every shuffle partition. No value of the key should have many rows.
+    """
+    spark = frame.sparkSession
+    path = Location(spark, f"{scratch_folder(spark)}/rows").uri()
+    buckets = min(SHUFFLE_PARTITIONS.get(spark), _MAX_BUCKETS)
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    with _passing_name(spark) as table:
+        writer.saveAsTable(table, "parquet", path=path, compression="zstd")
+    return read_bucketed(spark, path, frame.schema.toNullable().toDDL(), key, buckets)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     table = f"quoteloom_{uuid.uuid4().hex}"
