@@ -9,6 +9,9 @@ all the windows that picked it.
 match is extended word by word in both directions. A window that lies outside this match may still
 be in some other document. Such windows are seeded once more, each as an anchor of its own, so no
 match is lost. Overlapping matches on one diagonal are then united into maximal repeats.
+
+The texts are shuffled once, into buckets, and all that is learned about them is sent there. A later
+copy of a whole text is one repeat of the first, and needs no seeds.
 """
 
 from collections.abc import Iterator
@@ -27,11 +30,14 @@ from quoteloom.llm.common_anchors import common_anchors, is_among
 from quoteloom.llm.corpus import identity, text_bytes
 from quoteloom.llm.grams import sliding_min
 from quoteloom.llm.word_arrays import Words
-from quoteloom.operators.groups import broadcast_if_small, with_group_totals
+from quoteloom.operators.groups import with_group_totals
+from quoteloom.settings import SHUFFLE_PARTITIONS
+from quoteloom.sources.buckets import materialize_in_buckets
 from quoteloom.sources.scratch import freeing_shuffles, materialize
 
 _SEED = (
-    "doc_id bigint, key bigint, anchor bigint, is_common boolean, start int, lead int, words binary"
+    "doc_id bigint, key bigint, anchor bigint, is_common boolean, start int, lead int, length int, "
+    "words binary"
 )
 
 # Of several places, the first is in the document with the least id; null ids come last.
@@ -94,32 +100,53 @@ def remove_shared_passages(
     if min(min_words, anchor_words) < 1:
         raise ValueError("min_words and anchor_words must be at least 1")
     winnowing = Winnowing(min_words, min(anchor_words, min_words))
-    key = F.xxhash64(identity()).alias("key")
-    texts = docs.select(F.col("doc_id").cast("long"), key, text_bytes())
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64(identity()).alias("key"), text_bytes()
+    ).withColumn("digest", F.unhex(F.sha2("text", 256)))
 
     with freeing_shuffles(docs.sparkSession):
-        extended = materialize(_extend(_seeds(texts, winnowing), min_words))
+        texts = materialize_in_buckets(texts, "key")
+        texts = _with_notes(texts.drop("digest"), materialize(_later_copies(texts)), "copied")
+        originals = texts.where("size(copied) = 0").drop("copied")
+        extended = materialize(_extend(_seeds(originals, winnowing), min_words))
         matches = extended.where("match IS NOT NULL").select("doc_id", "key", "match.*")
         repeats = materialize(_maximal(matches.union(_match_leftovers(extended, min_words))))
 
-    listed = F.sort_array(F.collect_list(F.struct("start", "end", "source_id", "source_start")))
-    lists = repeats.groupBy(_document()).agg(listed.alias("repeats"))
-    rows = texts.select(_document(), "text").join(
-        broadcast_if_small(lists, repeats.count()), "document", "left"
-    )
-    rows = rows.selectExpr("document.doc_id", "coalesce(repeats, array()) AS repeats", "text")
-    rows = rows.withColumn("spans", F.col("repeats"))
+    rows = _with_notes(texts, repeats, "repeats")
+    rows = rows.withColumns({"spans": F.col("repeats"), "is_copy": F.size("copied") > 0})
     schema = "n_words bigint, n_removed bigint, kept binary"
-    cut = map_columns(rows, ["text", "spans"], _cut_out, schema)
-    return cut.withColumn("kept", F.col("kept").cast("string"))
+    cut_out = partial(_cut_out, min_words=min_words)
+    whole = "c -> struct(0 AS start, int(n_words) AS end, c.source_id, 0 AS source_start)"
+    return map_columns(rows, ["text", "spans", "is_copy"], cut_out, schema).selectExpr(
+        "doc_id",
+        f"repeats || transform(filter(copied, c -> n_removed > 0), {whole}) AS repeats",
+        "n_words",
+        "n_removed",
+        "string(kept) AS kept",
+    )
 
 
-def _document() -> Column:
-    return F.struct("doc_id", "key").alias("document")
+def _with_notes(texts: DataFrame, notes: DataFrame, name: str) -> DataFrame:
+    """Add the sorted list of each text's notes. The key finds the bucket, and the id the text."""
+    note = F.struct(*notes.drop("doc_id", "key").columns).alias("note")
+    lists = notes.groupBy("key").agg(F.collect_set(F.struct("doc_id", note)).alias(name))
+    own = f"filter({name}, entry -> entry.doc_id <=> doc_id).note"
+    noted = texts.join(lists.hint("merge"), "key", "left")
+    return noted.withColumn(name, F.expr(f"coalesce(sort_array({own}), array())"))
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, key, source_id`` of the rows whose whole text has an earlier source."""
+    rows = texts.select("doc_id", "key", "digest")
+    return (
+        with_group_totals(rows, "digest", "key", {"source_id": F.min("doc_id")})
+        .where("NOT source_id <=> doc_id")
+        .drop("digest")
+    )
 
 
 def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Every place of an anchor that several rows have, with the ``words`` from ``start`` on.
+    """Every place of an anchor that several rows have, with ``length`` words from ``start`` on.
 
     The anchor begins after ``lead`` of them. The common anchors bypass the shuffle of the hashes.
     """
@@ -136,10 +163,8 @@ def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("anchor").alias("shared"))
     )
-    (entries,) = shared.agg(F.sum(F.size("shared"))).first()
-    marked = texts.join(broadcast_if_small(shared, entries or 0), "key", "left")
     work = partial(_cut_seeds, winnowing=winnowing, common=common)
-    return materialize(map_batches(marked, work, _SEED))
+    return map_batches(texts.join(shared.hint("merge"), "key", "left"), work, _SEED)
 
 
 def _distinct_anchors(
@@ -169,49 +194,55 @@ def _cut_seeds(
                 "is_common": is_common[is_seed],
                 "start": (seeds.starts - words.offsets[seeds.texts]).astype(np.int32),
                 "lead": (seeds.places - seeds.starts).astype(np.int32),
+                "length": seeds.lengths.astype(np.int32),
                 "words": words.passages(seeds.starts, seeds.lengths),
             }
         )
 
 
 def _with_first_seed(seeds: DataFrame) -> DataFrame:
-    """Add the ``first`` seed of each anchor. The common anchors are few, so theirs is broadcast."""
-    seed = F.expr(f"struct({_PLACE}, lead, words)")
-    in_order = Window.partitionBy("anchor").orderBy(F.asc_nulls_last("doc_id"), "key", "start")
+    """Add the ``first`` seed of each anchor. A common anchor is dealt out, and has one per part."""
+    parts = SHUFFLE_PARTITIONS.get(seeds.sparkSession)
+    group = Window.partitionBy("anchor", F.expr(f"if(is_common, pmod(key, {parts}), 0)"))
+    in_order = group.orderBy(F.asc_nulls_last("doc_id"), "key", "start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rare = seeds.where("NOT is_common").withColumn("first", F.first(seed).over(so_far))
-    common = seeds.where("is_common")
-    firsts = common.groupBy("anchor").agg(F.min(seed).alias("first"))
-    return rare.unionByName(common.join(F.broadcast(firsts), "anchor"))
+    return seeds.withColumn("first", F.expr(f"first(struct({_PLACE}, lead, words))").over(so_far))
 
 
 def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
     """A seed's ``match`` with an earlier document, if long enough, and its ``leftovers``.
 
-    Those are its windows that the first seed lacks, each with a 128-bit digest of its words.
+    Those are its windows that the first seed lacks, each with a 128-bit digest of its words. The
+    document that opens one part of a common anchor leaves all its windows over, to meet the others.
     """
 
-    def agreeing(part: str) -> Column:
+    def agreeing(part: str, whole: str) -> Column:
         own, other = part.format("own", "lead"), part.format("other", "first.lead")
         equal = f"zip_with({own}, {other}, (a, b) -> a <=> b)"
-        return F.expr(f"int(array_position(array_append({equal}, false), false)) - 1")
+        count = f"int(array_position(array_append({equal}, false), false)) - 1"
+        return F.expr(f"CASE WHEN opens_part THEN 0 WHEN is_same THEN {whole} ELSE {count} END")
 
+    is_same = F.expr("NOT opens_part AND lead = first.lead AND words = first.words")
+    sides = {"own": "words", "other": "first.words"}
     window = f"slice(own, k + 1, {min_words})"
     return (
         _with_first_seed(seeds)
-        .where("NOT (doc_id <=> first.doc_id AND key = first.key AND start = first.start)")
-        .withColumns({"own": _split("words"), "other": _split("first.words")})
-        .withColumn("back", agreeing("reverse(slice({0}, 1, {1}))"))
-        .withColumn("ahead", agreeing("slice({0}, {1} + 1, size({0}))"))
+        .withColumn("opens_part", F.expr(f"is_common AND NOT ({_FIRST_IS_EARLIER})"))
+        .withColumn("is_same", is_same)
+        .where(f"NOT is_same OR {_FIRST_IS_EARLIER}")
+        .withColumns({side: F.when(~is_same, _split(words)) for side, words in sides.items()})
+        .withColumn("back", agreeing("reverse(slice({0}, 1, {1}))", whole="lead"))
+        .withColumn("ahead", agreeing("slice({0}, {1} + 1, size({0}))", whole="length - lead"))
         .selectExpr(
             "doc_id",
             "key",
+            "is_common",
             f"""CASE WHEN back + ahead >= {min_words} AND {_FIRST_IS_EARLIER} THEN struct(
                     start + lead - back AS start, start + lead + ahead AS end,
                     first.doc_id AS source_id, first.start + first.lead - back AS source_start)
                 END AS match""",
             f"""transform(
-                    filter(sequence(0, size(own) - {min_words}),
+                    filter(sequence(0, length - {min_words}),
                            k -> k < lead - back OR k + {min_words} > lead + ahead),
                     k -> struct(start + k AS start,
                                 struct(xxhash64(1, {window}), xxhash64(2, {window})) AS anchor)
@@ -226,11 +257,23 @@ def _split(words: str) -> Column:
 
 
 def _match_leftovers(extended: DataFrame, min_words: int) -> DataFrame:
-    """Where the anchor is a whole window, its first place is sure to match."""
-    windows = extended.select("doc_id", "key", F.inline("leftovers"))
-    windows = windows.withColumn("place", F.expr(f"struct({_PLACE})"))
+    """Where the anchor is a whole window, its first place is sure to match.
+
+    A window is no more frequent than the anchor that it picked, so only common ones need a salt.
+    """
+    windows = extended.select("doc_id", "key", "is_common", F.inline("leftovers"))
+    first = F.expr(f"min(struct({_PLACE}))")
+    rare = windows.where("NOT is_common")
+    rare = rare.withColumn("first", first.over(Window.partitionBy("anchor")))
+    common = with_group_totals(
+        windows.where("is_common"),
+        "anchor",
+        "key",
+        {"first": first, "places": F.count("*")},
+        refine=lambda groups: groups.where("places > 1").drop("places"),
+    )
     return (
-        with_group_totals(windows, "anchor", "place", {"first": F.min("place")})
+        rare.unionByName(common)
         .where(_FIRST_IS_EARLIER)
         .selectExpr("doc_id", "key", "start", f"start + {min_words}", "first.doc_id", "first.start")
     )
@@ -251,10 +294,16 @@ def _maximal(matches: DataFrame) -> DataFrame:
     )
 
 
-def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _cut_out(
+    texts: pa.Array, spans: pa.ListArray, is_copy: pa.BooleanArray, min_words: int
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     words = Words.of(texts)
     bases = np.repeat(words.offsets[:-1], spans.value_lengths().to_numpy())
-    starts, ends = (bases + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    emptied = np.flatnonzero(is_copy.to_numpy(zero_copy_only=False) & (words.counts >= min_words))
+    starts, ends = (
+        np.append(bases + spans.flatten().field(name).to_numpy(), words.offsets[bounds])
+        for name, bounds in (("start", emptied), ("end", emptied + 1))
+    )
     kept = words.without(starts, ends)
     n_kept = pc.count_substring(kept, " ").to_numpy() + (pc.binary_length(kept).to_numpy() > 0)
     return words.counts, words.counts - n_kept, kept

@@ -1,6 +1,7 @@
 """Seed and extend, against a table of all windows."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from quoteloom.llm.shared_passages import Winnowing, remove_shared_passages
 from quoteloom.llm.word_arrays import Words
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, bag, corpus, prose
+from tests.support import physical_plan
 
 COLUMNS = ("doc_id", "n_words", "n_removed", "kept")
 
@@ -84,6 +86,31 @@ def test_no_task_gathers_the_places_of_a_footer(spark):
     seeds = shared_passages._seeds(texts.withColumn("text", text).drop("id"), Winnowing(13, 7))
     gathered = seeds.where("NOT is_common").groupBy("anchor").count()
     assert seeds.count() > 10_000 and gathered.where("count > 1500").isEmpty()
+    parts = shared_passages._with_first_seed(seeds).groupBy("anchor", "first").count()
+    assert parts.where("count > 1500").isEmpty()
+
+
+def test_a_passage_that_all_share_stays_in_the_first_though_its_seeds_are_dealt_out(cramped):
+    footer, chance = prose(0, 25).split(), random.Random(1)
+    pieces = (" ".join(footer[chance.randrange(8) : chance.randrange(17, 26)]) for _ in range(300))
+    rows = [(k, f"{piece} no{k} {piece}") for k, piece in enumerate(pieces)]
+    found = remove_shared_passages(corpus(cramped, chance.sample(rows, len(rows))))
+    assert bag(found, *COLUMNS) == Counter(plain.without_shared_windows(rows, 13))
+
+
+def test_a_later_copy_is_one_repeat_unless_it_is_shorter_than_a_window(spark):
+    long, short = prose(1, 40), prose(2, 12)
+    rows = [(3, long), (3, long), (7, long), (None, long), (4, short), (5, short)]
+    found = remove_shared_passages(corpus(spark, rows))
+    assert Counter((row.doc_id, *map(tuple, row.repeats), row.kept) for row in found.collect()) == {
+        (3, long): 2,
+        (7, (0, 40, 3, 0), ""): 1,
+        (None, (0, 40, 3, 0), ""): 1,
+        (4, short): 1,
+        (5, short): 1,
+    }
+    scans = re.findall(r"FileScan .*text#.*", physical_plan(found))
+    assert scans and all("Bucketed: true" in scan for scan in scans)
 
 
 def test_an_empty_corpus(spark):
