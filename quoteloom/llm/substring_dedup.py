@@ -7,6 +7,8 @@ the suffixes whose outcome is certain, and neither can lose a match:
 - Copies of a whole text are ranked once.
 - Equal windows have the same least substring, their anchor. A window whose anchor is the anchor of
   no other place in the corpus is therefore unique from the start.
+
+The texts are shuffled once, into buckets, and all that is learned about them is sent there.
 """
 
 from collections.abc import Iterator
@@ -26,12 +28,13 @@ from quoteloom.llm.batches import (
     unpack_binary,
 )
 from quoteloom.llm.common_anchors import common_anchors, is_among
-from quoteloom.llm.corpus import identity, keep_rows, text_bytes, whole_text, with_row_numbers
+from quoteloom.llm.corpus import identity, text_bytes
 from quoteloom.llm.grams import first_equal, gram_hashes, sliding_min
 from quoteloom.llm.prefix_doubling import PrefixDoubling
 from quoteloom.operators.chunks import Chunks
-from quoteloom.operators.groups import broadcast_if_small, with_group_totals
+from quoteloom.operators.groups import with_group_totals
 from quoteloom.operators.interpolation import with_position
+from quoteloom.sources.buckets import materialize_in_buckets
 from quoteloom.sources.scratch import freeing_shuffles, materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -56,16 +59,19 @@ def remove_repeats(
     """
     if min(window, seed_bytes, piece_windows) < 1:
         raise ValueError("window, seed_bytes and piece_windows must be at least 1")
-    docs = docs.select("doc_id", whole_text().alias("text"))
+    measures = {"n_bytes": F.length("text"), "digest": F.unhex(F.sha2("text", 256))}
+    docs = docs.select(identity(), text_bytes()).withColumns(measures)
     seed, stride = min(seed_bytes, window), piece_windows + window
     doubling = PrefixDoubling(window, seed, stride, task_positions)
 
-    long_docs = docs.where(F.octet_length("text") >= window)
     with freeing_shuffles(docs.sparkSession):
-        catalogue = _catalogue(long_docs)
-        texts = keep_rows(long_docs, catalogue).select(identity(), text_bytes())
+        docs = materialize_in_buckets(docs, "doc")
+        catalogue = _catalogue(docs.where(F.col("n_bytes") >= window))
+        originals = catalogue.where("NOT is_copy")
+        texts = docs.select("doc", "text").join(originals.hint("merge"), "doc", "left_semi")
+        texts = texts.dropDuplicates(["doc"])
         stretches = _doubtful_stretches(texts, window, seed, piece_windows)
-        pieces = _lay_out(stretches, catalogue.where("kept"), window, stride)
+        pieces = _lay_out(stretches, originals, window, stride)
         repeats = doubling.repeats(materialize(_piece_texts(texts, pieces)))
 
     found = (
@@ -74,24 +80,19 @@ def remove_repeats(
         .join(pieces.drop("end"), "position")
         .selectExpr("doc", "int(start + skip)", f"int(start + skip + length + {window - 1})")
     )
-    copies = catalogue.where("is_copy").selectExpr("doc", "0 AS start", "n_bytes AS end").distinct()
+    copies = catalogue.where("is_copy").selectExpr("doc", "0 AS start", "n_bytes AS end")
     spans = _per_document(materialize(copies.union(found)), "start", "end")
-    rows = docs.select(identity(), text_bytes()).join(spans, "doc", "left")
-    rows = rows.selectExpr("doc.doc_id", "bigint(length(text)) AS n_bytes", "text", "listed")
+    rows = docs.join(spans, "doc", "left")
+    rows = rows.selectExpr("doc.doc_id", "bigint(n_bytes) AS n_bytes", "text", "listed")
     return map_columns(rows, ["text", "listed"], _cut_out, f"spans {_SPANS}, kept binary")
 
 
 def _catalogue(docs: DataFrame) -> DataFrame:
-    """For every row: whether an earlier document has its text, and whether it is to be ranked."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    size = F.octet_length("text").alias("n_bytes")
-    rows = with_row_numbers(docs.select(identity(), size, digest))
-    first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "row_number"))
-    return materialize(
-        with_group_totals(rows, "digest", "row_number", {"first": first}).selectExpr(
-            "doc", "n_bytes", "doc <> first.doc AS is_copy", "row_number = first.row_number AS kept"
-        )
-    )
+    """``doc, n_bytes, is_copy``: each document once, and whether an earlier one has its text."""
+    rows = docs.select("doc", "n_bytes", "digest").distinct()
+    first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))
+    judged = with_group_totals(rows, "digest", "doc", {"first": first})
+    return materialize(judged.selectExpr("doc", "n_bytes", "doc <> first.doc AS is_copy"))
 
 
 def _doubtful_stretches(texts: DataFrame, window: int, anchor: int, longest: int) -> DataFrame:
@@ -216,11 +217,10 @@ def _piece_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     return map_columns(wanted, ["text", "listed"], cut, schema).select(F.inline("pieces"))
 
 
-def _per_document(stored: DataFrame, *columns: str) -> DataFrame:
-    """``doc, listed``. A list is never longer than its document."""
+def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
+    """``doc, listed``, to be joined in the buckets. A list is never longer than its document."""
     listed = F.sort_array(F.collect_list(F.struct(*columns))).alias("listed")
-    lists = stored.groupBy("doc").agg(listed)
-    return broadcast_if_small(lists, stored.count())
+    return rows.groupBy("doc").agg(listed).hint("merge")
 
 
 def _cut_out(texts: pa.Array, lists: pa.Array) -> tuple[list, list[bytes]]:
