@@ -6,7 +6,8 @@ conversation is handled in chunks, and no text is shuffled. The names sort in re
 
 Totals over subtrees come from ``time_forward``. A shard ends where the number of conversations
 falls below a power of ``shard_size``, and after every ``shard_size`` levels. So it has fewer than
-that many branches and levels, even below a first turn that most conversations share.
+that many branches and levels, even below a first turn that most conversations share. The roots of
+the shards are cut in the same way at the square of that size, and theirs at its fourth power.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ from quoteloom.sources.scratch import freeing_shuffles, materialize
 _TURN_ORDER = ("turn", "role", "digest", "copy")
 _HALVES = ("high", "low")
 
+# The columns that name a node's shards, and the power of the shard size at which each kind ends.
+_SHARDINGS = {"small_shard": 1, "middle_shard": 2, "large_shard": 4}
+
 
 @dataclass(frozen=True)
 class ConversationTrie:
@@ -46,7 +50,7 @@ class ConversationTrie:
         turns: DataFrame,
         conversations: DataFrame | None = None,
         size: Column | None = None,
-        shard_size: int = 1 << 10,
+        shard_size: int = 32,
         queue_capacity: int = 1 << 16,
     ) -> "ConversationTrie":
         """Build the trie of the rows ``conv_id, turn, role, text``.
@@ -66,11 +70,10 @@ class ConversationTrie:
         with freeing_shuffles(turns.sparkSession):
             visits = materialize(_visits(turns, conversations, size))
             nodes = materialize(_sharded_nodes(visits, shard_size))
-            parents = nodes.selectExpr(
-                "node AS parent", "conv_id AS parent_conv_id", "shard AS parent_shard"
-            )
-            linked = attach(nodes, parents, "parent", "node")
-            nodes = subtree_totals(linked, ["n_leaves", "saved_tokens"], queue_capacity)
+            inherited = (f"{name} AS parent_{name}" for name in ("conv_id", *_SHARDINGS))
+            linked = attach(nodes, nodes.selectExpr("node AS parent", *inherited), "parent", "node")
+            amounts = ["n_leaves", "saved_tokens"]
+            nodes = subtree_totals(linked, amounts, list(_SHARDINGS), queue_capacity)
         columns = ("node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children")
         endings = visits.where("is_last").select("conv_id", "node")
         return cls(nodes.select(*columns, "n_leaves", "saved_tokens"), endings)
@@ -133,20 +136,21 @@ def _sharded_nodes(visits: DataFrame, shard_size: int) -> DataFrame:
         "least_member": F.min("conv_id"),
         "is_leaf": F.bool_and("is_last"),
     }
-    tier, band = F.expr(f"floor(log({shard_size}, n_convs))"), F.expr(f"depth div {shard_size}")
-    along_shard = Window.partitionBy("conv_id", tier, band).orderBy("depth")
-    return (
-        with_group_totals(visits, "node", "conv_id", totals)
-        .withColumn("shard", F.first("node").over(along_shard))
-        .where("conv_id = least_member")
-        .selectExpr(
-            "node",
-            "parent",
-            "shard",
-            "depth",
-            "conv_id",
-            "n_convs",
-            "bigint(is_leaf) AS n_leaves",
-            "(n_convs - 1) * size AS saved_tokens",
-        )
+    tier = f"floor(log({shard_size}, n_convs))"
+    visits, stretch = with_group_totals(visits, "node", "conv_id", totals), ["conv_id"]
+    # Coming from the largest shards, each window divides the one before, and needs no new shuffle.
+    for name, power in reversed(_SHARDINGS.items()):
+        stretch.append(f"{name}_stretch")
+        place = F.expr(f"struct({tier} div {power} AS tier, depth div {shard_size**power} AS band)")
+        top = F.first("node").over(Window.partitionBy(*stretch).orderBy("depth"))
+        visits = visits.withColumn(stretch[-1], place).withColumn(name, top)
+    return visits.where("conv_id = least_member").selectExpr(
+        "node",
+        "parent",
+        *_SHARDINGS,
+        "depth",
+        "conv_id",
+        "n_convs",
+        "bigint(is_leaf) AS n_leaves",
+        "(n_convs - 1) * size AS saved_tokens",
     )

@@ -5,7 +5,8 @@ takes from a priority queue what its children have sent, and sends its own total
 
 The tree is cut into connected shards, which are swept side by side. A second sweep, over the roots
 of only those shards that have others below them, finds what lies below each. A third passes that up
-inside these inner shards. So there are three sweeps, however deep the tree is.
+inside these inner shards. The roots are a tree too: if they are too many for one task, they are
+swept in coarser shards in the same way. So the number of sweeps does not grow with the depth.
 """
 
 import operator
@@ -20,29 +21,39 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.spilling_queue import SpillingQueue
 from quoteloom.operators.groups import attach_stored
+from quoteloom.settings import MIN_CHUNK_ROWS
 from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import materialize, scratch_folder
 
 
-def subtree_totals(nodes: DataFrame, amounts: Sequence[str], queue_capacity: int) -> DataFrame:
+def subtree_totals(
+    nodes: DataFrame, amounts: Sequence[str], shardings: Sequence[str], queue_capacity: int
+) -> DataFrame:
     """Replace each node's whole-number ``amounts`` by their sums over its subtree, itself included.
 
-    ``node`` and ``parent`` are bytes, and sort every child before its parent. ``shard`` is the
-    topmost node of a connected part, and ``parent_shard`` that of the parent. Adds ``n_children``.
+    ``node`` and ``parent`` are bytes, and sort every child before its parent. Each column of
+    ``shardings`` holds the topmost node of a connected part, and ``parent_<column>`` that of the
+    parent. The parts of one sharding lie within those of the next. Adds ``n_children``.
     """
-    spark = nodes.sparkSession
+    spark, (finest, *coarser) = nodes.sparkSession, shardings
     sweep = _Sweep(queue_capacity, Location(spark, scratch_folder(spark)).uri())
     below = {f"{name}_below": name for name in amounts}
     with_below = {name: F.expr(f"{name} + coalesce({more}, 0)") for more, name in below.items()}
     sums_below = [F.sum(name).alias(more) for more, name in below.items()]
 
+    nodes = nodes.withColumnsRenamed({finest: "shard", f"parent_{finest}": "parent_shard"})
     local = materialize(sweep.within_shards(nodes, amounts))
     roots = local.where("node = shard")
 
-    # Most shards have no other below them. They are summed up before a single task sees them.
+    # Most shards have no other below them. They are summed up before the roots are swept.
+    places = ("node", "parent_shard AS parent", *coarser, *(f"parent_{name}" for name in coarser))
     inner = roots.groupBy(F.col("parent_shard").alias("node")).agg(*sums_below)
-    inner = inner.join(roots.selectExpr("node", "parent_shard AS recipient"), "node")
-    inner = sweep.in_order(inner.repartition(1).sortWithinPartitions("node"), list(below))
+    inner = materialize(inner.join(roots.selectExpr(*places), "node"))
+    if coarser and inner.count() > MIN_CHUNK_ROWS.get(spark):
+        inner = subtree_totals(inner, list(below), coarser, queue_capacity)
+    else:
+        inner = inner.withColumnRenamed("parent", "recipient")
+        inner = sweep.in_order(inner.coalesce(1).sortWithinPartitions("node"), list(below))
     inner = materialize(inner.selectExpr("node AS shard", "true AS is_inner", *below))
 
     marked = attach_stored(local, inner, "shard", "node")

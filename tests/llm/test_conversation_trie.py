@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm import conversation_trie
+from quoteloom.llm import conversation_trie, time_forward
 from quoteloom.llm.conversation_trie import ConversationTrie
 from quoteloom.llm.id_digests import digest_id_lists
 from quoteloom.llm.reports import summarize_trie
@@ -82,7 +82,24 @@ def test_neither_a_common_opening_nor_a_huge_conversation_makes_a_large_shard(sp
     huge = spark.range(10_000).selectExpr("-1", "id", "''", "'on and on'")
     turns = short.union(huge).toDF("conv_id", "turn", "role", "text")
     nodes = conversation_trie._sharded_nodes(conversation_trie._visits(turns, None, F.lit(1)), 100)
-    assert nodes.groupBy("shard").count().agg(F.max("count")).first()[0] <= 100
+    assert nodes.groupBy("small_shard").count().agg(F.max("count")).first()[0] <= 100
+
+
+def test_many_roots_are_swept_in_shards_of_their_own(cramped, monkeypatch):
+    """Pairs of conversations part after two turns, so every pair has an inner shard."""
+    sizes, totals = [], time_forward.subtree_totals
+
+    def noting_sizes(nodes, *arguments):
+        sizes.append(nodes.count())
+        return totals(nodes, *arguments)
+
+    monkeypatch.setattr(time_forward, "subtree_totals", noting_sizes)
+    conversations = {k: [("", f"{k // 6}"), ("", f"{k // 2}"), ("", f"{k}")] for k in range(60)}
+    rows = [(key, k, *turn) for key, own in conversations.items() for k, turn in enumerate(own)]
+    nodes = ConversationTrie.of(turns_of(cramped, rows), shard_size=2).nodes.drop("node", "parent")
+    expected = [{c: row[c] for c in nodes.columns} for row in plain.trie_summary(conversations)]
+    assert_same_rows(rows_of(nodes), expected)
+    assert sizes == [41, 11]
 
 
 def test_ids_are_digested_in_numeric_order_across_blocks(spark):
