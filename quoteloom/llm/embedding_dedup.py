@@ -7,7 +7,8 @@ components, and the links inside each component are then counted exactly (see ``
 
 The first passes are as many as evenly spread vectors need. Then the density is measured: how many
 key bits a component shares with the one a window further on. A partner must share more to be seen,
-so vectors in a cluster get as many further passes as that takes, and the others none.
+so vectors in a cluster get as many further passes as that takes, and the others none. These passes
+verify only the pairs that are not connected yet.
 
 Copies of a vector are sorted once. The sorts carry a sketch of 32 bytes in place of the vector,
 which is fetched only where the sketch of some neighbour is close.
@@ -52,6 +53,8 @@ _WINDOWS_PER_BLOCK = 8
 # The keys of so many passes are computed and stored together. The first such set tells the density.
 _PASSES_PER_SET = 8
 
+_HASHED = "node bigint, root bigint, tie int, sketch binary, first_pass int, keys array<bigint>"
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
@@ -78,26 +81,38 @@ class ProjectionPasses:
 
         Of the pairs that a block verifies, it passes on just enough to connect the same nodes.
         """
+        return self._search(nodes)[0]
+
+    def components(self, nodes: DataFrame) -> DataFrame:
+        """The ``connected_components`` of the ``verified_links``."""
+        return self._search(nodes)[1]
+
+    def _search(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         count = nodes.count()
         done = self.passes(count)
-        hashed = self._hash(nodes.withColumn("passes", F.lit(done)), seed=(self.seed, 1))
-        links = materialize(self._compare(hashed, count * done, nodes))
-
-        rooted = nodes.join(connected_components(links), "node", "left")
-        roots = rooted.where("root IS NULL").select("node")
-        further = materialize(self._further_passes(hashed.join(roots, "node"), count, done))
+        apart = nodes.withColumns({"root": F.col("node"), "passes": F.lit(done)})
+        hashed = self._hash(apart, seed=(self.seed, 1))
+        in_order = self._sorted(hashed, count * done, "node", "sketch")
+        links = materialize(self._compare(in_order.withColumn("root", F.col("node")), apart))
+
+        roots = connected_components(links)
+        leaders = hashed.join(roots, "node", "left_anti")
+        further = materialize(self._further_passes(leaders, count, done))
         if not further.count():
-            return links
-        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+            return links, roots
+        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         crowded = attach_stored(rooted, further, "root", "node").where("passes > 0")
         hashed = self._hash(crowded, seed=(self.seed, 2))
         (entries,) = hashed.agg(F.sum(F.size("keys"))).first()
-        return links.union(self._compare(hashed, entries, nodes))
+        in_order = self._sorted(hashed, entries, "node", "sketch", "root")
+        more = materialize(self._compare(in_order, rooted))
+        if not more.count():
+            return links, roots
+        return links.union(more), connected_components(more.select("a", "b").union(roots))
 
     def _hash(self, nodes: DataFrame, seed: tuple[int, int]) -> DataFrame:
-        rows = nodes.select("node", F.hash("content").alias("tie"), "passes", "embedding")
-        schema = "node bigint, tie int, sketch binary, first_pass int, keys array<bigint>"
-        return materialize(map_batches(rows, partial(_project, seed=seed), schema))
+        rows = nodes.select("node", "root", F.hash("content").alias("tie"), "passes", "embedding")
+        return materialize(map_batches(rows, partial(_project, seed=seed), _HASHED))
 
     def _sorted(self, hashed: DataFrame, entries: int, *columns: str) -> DataFrame:
         """Partitions are kept far longer than a window, which can then span two of them at most."""
@@ -111,10 +126,12 @@ class ProjectionPasses:
             .sortWithinPartitions(*order)
         )
 
-    def _compare(self, hashed: DataFrame, entries: int, nodes: DataFrame) -> DataFrame:
-        in_order = self._sorted(hashed, entries, "node", "sketch").select("node", "sketch")
+    def _compare(self, in_order: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The links between neighbours that have different roots."""
+        in_order = in_order.select("node", "root", "sketch")
         suspects = in_order.mapInArrow(self._screen, "part int, block int, place int, node bigint")
-        blocks = suspects.join(nodes.select("node", "embedding"), "node").groupBy("part", "block")
+        vectors = nodes.select("node", "root", "embedding")
+        blocks = suspects.join(vectors, "node").groupBy("part", "block")
         schema = "a bigint, b bigint, cosine double"
         return blocks.applyInArrow(lambda rows: self._verify(rows), schema)
 
@@ -168,9 +185,10 @@ class ProjectionPasses:
                 yield members(part, -1, np.arange(min(window, len(rows))), rows)
             sketches = unpack_binary(rows["sketch"])[0].view(np.uint64).reshape(len(rows), -1)
             sketches, is_suspect = np.ascontiguousarray(sketches.T), np.zeros(len(rows), bool)
+            roots = rows["root"].to_numpy()
             for step in range(1, window + 1):
                 distances = np.bitwise_count(sketches[:, step:] ^ sketches[:, :-step]).sum(axis=0)
-                is_close = distances <= limit
+                is_close = (distances <= limit) & (roots[step:] != roots[:-step])
                 is_suspect[step:] |= is_close
                 is_suspect[:-step] |= is_close
             yield members(part, block, np.flatnonzero(is_suspect), rows)
@@ -184,11 +202,13 @@ class ProjectionPasses:
         return int(np.searchsorted(np.cumsum(chances), 1 - _SKETCH_MISS))
 
     def _verify(self, block: pa.Table) -> pa.Table:
-        nodes, places, found = block["node"].to_numpy(), block["place"].to_numpy(), []
+        nodes, roots, places = (block[name].to_numpy() for name in ("node", "root", "place"))
+        found = []
         for rows, units in unit_vectors(block["embedding"].combine_chunks()):
             cosines = units @ units.T
             in_window = abs(places[rows, None] - places[rows]) <= self.window
-            i, j = np.nonzero(np.triu(in_window & (cosines >= self.threshold), 1))
+            is_new = in_window & (roots[rows, None] != roots[rows])
+            i, j = np.nonzero(np.triu(is_new & (cosines >= self.threshold), 1))
             needed = grow_forest(len(rows), i, j)[0]
             i, j = i[needed], j[needed]
             found.append(
@@ -209,7 +229,8 @@ def _project(batches: Iterator[pa.RecordBatch], seed: tuple[int, int]) -> Iterat
         for numbers, units in unit_vectors(batch["embedding"]):
             bounds = np.arange(len(units) + 1) * (_SKETCH_BITS // 8)
             sketches = pack_binary(signs(units, _SKETCH_BITS, 0).ravel(), bounds)
-            rows = batch.select(["node", "tie"]).take(numbers).append_column("sketch", sketches)
+            rows = batch.select(["node", "root", "tie"]).take(numbers)
+            rows = rows.append_column("sketch", sketches)
             passes = batch["passes"].to_numpy()[numbers]
             for first in range(0, passes.max(), _PASSES_PER_SET):
                 is_due = passes > first
@@ -247,7 +268,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: ProjectionPasses | None =
         )
     ).withColumnRenamed("row_number", "node")
 
-    roots = connected_components(search.verified_links(nodes))
+    roots = search.components(nodes)
     roots = roots.union(roots.selectExpr("root", "root").distinct())
     totals = {"component_id": F.min("least_id"), "members": F.count("*")}
     linked = nodes.drop("embedding").join(roots, "node")

@@ -80,6 +80,29 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
     assert links.selectExpr("least(a, b)").distinct().count() >= 0.985 * len(originals)
 
 
+def test_a_cluster_four_times_as_large_costs_far_less_than_its_pairs(spark, monkeypatch):
+    """All vectors have a cosine of about 0.8 with each other, and 500 have a twin."""
+    sorted_keys, sort = [], ProjectionPasses._sorted
+
+    def counting(search, hashed, entries, *columns):
+        if search.seed == 7:
+            sorted_keys[-1] += entries
+        return sort(search, hashed, entries, *columns)
+
+    monkeypatch.setattr(ProjectionPasses, "_sorted", counting)
+    random = np.random.default_rng(4)
+    centre = random.standard_normal(64)
+    for size in (5_000, 20_000):
+        sorted_keys.append(0)
+        cluster = [at_cosine(centre, 0.8**0.5, random) for _ in range(size)]
+        twins = [at_cosine(vector, 0.95001, random) for vector in cluster[:500]]
+        rows = vectors_of(spark, enumerate(np.vstack([cluster, twins]).tolist()))
+        nodes = rows.selectExpr("vec_id AS node", "vec_id AS content", "embedding")
+        roots = ProjectionPasses(seed=7).components(nodes)
+        assert roots.where(f"node - root = {size}").count() >= 0.99 * len(twins)
+    assert sorted_keys[1] < 8 * sorted_keys[0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [
