@@ -19,7 +19,7 @@ from quoteloom.functions.utc import EXACT_JSON_INSTANTS, day_start, utc_month
 from quoteloom.operators.charts import line_series
 from quoteloom.operators.cleaning import FAULTS, check_quotes
 from quoteloom.operators.joins import merge
-from quoteloom.operators.landing import LINE_STATUSES, check_lines
+from quoteloom.operators.landing import LINE_STATUSES, check_lines, traced_lines
 from quoteloom.operators.latest import latest_quotes, listed_records, newest
 from quoteloom.operators.replies import REASONS, check_replies
 from quoteloom.sources.board import Board
@@ -78,6 +78,7 @@ class Feed:
 STORED = Feed("stored", "created_at")
 REPLIED = Feed("reply", "fetched_at", "reply_id", "coalesce(place + 1, 0)")
 LANDED = Feed("landing", "fetched_at", "coalesce(line_id, xxhash64(instrument, date))")
+FILED = Feed("landing", "fetched_at", "coalesce(run_id, xxhash64(file))", "line_no")
 
 # The tables that can be merged into the store.
 FEEDS = {
@@ -90,7 +91,16 @@ FEEDS = {
     "collected_quotes": LANDED,
     "landed_quotes": LANDED,
     "filed_quotes": Feed("landing", "fetched_at", "xxhash64(file)", "line_no"),
-    "ledger_quotes": Feed("landing", "fetched_at", "coalesce(run_id, xxhash64(file))", "line_no"),
+    "ledger_quotes": FILED,
+}
+
+# The input that is still to be checked: its feed, its parser, and why and what that could not read.
+_BAD_LINE = ("nullif(status, 'ok')", "payload")
+RAW_TABLES = {
+    "stored_quotes": (STORED, lambda quotes: quotes, "string(NULL)", "string(NULL)"),
+    "provider_replies": (REPLIED, check_replies, "reason", "text"),
+    "landing_lines": (LANDED, check_lines, *_BAD_LINE),
+    "landing": (FILED, lambda numbered: check_lines(traced_lines(numbered)), *_BAD_LINE),
 }
 
 
@@ -111,24 +121,14 @@ def with_action(merged: DataFrame) -> DataFrame:
     return merged.selectExpr(*STORE_KEY, *QUOTE_FIELDS, "created_at AS written_at", action)
 
 
-def check_candidates(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stored quotes, provider replies and landing lines, parsed and cleaned, as writes.
+def check_candidates(table: str, rows: DataFrame) -> DataFrame:
+    """The rows of one of the ``RAW_TABLES``, parsed and cleaned, as writes.
 
     What cannot be used has a ``reason``, and its ``content`` as text; in the others both are null.
     """
-
-    def candidates(feed: Feed, rows: DataFrame, reason: str, content: str) -> DataFrame:
-        return feed.writes(rows, F.expr(reason).alias("reason"), F.expr(content).alias("content"))
-
-    readers = {
-        "stored_quotes": lambda rows: candidates(STORED, rows, "string(NULL)", "string(NULL)"),
-        "provider_replies": lambda rows: candidates(REPLIED, check_replies(rows), "reason", "text"),
-        "landing_lines": lambda rows: candidates(
-            LANDED, check_lines(rows), "nullif(status, 'ok')", "payload"
-        ),
-    }
-    parts = (readers[name](rows) for name, rows in tables.items())
-    checked = check_quotes(reduce(lambda upper, lower: upper.union(lower), parts))
+    feed, parse, reason, content = RAW_TABLES[table]
+    faults = (F.expr(reason).alias("reason"), F.expr(content).alias("content"))
+    checked = check_quotes(feed.writes(parse(rows), *faults))
     fields = F.struct(*STORE_KEY, *QUOTE_FIELDS, *DETAIL_FIELDS, "created_at")
     quote = F.to_json(fields, EXACT_JSON_INSTANTS)
     content = F.when(F.isnotnull("reason"), F.col("content")).when(F.isnotnull("status"), quote)

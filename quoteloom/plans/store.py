@@ -6,7 +6,7 @@ and ``clean_store`` only those that pass the cleaning. Reports read the one that
 last, in place of ``stored_quotes``. The output folder may be the data folder itself.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ from quoteloom.session import side_by_side
 from quoteloom.sources.board import Board, read_board
 from quoteloom.sources.families import family_sections, read_family, stack_families, write_families
 from quoteloom.sources.files import Location
-from quoteloom.sources.intake import Intake
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import (
     CURRENT_STORE,
@@ -35,6 +34,7 @@ from quoteloom.sources.tables import (
     write_table,
 )
 from quoteloom.sources.versioned import VersionedTable, monthly_table
+from quoteloom.streaming.arrivals import Arrival, take_up
 
 _STORES = ("quote_store", "clean_store")
 
@@ -59,31 +59,31 @@ def collect_to_snapshot(
 ) -> DataFrame:
     """Collect, clean, store and publish in one chain, from raw input to the snapshot.
 
-    Takes up the new files of ``stored_quotes``, ``provider_replies`` and ``landing_lines``. What is
-    unreadable or impossible goes to ``quarantine``, and the rest is merged into ``clean_store``,
-    which the family tables and ``snapshot.json`` then follow. Each run's counts per status go to
-    ``candidate_counts``. Returns the store.
+    Takes up the new files of ``stored_quotes``, ``provider_replies`` and ``landing_lines``, and the
+    new plain files below ``landing``. What is unreadable or impossible goes to ``quarantine``, and
+    the rest is merged into ``clean_store``, which the family tables and ``snapshot.json`` then
+    follow. Each batch's counts per status go to ``candidate_counts``. Returns the store.
     """
     output_dir, board = output_dir or scratch_folder(spark), read_board(spark, data_dir)
     target = monthly_table(spark, f"{output_dir}/clean_store", "date")
-    names = ("stored_quotes", "provider_replies", "landing_lines")
-    intake = Intake(spark, data_dir, names, f"{output_dir}/clean_store/merged_files")
-    if tables := intake.new_rows():
+    quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
+
+    def clean_and_merge(arrival: Arrival) -> None:
         counts = StatusCounts(spark, store.CANDIDATE_STATUSES)
-        candidates = store.check_candidates(tables)
+        candidates = store.check_candidates(arrival.table, arrival.rows)
         checked = materialize(counts.watch(candidates, "coalesce(reason, 'ok')"))
-        counts_path = f"{output_dir}/candidate_counts/run={intake.number()}"
+        counts_path = f"{output_dir}/candidate_counts/batch={arrival.stream}-{arrival.batch_id}"
         sound = checked.where("reason IS NULL").drop("reason", "content")
         rejected = checked.where("reason IS NOT NULL").select("id", "origin", "reason", "content")
-        quarantine = VersionedTable(spark, f"{output_dir}/quarantine")
         side_by_side(
             spark,
             partial(target.merge, sound, store.last_writes, _MERGE_KEYS),
             partial(quarantine.merge, rejected, _distinct, ["id"]),
             partial(write_table, counts.table(), counts_path),
         )
-        intake.commit()
 
+    memory = f"{output_dir}/clean_store/taken_up"
+    take_up(spark, data_dir, store.RAW_TABLES, memory, clean_and_merge)
     _make_current(spark, output_dir, "clean_store")
     return store.with_served(target.read(), _publish(spark, target, board, output_dir))
 
@@ -172,24 +172,20 @@ def _upsert(spark: SparkSession, data_dir: str, output_dir: str) -> VersionedTab
     """Merge all that is new in the data folder, and return the store."""
     in_place = Location(spark, data_dir).uri() == Location(spark, output_dir).uri()
     names = [name for name in store.FEEDS if not (in_place and name in _STORES)]
-    intake = Intake(spark, data_dir, names, f"{output_dir}/quote_store/merged_files")
-    tables, target = intake.new_rows(), monthly_table(spark, f"{output_dir}/quote_store", "date")
-
-    def merge_dated() -> None:
-        stored = [name for name in tables if store.FEEDS[name] is store.STORED]
-        for batch in filter(None, (stored, [name for name in tables if name not in stored])):
-            parts = (store.FEEDS[name].writes(tables[name]) for name in batch)
-            writes = reduce(lambda upper, lower: upper.union(lower), parts)
-            target.merge(writes.where("date IS NOT NULL"), store.last_writes, _MERGE_KEYS)
-
-    def set_undated_aside() -> None:
-        undated = empty_table(spark, _UNDATED_SCHEMA)
-        for name in tables.keys() & {"stored_quotes", "quote_loads"}:
-            undated = undated.unionByName(tables[name].where("date IS NULL"), True)
-        VersionedTable(spark, f"{output_dir}/undated_rows").merge(undated, _distinct)
-
-    side_by_side(spark, merge_dated, set_undated_aside)
-    intake.commit()
+    target = monthly_table(spark, f"{output_dir}/quote_store", "date")
+    set_aside = VersionedTable(spark, f"{output_dir}/undated_rows")
+
+    def merge(arrival: Arrival) -> None:
+        dated = store.FEEDS[arrival.table].writes(arrival.rows).where("date IS NOT NULL")
+        merges = [partial(target.merge, dated, store.last_writes, _MERGE_KEYS)]
+        if arrival.table in ("stored_quotes", "quote_loads"):
+            undated = arrival.rows.where("date IS NULL")
+            undated = empty_table(spark, _UNDATED_SCHEMA).unionByName(undated, True)
+            merges.append(partial(set_aside.merge, undated, _distinct))
+        side_by_side(spark, *merges)
+
+    take_up(spark, data_dir, names, f"{output_dir}/quote_store/taken_up", merge)
+    set_aside.create_if_absent(_UNDATED_SCHEMA)
     _make_current(spark, output_dir, "quote_store")
     return target
 

@@ -41,6 +41,12 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    def identity(self) -> str:
+        """The ``uri`` and, for a file, also its size and when it was written."""
+        status = self._system.getFileStatus(self._path)
+        written = f" {status.getLen()} {status.getModificationTime()}" if status.isFile() else ""
+        return self.uri() + written
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)

@@ -132,9 +132,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     places = (table_path(data_dir, name, file_format), f"{data_dir}/{name}")
     if paths not in ([str(Location(spark, place))] for place in places):
         raise ValueError(f"{name} in {data_dir} cannot be streamed, as its files do not stay put")
-    # A file stream takes a plain path for a folder; a glob may match a single file as well.
-    folder, _, last = paths[0].rpartition("/")
-    return _load(file_stream(spark), name, f"{folder or '.'}/{{{last}}}", file_format)
+    return _load(file_stream(spark), name, file_or_folder(paths[0]), file_format)
+
+
+def file_or_folder(path: str) -> str:
+    """A file stream takes a plain path for a folder. This glob matches a single file as well."""
+    folder, _, last = path.rpartition("/")
+    return f"{folder or '.'}/{{{last}}}"
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -84,15 +84,21 @@ class VersionedTable:
         """The folders or files of each partition. While they are the same, so are its rows."""
         return self._existing().folders
 
-    def version(self) -> int:
-        """The number of the current version, counted from 0."""
-        return self._existing().version
-
     def current_paths(self) -> list[str]:
         """The folders and files of the current version, for other engines and retention rules."""
         partitions = self._existing().folders.values()
         return [f"{self._path}/{path}" for paths in partitions for path in paths]
 
+    def paths_added_by(self, manifests: Sequence[str]) -> list[str]:
+        """What consecutive versions, given by the paths of their manifests, have added and kept."""
+        first, last = (int(manifests[end].rpartition("/")[2].partition(".")[0]) for end in (0, -1))
+        before, after = (
+            [path for paths in manifest.folders.values() for path in paths] if manifest else []
+            for manifest in map(self._version, (first - 1, last))
+        )
+        earlier = {path.split("/")[1] for path in before}
+        return [f"{self._path}/{path}" for path in after if path.split("/")[1] not in earlier]
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         current = self._current()
@@ -179,8 +185,11 @@ class VersionedTable:
         name = Location(self._spark, f"{self._path}/versions").last_name()
         if name is None or not name.endswith(".json"):
             return None
-        text = Location(self._spark, f"{self._path}/versions/{name}").read_text()
-        return _Manifest(**json.loads(text))
+        return self._version(int(name.removesuffix(".json")))
+
+    def _version(self, number: int) -> _Manifest | None:
+        file = Location(self._spark, f"{self._path}/versions/{number:012d}.json")
+        return _Manifest(**json.loads(file.read_text())) if file.exists() else None
 
     def _existing(self) -> _Manifest:
         current = self._current()

@@ -136,10 +136,13 @@ def expected_store(spark, data_dir: str, columns: list[str]) -> tuple[list[dict]
 def test_the_chain_survives_stops_and_overlapping_deliveries(spark, awkward_dir, tmp_path):
     names, output = ("stored_quotes", "provider_replies", "landing_lines"), str(tmp_path / "out")
     inbox = write_folder(tmp_path / "in", {"board": awkward.board()})
-    deliveries = [(slice(1, None, 2), "clean_store/merged_files"), (slice(None), "snapshot.json")]
-    for part, stop_before in deliveries:
+    deliveries = [
+        (slice(1, None, 2), {"after": [f"{output}/clean_store/versions/{1:012}"]}),
+        (slice(None), {"before": [f"{output}/snapshot.json"]}),
+    ]
+    for part, stop in deliveries:
         write_folder(tmp_path / "in", {name: awkward.tables()[name][part] for name in names})
-        with stopping(before=[f"{output}/{stop_before}"]), pytest.raises(Stop):
+        with stopping(**stop), pytest.raises(Stop):
             store.collect_to_snapshot(spark, inbox, output)
         result = store.collect_to_snapshot(spark, inbox, output)
 
@@ -150,6 +153,25 @@ def test_the_chain_survives_stops_and_overlapping_deliveries(spark, awkward_dir,
     assert published(output)["goldList"] == gold["close"]
 
 
+def test_the_chain_takes_up_each_plain_file_once(spark, tmp_path):
+    def deliver(run: int, *closes) -> None:
+        quotes = ({"instrument": "gold", "date": "2024-01-05", "close": close} for close in closes)
+        file = tmp_path / "landing" / f"run-{run}_fetched-2024020{run}T000000Z.txt"
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("\n".join(map(json.dumps, quotes)))
+
+    folder = write_folder(tmp_path, {"board": awkward.board()})
+    for run, closes in ((2, [1, 2, "bad"]), (1, [3, "bad"])):
+        deliver(run, *closes)
+        store.collect_to_snapshot(spark, folder, folder)
+    (served,) = store.collect_to_snapshot(spark, folder, folder).collect()
+
+    assert (served.close, served.origin, published(folder)) == (2, "landing", {"goldList": 2})
+    counts = spark.read.parquet(f"{folder}/candidate_counts").where("count > 0")
+    assert dict(counts.groupBy("status").sum("count").collect()) == {"ok": 3, "bad_number": 2}
+    assert VersionedTable(spark, f"{folder}/quarantine").read().count() == 2
+
+
 def test_the_chain_publishes_an_empty_snapshot_without_input(spark, empty_dir, tmp_path):
     assert store.collect_to_snapshot(spark, empty_dir, str(tmp_path)).count() == 0
     assert published(str(tmp_path)) == {}
