@@ -21,6 +21,7 @@ from quoteloom.plans import (
     statistics,
     store,
     trends,
+    uploads,
     year_analysis,
 )
 from quoteloom.session import build_session
@@ -33,6 +34,7 @@ _MODULES = (
     landing,
     imports,
     store,
+    uploads,
     quality,
     snapshot,
     dashboard,

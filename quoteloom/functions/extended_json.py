@@ -1,9 +1,11 @@
-"""Typed values from Extended JSON, in its canonical, relaxed or legacy form.
+"""Extended JSON: read in its canonical, relaxed or legacy form, and written in the canonical one.
 
-Each function takes a VARIANT, which keeps whatever shape a value came in, and gives null for one
-that is absent or unreadable.
+Each reader takes a VARIANT, which keeps whatever shape a value came in, and gives null for one that
+is absent or unreadable. Each writer gives a value for ``to_json``, and null for null.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,16 +43,46 @@ def as_number(value: Column) -> Column:
         F.coalesce(*(member(value, f"$number{kind}", "string") for kind in kinds))
         for kinds in (("Double", "Decimal"), ("Long", "Int"))
     )
-    return F.coalesce(
-        parse_decimal(F.coalesce(fraction, F.to_json(value))),
-        parse_integer(whole).cast("double"),
-        F.when(fraction.isin(*_NOT_FINITE), fraction).cast("double"),
+    wrapped = F.when(fraction.isin(*_NOT_FINITE), fraction.try_cast("double"))
+    return (
+        F.when(fraction.isNotNull(), wrapped.otherwise(parse_decimal(fraction)))
+        .when(whole.isNotNull(), parse_integer(whole).cast("double"))
+        .otherwise(_bare_number(value))
     )
 
 
 def as_instant(value: Column) -> Column:
     """``{"$date": ...}`` with ISO 8601 text, or with epoch milliseconds, wrapped or bare."""
     date = member(value, "$date")
-    millis = parse_integer(F.coalesce(member(date, "$numberLong", "string"), F.to_json(date)))
+    wrapped = member(date, "$numberLong", "string")
+    bare = F.when(F.schema_of_variant(date) == "BIGINT", date.try_cast("long"))
+    millis = F.when(wrapped.isNotNull(), parse_integer(wrapped)).otherwise(bare)
     exact = F.timestamp_micros(F.try_multiply(millis, F.lit(1_000)))
     return F.coalesce(exact, parse_instant(as_text(date)))
+
+
+def canonical_id(identifier: Column) -> Column:
+    """``{"$oid": ...}`` for 24 hexadecimal digits. Any other id stays text."""
+    is_object_id = identifier.rlike(r"\A[0-9a-fA-F]{24}\z")
+    object_id = F.to_variant_object(F.struct(identifier.alias("$oid")))
+    return F.when(is_object_id, object_id).otherwise(identifier.cast("variant"))
+
+
+def canonical_number(number: Column) -> Column:
+    """``{"$numberDouble": ...}``, which keeps NaN, the infinities and every digit."""
+    return _wrapped("$numberDouble", number.cast("string"))
+
+
+def canonical_instant(instant: Column) -> Column:
+    """``{"$date": {"$numberLong": ...}}`` with the epoch milliseconds, rounded down."""
+    return _wrapped("$date", _wrapped("$numberLong", F.unix_millis(instant).cast("string")))
+
+
+def _bare_number(value: Column) -> Column:
+    number = value.try_cast("double")
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when((F.abs(number) < math.inf) & is_number, number)
+
+
+def _wrapped(key: str, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(value.alias(key)))

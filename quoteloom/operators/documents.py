@@ -1,4 +1,6 @@
-"""Validation of the document store's own export, in which each line is one Extended JSON quote."""
+"""Quotes from and to the document store's own export, one Extended JSON line for each."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,30 @@ from quoteloom.operators.store import DETAIL_FIELDS
 
 DOCUMENT_STATUSES = ("ok", "malformed", "bad_value")
 
-# How each column of ``stored_quotes`` after the id is read.
-_READERS = {
-    "instrument": extended_json.as_text,
-    "date": extended_json.as_instant,
-    **dict.fromkeys(NUMBER_FIELDS, extended_json.as_number),
-    **dict.fromkeys(("unit_name", *DETAIL_FIELDS), extended_json.as_text),
-    "created_at": extended_json.as_instant,
+_TEXT_FIELDS = ("unit_name", *DETAIL_FIELDS)
+
+QUOTE_COLUMNS = ("id", "instrument", "date", *NUMBER_FIELDS, *_TEXT_FIELDS, "created_at")
+
+# The fields of each kind, and how they are read. One expression serves the whole list of a kind,
+# since one for each field would make a generated method too long for the JVM to compile.
+_KINDS = {
+    "texts": (("instrument", *_TEXT_FIELDS), extended_json.as_text),
+    "numbers": (NUMBER_FIELDS, extended_json.as_number),
+    "instants": (("date", "created_at"), extended_json.as_instant),
 }
 
-QUOTE_COLUMNS = ("id", *_READERS)
+
+def as_documents(quotes: DataFrame) -> DataFrame:
+    """``collection, line`` for every quote. A document omits its instrument and its null fields."""
+    document = F.struct(
+        extended_json.canonical_id(F.col("id")).alias("_id"),
+        extended_json.canonical_instant(F.col("date")).alias("date"),
+        *(extended_json.canonical_number(F.col(name)).alias(name) for name in NUMBER_FIELDS),
+        *_TEXT_FIELDS,
+        extended_json.canonical_instant(F.col("created_at")).alias("created_at"),
+    )
+    line = F.to_json(document, {"ignoreNullFields": "true"})
+    return quotes.select(F.col("instrument").alias("collection"), line.alias("line"))
 
 
 def check_documents(lines: DataFrame) -> DataFrame:
@@ -35,15 +51,21 @@ def check_documents(lines: DataFrame) -> DataFrame:
     is_alone = F.try_variant_get("sealed", "$[1]", "long") == seal
     document = F.when(is_object & is_alone, F.try_variant_get("sealed", "$[0]", "variant"))
 
-    given = {name: extended_json.member(F.col("document"), name) for name in ("_id", *_READERS)}
-    typed = {name: read(F.col(f"given_{name}")) for name, read in _READERS.items()}
-    faults = (extended_json.is_given(F.col(f"given_{name}")) & F.isnull(name) for name in _READERS)
+    member = partial(extended_json.member, F.col("document"))
+    given, read, typed, faults = {}, {}, {}, []
+    for kind, (names, reader) in _KINDS.items():
+        given[f"given_{kind}"] = F.array(*map(member, names))
+        read[kind] = F.transform(f"given_{kind}", reader)
+        for place, name in enumerate(names):
+            typed[name] = F.get(kind, place)
+            faults.append(extended_json.is_given(F.get(f"given_{kind}", place)) & F.isnull(name))
     status = F.when(F.isnull("document"), "malformed").when(F.greatest(*faults), "bad_value")
     return (
         lines.withColumn("sealed", sealed)
         .withColumn("document", document)
-        .withColumns({f"given_{name}": value for name, value in given.items()})
-        .withColumns(typed | {"id": extended_json.as_id(F.col("given__id"))})
+        .withColumns(given)
+        .withColumns(read)
+        .withColumns(typed | {"id": extended_json.as_id(member("_id"))})
         .withColumn("status", status.otherwise("ok"))
         .withColumn("instrument", F.coalesce("instrument", "collection"))
         .selectExpr("file", "if(status = 'ok', NULL, line) AS line", "status", *QUOTE_COLUMNS)

@@ -13,6 +13,7 @@ from quoteloom.plans.year_analysis import YEAR_DAYS
 from quoteloom.session import side_by_side
 from quoteloom.sources import families
 from quoteloom.sources.copy_dump import CopyDump
+from quoteloom.sources.document_export import read_export
 from quoteloom.sources.scratch import cached, scratch_folder
 from quoteloom.sources.tables import schema_of, table_path, write_table
 
@@ -30,15 +31,8 @@ def import_document_export(
     ``document_counts``. Of a document with a bad value only the id is returned.
     """
     output_dir = output_dir or scratch_folder(spark)
-    file = F.col("_metadata.file_path")
-    name = F.regexp_extract(file, r".*/export/([^/]+?)(\.jsonl?(\.\w+)?)?(/|$)", 1)
-    lines = spark.read.text(f"{data_dir}/export", lineSep="\n", recursiveFileLookup=True).select(
-        file.alias("file"),
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("collection"),
-        F.col("value").alias("line"),
-    )
     counts = StatusCounts(spark, documents.DOCUMENT_STATUSES)
-    with cached(documents.check_documents(lines)) as checked:
+    with cached(documents.check_documents(read_export(spark, data_dir))) as checked:
         sound = counts.watch(checked).where("status = 'ok'").select(*documents.QUOTE_COLUMNS)
         quotes = write_table(sound, table_path(output_dir, "stored_quotes"))
         others = checked.where("status <> 'ok'").selectExpr("file", "line", "status reason", "id")

@@ -50,6 +50,12 @@ returns AS (
     QUALIFY log_return IS NOT NULL
 )"""
 
+# The columns of a stored quote, with its times rounded down as the document store keeps them.
+WHOLE_MILLISECONDS = """* REPLACE (
+    date - to_microseconds((epoch_us(date) % 1000 + 1000) % 1000) AS date,
+    created_at - to_microseconds((epoch_us(created_at) % 1000 + 1000) % 1000) AS created_at
+)"""
+
 # Aggregates over the rows of ``column_pairs``.
 CORRELATION = "count(x) AS n, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS r"
 

@@ -87,7 +87,7 @@ class CopyDump:
 
         spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
         with _REGISTERING:
-            spark.dataSource.register(CopySource)
+            _activated(spark).dataSource.register(CopySource)
 
     def read(self, table: str, schema: str, condition: Column | None = None) -> DataFrame:
         """A table, with its partitions such as ``<table>_2025_06``, typed as ``schema`` says.
@@ -98,7 +98,7 @@ class CopyDump:
         """
         blocks = json.dumps(list(map(astuple, self._blocks_of(table))))
         options = {"blocks": blocks, "split": self._split_bytes}
-        rows = self._spark.read.load(format=CopySource.name(), schema=schema, **options)
+        rows = _activated(self._spark).read.load(format=CopySource.name(), schema=schema, **options)
         # Spark 4.1 shares the filters pushed to a Python source between all uses of a frame.
         # It moves no filter past this one, so the caller's own cannot get mixed up there.
         barrier = F.spark_partition_id() >= 0
@@ -167,6 +167,12 @@ class _BlockReader(datasource.DataSourceReader):
             yield from pa.table(typed, schema=self._schema).to_batches()
 
 
+def _activated(spark: SparkSession) -> SparkSession:
+    """Spark looks for a Python source in the thread's active session, whichever one is asked."""
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
+    return spark
+
+
 def _passes(test: datasource.Filter, values: pa.ChunkedArray) -> pa.ChunkedArray:
     if type(test) in _NULL_TESTS:
         return pc.call_function(_NULL_TESTS[type(test)], [values])

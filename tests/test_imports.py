@@ -123,6 +123,12 @@ def test_a_bound_on_the_date_is_applied_inside_the_reader(spark, awkward_dir, du
     assert_same_table(year.toArrow(), run_sql(year_analysis.TRAILING_WINDOW_SQL, awkward_dir))
 
 
+def test_two_sessions_can_read_dumps_in_turn(spark, dump_dir):
+    dumps = [CopyDump(session, f"{dump_dir}/dump.sql") for session in (spark.newSession(), spark)]
+    counts = [dump.read("grains", "date timestamp").count() for dump in dumps]
+    assert counts == [len(awkward.tables()["wide_grains"])] * 2
+
+
 def test_ranges_of_any_size_read_each_line_once(spark, tmp_path):
     rows = [
         "COPY public.trap (a) FROM stdin;",
