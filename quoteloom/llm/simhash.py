@@ -10,6 +10,7 @@ join has no hot key. Where too many fingerprints share a segment or a variant to
 pairs, the same method is applied again to the bits that remain, until the buckets are small.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -17,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import map_columns
@@ -88,11 +89,11 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowd_size: int) -> Da
     """Links ``a, b`` that connect the values of ``fingerprint`` just as all close pairs would."""
     if not 0 <= max_distance <= 6:
         raise ValueError(f"max_distance must lie between 0 and 6, not {max_distance}")
-    spark, searches, links = rows.sparkSession, [(-1, max_distance)], []
+    searches, links = [(-1, max_distance)], []
     all_free = ("0L AS fixed", "-1L AS free", f"{max_distance} AS slack")
     crowded = rows.select("fingerprint").distinct().selectExpr("fingerprint", *all_free)
     while searches:
-        members = crowded.join(F.broadcast(_segments(spark, searches)), ["free", "slack"])
+        members = crowded.withColumn("segment", F.explode(_segments(searches)))
         buckets = materialize(_buckets(members))
         is_small = (F.col("size") <= crowd_size) | (F.col("free") == 0)
         links.append(_verify(buckets.where(is_small), max_distance))
@@ -113,17 +114,18 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
         yield [b" ".join(words)]
 
 
-def _segments(spark: SparkSession, searches: list[tuple[int, int]]) -> DataFrame:
-    """For ``free`` bits of which ``slack`` may differ: the mask of each ``segment``.
+def _segments(searches: list[tuple[int, int]]) -> Column:
+    """The masks of the segments, for a row's ``free`` bits of which ``slack`` may differ.
 
-    There are only as many rows as there are ways to halve 64 bits again and again.
+    There are only as many searches as there are ways to halve 64 bits again and again.
     """
-    rows = []
+    masks = {}
     for free, slack in searches:
         bits = [bit for bit in np.int64(1) << np.arange(_BITS) if free & bit]
-        for part in filter(len, np.array_split(bits, slack // 2 + 1)):
-            rows.append({"free": free, "slack": slack, "segment": part.sum()})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+        parts = filter(len, np.array_split(bits, slack // 2 + 1))
+        masks[f"{free} {slack}"] = [int(part.sum()) for part in parts]
+    by_search = F.from_json(F.lit(json.dumps(masks)), "map<string, array<bigint>>")
+    return by_search[F.concat_ws(" ", "free", "slack")]
 
 
 def _buckets(members: DataFrame) -> DataFrame:
