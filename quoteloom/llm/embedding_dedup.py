@@ -5,10 +5,10 @@ Spark sorts the keys, and every vector is compared with a bounded window of its
 no crowd of similar vectors makes a task large. The pairs verified in all passes are united into
 components, and the links inside each component are then counted exactly (see ``link_counts``).
 
-The first passes are as many as evenly spread vectors need. Then the density is measured: how many
-key bits a component shares with the one a window further on. A partner must share more to be seen,
-so vectors in a cluster get as many further passes as that takes, and the others none. These passes
-verify only the pairs that are not connected yet.
+All vectors get as many passes as evenly spread ones need. The opening passes connect the crowds of
+near copies, and the later ones verify only the pairs that are not connected yet. In between, the
+density is measured: how many key bits a component shares with the one a window further on. A
+partner must share more to be seen, so vectors in a cluster get as many more passes as that takes.
 
 Copies of a vector are sorted once. The sorts carry a sketch of 32 bytes in place of the vector,
 which is fetched only where the sketch of some neighbour is close.
@@ -52,6 +52,7 @@ _WINDOWS_PER_BLOCK = 8
 
 # The keys of so many passes are computed and stored together. The first such set tells the density.
 _PASSES_PER_SET = 8
+_OPENING_PASSES = 2
 
 _HASHED = "node bigint, root bigint, tie int, sketch binary, first_pass int, keys array<bigint>"
 
@@ -81,34 +82,40 @@ class ProjectionPasses:
 
         Of the pairs that a block verifies, it passes on just enough to connect the same nodes.
         """
-        return self._search(nodes)[0]
+        opening_links, _, later_links = self._search(nodes)
+        return opening_links.union(later_links)
 
     def components(self, nodes: DataFrame) -> DataFrame:
         """The ``connected_components`` of the ``verified_links``."""
-        return self._search(nodes)[1]
+        _, roots, later_links = self._search(nodes)
+        return connected_components(later_links.select("a", "b").union(roots))
 
-    def _search(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _search(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The links of the opening passes, their components, and the links between those."""
         count = nodes.count()
-        done = self.passes(count)
-        apart = nodes.withColumns({"root": F.col("node"), "passes": F.lit(done)})
+        for_all = self.passes(count)
+        apart = nodes.withColumns({"root": F.col("node"), "passes": F.lit(for_all)})
         hashed = self._hash(apart, seed=(self.seed, 1))
-        in_order = self._sorted(hashed, count * done, "node", "sketch")
+        opening, later = (
+            hashed.withColumn("keys", F.expr(f"filter(keys, (key, k) -> first_pass + k {due})"))
+            for due in (f"< {_OPENING_PASSES}", f">= {_OPENING_PASSES}")
+        )
+        in_order = self._sorted(opening, count * _OPENING_PASSES, "node", "sketch")
         links = materialize(self._compare(in_order.withColumn("root", F.col("node")), apart))
-
         roots = connected_components(links)
+
+        def rooted(rows: DataFrame) -> DataFrame:
+            rows = rows.drop("root").join(roots, "node", "left")
+            return rows.withColumn("root", F.coalesce("root", "node"))
+
         leaders = hashed.join(roots, "node", "left_anti")
-        further = materialize(self._further_passes(leaders, count, done))
-        if not further.count():
-            return links, roots
-        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        crowded = attach_stored(rooted, further, "root", "node").where("passes > 0")
-        hashed = self._hash(crowded, seed=(self.seed, 2))
-        (entries,) = hashed.agg(F.sum(F.size("keys"))).first()
-        in_order = self._sorted(hashed, entries, "node", "sketch", "root")
-        more = materialize(self._compare(in_order, rooted))
-        if not more.count():
-            return links, roots
-        return links.union(more), connected_components(more.select("a", "b").union(roots))
+        further = materialize(self._further_passes(leaders, count, for_all))
+        crowded = attach_stored(rooted(nodes), further, "root", "node").where("passes > 0")
+        more = self._hash(crowded, seed=(self.seed, 2))
+        entries = count * for_all + (more.agg(F.sum(F.size("keys"))).first()[0] or 0)
+        more = more.withColumn("first_pass", F.col("first_pass") + for_all)
+        in_order = self._sorted(rooted(later).unionByName(more), entries, "node", "sketch", "root")
+        return links, roots, self._compare(in_order, rooted(nodes))
 
     def _hash(self, nodes: DataFrame, seed: tuple[int, int]) -> DataFrame:
         rows = nodes.select("node", "root", F.hash("content").alias("tie"), "passes", "embedding")
