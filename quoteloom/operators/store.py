@@ -7,7 +7,6 @@ associative and idempotent: batches may come in any order, or twice.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
