@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.catalog import PRICE_FIELDS
 from quoteloom.operators import dashboard
-from quoteloom.operators.snapshot import headline_records
 from quoteloom.plans.shared_sql import LATEST_QUOTES
+from quoteloom.plans.snapshot import read_headline_records
 from quoteloom.sources.board import read_board
 from quoteloom.sources.files import Location
 from quoteloom.sources.scratch import scratch_folder
@@ -27,7 +27,7 @@ def dashboard_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the table ``dashboard_rows`` as one file in display order.
     """
     output_dir = output_dir or scratch_folder(spark)
-    records = headline_records(read_quotes(spark, data_dir), read_board(spark, data_dir))
+    records = read_headline_records(spark, data_dir, read_board(spark, data_dir))
     return write_table(dashboard.items(records), f"{output_dir}/dashboard_rows")
 
 
@@ -39,7 +39,7 @@ def dashboard_headers(
     Writes the table ``dashboard_headers`` as one file in display order.
     """
     output_dir = output_dir or scratch_folder(spark)
-    records = headline_records(read_quotes(spark, data_dir), read_board(spark, data_dir))
+    records = read_headline_records(spark, data_dir, read_board(spark, data_dir))
     return write_table(dashboard.headings(records), f"{output_dir}/dashboard_headers")
 
 

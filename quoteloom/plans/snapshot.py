@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.catalog import FAMILY_FIELDS, QUOTE_FIELDS, QUOTE_ORDER
+from quoteloom.functions.numbers import FAMILY_VALUE
 from quoteloom.operators import snapshot
 from quoteloom.operators.joins import look_up
-from quoteloom.operators.latest import latest_quotes, listed_records
+from quoteloom.operators.latest import last_rows, latest_quotes, listed_records
 from quoteloom.plans.shared_sql import LATEST_QUOTES
 from quoteloom.sources.board import Board, read_board
 from quoteloom.sources.files import Location
+from quoteloom.sources.recent_quotes import read_recent_quotes
 from quoteloom.sources.scratch import materialize, scratch_folder
 from quoteloom.sources.tables import read_quotes, read_table
 
 DOCUMENT_NAME = "snapshot.json"
 
+TAIL_QUOTES = 5
+
 
 def latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the latest record of every headline instrument as one nested document.
@@ -22,10 +26,15 @@ def latest_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``snapshot.json``, replacing an earlier document in one step.
     """
     board = read_board(spark, data_dir)
-    records = materialize(snapshot.headline_records(read_quotes(spark, data_dir), board))
+    records = materialize(read_headline_records(spark, data_dir, board))
     return publish_snapshot(records, board, output_dir or scratch_folder(spark))
 
 
+def read_headline_records(spark: SparkSession, folder: str, board: Board) -> DataFrame:
+    """The headline records of a data folder, from as few months of its store as will do."""
+    return snapshot.headline_records(read_recent_quotes(spark, folder, board, 1), board)
+
+
 def publish_snapshot(records: DataFrame, board: Board, output_dir: str) -> DataFrame:
     """Write the document for a set of headline records, and return it as one row."""
     document = snapshot.snapshot(records, board)
@@ -37,8 +46,20 @@ def publish_snapshot(records: DataFrame, board: Board, output_dir: str) -> DataF
 def snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each list of the snapshot as the JSON text that the dashboard consumes."""
     board = read_board(spark, data_dir)
-    records = snapshot.headline_records(read_quotes(spark, data_dir), board)
-    return snapshot.json_lists(records, board)
+    return snapshot.json_lists(read_headline_records(spark, data_dir, board), board)
+
+
+def headline_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the five newest quotes of every headline instrument, to see what arrived last.
+
+    They are numbered from the oldest. ``value`` is the rate or the close, by the record family.
+    """
+    board = read_board(spark, data_dir)
+    quotes = read_recent_quotes(spark, data_dir, board, TAIL_QUOTES)
+    tails = last_rows(quotes, "instrument", QUOTE_ORDER, TAIL_QUOTES)
+    return board.annotate(tails, "section", "family").selectExpr(
+        "section", "instrument", "pos", "date", f"{FAMILY_VALUE} AS value"
+    )
 
 
 def latest_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +97,16 @@ def _latest_of_family(spark: SparkSession, data_dir: str, family: str) -> DataFr
     return latest_quotes(own_quotes, fields).select("instrument", "date", *fields)
 
 
+HEADLINE_TAILS_SQL = f"""
+SELECT section, instrument, (max(age) OVER (PARTITION BY instrument) - age)::INT AS pos, date,
+       if(family IN ('fx', 'rate'), rate, close) AS value
+FROM (
+    SELECT *,
+           row_number() OVER (PARTITION BY instrument ORDER BY date DESC NULLS LAST, id DESC) AS age
+    FROM stored_quotes JOIN board USING (instrument) QUALIFY age <= {TAIL_QUOTES}
+)
+"""
+
 LATEST_PER_INSTRUMENT_SQL = f"""
 WITH {LATEST_QUOTES}
 SELECT instrument, section, family, id, date,

@@ -107,12 +107,17 @@ def read_files(spark: SparkSession, name: str, paths: list[str], file_format: st
     return _load(spark.read.options(**_READ_OPTIONS), name, paths, file_format)
 
 
-def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every instrument's quotes: the store last merged into if any, else ``stored_quotes``."""
+def quote_table(spark: SparkSession, data_dir: str) -> str:
+    """The table that reports read: the store last merged into if any, else ``stored_quotes``."""
     if (current := Location(spark, f"{data_dir}/{CURRENT_STORE}")).exists():
-        return read_table(spark, data_dir, current.read_text().strip())
+        return current.read_text().strip()
     is_merged = VersionedTable(spark, f"{data_dir}/quote_store").exists()
-    return read_table(spark, data_dir, "quote_store" if is_merged else "stored_quotes")
+    return "quote_store" if is_merged else "stored_quotes"
+
+
+def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every instrument's quotes from the ``quote_table``."""
+    return read_table(spark, data_dir, quote_table(spark, data_dir))
 
 
 def read_raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
