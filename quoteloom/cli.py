@@ -17,6 +17,7 @@ from quoteloom.plans import (
     models,
     quality,
     recent_analysis,
+    rolling_year,
     snapshot,
     statistics,
     store,
@@ -40,6 +41,7 @@ _MODULES = (
     dashboard,
     recent_analysis,
     year_analysis,
+    rolling_year,
     history,
     statistics,
     trends,

@@ -72,14 +72,17 @@ class MonthlyTable:
         present = {name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)}
         return sorted(present | self._waiting())
 
-    def read_months(self, months: Iterable[str]) -> DataFrame:
-        """The rows of some of ``months()``. No other folder is even listed."""
+    def paths_of(self, months: Iterable[str]) -> list[str]:
+        """The folders of some of ``months()``."""
         root, waiting = self._root(), self._waiting()
-        paths = [
+        return [
             self._month(month).published() if month in waiting else f"{root}/{_PREFIX}{month}"
             for month in months
         ]
-        if not paths:
+
+    def read_months(self, months: Iterable[str]) -> DataFrame:
+        """The rows of some of ``months()``. No other folder is even listed."""
+        if not (paths := self.paths_of(months)):
             return empty_table(self._spark, self._schema)
         return self._spark.read.load(paths, "parquet", self._schema, recursiveFileLookup=True)
 
