@@ -3,20 +3,21 @@
 The method is sparse dynamic programming over the diagonals of a text's comparison with itself. The
 words are read once, from the left. Every earlier occurrence of a word adds one to the match length
 of its lag, and a lag that the next word does not continue has come to its end. If it has matched
-long enough by then, its run is emitted at once. The state is two numbers per lag.
+long enough by then, its run is emitted at once. The state is one number per active lag.
 
-Three kinds of cells are left out, because they cannot lie on the diagonal of a run:
+Two kinds of cells are left out, because no run can be lost with them:
 
-- An occurrence counts only if the words before it agree too, as many as the shortest run needs
-  (the k-tuples of Wilbur and Lipman, 1983). Its diagonal then starts with that many matches.
-- A lag is not tried where the stretch of recurring words is too short for it.
-- Inside a run, the multiples of its period would only find the same run again.
+- An occurrence counts only if its context, the words before it, agrees too (the k-tuples of Wilbur
+  and Lipman, 1983). Its diagonal then starts with that many matches. The context doubles as the
+  lags do, and is never longer than a run of that lag must match.
+- Of the occurrences within one context's length, only the nearest counts. By the periodicity lemma
+  (Fine and Wilf, 1965) the other lags are its multiples, and would find the same run again.
 
-Ordinary text and plain repetition thus take linear time. Many long runs of the same words in one
-text take time in proportion to their pairs of words. Memory is always linear, and nothing is
-shuffled.
+So if a run needs three periods or more, a word has at most one cell for each doubling, even in a
+table of digits or in runs of runs. Nothing is shuffled.
 """
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,11 @@ _RESULT = (
     "collapsed binary"
 )
 
-# A longer context would rule out hardly any more cells.
-_LONGEST_CONTEXT = 8
+# At the shortest lags, a longer context would rule out hardly any more cells.
+_LONGEST_FIRST_CONTEXT = 8
+
+# A word's place, the lag to an earlier occurrence, and the words that are known to match there.
+_Cell = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,12 @@ class RunRule:
     @property
     def context(self) -> int:
         """So many words in a row match on the diagonal of any run."""
-        periods = np.arange(1, _LONGEST_CONTEXT + 1)
-        return int((self.shortest(periods) - periods).min(initial=_LONGEST_CONTEXT))
+        periods = range(1, _LONGEST_FIRST_CONTEXT + 1)
+        return min(_LONGEST_FIRST_CONTEXT, *(self.shortest(period) - period for period in periods))
 
-    def shortest(self, periods: np.ndarray) -> np.ndarray:
-        """The least length of a run with each of these periods."""
-        return np.maximum(self.min_words, self.min_repeats * periods)
+    def shortest(self, period: int) -> int:
+        """The least length of a run with this period."""
+        return max(self.min_words, self.min_repeats * period)
 
 
 def find_runs(docs: DataFrame, rule: RunRule | None = None) -> DataFrame:
@@ -92,44 +96,57 @@ def find_runs(docs: DataFrame, rule: RunRule | None = None) -> DataFrame:
 
 def scan(words: np.ndarray, rule: RunRule) -> Iterator[tuple[int, int, int]]:
     """``start, period, length`` of each run as soon as it ends, for words given as numbers."""
-    context = rule.context
     following = np.append(words[1:], -1)
-    matched = np.zeros(len(words), np.int64)
-    matched_until = np.full(len(words), -2)
-
-    for place, earlier in _occurrences(words, context, rule.min_repeats):
-        period = place - earlier[-1]
-        if len(earlier) > 1 and matched_until[period] == place - 1:
-            first_inside = earlier[-1] - matched[period] + context - 1
-            earlier = np.append(earlier[: earlier.searchsorted(first_inside)], earlier[-1])
-
-        lags = place - earlier
-        matched[lags] = np.where(matched_until[lags] == place - 1, matched[lags] + 1, context)
-        matched_until[lags] = place
-
-        if len(ended := lags[following[earlier] != following[place]]):
-            ended = ended[matched[ended] + ended >= rule.shortest(ended)]
-            # The lags descend, so of those that end with the same stretch the smallest is left.
-            runs = dict(zip((matched[ended] + ended).tolist(), ended.tolist(), strict=True))
-            yield from ((place + 1 - length, lag, length) for length, lag in runs.items())
-
-
-def _occurrences(
-    words: np.ndarray, context: int, min_repeats: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each word's place with those, ascending, where it has ended the same ``context`` before."""
-    count = len(words) - context + 1
-    if count < 2:
-        return
-    first = first_equal([words[shift : shift + count] for shift in range(context)])
-    recurring = np.flatnonzero(first != np.arange(count))
-    stretches = np.diff(run_starts(recurring - np.arange(len(recurring))), append=len(recurring))
-    longest_lags = (np.repeat(stretches, stretches) + context - 1) // (min_repeats - 1)
-
-    listed = np.union1d(recurring, first[recurring])
-    index = np.sort(first[listed] * count + listed)
-    lows = index.searchsorted(first[recurring] * count + (recurring - longest_lags).clip(0))
-    highs = index.searchsorted(first[recurring] * count + recurring)
-    places = index % count + context - 1
-    for low, high in zip(lows[lows < highs], highs[lows < highs], strict=True):
-        yield int(places[high]), places[low:high]
+    active: dict[int, int] = {}
+    last_start = last_end = 0
+    for place, lag, context in heapq.merge(*_bands(words, rule)):
+        matched = active.pop(lag, context - 1) + 1
+        if following[place] == following[place - lag]:
+            active[lag] = matched
+        elif (length := matched + lag) >= rule.shortest(lag):
+            # The lags ascend, so a stretch inside the run before it has that smaller period.
+            start, end = place + 1 - length, place + 1
+            if start < last_start or end > last_end:
+                last_start, last_end = start, end
+                yield start, lag, length
+
+
+def _bands(words: np.ndarray, rule: RunRule) -> Iterator[Iterator[_Cell]]:
+    """The cells of one range of lags after another, until no context recurs any more."""
+    context, least_lag = rule.context, 1
+    places = np.arange(context - 1, len(words))
+    parts = [words[shift : shift + len(places)] for shift in range(context)]
+    while len(places) > 1:
+        names = first_equal(parts)
+        recurs = np.bincount(names)[names] > 1
+        places, names = places[recurs], names[recurs]
+
+        # From this lag on, a run matches twice the context.
+        next_lag = context + 1 if rule.min_repeats > 2 else 2 * context
+        for lags in (range(least_lag, context + 1), range(context + 1, next_lag)):
+            if lags:
+                yield _cells(places, names, lags, context)
+
+        name_before = np.full(len(words) + context, -1)
+        name_before[places + context] = names
+        is_longer = name_before[places] >= 0
+        places = places[is_longer]
+        parts = [name_before[places], names[is_longer]]
+        context, least_lag = 2 * context, next_lag
+
+
+def _cells(places: np.ndarray, names: np.ndarray, lags: range, context: int) -> Iterator[_Cell]:
+    """The cells at these lags in ascending order, for places whose contexts have these names."""
+    stride = places.max(initial=0) + lags.stop
+    keys = names * stride + places
+    index = np.sort(keys)
+    lows, highs = (index.searchsorted(keys - lag, "right") for lag in (lags.stop, lags.start))
+    if lags[-1] <= context:
+        lows = np.maximum(lows, index.searchsorted(keys) - 1)
+    if not (has_cells := lows < highs).any():
+        return iter(())
+    return (
+        (int(place), int(place - index[row] % stride), context)
+        for place, low, high in zip(*(x[has_cells] for x in (places, lows, highs)), strict=True)
+        for row in reversed(range(low, high))
+    )

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import chain, product
 
 import numpy as np
 import pytest
 
-from quoteloom.llm.periodic_runs import RunRule, find_runs, scan
+from quoteloom.llm.periodic_runs import RunRule, _bands, find_runs, scan
 from quoteloom.llm.reports import summarize_runs
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, corpus, prose
@@ -32,6 +33,34 @@ def test_nested_and_overlapping_runs_are_all_found(min_words, min_repeats):
         assert [(start, length, period) for start, period, length in found] == expected
 
 
+def fibonacci_words(count: int) -> list[int]:
+    """A text of two distinct words with repeats at every scale."""
+    shorter, longer = [0], [0, 1]
+    while len(longer) < count:
+        shorter, longer = longer, longer + shorter
+    return longer[:count]
+
+
+@pytest.mark.parametrize(("min_words", "min_repeats"), [(6, 4), (1, 2), (1, 3)])
+def test_texts_of_two_distinct_words(min_words, min_repeats):
+    every_short_one = (list(words) for size in range(12) for words in product((0, 1), repeat=size))
+    for words in (*every_short_one, fibonacci_words(700), ([0] * 30 + [1]) * 20):
+        found = sorted(scan(np.array(words, np.int64), RunRule(min_words, min_repeats)))
+        expected = plain.runs_in(words, min_words, min_repeats)
+        assert [(start, length, period) for start, period, length in found] == expected
+
+
+def test_the_work_per_word_stays_small_where_nearly_all_words_are_equal():
+    chance = random.Random(0)
+    sparse_table = chance.choices((0, 1), weights=(200, 1), k=100_000)
+    runs_of_runs = ([0] * 999 + [1]) * 100
+    for words in (chance.choices((0, 1), k=100_000), sparse_table, runs_of_runs):
+        cells = chain.from_iterable(_bands(np.array(words), RunRule()))
+        assert sum(1 for _ in cells) < 3 * len(words)
+    inner = [(start, 1, 999) for start in range(0, 100_000, 1_000)]
+    assert list(scan(np.array(runs_of_runs), RunRule())) == [*inner, (0, 1_000, 100_000)]
+
+
 def test_runs_are_emitted_in_the_order_in_which_they_end():
     words = ([0] * 6 + [1]) * 4
     ends = [(start + length, period) for start, period, length in scan(np.array(words), RunRule())]
