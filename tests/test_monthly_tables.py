@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.operators.joins import key_sizes
-from quoteloom.plans import imports, recent_analysis, store, year_analysis
+from quoteloom.plans import imports, recent_analysis, rolling_year, snapshot, store, year_analysis
 from quoteloom.settings import BUCKET_ROWS
 from quoteloom.sources import families
 from quoteloom.sources.files import Location
@@ -87,6 +87,21 @@ def test_a_refresh_costs_only_what_changed(spark, refresh, tmp_path):
     assert_same_table(summary.toArrow(), run_sql(store.DAILY_REFRESH_SQL, str(tmp_path)))
 
 
+def test_the_rolling_year_and_the_snapshot_follow_a_late_load(spark, refresh, tmp_path):
+    def gold_means() -> list[float]:
+        figures = rolling_year.rolling_year_statistics(spark, str(tmp_path), str(tmp_path))
+        return [row.mean for row in sorted(figures.where("series = 'gold'").collect())]
+
+    assert gold_means() == [1, 1]
+    before = files_below(tmp_path, "month_moments/[!_]*/*")
+    refresh(load("GOLD", "01-31", 5.0))
+    assert gold_means() == [5, 3]
+    touched = before.items() ^ files_below(tmp_path, "month_moments/[!_]*/*").items()
+    assert {Path(name).parent.name for name, _ in touched} == {"commodities"}
+    (document,) = snapshot.latest_snapshot(spark, str(tmp_path)).collect()
+    assert [record.close for record in document.goldList] == [1] and not document.riceList
+
+
 def test_a_stop_at_any_rename_leaves_whole_months_and_is_made_good(spark, refresh, tmp_path):
     move, expected = Location._move, []
     targets = ("_pending$", r"-01\.next$", "_months/.*_replaced", r"parquet/month=", r"/\d{12}$")

@@ -71,7 +71,8 @@ def test_the_search_stops_early(spark, store_dir, instruments, count, searched,
     opened = months_in(path for call in reads.call_args_list for path in call.args[2])
     assert opened == list(range(13 - searched, 13))
     assert months_in(quotes.inputFiles()) == needed
-    assert "PushedFilters: []" not in physical_plan(quotes)
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)", physical_plan(quotes))
+    assert pushed and all(re.search(r"(In|EqualTo)\(instrument", filters) for filters in pushed)
 
 
 def test_an_old_month_is_read_only_for_the_instruments_that_need_it(spark, store_dir):

@@ -81,7 +81,7 @@ def test_only_replaced_months_are_read_again(spark, tmp_path):
     table = families.stored_family(spark, str(tmp_path), SECTION)
     table.layout().write(frame("late", {"02-01": 7.0, "04-01": 4.0}), f"{tmp_path}/months")
     table.take_months(f"{tmp_path}/months", dropped=["2024-03-01"])
-    with stopping(after=["_digests"]), pytest.raises(Stop):
+    with stopping(after=[f"{tmp_path}/.draft"]), pytest.raises(Stop):
         totals()
     assert totals() == ({1: 1, 2: 7, 4: 4}, ["month=2024-02-01", "month=2024-04-01"])
 
