@@ -9,14 +9,14 @@ from quoteloom.llm.batches import run_starts, scramble
 
 def gram_words(data: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
     """The strings at ``starts``, each as it is, in columns of eight bytes."""
-    words = _words(data)
+    words = eight_bytes(data)
     return [words[starts + done] & _mask(length - done) for done in range(0, length, 8)]
 
 
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the string at every place where one fits."""
     covered = min(length, 8)
-    hashes = _words(data)[: max(len(data) - covered + 1, 0)] & _mask(covered)
+    hashes = eight_bytes(data)[: max(len(data) - covered + 1, 0)] & _mask(covered)
     while covered < length:
         step = min(covered, length - covered)
         hashes = scramble(hashes[:-step]) + hashes[step:]
@@ -60,7 +60,8 @@ def first_equal(keys: Sequence[np.ndarray]) -> np.ndarray:
     return first
 
 
-def _words(data: np.ndarray) -> np.ndarray:
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on, as a little-endian number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 

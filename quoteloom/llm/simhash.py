@@ -11,38 +11,49 @@ pairs, the same method is applied again to the bits that remain, until the bucke
 """
 
 import json
-from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_columns
+from quoteloom.llm.batches import map_columns, offsets_of, ranges
 from quoteloom.llm.components import connected_components
 from quoteloom.llm.corpus import identity, keep_rows, text_bytes, with_row_numbers
-from quoteloom.llm.words import word_slices
+from quoteloom.llm.word_arrays import Words
+from quoteloom.llm.xxh64 import xxh64
 from quoteloom.operators.groups import attach, with_group_totals
 from quoteloom.sources.scratch import materialize
 
 _BITS = 64
 
+# Votes are added up in four counters of 16 bits to a long, which bounds the shingles at a time.
+_COUNTER_BITS = 16
+_ONE_IN_EACH_COUNTER = 0x0001_0001_0001_0001
+_SHINGLES_AT_ONCE = (1 << _COUNTER_BITS) - 1
 
-def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
-    """The bits that are set in over half the XXH64 values of the text's shingles, as a signed long.
+
+def fingerprints(texts: pa.Array, shingle_words: int = 3, seed: int = 42) -> np.ndarray:
+    """For each text, the bits set in over half the XXH64 values of its shingles, as a signed long.
 
     Words are parted by ASCII white space, and A-Z is lower-cased. A text with too few words is one
-    shingle, and a text without words has the fingerprint 0.
+    shingle, and a text without words has the fingerprint 0. No shingle is built: each is a stretch
+    of one line that holds all the words.
     """
-    votes, total = np.zeros(_BITS, np.int64), 0
-    for shingles in _shingles(text, shingle_words):
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.uint32)
-        total += len(hashes)
-    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), signed=True)
+    words = Words.in_lower_case(texts)
+    line, edges = words.in_line()
+    sizes = np.minimum(words.counts, shingle_words)
+    totals = words.counts - sizes + (sizes > 0)
+    bounds, votes = offsets_of(totals), np.zeros((len(texts), _BITS), np.int64)
+    for done in range(0, bounds[-1], _SHINGLES_AT_ONCE):
+        block = bounds.clip(done, done + _SHINGLES_AT_ONCE)
+        counts = np.diff(block)
+        firsts = ranges((words.offsets + block - bounds)[:-1], counts)
+        starts, ends = edges[firsts], edges[firsts + np.repeat(sizes, counts)] - 1
+        hashes = xxh64(line, starts, ends - starts, seed)
+        votes[counts > 0] += _bit_counts(hashes, block[:-1][counts > 0] - done)
+    return np.packbits(2 * votes > totals[:, None], bitorder="little").view("<i8")
 
 
 def near_duplicates(
@@ -56,15 +67,15 @@ def near_duplicates(
 
     ``component_id`` is the least id that links reach, and null if all those ids are. The row with
     that id is kept; of repeated rows exactly one is. Null, empty and blank texts have the
-    fingerprint 0, which links like any other; long texts are read whole, slice by slice. Other
+    fingerprint 0, which links like any other; every shingle of a long text counts. Other
     columns are ignored, and no rows give none. ``crowd_size`` changes the work, never the result.
     """
 
-    def fingerprints(texts: pa.Array) -> list[list[int]]:
-        return [[fingerprint(text, shingle_words, seed) for text in texts.to_pylist()]]
+    def compute(texts: pa.Array) -> list[np.ndarray]:
+        return [fingerprints(texts, shingle_words, seed)]
 
     texts = docs.select(identity(), text_bytes())
-    rows = with_row_numbers(map_columns(texts, ["text"], fingerprints, "fingerprint bigint"))
+    rows = with_row_numbers(map_columns(texts, ["text"], compute, "fingerprint bigint"))
     links = link_fingerprints(rows, max_distance, crowd_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = attach(rows, roots, "fingerprint", "row_number").withColumn(
@@ -102,16 +113,13 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowd_size: int) -> Da
     return reduce(lambda upper, lower: upper.union(lower), links)
 
 
-def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
-    """The shingles of one slice of the text after another."""
-    words, is_short = [], True
-    for more in word_slices(text):
-        words += more
-        if len(words) >= size:
-            yield map(b" ".join, zip(*(words[k:] for k in range(size)), strict=False))
-            words, is_short = words[len(words) - size + 1 :], False
-    if is_short and words:
-        yield [b" ".join(words)]
+def _bit_counts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often each bit, lowest first, is set in the hashes from each start to the next."""
+    sums = [
+        np.add.reduceat(hashes >> shift & _ONE_IN_EACH_COUNTER, starts).view("<u2")
+        for shift in range(_COUNTER_BITS)
+    ]
+    return np.stack(sums, axis=1).reshape(-1, _BITS)
 
 
 def _segments(searches: list[tuple[int, int]]) -> Column:

@@ -1,5 +1,6 @@
 """The words of many texts as arrays, for operators that address words by their number."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from quoteloom.llm.batches import offsets_of, ranges
+from quoteloom.llm.batches import offsets_of, ranges, unpack_binary
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,11 @@ class Words:
         is_word = pc.binary_length(tokens).to_numpy() > 0
         return cls(tokens.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()])
 
+    @classmethod
+    def in_lower_case(cls, texts: pa.Array) -> "Words":
+        """Like ``of``, with A-Z lower-cased and all other bytes as they are."""
+        return cls.of(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -39,13 +45,18 @@ class Words:
         """Numbers that are equal exactly for equal words, but only within these texts."""
         return self.tokens.dictionary_encode().indices.to_numpy().astype(np.int64)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, the same in every task."""
+    def hashes(self, digest: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:
+        """A hash of every word, the same in every task. Each distinct word is hashed once."""
         encoded = self.tokens.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        hashes = np.fromiter(map(digest, distinct), np.uint64, len(distinct))
         return hashes[encoded.indices.to_numpy()]
 
+    def in_line(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words joined by single spaces, and where each starts, as a further one would."""
+        line, _ = unpack_binary(_joined(self.tokens, np.array([0, len(self.tokens)])))
+        return line, offsets_of(pc.binary_length(self.tokens).to_numpy() + 1)
+
     def passages(self, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
         """So many words from each start on, joined by single spaces."""
         return _joined(self.tokens.take(ranges(starts, lengths)), offsets_of(lengths))

@@ -11,6 +11,7 @@ import xxhash
 
 from quoteloom.llm import simhash
 from quoteloom.llm.components import connected_components
+from quoteloom.llm.xxh64 import xxh64
 from tests.llm.samples import (
     ODD_TEXTS,
     bag,
@@ -37,9 +38,30 @@ def components_of(prints: set[int], limit: int) -> dict[int, int]:
     return least_reachable(prints, (p for p in combinations(prints, 2) if distance(*p) <= limit))
 
 
+def unsigned_fingerprints(texts: list[str | None]) -> list[int]:
+    encoded = pa.array([(text or "").encode() for text in texts], pa.binary())
+    return simhash.fingerprints(encoded).view(np.uint64).tolist()
+
+
 def test_fingerprints_of_texts_with_few_words():
     for text in [*ODD_TEXTS, "a B", "a b c", "a b c d", "a" + " " * 600_000 + "b"]:
-        assert simhash.fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
+        assert unsigned_fingerprints([text]) == [plain_fingerprint(text)]
+
+
+def test_no_shingle_or_vote_leaves_its_text_and_no_counter_overflows():
+    texts = ["ha " * 65_537, "", "a B", prose(0, 140_000), None, "ho " * 200_000, *ODD_TEXTS, " "]
+    assert unsigned_fingerprints(texts) == list(map(plain_fingerprint, texts))
+
+
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_hashes_of_arrays_equal_those_of_the_package_at_every_length(seed):
+    chance = np.random.default_rng(0)
+    data = chance.bytes(5_000)
+    lengths = chance.permutation([*np.repeat([*range(100), 257], 300), 101, 1_000, 5_000])
+    starts = chance.integers(0, len(data) - np.maximum(lengths, 1), endpoint=True)
+    stretches = (data[start:][:length] for start, length in zip(starts, lengths, strict=True))
+    found = xxh64(np.frombuffer(data, np.uint8), starts, lengths, seed)
+    assert found.tolist() == [xxhash.xxh64_intdigest(stretch, seed) for stretch in stretches]
 
 
 @pytest.mark.parametrize(("limit", "crowd_size"), [(2, 64), (2, 2), (0, 2), (1, 2), (3, 3)])
