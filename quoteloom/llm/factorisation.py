@@ -21,7 +21,7 @@ _ROWS_SCORED_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``k`` has the features and values from ``offsets[k]`` on. No row is empty."""
+    """Row ``k`` has the features and values from ``offsets[k]`` on."""
 
     offsets: np.ndarray
     features: np.ndarray
@@ -34,6 +34,18 @@ class SparseRows:
         offsets = offsets_of([len(row) for row in features])
         return cls(offsets, np.concatenate(features), np.concatenate(values))
 
+    @classmethod
+    def side_by_side(cls, *parts: "SparseRows") -> "SparseRows":
+        """Rows that have the entries of all parts, in single precision."""
+        offsets = sum(part.offsets for part in parts)
+        features, values = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32)
+        starts = offsets[:-1]
+        for part in parts:
+            entries = ranges(starts, np.diff(part.offsets))
+            features[entries], values[entries] = part.features, part.values
+            starts = starts + np.diff(part.offsets)
+        return cls(offsets, features, values)
+
     def take(self, numbers: np.ndarray) -> "SparseRows":
         """The rows with these numbers."""
         lengths = np.diff(self.offsets)[numbers]
@@ -41,7 +53,7 @@ class SparseRows:
         return SparseRows(offsets_of(lengths), self.features[entries], self.values[entries])
 
     def sums(self, entries: np.ndarray) -> np.ndarray:
-        """Add up the last axis, which has an element for every entry, row by row."""
+        """Add up the last axis, which has an element for every entry, in rows that all have one."""
         return np.add.reduceat(entries, self.offsets[:-1], axis=-1)
 
 

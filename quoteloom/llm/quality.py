@@ -1,7 +1,8 @@
 """A quality classifier: a factorisation machine over words, structure and metadata.
 
 The machine is fitted on a bounded sample of labelled documents, whose features Spark extracts.
-Scoring reads every whole text once and shuffles nothing.
+Scoring reads every whole text once and shuffles nothing. The features of many documents are made
+together, as arrays.
 """
 
 import string
@@ -11,14 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import map_columns
+from quoteloom.llm.batches import map_columns, offsets_of, run_starts, unpack_binary
 from quoteloom.llm.corpus import text_bytes, whole_text
 from quoteloom.llm.factorisation import FactorisationMachine, SparseRows
 from quoteloom.llm.labelled import labelled_sample
-from quoteloom.llm.words import word_slices
+from quoteloom.llm.word_arrays import Words
 
 # The kinds of bytes whose shares in a text are statistics.
 _BYTE_KINDS = (
@@ -29,13 +31,18 @@ _BYTE_KINDS = (
     b".,;:",
     b"\n",
 )
-_IS_KIND = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS], np.float64)
+
+# The kind of every byte, counted from 1, as a table for ``bytes.translate``.
+_KIND_OF = bytes(
+    sum(number for number, kind in enumerate(_BYTE_KINDS, 1) if byte in kind) for byte in range(256)
+)
 
 _STATISTICS = len(_BYTE_KINDS) + 7
 _KNOTS = 12
 
 # The features: hashed words, then the knots of every statistic, then hashed metadata.
-_WORD_BUCKETS = 1 << 14
+_WORD_BITS = 14
+_WORD_BUCKETS = 1 << _WORD_BITS
 _METADATA_BUCKETS = 1 << 10
 _METADATA_START = _WORD_BUCKETS + _STATISTICS * _KNOTS
 _WIDTH = _METADATA_START + _METADATA_BUCKETS
@@ -63,7 +70,7 @@ class QualityClassifier:
         """
 
         def extract(texts: pa.Array, tags: pa.Array) -> list[pa.ListArray]:
-            rows = _feature_rows(texts, tags)
+            rows = feature_rows(texts, tags)
             offsets = rows.offsets.astype(np.int32)
             return [pa.ListArray.from_arrays(offsets, x) for x in (rows.features, rows.values)]
 
@@ -95,47 +102,96 @@ class QualityClassifier:
         machine = self.machine
 
         def scores(texts: pa.Array, tags: pa.Array) -> list[np.ndarray]:
-            return [machine.probabilities(_feature_rows(texts, tags))]
+            return [machine.probabilities(feature_rows(texts, tags))]
 
         rows = rows.withColumn("text", text_bytes())
         return map_columns(rows, ["text", "tags"], scores, "score double")
 
 
-def document_features(text: bytes, tags: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and values of a document's features. ``tags`` are its hashed metadata.
+def feature_rows(texts: pa.Array, tags: pa.ListArray) -> SparseRows:
+    """A row of features for each text, given as bytes. ``tags`` are their hashed metadata.
 
     Word counts are scaled to length 1. A statistic is shared between the two knots around it, which
     lets the machine learn a piecewise linear function of it.
     """
-    slices = [np.fromiter(map(zlib.crc32, words), np.uint32) for words in word_slices(text)]
-    words = np.concatenate(slices)
-    buckets, counts = np.unique(words % _WORD_BUCKETS, return_counts=True)
-    knots, beyond = np.divmod(_statistics(text, words).clip(0, 1) * (_KNOTS - 1.001), 1)
+    bag = _Bag(Words.in_lower_case(texts))
+    knots, beyond = np.divmod(_statistics(texts, bag).clip(0, 1) * (_KNOTS - 1.001), 1)
     knots += _WORD_BUCKETS + _KNOTS * np.arange(_STATISTICS)
-    features = (buckets, knots, knots + 1, np.add(tags, _METADATA_START))
-    values = (counts / max(np.linalg.norm(counts), 1), 1 - beyond, beyond, np.ones(len(tags)))
-    return np.concatenate(features).astype(np.int32), np.concatenate(values).astype(np.float32)
-
-
-def _statistics(text: bytes, words: np.ndarray) -> np.ndarray:
-    """Measures of structure, on scales from 0 to 1. Roots stretch the small shares."""
-    size, count = max(len(text), 1), max(len(words), 1)
-    lines = text.splitlines()
-    frequencies = np.unique(words, return_counts=True)[1]
-    pairs = np.sort(words[1:] * np.uint32(3) + words[:-1])
-    shares = [
-        *_IS_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size,
-        frequencies.max(initial=0) / count,
-        np.count_nonzero(words[1:] == words[:-1]) / count,
-        np.count_nonzero(pairs[1:] == pairs[:-1]) / count,
-        (len(lines) - len(set(lines))) / max(len(lines), 1),
-    ]
-    others = [len(frequencies) / count, np.log2(size / count) / 6, np.log2(count) / 16]
-    return np.concatenate([np.sqrt(shares), others])
-
-
-def _feature_rows(texts: pa.Array, tags: pa.Array) -> SparseRows:
-    return SparseRows.of(list(map(document_features, texts.to_pylist(), tags.to_pylist())))
+    structure = SparseRows(
+        2 * _STATISTICS * np.arange(len(texts) + 1),
+        np.hstack([knots, knots + 1]).ravel(),
+        np.hstack([1 - beyond, beyond]).ravel(),
+    )
+    buckets = tags.flatten().to_numpy() + _METADATA_START
+    metadata = SparseRows(offsets_of(tags.value_lengths()), buckets, np.ones(len(buckets)))
+    return SparseRows.side_by_side(bag.scaled_counts(), structure, metadata)
+
+
+class _Bag:
+    """The hashed words of many texts. A word's key is its text, its bucket and its CRC-32."""
+
+    def __init__(self, words: Words):
+        self.sizes = words.counts
+        self._owners, self._hashes = words.owners, words.hashes(zlib.crc32).view(np.int64)
+        self._keys = (self._owners << _WORD_BITS | self._hashes % _WORD_BUCKETS) << 32
+        self._keys |= self._hashes
+        distinct, self._frequencies = np.unique(self._keys, return_counts=True)
+        self._cells = distinct >> 32
+
+    def scaled_counts(self) -> SparseRows:
+        """The words of each text in each bucket, scaled to length 1."""
+        starts = run_starts(self._cells)
+        owners, buckets = np.divmod(self._cells[starts], _WORD_BUCKETS)
+        counts = np.add.reduceat(self._frequencies, starts)
+        norms = np.sqrt(self._per_text(owners, counts**2))
+        return SparseRows(offsets_of(self._per_text(owners)), buckets, counts / norms[owners])
+
+    def distinct(self) -> np.ndarray:
+        """The number of different words in each text."""
+        return self._per_text(self._cells >> _WORD_BITS)
+
+    def repetitions(self) -> np.ndarray:
+        """Per text: uses of the commonest word, words said twice in a row, and repeated pairs."""
+        commonest = np.zeros(len(self.sizes), np.int64)
+        np.maximum.at(commonest, self._cells >> _WORD_BITS, self._frequencies)
+        doubled = self._owners[1:][self._keys[1:] == self._keys[:-1]]
+        pairs = self._owners[1:] << 32 | (3 * self._hashes[1:] + self._hashes[:-1]) & 0xFFFFFFFF
+        pairs = np.sort(pairs[self._owners[1:] == self._owners[:-1]])
+        repeated = pairs[1:][pairs[1:] == pairs[:-1]] >> 32
+        return np.array([commonest, self._per_text(doubled), self._per_text(repeated)])
+
+    def _per_text(self, owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, weights, len(self.sizes))
+
+
+def _statistics(texts: pa.Array, bag: _Bag) -> np.ndarray:
+    """Each text's measures of structure, on scales from 0 to 1. Roots stretch the small shares."""
+    size, count = np.maximum(pc.binary_length(texts).to_numpy(), 1), np.maximum(bag.sizes, 1)
+    shares = [*_kind_counts(texts) / size, *bag.repetitions() / count, _repeated_lines(texts)]
+    others = [bag.distinct() / count, np.log2(size / count) / 6, np.log2(count) / 16]
+    return np.vstack([np.sqrt(shares), others]).T
+
+
+def _kind_counts(texts: pa.Array) -> np.ndarray:
+    """For each of ``_BYTE_KINDS``, how many such bytes each text has."""
+    data, offsets = unpack_binary(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF), np.uint8)
+    places = (np.flatnonzero(kinds == number + 1) for number in range(len(_BYTE_KINDS)))
+    return np.diff([own.searchsorted(offsets) for own in places])
+
+
+def _repeated_lines(texts: pa.Array) -> np.ndarray:
+    """The share of each text's lines that equal an earlier one. LF, CR and CRLF end a line."""
+    if (unpack_binary(texts)[0] == ord("\r")).any():
+        texts = pc.replace_substring(pc.replace_substring(texts, "\r\n", "\n"), "\r", "\n")
+    lists = pc.split_pattern(texts, "\n")
+    pieces, lasts = lists.flatten(), lists.offsets.to_numpy()[1:] - 1
+    is_line = np.ones(len(pieces), bool)
+    is_line[lasts] = pc.binary_length(pieces).to_numpy()[lasts] > 0
+    owners = lists.value_parent_indices().to_numpy()[is_line]
+    keys = np.sort(owners << 32 | pieces.dictionary_encode().indices.to_numpy()[is_line])
+    repeats = np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+    return repeats / np.maximum(np.bincount(owners, minlength=len(texts)), 1)
 
 
 def _inputs(docs: DataFrame, metadata: Sequence[Column | str]) -> DataFrame:

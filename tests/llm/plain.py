@@ -1,9 +1,13 @@
 """The corpus operators' definitions, as plain loops."""
 
 import hashlib
-from collections import defaultdict
+import math
+import string
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +22,31 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def quality_features(text: bytes, tags: Sequence[int] = ()) -> dict[int, float]:
+    """The value of each feature of one document: word buckets, knots of statistics, metadata."""
+    words, lines = [zlib.crc32(word) for word in text.lower().split()], text.splitlines()
+    size, count = max(len(text), 1), max(len(words), 1)
+    pairs = [(first + 3 * second) % 2**32 for first, second in pairwise(words)]
+    kinds = (string.ascii_uppercase, string.digits, "#$%&*+<=>@\\^_`{|}~", "!?", ".,;:", "\n")
+    shares = [
+        *(sum(map(text.count, kind.encode())) / size for kind in kinds),
+        max(Counter(words).values(), default=0) / count,
+        sum(first == second for first, second in pairwise(words)) / count,
+        (len(pairs) - len(set(pairs))) / count,
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+    ]
+    others = [len(set(words)) / count, math.log2(size / count) / 6, math.log2(count) / 16]
+
+    buckets = Counter(word % 16_384 for word in words)
+    norm = math.hypot(*buckets.values())
+    features = {bucket: uses / norm for bucket, uses in buckets.items()}
+    for number, statistic in enumerate([*map(math.sqrt, shares), *others]):
+        knot, beyond = divmod(min(max(statistic, 0), 1) * 10.999, 1)
+        below = 16_384 + 12 * number + int(knot)
+        features |= {below: 1 - beyond, below + 1: beyond}
+    return features | {16_384 + 12 * 13 + tag: 1.0 for tag in tags}
+
+
 def runs_in(words: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
     """``start, length, period`` of every run, by comparing all words at every lag."""
     codes = {word: number for number, word in enumerate(words)}

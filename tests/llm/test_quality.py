@@ -9,7 +9,8 @@ import pytest
 
 from quoteloom.llm.factorisation import FactorisationMachine, SparseRows
 from quoteloom.llm.labelled import labelled_sample
-from quoteloom.llm.quality import QualityClassifier, document_features
+from quoteloom.llm.quality import QualityClassifier, feature_rows
+from tests.llm.plain import quality_features
 from tests.llm.samples import ODD_TEXTS, bag, corpus, has_clashing_columns, labels_of, prose, table
 
 
@@ -58,6 +59,20 @@ def test_the_gradient_equals_the_slope_of_the_loss(random_machine):
     np.testing.assert_allclose(machine.gradient(rows, labels).ravel(), slopes, atol=1e-6)
 
 
+@pytest.mark.parametrize("part", [slice(None), slice(1), slice(3), slice(2, 9), slice(-9, -2)])
+def test_features_made_together_equal_those_of_each_document_alone(part):
+    lines = [b"a\r\na\ra\n\n\nb\n", b"\n", b"\r\r\n", b"x", b"x x", b"x X\n\xff\n\xff", b"x y x y x"]
+    texts = [*((text or "").encode() for text in ODD_TEXTS), *lines]
+    texts += [prose(1, 70_000).encode(), *(document(k)[0].encode() for k in range(12))]
+    tags = [[k, k + 1][: k % 3] for k in range(len(texts))]
+    rows = feature_rows(pa.array(texts)[part], pa.array(tags, pa.list_(pa.int32()))[part])
+    assert len(rows.offsets) == len(texts[part]) + 1
+    for number, inputs in enumerate(zip(texts[part], tags[part], strict=True)):
+        row, expected = rows.take(np.array([number])), quality_features(*inputs)
+        assert sorted(row.features) == sorted(expected)
+        np.testing.assert_allclose(row.values, [expected[k] for k in row.features], atol=1e-6)
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays_whole(spark, classifier):
     rows = [(k, document(k)[0]) for k in range(1_000, 1_100)]
     kept = classifier.keep(corpus(spark, rows), 0.3)
@@ -116,7 +131,7 @@ def test_every_row_enters_every_epoch_and_an_unsettled_fit_raises():
 
 def test_scores_equal_the_sum_over_all_pairs_of_a_document_s_features(spark, classifier):
     def plain_score(text: str | None) -> float:
-        features, values = document_features((text or "").encode())
+        features, values = zip(*quality_features((text or "").encode()).items(), strict=True)
         weights, *vectors = classifier.machine.parameters[:, features].astype(float) * values
         pairs = np.triu(np.transpose(vectors) @ vectors, 1)
         return 1 / (1 + np.exp(-classifier.machine.bias - weights.sum() - pairs.sum()))
