@@ -15,6 +15,7 @@ from quoteloom.session import side_by_side
 from quoteloom.sources.board import read_board
 from quoteloom.sources.buckets import buckets_for
 from quoteloom.sources.monthly import UNDATED, Layout, MonthlyTable
+from quoteloom.sources.newest_rows import read_newest_rows
 from quoteloom.sources.scratch import materialize
 from quoteloom.sources.tables import empty_table, read_table, schema_of
 
@@ -51,18 +52,19 @@ def read_newest_part(spark: SparkSession, data_dir: str, section: str) -> DataFr
     table = stored_family(spark, data_dir, section)
     if dated := [month for month in table.months() if month != UNDATED]:
         return table.read_since(F.lit(dated[-1]).cast("date"))
-    return read_table(spark, data_dir, f"wide_{section}")
+    return read_newest_rows(spark, data_dir, f"wide_{section}", 1)
 
 
 def read_tail(spark: SparkSession, data_dir: str, section: str, count: int) -> DataFrame:
     """The ``count`` newest rows of a family table, oldest first; undated rows are the newest.
 
-    A table that is divided by month is opened from its end, until the months hold enough rows.
+    A table that is divided by month is opened from its end, until the months hold enough rows. Any
+    other is searched from the files that were added last.
     """
     table = stored_family(spark, data_dir, section)
     months, opened, missing = table.months(), [], count
     if not months:
-        return tail(read_table(spark, data_dir, f"wide_{section}"), count)
+        return tail(read_newest_rows(spark, data_dir, f"wide_{section}", count), count)
     while months and missing:
         opened.append(months.pop())
         missing -= len(table.read_months(opened[-1:]).select().take(missing))

@@ -51,6 +51,10 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what exists at this path is a folder."""
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._entries()]

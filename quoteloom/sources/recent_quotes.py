@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.utc import month_text, utc_day
 from quoteloom.sources.board import Board
-from quoteloom.sources.tables import empty_table, quote_table, read_files, read_table, schema_of
+from quoteloom.sources.newest_rows import read_newest_quotes
+from quoteloom.sources.tables import empty_table, quote_table, read_files, schema_of
 from quoteloom.sources.versioned import VersionedTable
 
 # Only these labels sort as their dates do. Any other, as of a five-digit year, is always read.
@@ -24,12 +25,13 @@ _MONTH = re.compile(r"\d{4}-\d\d")
 def read_recent_quotes(spark: SparkSession, data_dir: str, board: Board, count: int) -> DataFrame:
     """Quotes of the board instruments, among which are the ``count`` newest of each.
 
-    They all come from one version of the store. A table that is not divided gives all their quotes.
+    They all come from one version of the store. A table that is not divided is searched from the
+    files that were added last.
     """
     name = quote_table(spark, data_dir)
     store = VersionedTable(spark, f"{data_dir}/{name}")
     if name == "stored_quotes" or not store.exists():
-        return board.keep(read_table(spark, data_dir, name))
+        return read_newest_quotes(spark, data_dir, name, board.instruments, count)
     partitions = store.partitions()
 
     def read(labels: Iterable[str], instruments: Iterable[str]) -> DataFrame:
