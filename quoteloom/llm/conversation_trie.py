@@ -28,6 +28,9 @@ _HALVES = ("high", "low")
 # The columns that name a node's shards, and the power of the shard size at which each kind ends.
 _SHARDINGS = {"small_shard": 1, "middle_shard": 2, "large_shard": 4}
 
+# What a node knows of its parent.
+_INHERITED = {name: f"parent_{name}" for name in ("conv_id", *_SHARDINGS)}
+
 
 @dataclass(frozen=True)
 class ConversationTrie:
@@ -69,11 +72,11 @@ class ConversationTrie:
         size = F.octet_length(whole_text()) if size is None else F.coalesce(size, F.lit(0))
         with freeing_shuffles(turns.sparkSession):
             visits = materialize(_visits(turns, conversations, size))
-            nodes = materialize(_sharded_nodes(visits, shard_size))
-            inherited = (f"{name} AS parent_{name}" for name in ("conv_id", *_SHARDINGS))
-            linked = attach(nodes, nodes.selectExpr("node AS parent", *inherited), "parent", "node")
+            nodes, band = _sharded_nodes(visits, shard_size), _band(shard_size)
+            if visits.where(f"depth >= {band}").count():
+                nodes = _linked_across_bands(materialize(nodes), band)
             amounts = ["n_leaves", "saved_tokens"]
-            nodes = subtree_totals(linked, amounts, list(_SHARDINGS), queue_capacity)
+            nodes = subtree_totals(nodes, amounts, list(_SHARDINGS), queue_capacity)
         columns = ("node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children")
         endings = visits.where("is_last").select("conv_id", "node")
         return cls(nodes.select(*columns, "n_leaves", "saved_tokens"), endings)
@@ -126,31 +129,54 @@ def _name(depth: str, high: str, low: str) -> str:
     return f"unhex(concat({', '.join(digits)}))"
 
 
+def _band(shard_size: int) -> int:
+    """The levels after which shards of all kinds end."""
+    return shard_size ** max(_SHARDINGS.values())
+
+
 def _sharded_nodes(visits: DataFrame, shard_size: int) -> DataFrame:
-    """Each node once, with its shard and what it adds to the totals itself.
+    """Each node once, with its own and its parent's shards, and what it adds to the totals itself.
 
-    Every conversation through a node passes all its ancestors, and so finds the same shard.
+    Every conversation through a node passes all its ancestors, so any one of them tells all that,
+    without a join. It is read a band of levels at a time, whose top learns nothing from above.
     """
     totals = {
         "n_convs": F.count("*"),
         "least_member": F.min("conv_id"),
         "is_leaf": F.bool_and("is_last"),
     }
-    tier = f"floor(log({shard_size}, n_convs))"
-    visits, stretch = with_group_totals(visits, "node", "conv_id", totals), ["conv_id"]
-    # Coming from the largest shards, each window divides the one before, and needs no new shuffle.
-    for name, power in reversed(_SHARDINGS.items()):
-        stretch.append(f"{name}_stretch")
-        place = F.expr(f"struct({tier} div {power} AS tier, depth div {shard_size**power} AS band)")
-        top = F.first("node").over(Window.partitionBy(*stretch).orderBy("depth"))
-        visits = visits.withColumn(stretch[-1], place).withColumn(name, top)
-    return visits.where("conv_id = least_member").selectExpr(
-        "node",
-        "parent",
-        *_SHARDINGS,
-        "depth",
-        "conv_id",
-        "n_convs",
-        "bigint(is_leaf) AS n_leaves",
-        "(n_convs - 1) * size AS saved_tokens",
+    tops = {
+        name: F.expr(f"""CASE WHEN depth % {shard_size**power} = 0
+                                OR tier div {power} <> parent_tier div {power} THEN node END""")
+        for name, power in _SHARDINGS.items()
+    }
+    band, path = _band(shard_size), Window.partitionBy("conv_id", "band").orderBy("depth")
+    above = path.rowsBetween(Window.unboundedPreceding, -1)
+    previous = {"parent_tier": "tier", "parent_conv_id": "least_member"}
+    return (
+        with_group_totals(visits, "node", "conv_id", totals)
+        .selectExpr("*", f"floor(log({shard_size}, n_convs)) AS tier", f"depth div {band} AS band")
+        .withColumns({name: F.lag(column).over(path) for name, column in previous.items()})
+        .withColumns(tops)
+        .withColumns({_INHERITED[name]: F.last(name, True).over(above) for name in tops})
+        .withColumns({name: F.coalesce(name, _INHERITED[name]) for name in tops})
+        .where("conv_id = least_member")
+        .selectExpr(
+            "node",
+            "parent",
+            *_INHERITED,
+            *_INHERITED.values(),
+            "depth",
+            "n_convs",
+            "bigint(is_leaf) AS n_leaves",
+            "(n_convs - 1) * size AS saved_tokens",
+        )
     )
+
+
+def _linked_across_bands(nodes: DataFrame, band: int) -> DataFrame:
+    """Tell the nodes at the top of each band about their parents, at the foot of the one above."""
+    feet = nodes.where(f"(depth + 1) % {band} = 0").selectExpr("node AS parent", *_INHERITED)
+    tops = nodes.where(f"depth % {band} = 0").drop(*_INHERITED.values())
+    linked = attach(tops, feet.withColumnsRenamed(_INHERITED), "parent", "node")
+    return nodes.where(f"depth % {band} > 0").unionByName(linked)
