@@ -61,8 +61,8 @@ def test_the_gradient_equals_the_slope_of_the_loss(random_machine):
 
 @pytest.mark.parametrize("part", [slice(None), slice(1), slice(3), slice(2, 9), slice(-9, -2)])
 def test_features_made_together_equal_those_of_each_document_alone(part):
-    lines = [b"a\r\na\ra\n\n\nb\n", b"\n", b"\r\r\n", b"x", b"x x", b"x X\n\xff\n\xff", b"x y x y x"]
-    texts = [*((text or "").encode() for text in ODD_TEXTS), *lines]
+    lines = [b"a\r\na\ra\n\n\nb\n", b"\n", b"\r\r\n", b"x", b"x x", b"x X\n\xff\n\xff"]
+    texts = [*((text or "").encode() for text in ODD_TEXTS), *lines, b"x y x y x"]
     texts += [prose(1, 70_000).encode(), *(document(k)[0].encode() for k in range(12))]
     tags = [[k, k + 1][: k % 3] for k in range(len(texts))]
     rows = feature_rows(pa.array(texts)[part], pa.array(tags, pa.list_(pa.int32()))[part])
