@@ -35,6 +35,7 @@ class Arrival:
     stream: str
     batch_id: int
     rows: DataFrame
+    file_format: str
 
 
 def take_up(
@@ -49,11 +50,43 @@ def take_up(
     The tables come one after another, in the given order. Those that the data folder lacks are
     skipped, but it must have one.
     """
+    for name, place in _present(spark, data_dir, names).items():
+        _follow(spark, data_dir, name, *place, memory, store)
+
+
+def take_up_together(
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str],
+    memory: str,
+    store: Callable[[list[Arrival]], None],
+) -> None:
+    """``take_up`` that hands over the first batch of every table at once, to be stored in one go.
+
+    Each stream runs inside the open batch of the one before it, so no batch counts as taken up
+    until ``store`` has returned. The further batches of a table that is far behind come alone.
+    """
+    unopened = iter(_present(spark, data_dir, names).items())
+    waiting: list[Arrival] = []
+
+    def gather(*arrived: Arrival) -> None:
+        waiting.extend(arrived)
+        for name, place in unopened:
+            _follow(spark, data_dir, name, *place, memory, gather)
+        if waiting:
+            store(waiting.copy())
+            waiting.clear()
+
+    gather()
+
+
+def _present(
+    spark: SparkSession, data_dir: str, names: Iterable[str]
+) -> dict[str, tuple[list[str], str]]:
     located = {name: locate(spark, data_dir, name) for name in names}
     if not any(located.values()):
         raise FileNotFoundError(f"{data_dir} has none of the tables {', '.join(located)}")
-    for name in filter(located.get, located):
-        _follow(spark, data_dir, name, *located[name], memory, store)
+    return {name: place for name, place in located.items() if place}
 
 
 def _follow(
@@ -77,7 +110,8 @@ def _follow(
         try:
             with scratch_scope(spark):
                 new = versioned.paths_added_by(new) if is_versioned else new
-                store(Arrival(name, stream, batch_id, _read(spark, name, new, file_format)))
+                rows = _read(spark, name, new, file_format)
+                store(Arrival(name, stream, batch_id, rows, file_format))
         except Exception as failure:
             failures.append(failure)
             raise

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.latest import newest
 from quoteloom.sources.versioned import VersionedTable
-from quoteloom.streaming.arrivals import Arrival, take_up
+from quoteloom.streaming.arrivals import Arrival, take_up, take_up_together
 from tests.support import Stop, arrow_schema, stopping, write_folder
 
 
@@ -74,6 +74,24 @@ def test_a_batch_that_fails_raises_its_own_error_and_comes_again(spark, tmp_path
     assert new_loads(spark, tmp_path) == [[1]]
 
 
+def test_tables_that_come_together_all_come_again_after_a_failure(cramped, tmp_path):
+    def fail(arrivals: list[Arrival]) -> None:
+        raise Stop
+
+    def note(arrivals: list[Arrival]) -> None:
+        batches.append([(arrival.table, arrival.rows.count()) for arrival in arrivals])
+
+    tables = {"stored_quotes": [{"id": "a"}, {"id": "b"}], "quote_loads": loads(1, 2)}
+    folder, batches = write_folder(tmp_path, tables, files=2), []
+    run = partial(take_up_together, cramped, folder, tables, f"{folder}/memory")
+    with pytest.raises(Stop):
+        run(fail)
+    for _ in range(2):
+        run(note)
+    quote, load = ("stored_quotes", 1), ("quote_loads", 1)
+    assert batches == [[quote, load], [load], [quote]]
+
+
 def test_a_folder_without_any_of_the_tables_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="quote_loads"):
         new_loads(spark, tmp_path)

@@ -153,6 +153,23 @@ def test_the_chain_survives_stops_and_overlapping_deliveries(spark, awkward_dir,
     assert published(output)["goldList"] == gold["close"]
 
 
+def test_a_run_of_the_chain_writes_the_store_only_once(spark, tmp_path):
+    fetched = {"fetched_at": utc("2024-02-01"), "http_status": 200, "reply_id": 1, "line_id": 1}
+    reply = {"instrument": "GOLD", "kind": "price_csv", "body": "Date,Close\n2024-01-05,2"}
+    payload = json.dumps({"instrument": "GOLD", "date": "2024-01-05", "close": 3})
+    tables = {
+        "board": awkward.board(),
+        "stored_quotes": [stored("GOLD", 5, 1.0)],
+        "provider_replies": [fetched | reply],
+        "landing_lines": [fetched | {"payload": payload}],
+    }
+    folder = write_folder(tmp_path, tables)
+    for _ in range(2):
+        (served,) = store.collect_to_snapshot(spark, folder, folder).collect()
+        written = spark.read.parquet(f"{folder}/clean_store/data", recursiveFileLookup=True)
+        assert (served.close, written.count()) == (3, 1)
+
+
 def test_the_chain_takes_up_each_plain_file_once(spark, tmp_path):
     def deliver(run: int, *closes) -> None:
         quotes = ({"instrument": "gold", "date": "2024-01-05", "close": close} for close in closes)
