@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.sources.files import Location
+from quoteloom.sources.files import Location, listing_in_bulk
 from quoteloom.sources.scratch import scratch_scope
 from quoteloom.sources.tables import file_or_folder, file_stream, locate, read_files
 from quoteloom.sources.text_lines import number_lines, read_lines
@@ -116,7 +116,8 @@ def _follow(
             failures.append(failure)
             raise
 
-    listing = file_stream(spark).load(file_or_folder(str(source)), "binaryFile", _LISTING)
+    with listing_in_bulk(spark):
+        listing = file_stream(spark).load(file_or_folder(str(source)), "binaryFile", _LISTING)
     try:
         catch_up(listing.select("path"), f"{memory}/{stream}", store_batch)
     finally:

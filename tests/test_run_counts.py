@@ -105,3 +105,29 @@ def test_the_ledger_takes_each_file_once_through_stops_and_late_arrivals(spark,
     assert set(tmp_path.glob("*/versions/*")) == versions
     store.upsert_quotes(spark, folder, folder)
     assert sorted(row.close for row in read_quotes(spark, folder).collect()) == [2, 4]
+
+
+def test_the_ledger_starts_no_task_per_file(spark, tmp_path, monkeypatch):
+    context, catch_up, tasks = spark.sparkContext, landing.catch_up, [0]
+    tracker, files = context.statusTracker(), 40 + 4 * context.defaultParallelism
+    for run in range(files):
+        (folder := tmp_path / "landing" / f"run_id={run}").mkdir(parents=True)
+        (folder / "lines").write_text("{}\n")
+
+    def note_tasks() -> None:
+        ids = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+        for job in filter(None, map(tracker.getJobInfo, ids)):
+            stages = filter(None, map(tracker.getStageInfo, job.stageIds))
+            tasks.extend(stage.numTasks for stage in stages)
+
+    def catch_up_noting_tasks(stream, path, store_batch) -> None:
+        def note_and_store(*batch) -> None:
+            note_tasks()
+            store_batch(*batch)
+
+        catch_up(stream, path, note_and_store)
+
+    monkeypatch.setattr(landing, "catch_up", catch_up_noting_tasks)
+    ledger = landing.collect_file_ledger(spark.newSession(), str(tmp_path), str(tmp_path))
+    assert ledger.where("n_lines = 1 AND n_no_instrument = 1").count() == files
+    assert max(tasks) <= 2 * context.defaultParallelism
