@@ -56,7 +56,8 @@ def import_family_dump(
     tables = {section: dump.read(section, schema_of(f"wide_{section}")) for section in sections}
     rows = max(map(dump.size, sections)) // _DUMPED_ROW_BYTES
     output_dir = output_dir or scratch_folder(spark)
-    return families.stack_families(families.write_families(spark, tables, output_dir, rows))
+    written = families.write_families(spark, tables, output_dir, rows, dates_repeat=True)
+    return families.stack_families(written)
 
 
 def trailing_window_of_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def arrange_family_tables(
     tables = {section: families.read_family(spark, data_dir, section) for section in sections}
     rows = max(side_by_side(spark, *(table.count for table in tables.values())))
     output_dir = output_dir or scratch_folder(spark)
-    return families.stack_families(families.write_families(spark, tables, output_dir, rows))
+    written = families.write_families(spark, tables, output_dir, rows, dates_repeat=True)
+    return families.stack_families(written)
 
 
 ARRANGE_FAMILY_TABLES_SQL = SCAN_FAMILY_SQL

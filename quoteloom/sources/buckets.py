@@ -23,11 +23,23 @@ def buckets_for(spark: SparkSession, rows: int) -> int:
     return min(1 << (max(rows - 1, 0) // BUCKET_ROWS.get(spark)).bit_length(), _MAX_BUCKETS)
 
 
-def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int, partition_by: str) -> None:
-    """Write a new folder. A bucket of a partition is one file, or several if it has a hot key."""
-    spark, bucket = frame.sparkSession, F.pmod(F.hash(key), F.lit(buckets))
-    gathered = frame.withColumn("bucket", bucket).hint("rebalance", partition_by, "bucket")
-    writer = gathered.drop("bucket").write.partitionBy(partition_by).bucketBy(buckets, key)
+def write_bucketed(
+    frame: DataFrame, path: str, key: str, buckets: int, partition_by: str, shares: int = 1
+) -> None:
+    """Write a new folder. A bucket of a partition is one file for each task that has part of it.
+
+    Spark sizes the tasks by compressed bytes, so millions of copies of a row can meet in one sort.
+    Several ``shares`` are that many tasks with about equal numbers of rows instead. The frame is
+    then sampled first, and must give its rows in the same order every time, as files do.
+    """
+    spark = frame.sparkSession
+    rows = frame.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    if shares > 1:
+        placed = rows.withColumn("place", F.monotonically_increasing_id())
+        gathered = placed.repartitionByRange(shares, partition_by, "bucket", key, "place")
+    else:
+        gathered = rows.hint("rebalance", partition_by, "bucket")
+    writer = gathered.drop("bucket", "place").write.partitionBy(partition_by).bucketBy(buckets, key)
     with _passing_name(spark) as table:
         writer.sortBy(key).saveAsTable(table, "parquet", path=Location(spark, path).uri())
 

@@ -12,6 +12,7 @@ from quoteloom.catalog import SECTION_COLUMNS, family_columns
 from quoteloom.functions.utc import utc_month
 from quoteloom.operators.latest import tail
 from quoteloom.session import side_by_side
+from quoteloom.settings import ROWS_PER_WRITER
 from quoteloom.sources.board import read_board
 from quoteloom.sources.buckets import buckets_for
 from quoteloom.sources.monthly import UNDATED, Layout, MonthlyTable
@@ -95,17 +96,24 @@ def read_families(
 
 
 def write_families(
-    spark: SparkSession, tables: dict[str, DataFrame], output_dir: str, rows: int
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    output_dir: str,
+    rows: int,
+    dates_repeat: bool = False,
 ) -> dict[str, DataFrame]:
     """Write family tables where ``read_family`` will find them, and return the written rows.
 
     All get the same buckets, for tables of up to ``rows`` rows, so any two can be joined in place.
+    ``dates_repeat`` is for tables read from files, which may hold any number of copies of a row.
     """
     buckets = buckets_for(spark, rows)
+    shares = rows // ROWS_PER_WRITER.get(spark) + 1 if dates_repeat else 1
 
     def write(section: str, frame: DataFrame) -> DataFrame:
         table = MonthlyTable(spark, output_dir, f"wide_{section}", frame.columns[1:])
-        table.location.publish_folder(partial(Layout(frame.columns[1:], buckets).write, frame))
+        layout = Layout(frame.columns[1:], buckets)
+        table.location.publish_folder(partial(layout.write, frame, shares=shares))
         return table.read_months(table.months())
 
     written = side_by_side(spark, *(partial(write, *named) for named in tables.items()))

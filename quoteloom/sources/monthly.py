@@ -37,10 +37,10 @@ class Layout:
     buckets: int
     edition: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write all months of a table, or some, to a new folder."""
+    def write(self, rows: DataFrame, path: str, shares: int = 1) -> None:
+        """Write all months of a table, or some, to a new folder, as ``write_bucketed`` does."""
         dated = rows.withColumn("month", utc_month("date"))
-        write_bucketed(dated, path, "date", self.buckets, partition_by="month")
+        write_bucketed(dated, path, "date", self.buckets, partition_by="month", shares=shares)
         Location(rows.sparkSession, f"{path}/{_LAYOUT_FILE}").publish_text(json.dumps(asdict(self)))
 
 

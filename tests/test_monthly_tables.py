@@ -1,10 +1,12 @@
 """Family tables by month and bucket: refreshed month by month, pruned, and joined in place."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from quoteloom.sources.versioned import VersionedTable
 from tests import awkward
 from tests.awkward import FX_SECTION, FX_TABLE, START
 from tests.support import Stop, assert_same_table, physical_plan, run_sql, utc, write_folder
+from tests.test_imports import copy_block
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -184,3 +187,34 @@ def test_a_hot_date_leaves_its_bucket_and_is_joined_by_many_tasks(spark, tmp_pat
     tasks = year_analysis._joined_year(spark, data_dir).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 1_002_000 and max(sizes) < 1_002_000 / 4
+
+
+@pytest.mark.parametrize("job", [imports.import_family_dump, imports.arrange_family_tables])
+def test_copies_of_a_row_are_sorted_and_written_by_many_tasks(spark, job, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.quoteloom.rowsPerWriter", 1_000)
+    session.conf.set(BUCKET_ROWS.key, 4_000)
+    tables = {f"wide_{name}": awkward.tables()[f"wide_{name}"] for name in awkward.SECTIONS}
+    prices = dict.fromkeys(awkward.SECTIONS["stock"], 12_345.678)
+    copies = [prices | {"date": START}, prices | {"date": None}] * 3_000
+    tables["wide_stock"] = tables["wide_stock"] + copies
+    given = write_folder(tmp_path / "given", tables | {"board": awkward.board()})
+    blocks = (
+        copy_block(name, tables[f"wide_{name}"], ["date", *columns])
+        for name, columns in awkward.SECTIONS.items()
+    )
+    Path(given, "dump.sql").write_text("".join(blocks))
+
+    written = job(session, given, str(tmp_path)).toArrow()
+    assert_same_table(written, run_sql(recent_analysis.SCAN_FAMILY_SQL, given))
+    rows_per_task = Counter()
+    for file in tmp_path.glob("wide_stock.parquet/*/part-*"):
+        rows_per_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(rows_per_task.values()) < 1_500
+
+    # Each date is still in one bucket, so it is counted whole without a shuffle.
+    since = F.lit(START)
+    sides = (families.read_family(spark, place, "stock", since) for place in (str(tmp_path), given))
+    in_place, shuffled = (side.groupBy("date").count() for side in sides)
+    assert "Exchange" not in physical_plan(in_place)
+    assert_same_table(in_place.toArrow(), shuffled.toArrow())
