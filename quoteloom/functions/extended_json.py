@@ -32,28 +32,38 @@ def as_id(value: Column) -> Column:
     return F.coalesce(member(value, "$oid", "string"), as_text(value))
 
 
-def as_number(value: Column) -> Column:
+def number_text(value: Column) -> Column:
+    """The text in ``$numberDouble`` or ``$numberDecimal``, or else the value's own JSON."""
+    return F.coalesce(_number_in(value, "Double", "Decimal"), F.to_json(value))
+
+
+def as_number(value: Column, text: Column) -> Column:
     """A bare number, or one in ``$numberDouble``, ``$numberDecimal``, ``$numberLong`` or the like.
 
-    A bare string or truth value is no number, though a plain cast would take it for one.
+    A bare string or truth value is no number, though a plain cast would take it for one. ``text``
+    is the value's ``number_text``. It is used several times, so it should be a column of its own.
     """
-    fraction, whole = (
-        F.coalesce(*(member(value, f"$number{kind}", "string") for kind in kinds))
-        for kinds in (("Double", "Decimal"), ("Long", "Int"))
-    )
+    fraction = _number_in(value, "Double", "Decimal")
     return F.coalesce(
-        parse_decimal(F.coalesce(fraction, F.to_json(value))),
-        parse_integer(whole).cast("double"),
+        parse_decimal(text),
+        parse_integer(_number_in(value, "Long", "Int")).cast("double"),
         F.when(fraction.isin(*_NOT_FINITE), fraction).cast("double"),
     )
 
 
-def as_instant(value: Column) -> Column:
-    """``{"$date": ...}`` with ISO 8601 text, or with epoch milliseconds, wrapped or bare."""
+def instant_text(value: Column) -> Column:
+    """The text in ``{"$date": {"$numberLong": ...}}``, or else the JSON of ``$date``."""
     date = member(value, "$date")
-    millis = parse_integer(F.coalesce(member(date, "$numberLong", "string"), F.to_json(date)))
-    exact = F.timestamp_micros(F.try_multiply(millis, F.lit(1_000)))
-    return F.coalesce(exact, parse_instant(as_text(date)))
+    return F.coalesce(_number_in(date, "Long"), F.to_json(date))
+
+
+def as_instant(value: Column, text: Column) -> Column:
+    """``{"$date": ...}`` with ISO 8601 text, or with epoch milliseconds, wrapped or bare.
+
+    ``text`` is the value's ``instant_text``, and should be a column of its own too.
+    """
+    exact = F.timestamp_micros(F.try_multiply(parse_integer(text), F.lit(1_000)))
+    return F.coalesce(exact, parse_instant(as_text(member(value, "$date"))))
 
 
 def canonical_id(identifier: Column) -> Column:
@@ -73,5 +83,9 @@ def canonical_instant(instant: Column) -> Column:
     return _wrapped("$date", _wrapped("$numberLong", F.unix_millis(instant).cast("string")))
 
 
+def _number_in(value: Column, *kinds: str) -> Column:
+    return F.coalesce(*(member(value, f"$number{kind}", "string") for kind in kinds))
+
+
 def _wrapped(key: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(value.alias(key)))

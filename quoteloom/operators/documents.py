@@ -18,6 +18,12 @@ _READERS = {
     "created_at": extended_json.as_instant,
 }
 
+# These readers also take the value's text, which is extracted once, ahead of them.
+_TEXTS = {
+    extended_json.as_number: extended_json.number_text,
+    extended_json.as_instant: extended_json.instant_text,
+}
+
 QUOTE_COLUMNS = ("id", *_READERS)
 
 
@@ -50,13 +56,21 @@ def check_documents(lines: DataFrame) -> DataFrame:
     document = F.when(is_object & is_alone, F.try_variant_get("sealed", "$[0]", "variant"))
 
     given = {name: extended_json.member(F.col("document"), name) for name in ("_id", *_READERS)}
-    typed = {name: read(F.col(f"given_{name}")) for name, read in _READERS.items()}
+    texts, typed = {}, {}
+    for name, read in _READERS.items():
+        value = F.col(f"given_{name}")
+        if read in _TEXTS:
+            texts[f"text_{name}"] = _TEXTS[read](value)
+            typed[name] = read(value, F.col(f"text_{name}"))
+        else:
+            typed[name] = read(value)
     faults = (extended_json.is_given(F.col(f"given_{name}")) & F.isnull(name) for name in _READERS)
     status = F.when(F.isnull("document"), "malformed").when(F.greatest(*faults), "bad_value")
     return (
         lines.withColumn("sealed", sealed)
         .withColumn("document", document)
         .withColumns({f"given_{name}": value for name, value in given.items()})
+        .withColumns(texts)
         .withColumns(typed | {"id": extended_json.as_id(F.col("given__id"))})
         .withColumn("status", status.otherwise("ok"))
         .withColumn("instrument", F.coalesce("instrument", "collection"))

@@ -170,6 +170,25 @@ def test_a_run_of_the_chain_writes_the_store_only_once(spark, tmp_path):
         assert (served.close, written.count()) == (3, 1)
 
 
+def test_the_chain_sizes_its_merges_while_it_checks_the_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "sizes", lambda *_: pytest.fail("the input is read again"))
+    january, blank = stored("GOLD", 5, 1.0), stored("GOLD", 6, None)
+    february = stored("GOLD", 7, 2.0) | {"date": utc("2024-02-07")}
+    undated = stored("GOLD", 8, 3.0) | {"date": None}
+    deliveries = [
+        ([january, january, undated, undated], [1], 1),
+        ([blank], [1], 2),
+        ([], [1], 2),
+        ([february, stored("GOLD", 9, 4.0)], [1, 2, 4], 2),
+    ]
+    folder = write_folder(tmp_path, {"board": awkward.board()})
+    for quotes, closes, rejected in deliveries:
+        write_folder(tmp_path, {"stored_quotes": quotes})
+        result = store.collect_to_snapshot(spark, folder, folder)
+        assert sorted(row.close for row in result.collect()) == closes
+        assert VersionedTable(spark, f"{folder}/quarantine").read().count() == rejected
+
+
 def test_the_chain_takes_up_each_plain_file_once(spark, tmp_path):
     def deliver(run: int, *closes) -> None:
         quotes = ({"instrument": "gold", "date": "2024-01-05", "close": close} for close in closes)

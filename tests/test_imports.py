@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.operators.documents import check_documents
 from quoteloom.plans import imports, recent_analysis, year_analysis
+from quoteloom.session import default_option
 from quoteloom.sources.copy_dump import CopyDump
+from quoteloom.sources.document_export import read_export
 from quoteloom.sources.tables import read_quotes
 from tests import awkward
 from tests.support import (
@@ -90,6 +93,25 @@ def test_unreadable_documents_are_quarantined_and_counted(spark, tmp_path):
     assert counts == Counter(row["status"] for row in expected)
 
 
+def test_each_number_and_time_is_turned_into_text_only_once(spark, tmp_path):
+    repeated = '{"_id": "a", "close": 1.5, "date": {"$date": 0}}'
+    lines = [repeated, repeated, '{"_id": null, "date": null}', '{"_id": "b", "close": 1e999}', ""]
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "GOLD.json").write_text("\n".join(lines) + "\n")
+
+    checked = check_documents(read_export(spark, str(tmp_path)))
+    numbers_and_times = [name for name, kind in checked.dtypes if kind in ("double", "timestamp")]
+    with default_option(spark, "spark.sql.debug.maxToStringFields", 1_000):
+        assert physical_plan(checked).count("StructsToJson") == len(numbers_and_times)
+    found = checked.selectExpr("status", "id", "close", "unix_millis(date)").collect()
+    assert Counter(map(tuple, found)) == {
+        ("ok", "a", 1.5, 0): 2,
+        ("ok", None, None, None): 1,
+        ("bad_value", "b", None, None): 1,
+        ("malformed", None, None, None): 1,
+    }
+
+
 def copy_block(table: str, rows: list[dict], columns: list[str]) -> str:
     def cell(value) -> str:
         return "\\N" if value is None else json.dumps(value, default=str).strip('"')
