@@ -3,6 +3,7 @@
 import json
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -189,6 +190,25 @@ def test_the_chain_sizes_its_merges_while_it_checks_the_input(spark, tmp_path, m
         assert VersionedTable(spark, f"{folder}/quarantine").read().count() == rejected
 
 
+def test_the_chain_divides_parsed_lines_in_one_pass(spark, tmp_path, monkeypatch):
+    copy = Mock(wraps=store.materialize)
+    monkeypatch.setattr(store, "materialize", copy)
+    # The lines, the damaged one too, are made up for the test.
+    sound = json.dumps({"instrument": "GOLD", "date": "2024-01-05", "close": 3})
+    lines = [
+        {"line_id": number, "fetched_at": utc("2024-02-01"), "payload": payload}
+        for number, payload in enumerate([sound, sound[:-1], "", None])
+    ]
+    folder = write_folder(tmp_path, {"board": awkward.board()})
+    for delivery in (lines * 2, []):
+        copy.reset_mock()
+        write_folder(tmp_path, {"landing_lines": delivery})
+        (served,) = store.collect_to_snapshot(spark, folder, folder).collect()
+        assert served.close == 3
+        assert VersionedTable(spark, f"{folder}/quarantine").read().count() == 3
+        assert copy.call_count <= 1
+
+
 def test_the_chain_takes_up_each_plain_file_once(spark, tmp_path):
     def deliver(run: int, *closes) -> None:
         quotes = ({"instrument": "gold", "date": "2024-01-05", "close": close} for close in closes)
